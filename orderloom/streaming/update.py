@@ -1,0 +1,98 @@
+"""The writes of one micro-batch.
+
+These jobs must remember every key for good, since a correction may come at any time. That state is
+as large as the data, so it lives in warehouse tables, which others can query, and not in a state
+store. A micro-batch scans a table for the keys that it touches and writes only those.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.dedup import current_rows
+from orderloom.operators.joins import match_keys
+from orderloom.operators.totals import add_up, difference
+from orderloom.scratch import Scratch
+from orderloom.sources.stored_table import StoredTable
+from orderloom.sources.warehouse import Warehouse
+from orderloom.tables import BATCH
+
+
+@dataclass(frozen=True)
+class Change:
+    """The rows of the touched keys before and after a write."""
+
+    before: DataFrame
+    after: DataFrame
+
+    def net(self, key: Sequence[str], amounts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What the change adds to totals, given the `amounts` that any rows contribute to them."""
+        return difference(amounts(self.after), amounts(self.before), key)
+
+
+@dataclass
+class Update:
+    """Collects new table versions, to be committed together."""
+
+    warehouse: Warehouse
+    scratch: Scratch
+    written: list[StoredTable] = field(default_factory=list)
+
+    def read(self, name: str) -> DataFrame:
+        """The whole of a table that this update has written to, as it will be committed."""
+        return next(table for table in self.written if table.name == name).read()
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.written.append(self.warehouse.open(name, rows.schema).append(rows))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        self.written.append(self.warehouse.define(name, rows.schema).replace(rows))
+
+    def mirror(self, name: str, key: Sequence[str], change: Change, columns: Sequence[str]) -> None:
+        """Keep a table that has one row, made of the SQL `columns`, per row of the changed one."""
+        rows = change.after.selectExpr(*key, *columns)
+        table = self.warehouse.open(name, rows.schema, key=tuple(key))
+        gone = match_keys(change.before, change.after, key, "anti").selectExpr(*key, "true AS gone")
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+        self.written.append(table.upsert(rows, delete=F.col("gone")))
+
+    def fold(
+        self,
+        name: str,
+        key: Sequence[str],
+        arrivals: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        delete: Column | None = None,
+    ) -> Change:
+        """Merge `arrivals` into a table with one row per key.
+
+        `combine` reduces rows to one per key, and must not care in which order or portions it gets
+        them. It is applied to the arrivals, and then to those with the stored rows of their keys.
+        """
+        rows = combine(arrivals)
+        table = self.warehouse.open(name, rows.schema, key=tuple(key))
+        before = table.read()
+        if table.folders:
+            rows = self.scratch.store(rows)
+            before = self.scratch.store(match_keys(before, rows, key, "semi"))
+            rows = combine(before.unionByName(rows))
+        table = table.upsert(rows, delete)
+        self.written.append(table)
+        return Change(before, table.last_written())
+
+    def keep_current(self, name: str, key: Sequence[str], arrivals: DataFrame) -> Change:
+        """Keep each key's smallest row of its highest batch."""
+        return self.fold(name, key, arrivals, lambda rows: current_rows(rows, key))
+
+    def keep_first_batch(self, name: str, key: Sequence[str], arrivals: DataFrame) -> Change:
+        """Keep each key's lowest batch."""
+        first = F.min(BATCH).alias(BATCH)
+        return self.fold(name, key, arrivals, lambda rows: rows.groupBy(*key).agg(first))
+
+    def keep_totals(self, name: str, key: Sequence[str], amounts: DataFrame, count: str) -> Change:
+        """Add `amounts` to each key's totals. A key goes when its total `count` is back at 0."""
+        return self.fold(name, key, amounts, lambda rows: add_up(rows, key), F.col(count) == 0)
