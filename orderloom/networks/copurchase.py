@@ -85,7 +85,7 @@ def category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     # FP-growth rounds support times baskets up. Half a basket less makes that exactly `needed`.
     miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(spark))
     return miner.fit(baskets).freqItemsets.selectExpr(
-        "sort_array(items) AS categories",
+        "CAST(sort_array(items) AS array<string>) AS categories",
         "size(items) AS set_size",
         "freq AS baskets",
         f"freq / {basket_count} AS support",

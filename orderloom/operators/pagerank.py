@@ -72,7 +72,7 @@ def basket_pagerank(
         )
         item_count, member_count = items.agg(F.count("*"), F.sum("baskets")).first()
         if not item_count:
-            return items.selectExpr("item", "double(0) AS score")
+            return members.selectExpr("item", "double(0) AS score")
         # An item takes its own part back through a basket of its own, with a negative weight.
         flows = members.selectExpr("item", "basket", "1L AS share")
         flows = flows.union(items.selectExpr("item", "~item", "-baskets"))

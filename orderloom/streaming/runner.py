@@ -69,11 +69,14 @@ def start_stream(
 
     def apply(rows: DataFrame, epoch: int) -> None:
         progress = warehouse.note(topic)
-        if epoch > progress["epoch"]:
-            with Scratch(warehouse.spark) as scratch:
-                update = Update(warehouse, scratch)
-                step(update, rows)
-                warehouse.commit(*update.written, notes={topic: {**progress, "epoch": epoch}})
+        if epoch <= progress["epoch"]:
+            # The rows must still be computed, for any stateful operator to save its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        with Scratch(warehouse.spark) as scratch:
+            update = Update(warehouse, scratch)
+            step(update, rows)
+            warehouse.commit(*update.written, notes={topic: {**progress, "epoch": epoch}})
 
     checkpoint = f"{warehouse.location}/{warehouse.note(topic)['checkpoint']}"
     return pace.start(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
