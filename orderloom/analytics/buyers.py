@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import money_total
@@ -12,52 +12,73 @@ from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
 
 GRADES = 5
-# What each score grades, signed so that more is better.
-MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 MERIT_BUCKET = 50
 
 
-def _buyer_records(staging: Staging) -> DataFrame:
-    records = staging.customers("customer_id", "customer_unique_id")
-    return records.where("customer_unique_id IS NOT NULL")
-
-
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Of the buyers who first ordered in a month, how many order in each month after it."""
+    """Of the buyers who first ordered in a month, how many order in each month after it.
+
+    One row per `cohort_month` and `months_since` with an order, of any status. The windows run
+    over months, so the calendar bounds them, not the size of a buyer or a cohort.
+    """
     staging = Staging(spark, folder)
     active_months = (
         staging.orders("customer_id", "purchased_at")
         .where("purchased_at IS NOT NULL")
-        .groupBy("customer_id", F.expr(month_of("purchased_at")).alias("month"))
+        .groupBy("customer_id", month_of("purchased_at").alias("month"))
         .count()
         .join(_buyer_records(staging), "customer_id")
         .groupBy("customer_unique_id", "month")
         .agg(F.sum("count").alias("orders"))
     )
     cohort = F.min("month").over(Window.partitionBy("customer_unique_id"))
-    elapsed = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
+    elapsed = _month_number("month") - _month_number("cohort_month")
     return (
         active_months.withColumn("cohort_month", cohort)
-        .groupBy("cohort_month", F.expr(elapsed).alias("months_since"))
+        .groupBy("cohort_month", elapsed.alias("months_since"))
         .agg(F.count("*").alias("active_buyers"), F.sum("orders").alias("qty_orders"))
         .withColumn("cohort_size", F.max("active_buyers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
     )
 
 
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every buyer's recency, frequency and spend from 1 to 5 by the share who do worse.
+
+    Equal values get equal grades. A buyer has k fifths of all n buyers strictly below them exactly
+    if they beat the value at rank ceil(kn/5). So four cut points per measure decide every grade,
+    and the buyers are never sorted.
+    """
+    buyers = buyer_activity(Staging(spark, folder))
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
+    values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    ranks = {f"cut_{k}": F.expr(f"({k} * n + {GRADES - 1}) DIV {GRADES}") for k in range(1, GRADES)}
+    statistics = order_statistics(values, ["score"], "merit", ranks, MERIT_BUCKET)
+    cuts = {row.score: [row[name] for name in ranks] for row in statistics.collect()}
+
+    def grade(score: str) -> Column:
+        return sum(((merits[score] > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
+
+    return buyers.withColumns({score: grade(score) for score in merits})
+
+
 def buyer_activity(staging: Staging) -> DataFrame:
     """Recency, frequency and spend per buyer, from delivered orders. It is cheap to read again.
 
     Recency counts the days from the buyer's last purchase to the last of anyone.
     """
-    spend = staging.lines("order_id", "price").groupBy("order_id").agg(F.sum("price").alias("spend"))
+    lines = staging.lines("order_id", "price")
     buyers = materialize(
         staging.orders("order_id", "customer_id", "is_delivered", "purchased_at")
         .where("is_delivered AND purchased_at IS NOT NULL")
-        .join(spend, "order_id", "left")
+        .join(lines.groupBy("order_id").agg(F.sum("price").alias("spend")), "order_id", "left")
         .groupBy("customer_id")
         .agg(
-            F.max(F.expr(date_of("purchased_at"))).alias("last_day"),
+            F.max(F.unix_date(date_of("purchased_at"))).alias("last_day"),
             F.count("*").alias("orders"),
             F.sum("spend").alias("spend"),
         )
@@ -66,29 +87,18 @@ def buyer_activity(staging: Staging) -> DataFrame:
         .agg(
             F.max("last_day").alias("last_day"),
             F.sum("orders").alias("frequency"),
-            F.expr(money_total("spend")).alias("monetary"),
+            money_total("spend").alias("monetary"),
         )
     )
-    today = buyers.agg(F.max(F.unix_date("last_day"))).first()[0]
-    recency = (F.lit(today).cast("int") - F.unix_date("last_day")).alias("recency_days")
+    today = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast("int")
+    recency = (today - F.col("last_day")).alias("recency_days")
     return buyers.select("customer_unique_id", recency, "frequency", "monetary")
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade every buyer's recency, frequency and spend from 1 to 5 by the share who do worse.
+def _buyer_records(staging: Staging) -> DataFrame:
+    records = staging.customers("customer_id", "customer_unique_id")
+    return records.where("customer_unique_id IS NOT NULL")
 
-    A buyer has k fifths of all buyers strictly below them exactly if they beat the value at rank
-    ceil(kn/5). So four cut points per measure decide every grade, and buyers are never sorted.
-    """
-    buyers = buyer_activity(Staging(spark, folder))
-    merits = buyers.selectExpr(*(f"{merit} AS {score}" for score, merit in MERITS.items()))
-    merits = merits.unpivot([], list(MERITS), "score", "merit")
-    ranks = {f"cut_{k}": f"({k} * n + {GRADES - 1}) DIV {GRADES}" for k in range(1, GRADES)}
-    statistics = order_statistics(merits, ["score"], "merit", ranks, MERIT_BUCKET)
-    cuts = {row.score: [row[name] for name in ranks] for row in statistics.collect()}
-    return buyers.withColumns(
-        {
-            score: sum(((F.expr(merit) > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
-            for score, merit in MERITS.items()
-        }
-    )
+
+def _month_number(day: str) -> Column:
+    return 12 * F.year(day) + F.month(day)

@@ -7,96 +7,83 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import share
 from orderloom.functions.times import SECONDS_PER_DAY, date_of, seconds_between
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import exact_quantiles
 from orderloom.plans.staging import Staging
+from orderloom.scratch import materialize
 
 SPAN_BUCKET_SECONDS = 3600
+NEVER_SHIPPED = ("canceled", "unavailable")
 
 
 def completed_deliveries(staging: Staging) -> DataFrame:
     """Delivered orders of known customers, with the customer's `state` and the `seconds` taken."""
     orders = (
         staging.orders()
-        .withColumn("seconds", F.expr(seconds_between("purchased_at", "delivered_customer_at")))
         .where("is_delivered AND purchased_at IS NOT NULL AND delivered_customer_at IS NOT NULL")
+        .withColumn("seconds", seconds_between("purchased_at", "delivered_customer_at"))
     )
     return lookup(orders, staging.customers("customer_id", "state"), "customer_id")
 
 
 def delivery_lanes(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact median and 90th percentile of delivery time from each state to each state."""
+    """The exact median and 90th percentile of delivery days from each state to each state.
+
+    An order counts once for each state that its sellers are in. Without an estimate it is late.
+    """
     staging = Staging(spark, folder)
     sellers = staging.sellers("seller_id", "state").withColumnRenamed("state", "seller_state")
-    origins = lookup(staging.lines("order_id", "seller_id"), sellers, "seller_id")
-    trips = (
-        origins.select("order_id", "seller_state")
+    on_time = F.col("delivered_customer_at") <= F.col("estimated_delivery_at")
+    trips = materialize(
+        lookup(staging.lines("order_id", "seller_id"), sellers, "seller_id")
+        .select("order_id", "seller_state")
         .distinct()
         .join(completed_deliveries(staging), "order_id")
-        .selectExpr(
+        .select(
             "seller_state",
-            "state AS customer_state",
+            F.col("state").alias("customer_state"),
             "seconds",
-            "if(delivered_customer_at <= estimated_delivery_at, 1, 0) AS on_time",
+            F.when(on_time, 1).otherwise(0).alias("on_time"),
         )
     )
     lane = ["seller_state", "customer_state"]
-    quantiles = {"median": 0.5, "p90": 0.9}
+    quantiles = {"median_days": 0.5, "p90_days": 0.9}
     lanes = exact_quantiles(trips, lane, "seconds", quantiles, SPAN_BUCKET_SECONDS, ["on_time"])
-    return lanes.selectExpr(
+    return lanes.select(
         *lane,
-        "n AS qty_orders",
-        *(f"double({name}) / {SECONDS_PER_DAY} AS {name}_days" for name in quantiles),
-        "on_time / n AS on_time_share",
+        F.col("n").alias("qty_orders"),
+        *((F.col(name).cast("double") / SECONDS_PER_DAY).alias(name) for name in quantiles),
+        (F.col("on_time") / F.col("n")).alias("on_time_share"),
     )
 
 
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Review scores by the calendar days from the estimate to the delivery; negative is early."""
+    """Review scores by the calendar days from the estimate to the delivery; negative is early.
+
+    Only scores from 1 to 5 count. `low_share` is that of scores 1 and 2.
+    """
     staging = Staging(spark, folder)
-    delay = f"datediff({date_of('delivered_customer_at')}, {date_of('estimated_delivery_at')})"
-    delays = staging.orders().selectExpr("order_id", f"{delay} AS days_late")
+    delay = F.datediff(date_of("delivered_customer_at"), date_of("estimated_delivery_at"))
+    delays = staging.orders().select("order_id", delay.alias("days_late"))
     reviews = (
         staging.reviews("order_id", "review_score", "comment_message")
         .where("review_score BETWEEN 1 AND 5")
-        .selectExpr("order_id", "review_score", "comment_message != '' AS commented")
+        .withColumn("commented", F.col("comment_message") != "")
     )
     return (
         lookup(reviews, delays, "order_id")
         .groupBy("days_late")
         .agg(
-            F.expr("count(*) AS qty_reviews"),
-            F.expr("avg(review_score) AS avg_score"),
-            F.expr("count_if(review_score <= 2) / count(*) AS low_share"),
-            F.expr("count_if(commented) / count(*) AS comment_share"),
+            F.count("*").alias("qty_reviews"),
+            F.avg("review_score").alias("avg_score"),
+            share(F.col("review_score") <= 2).alias("low_share"),
+            share("commented").alias("comment_share"),
         )
     )
 
 
-def _backlog_steps(staging: Staging, first_day: date) -> DataFrame:
-    """Per state and day, by how much the numbers of open and of overdue orders change."""
-    ended = date_of("delivered_customer_at")
-    opened = f"greatest({date_of('purchased_at')}, DATE '{first_day}')"
-    due = f"date_add({date_of('estimated_delivery_at')}, 1)"
-    overdue = f"if(estimated_delivery_at IS NULL, NULL, greatest({opened}, {due}))"
-    orders = staging.orders().where(
-        "purchased_at IS NOT NULL AND (order_status IN ('canceled', 'unavailable')) IS NOT TRUE"
-    )
-    return (
-        lookup(orders, staging.customers("customer_id", "state"), "customer_id", "left")
-        .selectExpr(
-            "state",
-            f"{ended} AS ended",
-            f"stack(2, 'open', {opened}, 'overdue', {overdue}) AS (period, began)",
-        )
-        .where("began IS NOT NULL AND (ended IS NULL OR ended > began)")
-        .selectExpr("state", "period", "stack(2, began, 1, ended, -1) AS (day, step)")
-        .groupBy("state", "day")
-        .agg(*(F.expr(f"sum(if(period = '{p}', step, 0)) AS {p}_step") for p in ("open", "overdue")))
-    )
-
-
 def open_order_backlog(
     spark: SparkSession,
     folder: str,
@@ -105,22 +92,51 @@ def open_order_backlog(
 ) -> DataFrame:
     """Orders under way, and those past their estimate, at the end of each day, per customer state.
 
-    An order counts +1 where a period begins and -1 where it ends, and running sums give the levels.
-    So the work doesn't grow with how long orders stay open.
+    An order is open from its purchase date until the day before its delivery. It counts +1 where
+    a period begins and -1 where it ends, and running sums over days give the levels. So the work
+    doesn't grow with how long orders stay open.
     """
     by_day = Window.partitionBy("state").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
     return (
         _backlog_steps(Staging(spark, folder), first_day)
         .where(F.col("day") <= last_day)
         .select(
             "state",
-            "day",
-            F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day)).alias("until"),
+            F.sequence("day", until).alias("days"),
             F.sum("open_step").over(by_day).alias("open_orders"),
             F.sum("overdue_step").over(by_day).alias("overdue_orders"),
         )
         .where("open_orders > 0")
-        .selectExpr(
-            "explode(sequence(day, until)) AS report_date", "state", "open_orders", "overdue_orders"
+        .select(F.explode("days").alias("report_date"), "state", "open_orders", "overdue_orders")
+    )
+
+
+def _backlog_steps(staging: Staging, first_day: date) -> DataFrame:
+    """Per state and day, by how much the numbers of open and of overdue orders change."""
+    status = F.col("order_status")
+    opened = F.greatest(date_of("purchased_at"), F.lit(first_day))
+    past_estimate = F.date_add(date_of("estimated_delivery_at"), 1)
+    orders = (
+        staging.orders()
+        .where(F.col("purchased_at").isNotNull() & (status.isNull() | ~status.isin(*NEVER_SHIPPED)))
+        .select(
+            "customer_id",
+            date_of("delivered_customer_at").alias("ended"),
+            opened.alias("open"),
+            F.when(past_estimate.isNotNull(), F.greatest(opened, past_estimate)).alias("overdue"),
         )
     )
+    periods = ["open", "overdue"]
+    steps = (
+        F.sum(F.when(F.col("period") == name, F.col("step")).otherwise(0)).alias(f"{name}_step")
+        for name in periods
+    )
+    return (
+        lookup(orders, staging.customers("customer_id", "state"), "customer_id", "left")
+        .unpivot(["state", "ended"], periods, "period", "began")
+        .where("began IS NOT NULL AND (ended IS NULL OR ended > began)")
+        .selectExpr("state", "period", "stack(2, began, 1, ended, -1) AS (day, step)")
+        .groupBy("state", "day")
+        .agg(*steps)
+    )

@@ -5,57 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money, money_total
+from orderloom.functions.numbers import MONEY_TOTAL, money_total
 from orderloom.functions.times import month_of
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose payments differ from their prices plus freight, or that lack either side."""
+    """Orders whose payments differ from their prices plus freight, or that lack either side.
+
+    Null amounts count as 0. Lines and payments meet in one aggregation, with no join.
+    """
     staging = Staging(spark, folder)
-    charged = (
-        staging.lines("order_id", "price", "freight_value")
-        .groupBy("order_id")
-        .agg(F.expr(money_total("coalesce(price, 0) + coalesce(freight_value, 0)")).alias("charged"))
-    )
-    received = (
-        staging.payments("order_id", "payment_value")
-        .groupBy("order_id")
-        .agg(F.expr(money_total("payment_value")).alias("received"))
+    lines = staging.lines("order_id", "order_item_id", "price", "freight_value")
+    payments = staging.payments("order_id", "payment_sequential", "payment_value")
+    difference = (F.col("paid") - F.col("due")).cast(MONEY_TOTAL)
+    status = (
+        F.when(F.col("payments") == 0, "no_payment")
+        .when(F.col("lines") == 0, "no_items")
+        .when(difference > 0, "overpaid")
+        .when(difference < 0, "underpaid")
     )
     return (
-        charged.join(received, "order_id", "full")
-        .selectExpr(
-            "order_id",
-            "coalesce(charged, 0) AS due",
-            "coalesce(received, 0) AS paid",
-            f"{money('coalesce(received, 0) - coalesce(charged, 0)')} AS difference",
-            """CASE WHEN received IS NULL THEN 'no_payment'
-                    WHEN charged IS NULL THEN 'no_items'
-                    WHEN received > charged THEN 'overpaid'
-                    WHEN received < charged THEN 'underpaid' END AS status""",
+        lines.unionByName(payments, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.count("order_item_id").alias("lines"),
+            F.count("payment_sequential").alias("payments"),
+            (money_total("price") + money_total("freight_value")).cast(MONEY_TOTAL).alias("due"),
+            money_total("payment_value").alias("paid"),
         )
+        .select("order_id", "due", "paid", difference.alias("difference"), status.alias("status"))
         .where("status IS NOT NULL")
     )
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per purchase month and means of payment: volume, installments and share of the month's value."""
+    """Per purchase month and means of payment: volume, installments and share of the value."""
     staging = Staging(spark, folder)
     orders = staging.orders("order_id", "purchased_at").where("purchased_at IS NOT NULL")
-    month_value = F.sum("total_value").over(Window.partitionBy("purchase_month"))
+    month_value = F.sum("total_value").over(Window.partitionBy("purchase_month")).cast("double")
     return (
         lookup(staging.payments(), orders, "order_id")
-        .groupBy(F.expr(month_of("purchased_at")).alias("purchase_month"), "payment_type")
+        .groupBy(month_of("purchased_at").alias("purchase_month"), "payment_type")
         .agg(
             F.count("*").alias("qty_payments"),
             F.count_distinct("order_id").alias("qty_orders"),
-            F.expr(money_total("payment_value")).alias("total_value"),
+            money_total("payment_value").alias("total_value"),
             F.avg("payment_installments").alias("avg_installments"),
         )
-        .withColumn(
-            "value_share",
-            F.try_divide(F.col("total_value").cast("double"), month_value.cast("double")),
-        )
+        .withColumn("value_share", F.try_divide(F.col("total_value").cast("double"), month_value))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money_sum, money_total, rounded_ratio
+from orderloom.functions.numbers import MONEY_TOTAL, money_total, rounded_ratio_sql
 from orderloom.functions.times import month_of
 from orderloom.operators.dedup import current_rows, smallest_rows
 from orderloom.operators.joins import lookup
@@ -15,6 +15,9 @@ from orderloom.session import small_frame
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.tables import BATCH, ORDER_ITEMS, PRODUCTS
 
+# The levels of the revenue cube, in the order of Spark's grouping ids.
+LEVELS = ["month_state", "month", "state", "total"]
+
 
 def revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and volume per category, under its English name where it has one.
@@ -22,9 +25,10 @@ def revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
     Lines of unknown products, or of products without a category, form the null category.
     """
     staging = Staging(spark, folder)
-    products = lookup(
-        staging.products("product_id", "category_name"), staging.categories(), "category_name", "left"
-    ).selectExpr("product_id", "coalesce(category_name_english, category_name) AS category")
+    products = staging.products("product_id", "category_name")
+    products = lookup(products, staging.categories(), "category_name", "left").select(
+        "product_id", F.coalesce("category_name_english", "category_name").alias("category")
+    )
     lines = staging.lines("order_id", "product_id", "seller_id", "price", "freight_value")
     return (
         lookup(lines, products, "product_id", "left")
@@ -35,7 +39,7 @@ def revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("qty_items_sold"),
             F.sum("price").alias("total_revenue"),
             F.sum("freight_value").alias("total_freight"),
-            F.expr(rounded_ratio("sum(price)", "count(price)", 12, 2)).alias("avg_ticket"),
+            F.expr(rounded_ratio_sql("sum(price)", "count(price)", 12, 2)).alias("avg_ticket"),
         )
     )
 
@@ -43,7 +47,8 @@ def revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders, distinct buyers and revenue by month and state, by each alone, and in total.
 
-    An order lies in one month and state, so orders add up; only buyers need a distinct count.
+    `level` tells a subtotal from an unknown month or state, which are both null. An order lies in
+    one month and state, so orders add up; only buyers need a distinct count.
     """
     staging = Staging(spark, folder)
     sold = (
@@ -51,34 +56,36 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
         .join(staging.orders("order_id", "customer_id", "purchased_at"), "order_id")
-        .withColumn("purchase_month", F.expr(month_of("purchased_at")))
+        .withColumn("purchase_month", month_of("purchased_at"))
     )
     customers = staging.customers("customer_id", "customer_unique_id", "state")
-    key = ["level", "purchase_month", "state"]
     levels = (
         lookup(sold, customers, "customer_id", "left")
         .cube("purchase_month", "state")
         .agg(
-            F.expr("array('month_state', 'month', 'state', 'total')[grouping_id()] AS level"),
+            F.lit(LEVELS)[F.grouping_id()].alias("level"),
             F.sum("items").alias("qty_items"),
             F.count("*").alias("qty_orders"),
             F.count_distinct("customer_unique_id").alias("qty_buyers"),
-            F.expr(money_sum("revenue")).alias("revenue"),
+            F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
         )
     )
     # A cube of no rows is empty, but the report always has a grand total.
     nothing = small_frame(spark, [(None, None, "total", 0, 0, 0, None)], levels.schema)
-    return add_up(levels.union(nothing), key)
+    return add_up(levels.union(nothing), ["level", "purchase_month", "state"])
 
 
 def top_products_per_category(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    """The products with most revenue in each category. Every task keeps only its own best."""
+    """The products with most revenue in each category; ties go to the smaller id.
+
+    Every task keeps only its own best before the shuffle, so a large category costs no more.
+    """
     staging = Staging(spark, folder)
     best_first = Window.partitionBy("category_name").orderBy(F.desc("revenue"), "product_id")
     return (
         staging.lines("product_id", "price")
         .groupBy("product_id")
-        .agg(F.expr(money_total("price")).alias("revenue"), F.count("*").alias("qty_items"))
+        .agg(money_total("price").alias("revenue"), F.count("*").alias("qty_items"))
         .join(staging.products("product_id", "category_name"), "product_id")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
@@ -89,8 +96,9 @@ def top_products_per_category(spark: SparkSession, folder: str, top: int = 10) -
 def category_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue by their product's category when the line arrived, and by today's.
 
-    It needs the catalogue's past, so `folder` must hold typed deliveries. The as-of join has at
-    most one row per product and batch on either side.
+    It shows how catalogue updates move past revenue, and needs the catalogue's past, so `folder`
+    must hold typed deliveries. Sales and catalogue entries are merged into one timeline per
+    product, which has at most two rows per batch, however much the product sells.
     """
     deliveries = TypedDeliveries(spark, folder)
     lines = deliveries.deciding(ORDER_ITEMS, ["product_id", "price"])
@@ -100,25 +108,21 @@ def category_restatement(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
     )
     catalogue = deliveries.deciding(PRODUCTS, ["product_category_name"])
-    entries = smallest_rows(catalogue, ["product_id", BATCH]).selectExpr(
-        "product_id", BATCH, "struct(product_category_name AS category) AS entry"
+    entries = smallest_rows(catalogue, ["product_id", BATCH]).select(
+        "product_id", BATCH, F.struct("product_category_name").alias("entry")
     )
     timeline = Window.partitionBy("product_id").orderBy(BATCH, F.col("entry").isNull())
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest_entry = F.last("entry", ignorenulls=True)
     return (
         sales.unionByName(entries, allowMissingColumns=True)
-        .withColumn("then", latest_entry.over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn(
-            "now",
-            latest_entry.over(
-                timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        )
+        .withColumns({"then": latest_entry.over(so_far), "now": latest_entry.over(ever)})
         .where("entry IS NULL")
         .groupBy(
-            F.col("then.category").alias("category_then"),
-            F.col("now.category").alias("category_now"),
+            F.col("then.product_category_name").alias("category_then"),
+            F.col("now.product_category_name").alias("category_now"),
             F.col("then").isNotNull().alias("known_then"),
         )
-        .agg(F.sum("items").alias("qty_items"), F.expr(money_total("revenue")).alias("revenue"))
+        .agg(F.sum("items").alias("qty_items"), money_total("revenue").alias("revenue"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money, money_total
+from orderloom.functions.numbers import MONEY_TOTAL, money_total, share
 from orderloom.functions.times import date_of
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import ranked
@@ -13,7 +13,11 @@ from orderloom.plans.staging import Staging
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery rate, missed deadlines and review scores per seller, with each order counted once."""
+    """Delivery rate, missed deadlines and review scores per seller, with each order counted once.
+
+    A handover is late if it comes after the earliest deadline of the seller's lines in the order.
+    A missing time is never late.
+    """
     staging = Staging(spark, folder)
     shipments = (
         staging.lines("order_id", "seller_id", "shipping_limit_at")
@@ -26,16 +30,18 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )
+    late_handover = F.col("delivered_carrier_at") > F.col("deadline")
+    late_delivery = F.col("delivered_customer_at") > F.col("estimated_delivery_at")
     return (
         lookup(shipments, staging.orders().join(reviews, "order_id", "left"), "order_id")
         .groupBy("seller_id")
         .agg(
-            F.expr("count(*) AS qty_orders"),
-            F.expr("count_if(is_delivered) / count(*) AS delivered_share"),
-            F.expr("count_if(delivered_carrier_at > deadline) AS late_handovers"),
-            F.expr("count_if(delivered_customer_at > estimated_delivery_at) AS late_deliveries"),
-            F.expr("coalesce(sum(reviews), 0) AS qty_reviews"),
-            F.expr("sum(points) / sum(reviews) AS avg_review_score"),
+            F.count("*").alias("qty_orders"),
+            share("is_delivered").alias("delivered_share"),
+            F.count_if(late_handover).alias("late_handovers"),
+            F.count_if(late_delivery).alias("late_deliveries"),
+            F.coalesce(F.sum("reviews"), F.lit(0)).alias("qty_reviews"),
+            (F.sum("points") / F.sum("reviews")).alias("avg_review_score"),
         )
         .join(staging.sellers("seller_id"), "seller_id")
     )
@@ -48,15 +54,16 @@ def seller_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     revenue = (
         lookup(lines, staging.orders("order_id"), "order_id")
         .groupBy("seller_id")
-        .agg(F.expr(money_total("price")).alias("revenue"))
+        .agg(money_total("price").alias("revenue"))
         .join(staging.sellers("seller_id"), "seller_id")
     )
-    return ranked(revenue, [], [F.desc("revenue"), F.asc("seller_id")], ["revenue"]).selectExpr(
+    running, total = F.col("running_revenue"), F.col("total_revenue")
+    return ranked(revenue, [], [F.desc("revenue"), F.asc("seller_id")], ["revenue"]).select(
         "seller_id",
         "revenue",
         "position",
-        f"{money('running_revenue')} AS cumulative_revenue",
-        "try_divide(double(running_revenue), double(total_revenue)) AS cumulative_share",
+        running.cast(MONEY_TOTAL).alias("cumulative_revenue"),
+        F.try_divide(running.cast("double"), total.cast("double")).alias("cumulative_share"),
     )
 
 
@@ -71,14 +78,14 @@ def seller_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
     def trailing(days: int) -> Column:
         total = F.sum("revenue").over(by_day.rangeBetween(1 - days, 0))
-        return total.cast("decimal(22,2)").alias(f"revenue_{days}d")
+        return total.cast(MONEY_TOTAL).alias(f"revenue_{days}d")
 
     return (
         lookup(staging.lines("order_id", "seller_id", "price"), orders, "order_id")
         .where("seller_id IS NOT NULL")
-        .groupBy("seller_id", F.expr(date_of("purchased_at")).alias("purchase_date"))
+        .groupBy("seller_id", date_of("purchased_at").alias("purchase_date"))
         .agg(
-            F.expr(money_total("price")).alias("revenue"),
+            money_total("price").alias("revenue"),
             F.count_distinct("order_id").alias("qty_orders"),
         )
         .withColumn("day", F.unix_date("purchase_date"))

@@ -44,20 +44,18 @@ def approx_distinct_buyers(
         "customer_id",
     ).where("purchased_at IS NOT NULL AND customer_unique_id IS NOT NULL")
     # Sketches ignore the empty string, but not its hash, which is also lighter to shuffle.
-    orders = orders.selectExpr(
-        "order_id", f"{month_of('purchased_at')} AS month", "xxhash64(customer_unique_id) AS buyer"
-    )
+    buyer = F.xxhash64("customer_unique_id").alias("buyer")
+    orders = orders.select("order_id", month_of("purchased_at").alias("month"), buyer)
     sketches = (
         lookup(staging.lines("order_id", "seller_id"), orders, "order_id")
         .where("seller_id IS NOT NULL")
         .groupBy("seller_id", "month")
         .agg(
-            F.count("*").alias("qty_items"), F.hll_sketch_agg("buyer", REGISTER_BITS).alias("sketch")
+            F.count("*").alias("qty_items"),
+            F.hll_sketch_agg("buyer", REGISTER_BITS).alias("sketch"),
         )
     )
-    warehouse = Warehouse.at(spark, location)
-    warehouse.commit(warehouse.define("buyer_sketches", sketches.schema).replace(sketches))
-    return estimate_buyers(warehouse.read("buyer_sketches"))
+    return estimate_buyers(Warehouse.at(spark, location).store("buyer_sketches", sketches))
 
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:

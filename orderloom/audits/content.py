@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import fold_spelling
@@ -29,30 +29,31 @@ PRICE_BUCKET = 50
 
 
 def order_timeline_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order and contradiction among its times and status, with the gap in seconds."""
-    faults = [
+    """One row per order and contradiction among its times and status.
+
+    `gap_seconds` tells by how much a time is too early; it is null for a fault of status.
+    """
+
+    def finding(name: str, condition: Column, gap: Column) -> Column:
+        fields = F.lit(name).alias("fault"), gap.cast("double").alias("gap_seconds")
+        return F.when(condition, F.struct(*fields))
+
+    findings = F.array(
         *(
-            (name, f"{then} < {first}", seconds_between(then, first))
+            finding(name, F.col(then) < F.col(first), seconds_between(then, first))
             for name, (first, then) in SEQUENCE_FAULTS.items()
         ),
-        *((name, condition, "NULL") for name, condition in STATUS_FAULTS.items()),
-    ]
-    findings = (
-        f"if({condition}, struct('{name}' AS fault, double({gap}) AS gap_seconds), NULL)"
-        for name, condition, gap in faults
-    )
-    return (
-        Staging(spark, folder)
-        .orders()
-        .selectExpr("order_id", f"inline(array({', '.join(findings)}))")
-        .where("fault IS NOT NULL")
+        *(finding(name, F.expr(sql), F.lit(None)) for name, sql in STATUS_FAULTS.items()),
     )
+    orders = Staging(spark, folder).orders()
+    return orders.select("order_id", F.inline(findings)).where("fault IS NOT NULL")
 
 
 def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Cities of one state that differ only in accents and spaces, with the commonest spelling.
 
-    Spellings are counted first, so Python folds each once and not once per customer.
+    The delivery mart splits such a city over several rows. Spellings are counted first, so each is
+    folded once and not once per customer.
     """
     spellings = materialize(
         Staging(spark, folder)
@@ -62,12 +63,10 @@ def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("customers"))
         .withColumn("folded", fold_spelling(F.col("city")))
     ).withColumn("place", F.struct("state", "folded"))
+    commonest = F.min(F.struct(-F.col("customers"), "city"))["city"]
     preferred = (
         spellings.groupBy("place")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.expr("min(struct(-customers, city)).city AS preferred_city"),
-        )
+        .agg(F.count("*").alias("spellings"), commonest.alias("preferred_city"))
         .where("spellings > 1")
     )
     variants = lookup(spellings, preferred, "place")
@@ -84,13 +83,14 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
         .lines("order_id", "order_item_id", "product_id", "seller_id", "price")
         .where("product_id IS NOT NULL AND price IS NOT NULL")
     )
+    price, median = F.col("price"), F.col("median_price")
     medians = (
-        exact_quantiles(lines, ["product_id"], "price", {"median": 0.5}, PRICE_BUCKET)
-        .where(f"n >= {MIN_PRICES} AND median > 0")
-        .selectExpr("product_id", "CAST(median AS DECIMAL(13,3)) AS median_price")
+        exact_quantiles(lines, ["product_id"], "price", {"median_price": 0.5}, PRICE_BUCKET)
+        .where((F.col("n") >= MIN_PRICES) & (median > 0))
+        .select("product_id", median.cast("decimal(13,3)"))
     )
     return (
         lookup(lines, medians, "product_id")
-        .where(f"price > median_price * {OUTLIER_FACTOR} OR price * {OUTLIER_FACTOR} < median_price")
-        .select(*lines.columns, "median_price")
+        .where((price > median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR < median))
+        .select(*lines.columns, median)
     )

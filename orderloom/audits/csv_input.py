@@ -22,9 +22,9 @@ def read_table(records: DataFrame, table: Table) -> tuple[DataFrame, int]:
     rows = typed_rows(records, table, keep=["record_id"])
     rows = rows.observe(seen, F.count("fault").alias("unreadable"), F.count("*").alias("records"))
     readable = materialize(rows.where("fault IS NULL").drop("fault"))
-    unreadable = seen.get["unreadable"]
+    unreadable, total = seen.get["unreadable"], seen.get["records"]
     level = logging.WARNING if unreadable else logging.INFO
-    log.log(level, "%s: %d of %d records are not readable", table.name, unreadable, seen.get["records"])
+    log.log(level, "%s: %d of %d records are not readable", table.name, unreadable, total)
     return readable, unreadable
 
 
@@ -40,15 +40,19 @@ def csv_read_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store every record that would abort a load, unchanged and with its cause, and return them."""
-    warehouse = Warehouse.at(spark, location)
     faulty = faulty_records(read_records(spark, folder))
-    warehouse.commit(warehouse.define("faulty_records", faulty.schema).replace(faulty))
-    return warehouse.read("faulty_records")
+    return Warehouse.at(spark, location).store("faulty_records", faulty)
 
 
 def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For each delivery and each of the eight tables: is its file there, with the right header?"""
-    cases = (f"WHEN '{t.name}' THEN array({', '.join(map(repr, t.columns))})" for t in TABLES.values())
+    """For each delivery and each of the eight tables: is its file there, with the right header?
+
+    `status` is the first that applies of 'missing', 'bad_header', 'empty' and 'ok'.
+    """
+    cases = (
+        f"WHEN '{table.name}' THEN array({', '.join(map(repr, table.columns))})"
+        for table in TABLES.values()
+    )
     registered = f"CASE table_name {' '.join(cases)} END"
     bad_header = f"line_no = 0 AND {header_names('record_text')} IS DISTINCT FROM {registered}"
     known = F.when(F.col("table_name").isin(list(TABLES)), F.col("table_name")).otherwise("other")

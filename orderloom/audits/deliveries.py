@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ LINKS = [
 ]
 
 
-def _for_all_tables(spark: SparkSession, folder: str, audit) -> DataFrame:
+def _for_all_tables(
+    spark: SparkSession, folder: str, audit: Callable[[DataFrame, Table], DataFrame]
+) -> DataFrame:
+    """The results of one audit of all eight tables, with their `table_name`."""
     deliveries = TypedDeliveries(spark, folder)
     audits = (
         audit(deliveries.rows(table), table).selectExpr(f"'{table.name}' AS table_name", "*")
@@ -47,7 +51,10 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids that rows pointed to before their parent had come. `parent_batch` is null if it never did."""
+    """Ids that rows pointed to before their parent had come, per link between two tables.
+
+    `parent_batch` tells when the parent did arrive, and is null if it never did.
+    """
     deliveries = TypedDeliveries(spark, folder)
 
     def ids(table: str, column: str, parent: str) -> DataFrame:
@@ -124,7 +131,7 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _column_values(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per column and distinct value, with its `copies`. Values are grouped in their own type."""
+    """One row per column and distinct value, with its `copies`. Values keep their own type."""
 
     def per_column(expression) -> str:
         cases = (f"WHEN grouping({c}) = 0 THEN {expression(c)}" for c in table.columns)

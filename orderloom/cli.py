@@ -1,28 +1,53 @@
-"""The command line: one sub-command per job, for a scheduler or a person to call.
+"""Load, model, test and report on marketplace orders.
 
-The exit status is 1 if a batch wasn't loaded or a test failed, and 0 otherwise.
+The exit status is 1 if a batch wasn't loaded or a test failed, 2 for a wrong call, and else 0.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from orderloom.plans.build import BuildReport, build_models
+from orderloom.jobs import all_jobs
+from orderloom.plans.build import build_models
 from orderloom.plans.ingest import csv_loader, load_report, typed_loader
 from orderloom.plans.loading import quarantine_rows, reject_batches
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.text_models import build_text_models
-from orderloom.plans.text_reload import reload_csv_as_text, text_tables
+from orderloom.plans.text_reload import profile_text_tables, reload_as_text, text_tables
+from orderloom.scratch import temporary_results
 from orderloom.session import build_session
+from orderloom.sources.csv_records import read_records
 from orderloom.sources.targets import LOADED
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace
 
+ARGUMENTS = {
+    "input": "the folder of deliveries; reports also take a warehouse",
+    "warehouse": "the warehouse's location",
+    "query": "a Spark SQL query",
+    "job": "a name from `orderloom jobs`",
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.action is _jobs:
+        _jobs()
+        return 0
+    if arguments.action is _run:
+        arguments.job, arguments.options = _resolve_job(parser, arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
+    spark = build_session()
+    with temporary_results(spark):
+        return 0 if arguments.action(spark, arguments) else 1
+
 
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Reset the warehouse to eight empty typed tables."""
@@ -36,24 +61,25 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     policy = quarantine_rows if arguments.quarantine else reject_batches
     outcomes = loader(Warehouse(spark, arguments.warehouse), arguments.input, policy).load()
     load_report(spark, outcomes).show(len(outcomes), truncate=False)
-    return all(outcome.status == LOADED for outcome in outcomes)
+    return {outcome.status for outcome in outcomes} == {LOADED}
 
 
 def _reload(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Replace the tables with CSV deliveries, unchecked and as text."""
-    reload_csv_as_text(spark, arguments.input, arguments.warehouse).show(arguments.rows)
-    return True
+    warehouse = Warehouse(spark, arguments.warehouse)
+    complete = reload_as_text(warehouse, read_records(spark, arguments.input))
+    profile_text_tables(warehouse).show(arguments.rows, truncate=False)
+    return complete
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Create the staging and mart views, and run all declared tests."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    report: BuildReport
     if text_tables(warehouse):
         report = build_text_models(warehouse)
     else:
         report = build_models(spark, warehouse.location)
-    report.per_model().orderBy("model").show(truncate=False)
+    report.per_model().show(truncate=False)
     return report.passed
 
 
@@ -64,12 +90,22 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """List the warehouse's data folders that no table uses any more."""
+    for folder in Warehouse(spark, arguments.warehouse).unused_folders():
+        print(folder)
+    return True
+
+
+def _jobs() -> None:
+    """List the jobs that `run` takes."""
+    for name, job in all_jobs().items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Run any job by its path in the package, such as analytics.sales.revenue_rollup."""
-    options = {"location": arguments.warehouse} if arguments.warehouse else {}
-    if arguments.every:
-        options["pace"] = Pace(interval=arguments.every)
-    result = pkgutil.resolve_name(f"orderloom.{arguments.job}")(spark, arguments.input, **options)
+    """Run one job, and print or write its result."""
+    result = arguments.job(spark, arguments.input, **arguments.options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -77,33 +113,49 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _resolve_job(
+    parser: argparse.ArgumentParser, arguments: argparse.Namespace
+) -> tuple[Callable, dict]:
+    """The job to run and its options. A wrong call ends here, before Spark is started."""
+    job = all_jobs().get(arguments.job.rpartition(".")[2])
+    if job is None:
+        parser.error(f"there is no job {arguments.job}; see `orderloom jobs`")
+    accepted, options = inspect.signature(job).parameters, {}
+    if arguments.warehouse:
+        if "location" not in accepted:
+            parser.error(f"{arguments.job} keeps no tables, so it takes no --warehouse")
+        options["location"] = arguments.warehouse
+    if arguments.every:
+        if "pace" not in accepted or not arguments.warehouse:
+            parser.error("--every is for streams, and needs --warehouse")
+        options["pace"] = Pace(interval=arguments.every)
+    return job, options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action, *positional: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         sub.set_defaults(action=action)
         for name in positional:
-            sub.add_argument(name)
+            sub.add_argument(name, help=ARGUMENTS[name])
         return sub
 
     command(_setup, "warehouse")
-    command(_build, "warehouse")
     load = command(_load, "input", "warehouse")
     load.add_argument("--typed", action="store_true", help="read Parquet deliveries, not CSV")
     load.add_argument("--quarantine", action="store_true", help="set bad rows aside, load the rest")
+    reload = command(_reload, "input", "warehouse")
+    command(_build, "warehouse")
+    sql = command(_sql, "warehouse", "query")
+    command(_unused, "warehouse")
+    command(_jobs)
     run = command(_run, "job", "input")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--every", help="keep a stream polling at this interval, such as '5 minutes'")
     run.add_argument("--output", help="write the result as Parquet to this new folder")
-    for sub in (run, command(_reload, "input", "warehouse"), command(_sql, "warehouse", "query")):
+    for sub in (reload, sql, run):
         sub.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("orderloom").setLevel(logging.INFO)
-    return 0 if arguments.action(build_session(), arguments) else 1

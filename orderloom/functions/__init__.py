@@ -1 +1,5 @@
-"""Scalar expressions. They are built as Spark SQL text, to serve views and DataFrames alike."""
+"""Scalar expressions.
+
+Most return a Column. Those named `..._sql`, and the CSV rules, return Spark SQL text instead,
+because stored views are SQL and have to use the same formulas as the DataFrame code.
+"""

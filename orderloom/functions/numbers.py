@@ -1,7 +1,13 @@
 """Exact decimal arithmetic."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int) -> str:
+# The type of a sum of money in every report, however many sums it went through.
+MONEY_TOTAL = "decimal(22,2)"
+
+
+def rounded_ratio_sql(numerator: str, denominator: str, precision: int, scale: int) -> str:
     """The exact quotient, rounded once, half away from zero; null if the denominator is 0.
 
     `avg` and `/` on decimals already round, and rounding again turns 1.0049998 into 1.01. Here
@@ -12,16 +18,16 @@ def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int)
     return f"CAST(({digits}) * 0.{'0' * scale}1BD AS DECIMAL({precision},{scale}))"
 
 
-def money(amount: str) -> str:
-    """A sum of amounts in the one type that all reports use, however many sums it went through."""
-    return f"CAST({amount} AS DECIMAL(22,2))"
+def money_or_zero(amount: Column | str) -> Column:
+    """An amount in the type of totals, with null as 0."""
+    return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
 
 
-def money_sum(amount: str) -> str:
-    """The aggregate sum of an amount; null without values."""
-    return money(f"sum({amount})")
+def money_total(amount: Column | str) -> Column:
+    """The aggregate sum of an amount; 0 without values."""
+    return money_or_zero(F.sum(amount))
 
 
-def money_total(amount: str) -> str:
-    """The aggregate sum of an amount; 0 without values."""
-    return money(f"coalesce(sum({amount}), 0)")
+def share(condition: Column | str) -> Column:
+    """The aggregate fraction of rows that meet a condition. Null doesn't meet it."""
+    return F.count_if(condition) / F.count("*")

@@ -1,32 +1,30 @@
 """Text functions whose results don't depend on the locale of the JVM."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
-def upper(text: str) -> str:
+def upper_sql(text: str) -> str:
     """Unicode upper case. Plain `upper` would dot the capital I on a Turkish machine."""
     return f"collate(upper(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
 
 
-def words(text: str) -> str:
+def words(text: Column) -> Column:
     """The runs of letters and digits of a text, in order, with differences of case removed."""
-    caseless = f"collate(lower(upper(collate({text}, 'UNICODE'))), 'UTF8_BINARY')"
-    return rf"regexp_extract_all({caseless}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    caseless = F.collate(F.lower(F.upper(F.collate(text, "UNICODE"))), "UTF8_BINARY")
+    return F.regexp_extract_all(caseless, F.lit(WORD), 0)
 
 
 def fold_spelling(text: Column) -> Column:
-    """The text without accents and surplus spaces. In Python, as Spark can't decompose Unicode."""
-
-    def without_marks(decomposed: str) -> str:
-        return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
+    """The text without accents and surplus spaces. Only the decomposition leaves the JVM."""
 
-    @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        bare = texts.str.normalize("NFD").map(without_marks, na_action="ignore")
-        return bare.str.replace(" +", " ", regex=True).str.strip(" ")
+    @F.arrow_udf("string")
+    def decomposed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
 
-    return fold(text)
+    bare = F.regexp_replace(decomposed(text), r"\p{M}", "")
+    return F.trim(F.regexp_replace(bare, " +", " "))

@@ -1,29 +1,38 @@
 """Wall-clock arithmetic on timestamps without zone. The session's time zone plays no part."""
 
-from orderloom.functions.numbers import rounded_ratio
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderloom.functions.numbers import rounded_ratio_sql
 
 SECONDS_PER_DAY = 86_400
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between_sql(start: str, end: str) -> str:
     """`end` minus `start` in seconds, exact to the microsecond."""
     return f"CAST({end} - {start} AS DECIMAL(18,6))"
 
 
-def days_between(start: str, end: str) -> str:
-    """`end` minus `start` in days, as a double."""
-    return f"(CAST({seconds_between(start, end)} AS DOUBLE) / {SECONDS_PER_DAY})"
+def mean_days_sql(total_seconds: str, spans: str) -> str:
+    """The mean length of `spans` spans in days, to one decimal; null if there are none."""
+    return rounded_ratio_sql(total_seconds, f"{spans} * {SECONDS_PER_DAY}", 12, 1)
 
 
-def mean_days(total_seconds: str, spans: str) -> str:
-    """The mean length of `spans` spans in days, to one decimal; null if there are none."""
-    return rounded_ratio(total_seconds, f"{spans} * {SECONDS_PER_DAY}", 12, 1)
+def seconds_between(start: str, end: str) -> Column:
+    """The column `end` minus the column `start` in seconds, as an exact decimal."""
+    return F.expr(seconds_between_sql(start, end))
+
+
+def days_between(start: str, end: str) -> Column:
+    """The column `end` minus the column `start` in days, as a double."""
+    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
 
 
-def date_of(time: str) -> str:
-    return f"CAST({time} AS DATE)"
+def date_of(time: str) -> Column:
+    """The calendar date of a time column."""
+    return F.col(time).cast("date")
 
 
-def month_of(time: str) -> str:
-    """The first day of the time's month."""
-    return f"trunc({date_of(time)}, 'month')"
+def month_of(time: str) -> Column:
+    """The first day of the month of a time column."""
+    return F.trunc(date_of(time), "month")

@@ -2,21 +2,19 @@
 
 Both models are linear in the promised time and in track records: how orders of the same seller,
 lane, states and week of the year have fared. There are as many track records as sellers, so they
-are a table that is joined; only a dozen coefficients ever leave the executors. A training order
-sees track records made without its own fold, or the fit would trust them far too much.
+are a table that is joined; only a few coefficients ever leave the executors. A training order sees
+track records made without its own fold, or the fit would trust them far too much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import date_of, days_between
@@ -30,131 +28,158 @@ CUTOFF = date(2025, 7, 1)
 FOLDS = 5
 # A track record is shrunk as if it also held this many average orders.
 PRIOR_ORDERS = 8
+# The weight of two faint extra examples, which keep the fit defined on any training set.
+PRIOR_WEIGHT = 0.01
+# Predictions stay finite by being held below this logarithm of days.
+MAX_LOG_DAYS = 16.0
+
+# What track records are kept for, and the columns that name one subject of each.
 FACTORS = {
-    "seller": "seller_id",
-    "lane": "seller_state, '>', customer_state",
-    "origin": "seller_state",
-    "destination": "customer_state",
-    "season": f"weekofyear({date_of('purchased_at')})",
+    "seller": ("seller_id",),
+    "lane": ("seller_state", "customer_state"),
+    "origin": ("seller_state",),
+    "destination": ("customer_state",),
+    "season": ("week_of_year",),
 }
 # What is known of an order itself at purchase. A null becomes the training mean.
-DIRECT = {
-    "promise": "log1p(if(promised_days < 0, 0, promised_days))",
-    "same_state": "double(seller_state = customer_state)",
-}
-_LOG_DAYS = "log1p(greatest(actual_days, 0))"
-_OVERRUN = f"{_LOG_DAYS} - {DIRECT['promise']}"
-_FOLD = f"int(pmod(xxhash64(order_id), {FOLDS}))"
+OWN_FEATURES = ("log_promise", "same_state")
 
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """`label` is fitted by `estimator`; `tracked` names what track records keep the mean of.
+    """A generalised linear model of the column `label`, stored as the warehouse table `table`.
 
-    `prior_labels` are faint extra observations that keep the fit defined on any training set.
+    `tracked` names the outcomes whose means the track records keep.
     """
 
     table: str
     label: str
-    tracked: Mapping[str, str]
-    estimator: Callable[..., Estimator]
-    prior_labels: tuple[float, float] = (0.0, 1.0)
+    family: str
+    tracked: tuple[str, ...]
 
     def train(self, warehouse: Warehouse, shipments: DataFrame) -> None:
-        """Learn from finished `shipments`, and store track records and coefficients in one commit."""
-        measures = {**DIRECT, **self.tracked}
-        means = shipments.selectExpr(*(f"coalesce(avg({m}), 0) AS {n}" for n, m in measures.items()))
-        means = means.first().asDict()
+        """Learn from finished `shipments`; store track records and coefficients in one commit."""
+        means = shipments.agg(*(F.avg(c).alias(c) for c in (*OWN_FEATURES, *self.tracked)))
+        means = means.fillna(0.0).first().asDict()
         records = self._track_records(shipments, means)
         stored = warehouse.define(self.table, records.schema).replace(records)
-
-        examples = self._features(shipments, stored.read(), means, _FOLD, {"label": self.label})
-        names = examples.columns[2:]
-        examples = examples.select("label", F.array(*names).alias("x"), F.lit(1.0).alias("weight"))
-        priors = ((label, [0.0] * len(names), 0.01) for label in self.prior_labels)
-        with Scratch(warehouse.spark) as scratch:
-            examples = scratch.store(examples).union(small_frame(warehouse.spark, priors, examples.schema))
-            fit = self.estimator(weightCol="weight", regParam=0.001).fit(
-                examples.withColumn("features", array_to_vector(F.col("x")))
-            )
-        weights = dict(zip(names, map(float, fit.coefficients.toArray()), strict=True))
-        warehouse.commit(stored.with_properties(means=means, weights=weights, intercept=fit.intercept))
+        examples = self._features(shipments, stored.read(), means, _fold(), self.label)
+        warehouse.commit(stored.with_properties(means=means, **self._fit(examples)))
 
     def score(self, warehouse: Warehouse, shipments: DataFrame, *keep: str) -> DataFrame:
         """Each order's linear `score` by the stored model, with its columns `keep`."""
         stored = warehouse.table(self.table)
         fit = stored.properties
-        kept = {column: column for column in keep}
-        features = self._features(shipments, stored.read(), fit["means"], str(FOLDS), kept)
+        features = self._features(shipments, stored.read(), fit["means"], F.lit(FOLDS), *keep)
         terms = (F.col(name) * weight for name, weight in fit["weights"].items())
-        return features.select("order_id", *keep, sum(terms, F.lit(fit["intercept"])).alias("score"))
+        return features.select("order_id", *keep, (sum(terms) + fit["intercept"]).alias("score"))
 
     def _track_records(self, shipments: DataFrame, means: Mapping[str, float]) -> DataFrame:
         """Per subject, its shrunk deviation from the mean: without each fold, and last with all."""
 
-        def deviations(name: str, measure: str) -> str:
-            values = (f"if(fold = {n}, NULL, {measure} - {means[name]}D)" for n in range(FOLDS + 1))
-            shrunk = (f"sum({value}) / (count({value}) + {PRIOR_ORDERS})" for value in values)
-            return f"array({', '.join(shrunk)}) AS {name}"
+        def record(outcome: str, left_out: int) -> Column:
+            deviation = F.when(F.col("fold") != left_out, F.col(outcome) - means[outcome])
+            return F.sum(deviation) / (F.count(deviation) + PRIOR_ORDERS)
 
-        subjects = _by_subject(shipments).withColumn("fold", F.expr(_FOLD)).groupBy("subject")
-        return subjects.agg(*(F.expr(deviations(*item)) for item in self.tracked.items()))
+        records = (
+            F.array(*(record(outcome, fold) for fold in range(FOLDS + 1))).alias(outcome)
+            for outcome in self.tracked
+        )
+        return _by_subject(shipments.withColumn("fold", _fold())).groupBy("subject").agg(*records)
 
     def _features(
         self,
         shipments: DataFrame,
         records: DataFrame,
         means: Mapping[str, float],
-        fold: str,
-        extras: Mapping[str, str],
+        fold: Column,
+        *keep: str,
     ) -> DataFrame:
-        """One row per order: its id, `extras` and features. Its slowest seller decides."""
-        features = {name: f"{sql} - {means[name]}D" for name, sql in DIRECT.items()}
+        """One row per order: its id, the columns `keep` and the features of its slowest seller."""
+        features = {name: F.col(name) - means[name] for name in OWN_FEATURES}
         for number, factor in enumerate(FACTORS):
-            for name in self.tracked:
-                features[f"{factor}_{name}"] = f"if(factor = {number}, {name}[{fold}], NULL)"
+            for outcome in self.tracked:
+                record = F.col(f"record.{outcome}")[fold]
+                features[f"{factor}_{outcome}"] = F.when(F.col("factor") == number, record)
+        records = records.select("subject", F.struct(*self.tracked).alias("record"))
         return (
             lookup(_by_subject(shipments), records, "subject", "left")
-            .groupBy("order_id")
-            .agg(
-                *(F.expr(f"max({sql}) AS {name}") for name, sql in extras.items()),
-                *(F.expr(f"coalesce(max({sql}), 0) AS {name}") for name, sql in features.items()),
-            )
+            .groupBy("order_id", *keep)
+            .agg(*(F.max(value).alias(name) for name, value in features.items()))
+            .fillna(0.0, list(features))
         )
 
-
-def _by_subject(shipments: DataFrame) -> DataFrame:
-    subjects = ", ".join(f"xxhash64('{name}', {columns})" for name, columns in FACTORS.items())
-    return shipments.selectExpr("*", f"posexplode(array({subjects})) AS (factor, subject)")
+    def _fit(self, examples: DataFrame) -> dict:
+        """The `intercept` and `weights`. Each of the few passes is one aggregation."""
+        spark = examples.sparkSession
+        names = examples.drop("order_id", self.label).columns
+        examples = examples.select(
+            F.col(self.label).alias("label"), F.array(*names).alias("x"), F.lit(1.0).alias("weight")
+        )
+        priors = ((label, [0.0] * len(names), PRIOR_WEIGHT) for label in (0.0, 1.0))
+        learner = GeneralizedLinearRegression(
+            family=self.family, weightCol="weight", regParam=0.001, tol=0.01
+        )
+        with Scratch(spark) as scratch:
+            examples = scratch.store(examples).union(small_frame(spark, priors, examples.schema))
+            fit = learner.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
+        weights = dict(zip(names, fit.coefficients.toArray().tolist(), strict=True))
+        return {"intercept": fit.intercept, "weights": weights}
 
 
 # Fitting the logarithm aims at the median, which is what keeps the absolute error low.
-DAYS_MODEL = DeliveryModel(
-    "delivery_days_model", _LOG_DAYS, {"days": _LOG_DAYS, "overrun": _OVERRUN}, LinearRegression
-)
+DAYS_MODEL = DeliveryModel("delivery_days_model", "log_days", "gaussian", ("log_days", "overrun"))
 LATENESS_MODEL = DeliveryModel(
-    "late_delivery_model",
-    "double(is_late)",
-    {"lateness": "double(is_late)", "days": _LOG_DAYS, "overrun": _OVERRUN},
-    LogisticRegression,
+    "late_delivery_model", "lateness", "binomial", ("lateness", "log_days", "overrun")
 )
 
 
+def delivery_days_model(
+    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Train on delivered orders purchased before `cutoff`; predict the days of the later ones."""
+    scored = _backtest(DAYS_MODEL, "actual_days", Warehouse.at(spark, location), folder, cutoff)
+    log_days = F.least(F.greatest("score", F.lit(0.0)), F.lit(MAX_LOG_DAYS))
+    return scored.select("order_id", "actual_days", F.expm1(log_days).alias("predicted_days"))
+
+
+def late_delivery_model(
+    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Train on delivered orders purchased before `cutoff`; tell which later ones will be late."""
+    scored = _backtest(LATENESS_MODEL, "is_late", Warehouse.at(spark, location), folder, cutoff)
+    chance = 1 / (1 + F.exp(-F.col("score")))
+    return scored.select("order_id", "is_late", chance.alias("late_probability"))
+
+
 def shipments_of(staging: Staging, orders: DataFrame) -> DataFrame:
-    """The input of both models: staged `orders`, once per seller, or once if they have no lines."""
-    sellers = staging.sellers("seller_id", "state").withColumnRenamed("state", "seller_state")
-    customers = staging.customers("customer_id", "state").withColumnRenamed("state", "customer_state")
-    senders = lookup(staging.lines("order_id", "seller_id").distinct(), sellers, "seller_id", "left")
-    orders = lookup(orders, customers, "customer_id", "left").selectExpr(
+    """The input of both models: staged `orders`, once per seller, or once if they have no lines.
+
+    The outcomes of an order that is still under way are null; it can be scored all the same.
+    """
+    sellers = staging.sellers("seller_id", "state").toDF("seller_id", "seller_state")
+    customers = staging.customers("customer_id", "state").toDF("customer_id", "customer_state")
+    actual_days = days_between("purchased_at", "delivered_customer_at")
+    orders = lookup(orders, customers, "customer_id", "left").select(
         "order_id",
         "customer_state",
-        "purchased_at",
-        f"{days_between('purchased_at', 'estimated_delivery_at')} AS promised_days",
-        f"{days_between('purchased_at', 'delivered_customer_at')} AS actual_days",
-        "delivered_customer_at > estimated_delivery_at AS is_late",
+        date_of("purchased_at").alias("purchase_date"),
+        _log_days(days_between("purchased_at", "estimated_delivery_at")).alias("log_promise"),
+        actual_days.alias("actual_days"),
+        (F.col("delivered_customer_at") > F.col("estimated_delivery_at")).alias("is_late"),
+    )
+    senders = staging.lines("order_id", "seller_id").distinct()
+    sent = lookup(lookup(senders, sellers, "seller_id", "left"), orders, "order_id")
+    unsent = lookup(orders, senders.select("order_id").distinct(), "order_id", "anti")
+    return sent.unionByName(unsent, allowMissingColumns=True).withColumns(
+        {
+            "week_of_year": F.weekofyear("purchase_date"),
+            "same_state": (F.col("seller_state") == F.col("customer_state")).cast("double"),
+            "lateness": F.col("is_late").cast("double"),
+            "log_days": _log_days(F.col("actual_days")),
+            "overrun": _log_days(F.col("actual_days")) - F.col("log_promise"),
+        }
     )
-    unsent = orders.join(staging.lines("order_id").distinct(), "order_id", "anti")
-    return lookup(senders, orders, "order_id").unionByName(unsent, allowMissingColumns=True)
 
 
 def _backtest(
@@ -162,24 +187,27 @@ def _backtest(
 ) -> DataFrame:
     staging = Staging(warehouse.spark, folder)
     finished = shipments_of(staging, staging.orders().where("is_delivered"))
-    finished = materialize(finished.where(f"actual_days IS NOT NULL AND {outcome} IS NOT NULL"))
-    earlier = F.expr(date_of("purchased_at")) < cutoff
+    finished = materialize(finished.dropna(subset=["actual_days", outcome]))
+    earlier = F.col("purchase_date") < cutoff
     model.train(warehouse, finished.where(earlier))
     return model.score(warehouse, finished.where(~earlier), outcome)
 
 
-def delivery_days_model(
-    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = CUTOFF
-) -> DataFrame:
-    """Train on delivered orders purchased before `cutoff`; predict the days that later ones took."""
-    scored = _backtest(DAYS_MODEL, "actual_days", Warehouse.at(spark, location), folder, cutoff)
-    predicted = "expm1(least(greatest(score, 0), 16)) AS predicted_days"
-    return scored.selectExpr("order_id", "actual_days", predicted)
+def _log_days(days: Column) -> Column:
+    return F.log1p(F.when(days < 0, 0.0).otherwise(days))
 
 
-def late_delivery_model(
-    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = CUTOFF
-) -> DataFrame:
-    """Train on delivered orders purchased before `cutoff`; give later ones a chance of being late."""
-    scored = _backtest(LATENESS_MODEL, "is_late", Warehouse.at(spark, location), folder, cutoff)
-    return scored.selectExpr("order_id", "is_late", "1 / (1 + exp(-score)) AS late_probability")
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")
+
+
+def _by_subject(shipments: DataFrame) -> DataFrame:
+    """Each shipment once per `factor`, with a hash that stands for its `subject` there."""
+
+    def subject(factor: str) -> Column:
+        # A hash skips nulls, so it is also told which of the columns they are.
+        columns = FACTORS[factor]
+        return F.xxhash64(F.lit(factor), *columns, *map(F.isnull, columns))
+
+    subjects = F.array(*map(subject, FACTORS))
+    return shipments.select("*", F.posexplode(subjects).alias("factor", "subject"))

@@ -46,32 +46,39 @@ def marketplace_forecast(history: Mapping[int, int], weeks: int) -> list[float]:
 def category_demand_forecast(
     spark: SparkSession, folder: str, first_week: date = FIRST_WEEK, weeks: int = 8
 ) -> DataFrame:
-    """Forecast the weeks from the Monday `first_week` on from earlier purchases, beside what happened."""
-    staging = Staging(spark, folder)
-    orders = staging.orders("order_id", "purchased_at").selectExpr(
-        "order_id", f"int(floor(datediff({date_of('purchased_at')}, DATE '{first_week}') / 7)) AS week"
-    )
-    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
-    weekly = materialize(
-        lookup(lines, staging.products("product_id", "category_name"), "product_id")
-        .where("week IS NOT NULL AND category_name IS NOT NULL")
-        .groupBy("category_name", "week")
-        .count()
-    )
+    """Forecast each category's units per week, beside the units that were really sold.
+
+    The weeks start on the Monday `first_week`, and only earlier purchases are learned from.
+    """
+    weekly = materialize(_weekly_units(Staging(spark, folder), first_week))
     past = weekly.where("week < 0")
-    history = dict(past.groupBy("week").sum("count").collect())
+    history = dict(past.groupBy("week").sum("units").collect())
     last = max(history, default=0)
-    recent_units = sum(units * SHARE_DECAY ** (last - week) for week, units in history.items()) or 1
-    share = F.sum(F.col("count") * F.pow(F.lit(SHARE_DECAY), last - F.col("week"))) / recent_units
+    recent_total = sum(units * SHARE_DECAY ** (last - week) for week, units in history.items())
+    recent_units = F.sum(F.col("units") * F.pow(F.lit(SHARE_DECAY), last - F.col("week")))
+    forecast = F.lit(marketplace_forecast(history, weeks))
     return (
         past.groupBy("category_name")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(F.lit(marketplace_forecast(history, weeks))).alias("week", "units"))
+        .agg((recent_units / (recent_total or 1)).alias("share"))
+        .select("*", F.posexplode(forecast).alias("week", "all_units"))
         .join(weekly, ["category_name", "week"], "left")
-        .selectExpr(
+        .select(
             "category_name",
-            f"date_add(DATE '{first_week}', 7 * week) AS week_start",
-            "coalesce(count, 0) AS actual_items",
-            "share * units AS forecast_items",
+            F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start"),
+            F.coalesce("units", F.lit(0)).alias("actual_items"),
+            (F.col("share") * F.col("all_units")).alias("forecast_items"),
         )
     )
+
+
+def _weekly_units(staging: Staging, first_week: date) -> DataFrame:
+    """The lines per category and `week`, which counts from 0 at `first_week`."""
+    week = F.floor(F.datediff(date_of("purchased_at"), F.lit(first_week)) / 7).cast("int")
+    orders = staging.orders("order_id", "purchased_at").select("order_id", week.alias("week"))
+    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
+    return (
+        lookup(lines, staging.products("product_id", "category_name"), "product_id")
+        .where("week IS NOT NULL AND category_name IS NOT NULL")
+        .groupBy("category_name", "week")
+        .agg(F.count("*").alias("units"))
+    )

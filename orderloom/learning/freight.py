@@ -46,6 +46,7 @@ def _solve(lines: Column, sums: list[Column]) -> Column:
         squared_error = (ff - per_gram * wf - per_price * pf) / n
         return float(intercept), float(1000 * per_gram), float(per_price), math.sqrt(squared_error)
 
+    # Being nondeterministic keeps the optimizer from solving again for a filter on the result.
     return solve.asNondeterministic()(lines, *sums)
 
 
@@ -55,16 +56,18 @@ def freight_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     States with fewer than 30 lines, or whose lines leave the fit open, are left out.
     """
     staging = Staging(spark, folder)
-    destinations = lookup(
-        staging.orders("order_id", "customer_id"), staging.customers("customer_id", "state"), "customer_id"
-    )
+    customers = staging.customers("customer_id", "state")
+    destinations = lookup(staging.orders("order_id", "customer_id"), customers, "customer_id")
     lines = staging.lines("order_id", "product_id", "price", "freight_value")
     lines = lookup(lines, staging.products("product_id", "weight_g"), "product_id")
     return (
         lookup(lines, destinations, "order_id")
         .where("price IS NOT NULL AND freight_value IS NOT NULL AND weight_g IS NOT NULL")
         .groupBy("state")
-        .agg(F.count("*").alias("qty_items"), *(F.expr(f"sum({s}) AS {n}") for n, s in SUMS.items()))
+        .agg(
+            F.count("*").alias("qty_items"),
+            *(F.sum(F.expr(term)).alias(name) for name, term in SUMS.items()),
+        )
         .where(F.col("qty_items") >= MIN_LINES)
         .withColumn("fit", _solve(F.col("qty_items"), [F.col(name) for name in SUMS]))
         .select("state", "qty_items", "fit.*")

@@ -1,10 +1,12 @@
 """Product recommendations from what all buyers bought.
 
-A product's score for a buyer is the highest chance of buying it that any of three kinds of ranked
-list gives it: among buyers of a product they bought, among buyers of a category they bought from,
-and among all buyers. No buyer is ever scored against the whole catalogue. Someone who owns k
-products finds their best ten within the first 10 + k entries of their lists, so reading that far
-gives the exact result.
+The model is a set of ranked lists. Each product has one of its companions: the products on the
+line before or after it in an order, by how often they stood there. A line has two neighbours at
+most, so the model grows with the lines, however large an order or a buyer is. One more list ranks
+the best sellers. A product's score for a buyer is the highest that any of their lists gives it.
+
+No buyer is scored against the whole catalogue. Someone who owns k products finds their best ten
+within the first 10 + k entries of each list, so reading that far gives the exact result.
 """
 
 from __future__ import annotations
@@ -12,89 +14,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import memberships, repeated_pairs
+from orderloom.operators.baskets import memberships
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
 
-# Chances are smoothed as if a product had this many more buyers who bought nothing else.
-PRIOR_BUYERS = 20
+# A companion's chance is smoothed as if the product had been sold alone this many more times.
+PRIOR_SALES = 20
 # Lists are read in pages of this many entries, so that one long reading is spread over tasks.
 PAGE = 16
 
-_LISTS_OF_A_PURCHASE = """stack(3, 'bought_together', item, 'same_category', category_name,
-    'best_seller', '') AS (reason, subject)"""
+_LIST = ["reason", "subject"]
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For everyone who has bought something, ten products that they haven't.
+
+    One row per buyer and `position`, with the product's `score` and the `reason` for it:
+    'bought_together' with something that they own, or a 'best_seller'.
+    """
+    staging = Staging(spark, folder)
+    return recommend(materialize(buyer_purchases(staging)), staging.products("product_id"))
+
+
+def buyer_purchases(staging: Staging) -> DataFrame:
+    """Every line with a product and a known buyer."""
+    customers = staging.customers("customer_id", "customer_unique_id")
+    orders = lookup(staging.orders("order_id", "customer_id"), customers, "customer_id")
+    lines = lookup(staging.lines("order_id", "order_item_id", "product_id"), orders, "order_id")
+    return lines.select("customer_unique_id", "order_id", "order_item_id", "product_id").dropna()
 
 
-def _ranked_lists(purchases: DataFrame) -> DataFrame:
-    """The lists, each named by `reason` and `subject`: their products by descending `score`."""
-    together = repeated_pairs(purchases.select("basket", "item", "size")).selectExpr(
-        "'bought_together' AS reason",
-        f"""stack(2, item, partner, shared / (item_baskets + {PRIOR_BUYERS}),
-                     partner, item, shared / (partner_baskets + {PRIOR_BUYERS}))
-            AS (subject, product_id, score)""",
+def recommend(lines: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` products for each buyer of `lines`, which are shaped like `buyer_purchases`.
+
+    Only products of the `catalogue` that someone has bought are offered.
+    """
+    owned = materialize(
+        memberships(lines, "customer_unique_id", "product_id").selectExpr(
+            "basket AS customer_unique_id", "item AS product_id", "size"
+        )
     )
-    buyers = purchases.agg(F.expr("round(sum(1 / size))")).first()[0] or 1
-    filed = purchases.where("category_name IS NOT NULL")
-    # The chance that a buyer of the category takes a further product of it, per purchase in it.
-    loyalty = filed.groupBy("category_name").agg(
-        F.expr(
-            f"(count(*) - count(DISTINCT basket)) / (count(*) + {PRIOR_BUYERS}) / count(*) AS rate"
+    sales = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    scores = _companions(lines, sales).unionByName(_best_sellers(owned, sales))
+    scores = lookup(scores, catalogue.select("product_id"), "product_id", "semi")
+    by_score = [F.desc("score"), F.asc("product_id")]
+    entries = materialize(ranked(scores, _LIST, by_score))
+    best_first = Window.partitionBy("customer_unique_id").orderBy(*by_score)
+    return (
+        _read_lists(owned, entries, top)
+        .groupBy("customer_unique_id", "product_id")
+        .agg(
+            F.max("score").alias("score"),
+            F.expr("max(score) FILTER (WHERE reason = 'bought_together') AS together"),
         )
+        .join(owned, ["customer_unique_id", "product_id"], "anti")
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= top)
+        .withColumn("reason", F.expr("if(together = score, 'bought_together', 'best_seller')"))
+        .select("customer_unique_id", "position", "product_id", "score", "reason")
     )
-    popular = lookup(purchases.groupBy("item", "category_name").count(), loyalty, "category_name", "left")
-    popular = popular.selectExpr(
-        f"""stack(2, 'same_category', category_name, item, count * rate,
-                     'best_seller', '', item, count / {buyers}D)
-            AS (reason, subject, product_id, score)"""
+
+
+def _companions(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """How often another product stood next to the `subject`, per buyer of the subject."""
+    this = lines.selectExpr("order_id", "bigint(order_item_id) AS place", "product_id AS a")
+    following = lines.selectExpr("order_id", "order_item_id - 1L AS place", "product_id AS b")
+    together = (
+        this.join(following, ["order_id", "place"])
+        .where("a != b")
+        .selectExpr("stack(2, a, b, b, a) AS (subject, product_id)")
+        .groupBy("subject", "product_id")
+        .count()
+    )
+    return lookup(together, sales.toDF("subject", "buyers"), "subject").select(
+        F.lit("bought_together").alias("reason"),
+        "subject",
+        "product_id",
+        (F.col("count") / (F.col("buyers") + PRIOR_SALES)).alias("score"),
     )
-    entries = together.unionByName(popular).where("subject IS NOT NULL")
-    return ranked(entries, ["reason", "subject"], [F.desc("score"), F.asc("product_id")])
 
 
-def recommend(bought: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFrame:
-    """The `top` products for each buyer in `bought` (customer_unique_id, product_id).
+def _best_sellers(owned: DataFrame, sales: DataFrame) -> DataFrame:
+    """The share of all buyers who own each product."""
+    everyone = owned.agg(F.expr("round(sum(1 / size))")).first()[0] or 1
+    return sales.select(
+        F.lit("best_seller").alias("reason"),
+        F.lit("").alias("subject"),
+        "product_id",
+        (F.col("buyers") / everyone).alias("score"),
+    )
 
-    Only products of the `catalogue` (product_id, category_name) that someone bought are offered.
-    """
-    members = memberships(bought, "customer_unique_id", "product_id")
-    listed = catalogue.selectExpr("product_id AS item", "category_name", "true AS listed")
-    purchases = materialize(lookup(members, listed, "item", "left"))
-    entries = materialize(_ranked_lists(purchases.where("listed")))
 
-    lengths = entries.where("position = 1").select("reason", "subject", "group_size")
+def _read_lists(owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
+    """Each buyer with the entries of their lists that could be among their `top`."""
+    lists_read = "stack(2, 'bought_together', product_id, 'best_seller', '') AS (reason, subject)"
+    lengths = entries.where("position = 1").select(*_LIST, "group_size")
     readings = (
-        purchases.selectExpr("basket", "size", _LISTS_OF_A_PURCHASE)
+        owned.selectExpr("customer_unique_id", "size", lists_read)
         .distinct()
-        .join(lengths, ["reason", "subject"])
+        .join(lengths, _LIST)
         .withColumn("depth", F.least("group_size", F.col("size") + top))
         .withColumn("page", F.explode(F.expr(f"sequence(0, (depth - 1) DIV {PAGE})")))
     )
     pages = entries.withColumn("page", F.expr(f"(position - 1) DIV {PAGE}"))
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "product_id")
-    return (
-        readings.join(pages, ["reason", "subject", "page"])
-        .where("position <= depth")
-        .groupBy("basket", "product_id")
-        .agg(F.max(F.struct("score", "reason")).alias("best"))
-        .select("basket", "product_id", "best.*")
-        .join(purchases.selectExpr("basket", "item AS product_id"), ["basket", "product_id"], "anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= top)
-        .selectExpr("basket AS customer_unique_id", "position", "product_id", "score", "reason")
-    )
-
-
-def buyer_purchases(staging: Staging) -> DataFrame:
-    """The buyer and product of every line whose buyer is known."""
-    customers = staging.customers("customer_id", "customer_unique_id")
-    orders = lookup(staging.orders("order_id", "customer_id"), customers, "customer_id")
-    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
-    return lines.select("customer_unique_id", "product_id")
-
-
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """For everyone who has bought something, ten products that they haven't, with score and reason."""
-    staging = Staging(spark, folder)
-    return recommend(buyer_purchases(staging), staging.products("product_id", "category_name"))
+    return readings.join(pages, [*_LIST, "page"]).where("position <= depth")

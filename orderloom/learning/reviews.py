@@ -6,9 +6,9 @@ import math
 from datetime import date
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import words
@@ -26,7 +26,9 @@ PRIOR_USES = 4
 
 # A complaint word is in low reviews more often than chance by this many standard deviations.
 MIN_EXCESS = 2
-VOCABULARY_SIZE = 50_000
+# Words are hashed into this many cells, which bounds the topic model without leaving any word out.
+WORD_CELLS = 2**14
+TOPIC_PASSES = 15
 WORDS_SHOWN = 8
 TOPICS_DDL = (
     "seller_id string, topic int, top_words array<string>, low_reviews bigint, "
@@ -35,14 +37,14 @@ TOPICS_DDL = (
 
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:
-    """Validly scored staged reviews, with `is_low` and the distinct `words` of title and message."""
-    text = "concat_ws(' ', comment_title, comment_message)"
-    return reviews.where("review_score BETWEEN 1 AND 5").selectExpr(
+    """Validly scored staged reviews, with `is_low` and the distinct `words` of their texts."""
+    text = F.concat_ws(" ", "comment_title", "comment_message")
+    return reviews.where("review_score BETWEEN 1 AND 5").select(
         "review_id",
         "order_id",
         "created_at",
-        "review_score <= 2 AS is_low",
-        f"array_distinct({words(text)}) AS words",
+        (F.col("review_score") <= 2).alias("is_low"),
+        F.array_distinct(words(text)).alias("words"),
     )
 
 
@@ -69,7 +71,7 @@ def train_low_review_model(warehouse: Warehouse, reviews: DataFrame) -> None:
     other = F.col("other") / (1 - word_rate) + PRIOR_USES
     evidence = _word_uses(reviews).select("word", F.log(low / other).alias("evidence"))
     prior = {"prior": math.log(review_rate / (1 - review_rate))}
-    warehouse.commit(warehouse.define(MODEL_TABLE, evidence.schema, properties=prior).replace(evidence))
+    warehouse.store(MODEL_TABLE, evidence, properties=prior)
 
 
 def score_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -91,19 +93,48 @@ def low_review_model(
     warehouse = Warehouse.at(spark, location)
     written = Staging(spark, folder).reviews().where("comment_message != ''")
     reviews = materialize(worded_reviews(written))
-    earlier = F.expr(date_of("created_at")) < cutoff
+    earlier = date_of("created_at") < cutoff
     train_low_review_model(warehouse, reviews.where(earlier))
     return score_reviews(warehouse, reviews.where(~earlier))
 
 
-def _complaint_words(reviews: DataFrame) -> list[str]:
-    """The words that set low reviews apart, the most telling first. No stop list is needed."""
+def _complaints(reviews: DataFrame) -> DataFrame:
+    """Low reviews with the `words` of theirs that set low reviews apart. No stop list is needed."""
     _, rate = _base_rates(reviews)
     uses = F.col("low") + F.col("other")
     excess = (F.col("low") - uses * rate) / F.sqrt(uses * rate * (1 - rate))
     telling = _word_uses(reviews).where((excess >= MIN_EXCESS) | (F.col("other") == 0))
-    telling = telling.where("low > 1").orderBy(excess.desc(), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in telling.collect()]
+    said = reviews.where("is_low").select("review_id", "order_id", F.explode("words").alias("word"))
+    return (
+        lookup(said, telling.where("low > 1"), "word", "semi")
+        .groupBy("review_id", "order_id")
+        .agg(F.collect_list("word").alias("words"))
+    )
+
+
+def _topic_parts(complaints: DataFrame, topics: int) -> DataFrame:
+    """Each complaint once per `topic`, with the `part` of it that is about that topic."""
+    hashing = HashingTF(numFeatures=WORD_CELLS, inputCol="words", outputCol="features")
+    counted = hashing.transform(complaints)
+    learner = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    mixes = learner.fit(counted).transform(counted)
+    mixes = mixes.select("order_id", "words", vector_to_array("topicDistribution").alias("mix"))
+    parts = F.posexplode("mix").alias("topic", "part")
+    return materialize(mixes).select("order_id", "words", parts)
+
+
+def _top_words(parts: DataFrame) -> DataFrame:
+    """One row per topic, with the words that describe it, the weightiest first."""
+    weightiest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    return (
+        parts.select("topic", "part", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .agg(F.sum("part").alias("weight"))
+        .withColumn("place", F.row_number().over(weightiest_first))
+        .where(F.col("place") <= WORDS_SHOWN)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    )
 
 
 def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -> DataFrame:
@@ -114,33 +145,20 @@ def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -
     `weight` its share, which adds up to 1 per seller.
     """
     staging = Staging(spark, folder)
-    reviews = materialize(worded_reviews(staging.reviews()))
-    vocabulary = _complaint_words(reviews)
-    if not vocabulary:
+    complaints = materialize(_complaints(materialize(worded_reviews(staging.reviews()))))
+    if complaints.isEmpty():
         return small_frame(spark, [], TOPICS_DDL)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    complaints = counter.transform(reviews.where("is_low AND size(words) > 0"))
-    learner = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    model = learner.fit(complaints)
-    shown = model.describeTopics(WORDS_SHOWN).collect()
-    top_words = [[vocabulary[n] for n in topic.termIndices] for topic in sorted(shown)]
-
-    mixes = (
-        model.transform(complaints)
-        .select("order_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part"))
-        .where("part > 0")
-        .groupBy("order_id", "topic")
-        .agg(F.count("*").alias("reviews"), F.sum("part").alias("part"))
+    parts = _topic_parts(complaints, topics)
+    per_order = parts.groupBy("order_id", "topic").agg(
+        F.count("*").alias("reviews"), F.sum("part").alias("part")
     )
     senders = staging.lines("order_id", "seller_id").where("seller_id IS NOT NULL").distinct()
     return (
-        lookup(senders, mixes, "order_id")
+        lookup(senders, per_order, "order_id")
         .groupBy("seller_id", "topic")
-        .agg(
-            F.lit(top_words)[F.col("topic")].alias("top_words"),
-            F.sum("reviews").alias("low_reviews"),
-            F.sum("part").alias("topic_reviews"),
-            (F.sum("part") / F.sum("reviews")).alias("weight"),
-        )
+        .agg(F.sum("reviews").alias("low_reviews"), F.sum("part").alias("topic_reviews"))
+        .join(F.broadcast(_top_words(parts)), "topic")
+        .withColumn("weight", F.col("topic_reviews") / F.col("low_reviews"))
+        .select("seller_id", "topic", "top_words", "low_reviews", "topic_reviews", "weight")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
     )
     points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+        return learner.fit(points)
 
-    best = min(in_parallel(spark, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    models = in_parallel(spark, fit, range(STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import shuffle_partitions, small_frame
+from orderloom.session import in_parallel, shuffle_partitions, small_frame
 
 # A set of categories is frequent if this many baskets hold it, and one in this many of all.
 MIN_BASKETS = 5
@@ -20,39 +22,41 @@ FREQUENT_ONE_IN = 1000
 ITEMSET_DDL = "categories array<string>, set_size int, baskets bigint, support double"
 
 
-def _products_by_order(staging: Staging) -> DataFrame:
-    return memberships(staging.lines("order_id", "product_id"), "order_id", "product_id")
-
-
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of products that share at least two baskets, with confidence and lift."""
+    """The pairs of products that share at least two baskets, with confidence and lift.
+
+    `confidence` is the share of product_a's baskets that also hold product_b. `lift` is how many
+    times more often they meet than chance would have it.
+    """
     members = materialize(_products_by_order(Staging(spark, folder)))
     baskets = members.groupBy("size").count().agg(F.expr("sum(count DIV size)")).first()[0] or 0
-    return repeated_pairs(members).selectExpr(
-        "item AS product_a",
-        "partner AS product_b",
-        "shared AS baskets_both",
-        "item_baskets AS baskets_a",
-        "partner_baskets AS baskets_b",
-        "shared / item_baskets AS confidence",
-        f"double(shared) * {baskets} / (double(item_baskets) * partner_baskets) AS lift",
+    return (
+        repeated_pairs(members)
+        .select("item", "partner", "shared", "item_baskets", "partner_baskets")
+        .toDF("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b")
+        .withColumn("confidence", F.col("baskets_both") / F.col("baskets_a"))
+        .withColumn("lift", F.col("confidence") * baskets / F.col("baskets_b"))
     )
 
 
 def product_copurchase_rank(
     spark: SparkSession, folder: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Each product's number of neighbours and its PageRank, with shared orders as weights."""
+    """How central each product is among those bought together: its neighbours and its PageRank.
+
+    Two products are neighbours if they share an order, weighted by how many. Products that were
+    only ever bought alone are left out. The scores add up to 1.
+    """
     named = materialize(_products_by_order(Staging(spark, folder)).where("size > 1"))
-    # Numbers are far lighter to shuffle than ids. Being stored keeps them stable if a task is redone.
-    number = F.monotonically_increasing_id()
-    products = materialize(named.select("item").distinct().withColumn("item_no", number))
-    orders = materialize(named.select("basket").distinct().withColumn("basket_no", number))
-    members = materialize(
-        lookup(lookup(named, products, "item"), orders, "basket").selectExpr(
-            "basket_no AS basket", "item_no AS item", "size"
-        )
-    )
+
+    def numbered(column: str) -> DataFrame:
+        # Numbers are lighter to shuffle than ids. Storing them keeps them if a task is redone.
+        ids = named.select(column).distinct()
+        return materialize(ids.withColumn(f"{column}_no", F.monotonically_increasing_id()))
+
+    products, orders = in_parallel(spark, numbered, ["item", "basket"])
+    members = lookup(lookup(named, products, "item"), orders, "basket")
+    members = materialize(members.selectExpr("basket_no AS basket", "item_no AS item", "size"))
     return (
         partner_counts(members)
         .join(basket_pagerank(members, iterations, damping), "item")
@@ -72,63 +76,74 @@ def category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     bought = lookup(staging.lines("order_id", "product_id"), products, "product_id")
     bought = materialize(bought.select("order_id", "category_name").distinct())
     basket_count = bought.select("order_id").distinct().count()
-    needed = max(MIN_BASKETS, -(-basket_count // FREQUENT_ONE_IN))
+    needed = max(MIN_BASKETS, math.ceil(basket_count / FREQUENT_ONE_IN))
     if basket_count < needed:
         return small_frame(spark, [], ITEMSET_DDL)
 
-    frequency = bought.groupBy("category_name").count()
+    if_frequent = F.when(F.col("count") >= needed, F.col("category_name"))
     baskets = (
-        lookup(bought, frequency, "category_name")
+        lookup(bought, bought.groupBy("category_name").count(), "category_name")
         .groupBy("order_id")
-        .agg(F.collect_list(F.when(F.col("count") >= needed, F.col("category_name"))).alias("items"))
+        .agg(F.collect_list(if_frequent).alias("items"))
     )
-    # FP-growth rounds support times baskets up. Half a basket less makes that exactly `needed`.
-    miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(spark))
-    return miner.fit(baskets).freqItemsets.selectExpr(
-        "CAST(sort_array(items) AS array<string>) AS categories",
-        "size(items) AS set_size",
-        "freq AS baskets",
-        f"freq / {basket_count} AS support",
+    # FP-growth takes the ceiling of support times baskets. Half a basket less gives `needed`.
+    support = (needed - 0.5) / basket_count
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
+    return miner.fit(baskets).freqItemsets.select(
+        F.sort_array("items").cast("array<string>").alias("categories"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("baskets"),
+        (F.col("freq") / basket_count).alias("support"),
     )
 
 
 def product_communities(spark: SparkSession, folder: str, max_levels: int = 8) -> DataFrame:
-    """Split the products that are bought with others into communities, and compare with the catalogue.
+    """Split the products that are bought with others into communities, as a check on categories.
 
     One row per such product: its `community_id` (the smallest product_id in it), the community's
     size and commonest category, that category's share of it, and whether the product is filed
     there. A mismatch in a community with a high share points to a product that is filed wrongly.
-
-    A basket links its products to one of them, drawn by hash. On average that weighs all its pairs
-    alike, without forming them.
     """
     staging = Staging(spark, folder)
-    members = staging.lines("order_id", "product_id").where("product_id IS NOT NULL").distinct()
-    lot = F.struct(F.xxhash64("order_id", "product_id"), "product_id")
-    hubs = members.groupBy("order_id").agg(F.min(lot)["product_id"].alias("hub"))
-    edges = materialize(
-        lookup(members, hubs, "order_id")
-        .where("product_id != hub")
-        .groupBy(F.least("product_id", "hub").alias("a"), F.greatest("product_id", "hub").alias("b"))
-        .agg(F.count("*").alias("weight"))
-    )
-    placed = communities(edges, max_levels).toDF("product_id", "community_id")
-    placed = materialize(placed.join(staging.products("product_id", "category_name"), "product_id", "left"))
+    found = communities(materialize(_basket_stars(staging)), max_levels)
+    catalogue = staging.products("product_id", "category_name")
+    placed = found.toDF("product_id", "community_id").join(catalogue, "product_id", "left")
+    placed = materialize(placed)
+    if_filed = F.when(F.isnotnull("category_name"), F.struct("count", "category_name"))
     summaries = (
         placed.groupBy("community_id", "category_name")
         .count()
         .groupBy("community_id")
-        .agg(
-            F.sum("count").alias("community_size"),
-            F.expr("max(struct(count, category_name)) FILTER (WHERE category_name IS NOT NULL) AS top"),
-        )
+        .agg(F.sum("count").alias("community_size"), F.max(if_filed).alias("main"))
     )
-    return lookup(placed, summaries, "community_id").selectExpr(
+    return lookup(placed, summaries, "community_id").select(
         "product_id",
         "category_name",
         "community_id",
         "community_size",
-        "top.category_name AS main_category",
-        "top.count / community_size AS main_category_share",
-        "category_name = top.category_name AS in_main_category",
+        F.col("main.category_name").alias("main_category"),
+        (F.col("main.count") / F.col("community_size")).alias("main_category_share"),
+        (F.col("category_name") == F.col("main.category_name")).alias("in_main_category"),
+    )
+
+
+def _products_by_order(staging: Staging) -> DataFrame:
+    return memberships(staging.lines("order_id", "product_id"), "order_id", "product_id")
+
+
+def _basket_stars(staging: Staging) -> DataFrame:
+    """The network's weighted edges. A basket links all its products to one of them, its hub.
+
+    The hub is drawn by hash, so on average a basket weighs all its pairs alike, without forming
+    them, and a huge order counts per product and not per pair.
+    """
+    members = staging.lines("order_id", "product_id").where("product_id IS NOT NULL").distinct()
+    lot = F.struct(F.xxhash64("order_id", "product_id"), "product_id")
+    hubs = members.groupBy("order_id").agg(F.min(lot)["product_id"].alias("hub"))
+    ends = ("product_id", "hub")
+    return (
+        lookup(members, hubs, "order_id")
+        .where("product_id != hub")
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.count("*").alias("weight"))
     )

@@ -1 +1 @@
-"""Building blocks from DataFrame to DataFrame. Each stays parallel when one key is very frequent."""
+"""Building blocks from DataFrame to DataFrame. Each stays parallel when one key is hot."""

@@ -1,21 +1,24 @@
-"""Exact co-occurrence counts that don't expand a huge basket into all its pairs.
+"""Exact co-occurrence counts that don't expand a huge basket into its pairs.
 
-The operators take `members`: one row per `basket` and `item`, with the basket's `size`.
+The operators take `members`: one row per `basket` and `item`, with the basket's `size`. It is read
+several times, so it should be stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
 # The side of the square of combinations that may share a join key.
 TILE = 256
-# An item's largest few baskets above this size are counted by their size, not expanded.
-LARGE_BASKET = 32
-ANCHORS = 4
+# Items of a basket above this size are counted together and not paired.
+LARGE_BASKET = 256
+# As many large baskets as a bigint has bits are counted that way; any further ones go by tiles.
+MASK_BITS = 64
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -28,27 +31,6 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     return lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
 
 
-def _meet(items: DataFrame, partners: DataFrame, tile: int) -> DataFrame:
-    """Each `item` with each `partner` of its basket. A large basket is spread over tasks in tiles."""
-    counts = items.where(F.col("size") > tile).groupBy("basket").count()
-    rows = counts.selectExpr("basket", f"ceil(count / {tile}) AS tile_rows")
-    counts = partners.where(F.col("size") > tile).groupBy("basket").count()
-    grid = rows.join(counts.selectExpr("basket", f"ceil(count / {tile}) AS tile_columns"), "basket")
-
-    def place(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
-        return lookup(side, grid, "basket", "left").selectExpr(
-            *(column for column in side.columns if column != "size"),
-            f"pmod(hash({by}), coalesce({own}s, 1)) AS {own}",
-            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
-        )
-
-    key = ["basket", "tile_row", "tile_column"]
-    # A fixed number of partitions, since adaptive execution would size them by their small input.
-    left = place(items, "item", "tile_row", "tile_column")
-    left = left.repartition(shuffle_partitions(items.sparkSession), *key)
-    return left.join(place(partners, "partner", "tile_column", "tile_row"), key)
-
-
 def repeated_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     """The pairs `item` < `partner` that share at least two baskets.
 
@@ -63,6 +45,7 @@ def repeated_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
         F.count("*").alias("item_baskets"), F.max(F.struct("size", "basket")).alias("item_last")
     )
     prefix = lookup(members.where("size > 1"), items, "item").where("basket != item_last.basket")
+    prefix = materialize(prefix)
     partners = prefix.toDF(*(column.replace("item", "partner") for column in prefix.columns))
     pair = ["item", "partner", "item_baskets", "partner_baskets"]
     held = members.selectExpr("basket AS skipped", "item AS other", "1 AS also_shared")
@@ -83,34 +66,71 @@ def repeated_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
 
 
 def partner_counts(members: DataFrame, large: int = LARGE_BASKET, tile: int = TILE) -> DataFrame:
-    """For each `item`, the exact number of other items, its `partners`, that it shares a basket with.
+    """For each `item`, the exact number of other items, its `partners`, in any of its baskets.
 
-    An item's largest baskets are its anchors. All items with the same anchors reach the same items
-    through them, so these are counted once per set of anchors. Only an item's remaining baskets
-    are gone through for it, to add the partners that its anchors don't hold.
+    Every item gets a mask with one bit per large basket that holds it. Two items share a large
+    basket exactly if their masks overlap, so those partners are counted per mask and not per item:
+    one giant basket is a single count. The other baskets add the partners that the masks miss.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    anchored = (
-        members.where(F.col("size") > large)
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= ANCHORS)
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("anchors"))
+    largest = members.where(F.col("size") > large).select("size", "basket").distinct()
+    largest = [row.basket for row in largest.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
+    if largest:
+        bit_no = F.array_position(F.lit(largest), F.col("basket")).cast("int") - 1
+        masks = materialize(
+            members.withColumn("bit_no", bit_no)
+            .where("bit_no >= 0")
+            .groupBy("item")
+            .agg(F.expr("bit_or(shiftleft(1L, bit_no)) AS mask"))
+        )
+        others = lookup(members.where(~F.col("basket").isin(largest)), masks, "item", "left")
+        reached = _reached_otherwise(others.fillna(0, "mask"), tile)
+        reached = reached.unionByName(_reached_by_mask(masks, tile))
+    else:
+        reached = _reached_otherwise(members.withColumn("mask", F.lit(0)), tile)
+    return reached.groupBy("item").agg((F.sum("reached") - 1).alias("partners"))
+
+
+def _reached_by_mask(masks: DataFrame, tile: int) -> DataFrame:
+    """Per item, the items whose masks overlap its own, itself included."""
+    bits = F.expr(f"filter(sequence(0, {MASK_BITS - 1}), n -> bit_get(mask, n) = 1)")
+    kinds = masks.groupBy("mask").count().withColumn("basket", F.explode(bits))
+    own = kinds.selectExpr("basket", "mask AS item")
+    other = kinds.selectExpr("basket", "mask AS partner", "count")
+    reached = (
+        _meet(own, other, tile)
+        .selectExpr("item AS mask", "partner", "count")
+        .distinct()
+        .groupBy("mask")
+        .agg(F.sum("count").alias("reached"))
     )
-    anchor_sets = anchored.select("anchors").distinct().withColumn("basket", F.explode("anchors"))
-    anchor_sets = lookup(anchor_sets, members.select("basket", "size").distinct(), "basket")
-    partners = members.withColumnRenamed("item", "partner")
-    covered = _meet(anchor_sets.withColumnRenamed("anchors", "item"), partners, tile)
-    covered = covered.selectExpr("item AS anchors", "partner").distinct()
-
-    remaining = lookup(members, anchored, "item", "left")
-    remaining = remaining.where("array_contains(anchors, basket) IS NOT TRUE")
-    further = (
-        _meet(remaining, partners, tile)
-        .join(covered, ["anchors", "partner"], "anti")
+    return lookup(masks, reached, "mask").drop("mask")
+
+
+def _reached_otherwise(members: DataFrame, tile: int) -> DataFrame:
+    """Per item, the items of its baskets whose masks don't overlap its own."""
+    partners = members.selectExpr("basket", "item AS partner", "mask AS partner_mask")
+    return (
+        _meet(members, partners, tile)
+        .where("mask & partner_mask = 0")
         .groupBy("item")
-        .agg(F.count_distinct("partner").alias("count"))
+        .agg(F.count_distinct("partner").alias("reached"))
     )
-    through_anchors = lookup(anchored, covered.groupBy("anchors").count(), "anchors").drop("anchors")
-    reached = further.unionByName(through_anchors).groupBy("item")
-    return reached.agg((F.sum("count") - 1).alias("partners"))
+
+
+def _meet(items: DataFrame, partners: DataFrame, tile: int) -> DataFrame:
+    """Join two views of the same members by basket. A crowded one is spread over tasks in tiles."""
+    crowded = items.groupBy("basket").count().where(F.col("count") > tile)
+    grid = crowded.selectExpr("basket", f"ceil(count / {tile}) AS tiles")
+
+    def place(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        return lookup(side.drop("size"), grid, "basket", "left").selectExpr(
+            "* EXCEPT (tiles)",
+            f"pmod(hash({by}), coalesce(tiles, 1)) AS {own}",
+            f"explode(sequence(0, coalesce(tiles, 1) - 1)) AS {other}",
+        )
+
+    key = ["basket", "tile_row", "tile_column"]
+    # A fixed number of partitions, since adaptive execution would size them by their small input.
+    left = place(items, "item", "tile_row", "tile_column")
+    left = left.repartition(shuffle_partitions(items.sparkSession), *key)
+    return left.join(place(partners, "partner", "tile_column", "tile_row"), key)

@@ -1,4 +1,10 @@
-"""Declared data tests of four kinds. All tests of a relation share one pass over it."""
+"""Declared data tests of four kinds: not_null, unique, relationships and accepted_values.
+
+Every test is a condition on how often a value occurs. So any number of tests costs one scan per
+relation and one shuffle in all: values are counted per column name, side by side for the relations
+that have the column. A child meets its parent in that aggregate, which needs no join between the
+two and shrinks a hot value before the shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +13,32 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import small_frame
+
 # Gives at least the listed columns of the table or model of that name.
 Relations = Callable[[str, Sequence[str]], DataFrame]
 
+WHOLE_ROW = "*"
+TEST_KEY = ("relation", "column_name", "test")
+
+_TEST_DDL = "relation string, column_name string, test string"
+_DECLARED_DDL = f"{_TEST_DDL}, slot int, parent_slot int, accepted array<string>"
+_VALUE_FAILS = """copies[slot] > 0 AND CASE test
+    WHEN 'not_null' THEN value IS NULL
+    WHEN 'unique' THEN value IS NOT NULL AND copies[slot] > 1
+    WHEN 'relationships' THEN value IS NOT NULL AND copies[parent_slot] = 0
+    WHEN 'accepted_values' THEN NOT array_contains(accepted, value)
+    WHEN 'row_count' THEN true
+END"""
+
 
 @dataclass(frozen=True)
 class Check:
+    """One test of one column of a table or model."""
+
     relation: str
     column: str
     test: str
@@ -43,73 +66,89 @@ def accepted_values(relation: str, column: str, values: Iterable[int | str]) ->
     return Check(relation, column, "accepted_values", values=tuple(values))
 
 
-def run_checks(checks: Iterable[Check], relations: Relations) -> DataFrame:
-    """One row per test: `relation`, `column_name`, `test`, `failures`, `passed` and `row_count`.
+def row_count(relation: str) -> Check:
+    """No test but a measure that rides along with them: its `failures` are all rows."""
+    return Check(relation, WHOLE_ROW, "row_count")
+
+
+def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """One row per test: `relation`, `column_name`, `test`, `failures` and `passed`.
 
     Failures are counted, never raised, so no test stops another.
     """
-    by_relation = defaultdict(list)
-    for check in checks:
-        by_relation[check.relation].append(check)
-    results = (_check_relation(name, own, relations) for name, own in by_relation.items())
-    return functools.reduce(DataFrame.union, results)
-
-
-def _check_relation(name: str, checks: list[Check], relations: Relations) -> DataFrame:
-    probed = list(dict.fromkeys(check.column for check in checks if check.test != "not_null"))
-    rows = relations(name, list(dict.fromkeys(check.column for check in checks)))
-    tally = _tally(rows, probed, [check.column for check in checks if check.test == "not_null"])
-    links = [check for check in checks if check.test == "relationships"]
-    if links:
-        tally = tally.join(_parent_values(links, probed, relations), ["probe", "value"], "left")
-    results = (
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.test).alias("test"),
-            F.coalesce(_failures(check, probed, links), F.lit(0)).alias("failures"),
-        )
-        for check in checks
+    found = failing_values(checks, relations).selectExpr(
+        *TEST_KEY, "if(test IN ('unique', 'accepted_values'), 1, row_count) AS failures"
     )
-    row_count = F.expr("coalesce(sum(occurrences) FILTER (WHERE probe = 0), 0) AS row_count")
+    declared = ((check.relation, check.column, check.test, 0) for check in checks)
     return (
-        tally.agg(F.array(*results).alias("results"), row_count)
-        .selectExpr(f"'{name}' AS relation", "inline(results)", "row_count")
-        .selectExpr("* EXCEPT (row_count)", "failures = 0 AS passed", "row_count")
+        found.union(small_frame(found.sparkSession, declared, f"{_TEST_DDL}, failures bigint"))
+        .groupBy(*TEST_KEY)
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _tally(rows: DataFrame, probed: list[str], required: list[str]) -> DataFrame:
-    """How often each value of each probed column occurs. The first probe also counts the nulls."""
-    values = ", ".join(f"CAST({column} AS STRING)" for column in probed) or "''"
-    nulls = (f"count_if(probe = 0 AND {column} IS NULL) AS nulls_{column}" for column in required)
+def failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
+    """One row per test and `value`, as text, that fails it, with the value's `row_count`."""
+    slots = _assign_slots(checks)
+    compared = {pair for check in checks if check.test != "not_null" for pair in _read_by(check)}
+    values = (_unpivot(name, own, compared, relations) for name, own in slots.items())
+    width = 1 + max(slot for own in slots.values() for slot in own.values())
+    copies = ", ".join(f"count_if(slot = {slot})" for slot in range(width))
+    counts = (
+        functools.reduce(DataFrame.union, values)
+        .groupBy("column_name", "value")
+        .agg(F.expr(f"array({copies}) AS copies"))
+    )
+    declared = (
+        (
+            check.relation,
+            check.column,
+            check.test,
+            slots[check.relation][check.column],
+            slots[check.parent][check.column] if check.parent else None,
+            [str(value) for value in check.values],
+        )
+        for check in checks
+    )
+    declared = small_frame(counts.sparkSession, declared, _DECLARED_DDL)
     return (
-        rows.selectExpr(*required, f"posexplode(array({values})) AS (probe, value)")
-        .groupBy("probe", "value")
-        .agg(F.count("*").alias("occurrences"), *map(F.expr, nulls))
+        counts.join(F.broadcast(declared), "column_name")
+        .where(_VALUE_FAILS)
+        .selectExpr(*TEST_KEY, "value", "copies[slot] AS row_count")
     )
 
 
-def _parent_values(links: list[Check], probed: list[str], relations: Relations) -> DataFrame:
-    """Each value of each parent once, with one bit in `found` per link that it satisfies."""
-    parents = (
-        relations(link.parent, [link.column]).selectExpr(
-            f"{probed.index(link.column)} AS probe",
-            f"CAST({link.column} AS STRING) AS value",
-            f"{1 << bit}L AS found",
-        )
-        for bit, link in enumerate(links)
+def _read_by(check: Check) -> list[tuple[str, str]]:
+    """The pairs of relation and column that a test looks at."""
+    return [(name, check.column) for name in (check.relation, check.parent) if name]
+
+
+def _assign_slots(checks: Sequence[Check]) -> dict[str, dict[str, int]]:
+    """Per relation and column, the relation's place among all that have a column of that name."""
+    slots = defaultdict(dict)
+    for name, column in dict.fromkeys(pair for check in checks for pair in _read_by(check)):
+        slots[name][column] = sum(column in own for own in slots.values())
+    return dict(slots)
+
+
+def _unpivot(
+    name: str, slots: dict[str, int], compared: set[tuple[str, str]], relations: Relations
+) -> DataFrame:
+    """A relation's values, one per row. Of a column that isn't `compared`, only the nulls."""
+
+    def entry(column: str, slot: int) -> str:
+        if column == WHOLE_ROW:
+            wanted, value = "true", "string(NULL)"
+        elif (name, column) in compared:
+            wanted, value = "true", f"string({column})"
+        else:
+            wanted, value = f"{column} IS NULL", "string(NULL)"
+        return f"{wanted}, '{column}', {slot}, {value}"
+
+    entries = ", ".join(entry(column, slot) for column, slot in slots.items())
+    return (
+        relations(name, [column for column in slots if column != WHOLE_ROW])
+        .selectExpr(f"stack({len(slots)}, {entries}) AS (wanted, column_name, slot, value)")
+        .where("wanted")
     )
-    values = functools.reduce(DataFrame.union, parents)
-    return values.groupBy("probe", "value").agg(F.bit_or("found").alias("found"))
-
-
-def _failures(check: Check, probed: list[str], links: list[Check]) -> Column:
-    if check.test == "not_null":
-        return F.sum(f"nulls_{check.column}")
-    tested = F.expr(f"probe = {probed.index(check.column)} AND value IS NOT NULL")
-    if check.test == "unique":
-        return F.count_if(tested & (F.col("occurrences") > 1))
-    if check.test == "accepted_values":
-        return F.count_if(tested & ~F.col("value").isin([str(value) for value in check.values]))
-    orphan = F.expr(f"bit_get(coalesce(found, 0), {links.index(check)}) = 0")
-    return F.sum(F.when(tested & orphan, F.col("occurrences")))

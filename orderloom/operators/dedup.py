@@ -16,9 +16,16 @@ from orderloom.tables import BATCH
 
 
 def has_key(key: Sequence[str]) -> Column:
+    """Whether no column of the key is null."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
 
 
+def precedence(values: Sequence[str]) -> Column:
+    """A struct that is smallest for the smallest row of the highest batch."""
+    # Flipping the bits reverses the order of integers and, unlike a minus, can't overflow.
+    return F.expr(f"struct({', '.join([f'~{BATCH} AS age', *values])})")
+
+
 def smallest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's smallest row."""
     values = [column for column in rows.columns if column not in key]
@@ -29,8 +36,7 @@ def smallest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def current_rows(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's smallest row of its highest batch, plus any `aggregates` over all its rows."""
     values = [column for column in rows.columns if column not in (*key, BATCH, *aggregates)]
-    # Flipping the bits reverses the order of integers and, unlike a minus, can't overflow.
-    winner = F.expr(f"min(struct({', '.join([f'~{BATCH} AS age', *values])})) AS winner")
+    winner = F.min(precedence(values)).alias("winner")
     return (
         rows.where(has_key(key))
         .groupBy(*key)

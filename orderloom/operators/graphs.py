@@ -10,55 +10,14 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.scratch import Scratch, materialize
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-
-
-def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), end)
-    ends = ("leader_a", "leader_b")
-    merged = edges.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return merged.agg(F.sum("weight").alias("weight"))
-
-
-def _follow(levels: list[DataFrame]) -> DataFrame:
-    """Each node of the first level, with a `label` that tells at which level and node it ended."""
-    labels = None
-    for level, leaders in reversed(list(enumerate(levels))):
-        label = F.struct(F.lit(level).alias("level"), "leader")
-        if labels is not None:
-            leaders = lookup(leaders, labels.toDF("leader", "later"), "leader", "left")
-            label = F.coalesce("later", label)
-        labels = leaders.select("node", label.alias("label"))
-    return labels
-
-
-def _contract(
-    edges: DataFrame,
-    pick_leaders: Callable[[DataFrame, int], DataFrame],
-    levels: Iterable[int],
-    keep_loops: bool,
-) -> DataFrame:
-    """Contract until no node moves. Returns each `node`'s `group`, named after its smallest node."""
-    with Scratch(edges.sparkSession) as scratch:
-        picks = []
-        for level in levels:
-            edges = scratch.store(edges if keep_loops else edges.where("a != b"))
-            picks.append(scratch.store(pick_leaders(_both_ways(edges), level)))
-            if picks[-1].where("node != leader").isEmpty():
-                break
-            edges = _merge_nodes(edges, picks[-1])
-        labels = materialize(_follow(picks))
-    names = labels.groupBy("label").agg(F.min("node").alias("group"))
-    return lookup(labels, names, "label").select("node", "group")
+# Gives each `node` its `leader`, from the links (node, neighbour, weight) and the level's number.
+PickLeaders = Callable[[DataFrame, int], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,10 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def smallest_hash(links: DataFrame, level: int) -> DataFrame:
-        lots = (f"struct(xxhash64({level}, {end}) AS lot, {end} AS id)" for end in ("node", "neighbour"))
-        return links.groupBy("node").agg(F.expr(f"min(least({', '.join(lots)})).id AS leader"))
+        def lot(end: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("id"))
 
-    edges = edges.selectExpr("a", "b", "1L AS weight")
+        leader = F.min(F.least(lot("node"), lot("neighbour")))["id"]
+        return links.groupBy("node").agg(leader.alias("leader"))
+
+    edges = edges.select("a", "b", F.lit(1).alias("weight"))
     return _contract(edges, smallest_hash, itertools.count(), keep_loops=False)
 
 
@@ -83,17 +45,59 @@ def communities(edges: DataFrame, max_levels: int) -> DataFrame:
     Each group finds the neighbour with which it has the most weight beyond chance, and joins it if
     that neighbour is the larger of the two.
     """
-    total = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
+    total_degree = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
 
     def best_gain(links: DataFrame, level: int) -> DataFrame:
         degrees = links.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-        links = lookup(lookup(links, degrees, "node"), degrees.toDF("neighbour", "pull"), "neighbour")
-        gain = f"if(node = neighbour, 0, weight - degree * pull / {total})"
-        joins = "best.gain > 0 AND struct(best.pull, best.neighbour) > struct(degree, node)"
+        links = lookup(links, degrees, "node")
+        links = lookup(links, degrees.toDF("neighbour", "their_degree"), "neighbour")
+        beyond_chance = F.col("weight") - F.col("degree") * F.col("their_degree") / total_degree
+        gain = F.when(F.col("node") == F.col("neighbour"), 0).otherwise(beyond_chance)
+        is_larger = F.struct("best.their_degree", "best.neighbour") > F.struct("degree", "node")
+        leader = F.when((F.col("best.gain") > 0) & is_larger, F.col("best.neighbour"))
         return (
             links.groupBy("node", "degree")
-            .agg(F.expr(f"max(struct({gain} AS gain, pull, neighbour)) AS best"))
-            .selectExpr("node", f"if({joins}, best.neighbour, node) AS leader")
+            .agg(F.max(F.struct(gain.alias("gain"), "their_degree", "neighbour")).alias("best"))
+            .select("node", F.coalesce(leader, "node").alias("leader"))
         )
 
     return _contract(edges, best_gain, range(max_levels), keep_loops=True)
+
+
+def _contract(
+    edges: DataFrame, pick_leaders: PickLeaders, levels: Iterable[int], keep_loops: bool
+) -> DataFrame:
+    """Contract until no node moves. Each `node`'s `group` is named after its smallest node."""
+    with Scratch(edges.sparkSession) as scratch:
+        picks = []
+        for level in levels:
+            edges = scratch.store(edges if keep_loops else edges.where("a != b"))
+            links = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
+            picks.append(scratch.store(pick_leaders(links, level)))
+            if picks[-1].where("node != leader").isEmpty():
+                break
+            edges = _merge_nodes(edges, picks[-1])
+        labels = materialize(_follow(picks))
+    names = labels.groupBy("label").agg(F.min("node").alias("group"))
+    return lookup(labels, names, "label").select("node", "group")
+
+
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the nodes' leaders, with their weights added up."""
+    for end in ("a", "b"):
+        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), end)
+    ends = ("leader_a", "leader_b")
+    merged = edges.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return merged.agg(F.sum("weight").alias("weight"))
+
+
+def _follow(levels: list[DataFrame]) -> DataFrame:
+    """Each node of the first level, with a `label` that tells at which level and node it ended."""
+    labels = None
+    for level, leaders in reversed(list(enumerate(levels))):
+        label = F.struct(F.lit(level).alias("level"), "leader")
+        if labels is not None:
+            leaders = lookup(leaders, labels.toDF("leader", "later"), "leader", "left")
+            label = F.coalesce("later", label)
+        labels = leaders.select("node", label.alias("label"))
+    return labels

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 def lookup(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `facts`, where any key may be hot, to `other`, which has one or few rows per key."""
-    hashed = f"xxhash64({key}) AS key_hash"
-    joined = facts.selectExpr("*", hashed).join(other.selectExpr("*", hashed), ["key_hash", key], how)
-    return joined.drop("key_hash")
+    facts, other = (side.withColumn("key_hash", F.xxhash64(key)) for side in (facts, other))
+    return facts.join(other, ["key_hash", key], how).drop("key_hash")
 
 
-def splittable_match(left: str, right: str) -> str:
+def splittable_match_sql(left: str, right: str) -> str:
     """The join condition of `lookup`, for use in SQL."""
     return f"xxhash64({left}) = xxhash64({right}) AND {left} = {right}"
 

@@ -85,7 +85,7 @@ def basket_pagerank(
             SparseMatrix(giving, entry_count, min_hot) as to_baskets,
             SparseMatrix(taking, entry_count, min_hot) as to_items,
         ):
-            scores = items.select(F.col("item").alias("source"), F.lit(1 / item_count).alias("value"))
+            scores = items.select("item", F.lit(1 / item_count)).toDF("source", "value")
             damped = (1 - damping) / item_count + damping * F.col("value")
             for done in range(iterations):
                 if done and done % STORE_EVERY == 0:

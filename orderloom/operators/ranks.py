@@ -1,13 +1,18 @@
 """Exact ranks and quantiles for groups too large for one task.
 
-A window sorts a whole group in one task, and `percentile` holds all its values in one buffer. Both
+A window sorts a whole group in one task, and `percentile` holds all its values in one buffer. The
 operators here cut groups into ordered pieces instead. Only the pieces' totals meet in one task;
 each piece is then ranked on its own, starting from the total of those before it.
+
+Pieces are joined to their totals on a struct of the group's columns, so that null is a group too.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,63 +20,67 @@ from pyspark.sql import functions as F
 from orderloom.scratch import materialize
 
 
+def running_sum(column: str, window: WindowSpec) -> Column:
+    """The sum of `column` over the window's rows up to and including the current one."""
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum of `column` over the window's rows before the current one."""
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+    return running_sum(column, window) - F.col(column)
 
 
 def order_statistics(
     rows: DataFrame,
     group: Sequence[str],
     value: str,
-    ranks: Mapping[str, str],
+    ranks: Mapping[str, Column],
     bucket_width: float,
     sums: Sequence[str] = (),
 ) -> DataFrame:
     """Per group: `n`, its number of values, and the value at each of `ranks`.
 
-    A rank counts from 1 in ascending order and is SQL in terms of `n`. The columns `sums` are
-    added up on the way. Rows with a null value are ignored. Equal values are merged first, so a
-    task sees no more of a group than the distinct values that fit in `bucket_width`.
+    A rank counts from 1 in ascending order and may depend on `n`. The columns `sums` are added up
+    on the way; with these, `rows` is read twice. Rows with a null value are ignored. Equal values
+    are merged first, so a task sees no more of a group than the distinct values that fit in
+    `bucket_width`, and only the buckets that hold a wanted rank are sorted.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.count("*").alias("copies"), *(F.sum(column).alias(column) for column in sums))
-        .withColumn("grp", F.struct(*group))
-        .withColumn("bucket", F.expr(f"coalesce(floor(double({value}) / {bucket_width}), 0)"))
+        .withColumn("group_key", F.struct(*group))
+        .withColumn("bucket", F.floor(F.coalesce(value, F.lit(0.0)) / bucket_width))
     )
-    whole = Window.partitionBy("grp").orderBy("bucket")
-    everything = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    holds = {
+        name: rank.between(F.col("below") + 1, F.col("below") + F.col("copies"))
+        for name, rank in ranks.items()
+    }
+    by_bucket = Window.partitionBy("group_key").orderBy("bucket")
+    whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted_buckets = (
-        counts.groupBy("grp", "bucket")
+        counts.groupBy("group_key", "bucket")
         .agg(*(F.sum(column).alias(column) for column in ("copies", *sums)))
-        .select(
-            "grp",
-            "bucket",
-            "copies",
-            sum_before("copies", whole).alias("below"),
-            F.sum("copies").over(everything).alias("n"),
-            *(F.sum(column).over(everything).alias(column) for column in sums),
+        .withColumns(
+            {
+                "below": sum_before("copies", by_bucket),
+                "n": F.sum("copies").over(whole),
+                **{column: F.sum(column).over(whole) for column in sums},
+            }
         )
-        .where(" OR ".join(map(_holds_rank, ranks.values())))
+        .where(functools.reduce(operator.or_, holds.values()))
         .drop("copies")
     )
-    in_bucket = Window.partitionBy("grp", "bucket").orderBy(value)
-    picks = (f"max(if({_holds_rank(r)}, {value}, NULL)) AS {name}" for name, r in ranks.items())
+    in_bucket = Window.partitionBy("group_key", "bucket").orderBy(value)
     return (
         counts.drop(*sums)
-        .join(wanted_buckets, ["grp", "bucket"])
+        .join(wanted_buckets, ["group_key", "bucket"])
         .withColumn("below", F.col("below") + sum_before("copies", in_bucket))
         .groupBy(*group, "n", *sums)
-        .agg(*map(F.expr, picks))
+        .agg(*(F.max(F.when(found, F.col(value))).alias(name) for name, found in holds.items()))
     )
 
 
-def _holds_rank(rank: str) -> str:
-    return f"({rank}) > below AND ({rank}) <= below + copies"
-
-
 def exact_quantiles(
     rows: DataFrame,
     group: Sequence[str],
@@ -83,12 +92,12 @@ def exact_quantiles(
     """Like `order_statistics`, for the values at position 1 + q(n - 1), linearly interpolated."""
     ranks, results = {}, []
     for name, quantile in quantiles.items():
-        position = f"(1 + {quantile}BD * (n - 1))"
-        ranks |= {f"{name}_low": f"floor({position})", f"{name}_high": f"ceil({position})"}
-        fraction = f"CAST({position} % 1 AS DECIMAL(6,6))"
-        results.append(f"{name}_low + ({name}_high - {name}_low) * {fraction} AS {name}")
+        position = 1 + F.lit(Decimal(str(quantile))) * (F.col("n") - 1)
+        ranks |= {f"{name}_low": F.floor(position), f"{name}_high": F.ceil(position)}
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        results.append((low + (high - low) * (position % 1).cast("decimal(6,6)")).alias(name))
     statistics = order_statistics(rows, group, value, ranks, bucket_width, sums)
-    return statistics.selectExpr(*group, "n", *sums, *results)
+    return statistics.select(*group, "n", *sums, *results)
 
 
 def ranked(
@@ -103,28 +112,25 @@ def ranked(
     pieces = materialize(
         rows.repartitionByRange(*group, *order)
         .withColumn("piece", F.spark_partition_id())
-        .withColumn("unit", F.lit(1))
-    ).withColumn("grp", F.struct("unit", *group))
-    amounts = ("unit", *sums)
-    whole = Window.partitionBy("grp")
+        .withColumn("rows", F.lit(1))
+    ).withColumn("group_key", F.struct("rows", *group))
+    amounts = ("rows", *sums)
+    whole = Window.partitionBy("group_key")
     offsets = (
-        pieces.groupBy("grp", "piece")
+        pieces.groupBy("group_key", "piece")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
-            "grp",
+            "group_key",
             "piece",
             *(sum_before(a, whole.orderBy("piece")).alias(f"before_{a}") for a in amounts),
             *(F.sum(a).over(whole).alias(f"total_{a}") for a in amounts),
         )
     )
-    so_far = Window.partitionBy("grp", "piece").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    in_piece = Window.partitionBy("group_key", "piece").orderBy(*order)
+    running = {f"running_{a}": F.col(f"before_{a}") + running_sum(a, in_piece) for a in amounts}
     return (
-        pieces.join(offsets, ["grp", "piece"])
-        .select(
-            *rows.columns,
-            *((F.col(f"before_{a}") + F.sum(a).over(so_far)).alias(f"running_{a}") for a in amounts),
-            *(f"total_{amount}" for amount in amounts),
-        )
-        .withColumnsRenamed({"running_unit": "position", "total_unit": "group_size"})
+        pieces.join(offsets, ["group_key", "piece"])
+        .withColumns(running)
+        .select(*rows.columns, *running, *(f"total_{amount}" for amount in amounts))
+        .withColumnsRenamed({"running_rows": "position", "total_rows": "group_size"})
     )

@@ -41,14 +41,14 @@ def wide_orders(staging: Staging) -> DataFrame:
     for detail in (lines, payments, reviews):
         orders = orders.join(detail, "order_id", "left")
     customers = staging.customers("customer_id", "customer_unique_id", "state")
-    return lookup(orders, customers, "customer_id", "left").selectExpr(
+    return lookup(orders, customers, "customer_id", "left").select(
         "order_id",
         "order_status",
-        f"{month_of('purchased_at')} AS purchase_month",
+        month_of("purchased_at").alias("purchase_month"),
         "customer_unique_id",
         "state",
-        "coalesce(qty_items, 0) AS qty_items",
-        "coalesce(qty_sellers, 0) AS qty_sellers",
+        F.coalesce("qty_items", F.lit(0)).alias("qty_items"),
+        F.coalesce("qty_sellers", F.lit(0)).alias("qty_sellers"),
         "item_total",
         "freight_total",
         "paid_total",
@@ -57,9 +57,11 @@ def wide_orders(staging: Staging) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Replace the table `order_facts`, stored in folders by purchase month, and return it."""
+    """Replace the table `order_facts`, stored in folders by purchase month, and return it.
+
+    Each order comes with its buyer and state, the totals of its lines and payments, and the score
+    of its last answered review.
+    """
     warehouse = Warehouse.at(spark, location)
     rows = wide_orders(Staging(spark, folder))
-    facts = warehouse.define("order_facts", rows.schema, partition_by=("purchase_month",))
-    warehouse.commit(facts.replace(rows))
-    return warehouse.read(facts.name)
+    return warehouse.store("order_facts", rows, partition_by=("purchase_month",))

@@ -46,9 +46,10 @@ def update_order_history(warehouse: Warehouse, delivered: DataFrame) -> DataFram
     newest = delivered.agg(F.max(BATCH)).first()[0]
     if newest is not None:
         arrivals = smallest_rows(delivered, ["order_id", BATCH])
+        arrivals = arrivals.withColumnRenamed(BATCH, "valid_from_batch")
         touched = delivered.select("order_id").distinct()
-        still_open = history.read().where("valid_to_batch IS NULL").join(touched, "order_id", "semi")
-        changes = _changed_versions(still_open, arrivals.withColumnRenamed(BATCH, "valid_from_batch"))
+        still_open = history.read().where("valid_to_batch IS NULL")
+        changes = _changed_versions(still_open.join(touched, "order_id", "semi"), arrivals)
         history = history.upsert(changes).with_properties(batch_no=newest)
         warehouse.commit(history)
     return history.read()

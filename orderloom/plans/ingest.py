@@ -14,7 +14,7 @@ from orderloom.plans.setup import count_rows
 from orderloom.session import small_frame
 from orderloom.sources.csv_records import CsvDeliveries, read_records
 from orderloom.sources.deliveries import TypedDeliveries
-from orderloom.sources.targets import Outcome, WarehouseTarget
+from orderloom.sources.targets import LOADED, Outcome, WarehouseTarget
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
     CUSTOMERS,
@@ -30,6 +30,9 @@ from orderloom.tables import (
 )
 
 REPORT_DDL = "batch_no int, table_name string, status string, staged_rows bigint, final_rows bigint"
+REFUSAL_REPORT_DDL = (
+    "batch_no int, table_name string, status string, cause string, faulty_records bigint"
+)
 QUARANTINE_REPORT_DDL = (
     "table_name string, batch_no int, null_key_rows bigint, long_state_rows bigint, "
     "orphan_rows bigint, accepted_rows bigint, final_rows bigint"
@@ -73,6 +76,19 @@ def ingest_all_batches(spark: SparkSession, folder: str, location: str | None =
     return load_report(spark, typed_loader(Warehouse.at(spark, location), folder).load())
 
 
+def refused_batches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the CSV deliveries, and tell the supplier why each batch that didn't load was refused.
+
+    `cause` names the missing file, the tables waited for, or the faulty records by reason.
+    """
+    rows = (
+        (o.batch_no, o.table_name, o.status, o.cause, sum(o.faults.values()))
+        for o in csv_loader(Warehouse.at(spark, location), folder).load()
+        if o.status != LOADED
+    )
+    return small_frame(spark, rows, REFUSAL_REPORT_DDL)
+
+
 def ingest_with_quarantine(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
@@ -145,6 +161,13 @@ def upsert_products(spark: SparkSession, folder: str, location: str | None = Non
     return upsert_table(spark, folder, PRODUCTS, location)
 
 
+def upsert_products_category(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Merge the deliveries of category translations, which depend on no other table."""
+    return upsert_table(spark, folder, PRODUCTS_CATEGORY, location)
+
+
 def upsert_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Merge order deliveries; a batch is accepted only if its customers are loaded."""
     return upsert_table(spark, folder, ORDERS, location)

@@ -40,11 +40,16 @@ log = logging.getLogger(__name__)
 class Screening:
     """The rows fit to load, the batches rejected whole, and each batch's row counts by fault."""
 
-    rows: DataFrame
+    rows: DataFrame | None
     rejected: set[int]
     counts: dict[int, Counter]
 
+    def has_rows(self) -> bool:
+        """Whether any row is fit to load. Sound rows are counted under the fault None."""
+        return any(self.counts[batch_no][None] for batch_no in self.counts.keys() - self.rejected)
 
+
+# Judges a table's staged rows, given the target with their parents and the table's transaction.
 Policy = Callable[[DataFrame, Table, LoadTarget, TableWriter], Screening]
 
 
@@ -60,7 +65,7 @@ def reject_batches(
 def quarantine_rows(
     staged: DataFrame, table: Table, target: LoadTarget, writer: WarehouseWriter
 ) -> Screening:
-    """The lenient policy: faulty rows go to `quarantine_<table>` with their fault; the rest load."""
+    """The lenient policy: bad rows go to `quarantine_<table>` with their fault; the rest load."""
     groups = fault_groups(staged, table, target.keys)
     judged = mark_row_faults(staged, table)
     if table.parents:
@@ -89,6 +94,7 @@ class PendingLoad:
     ledger: list[Outcome]
 
     def commit(self) -> None:
+        """Publish the rows with the ledger, and log each outcome that is new."""
         known = {outcome.batch_no: outcome for outcome in self.writer.ledger}
         news = [outcome for outcome in self.ledger if known.get(outcome.batch_no) != outcome]
         if news:
@@ -140,24 +146,20 @@ class Loader:
         writer = self.target.writer(table)
         ledger = {outcome.batch_no: outcome for outcome in writer.ledger}
         last = next((o for o in reversed(writer.ledger) if o.status == LOADED), None)
+        final_rows = last.final_rows if last else 0
         waiting = sorted(b for b in batches if not last or b > last.batch_no or b not in ledger)
-        refusals = self._refusals(table, waiting, last)
-        eligible = [batch_no for batch_no in waiting if batch_no not in refusals]
 
-        final_rows = last.final_rows if last else 0
-        counts, inserted = {}, {}
-        if eligible:
-            staged = self.deliveries.staged(table).where(F.col(BATCH).isin(eligible))
-            screening = self.policy(staged, table, self.target, writer)
-            counts = screening.counts
-            refusals.update((b, (FAILED, _describe(counts[b]))) for b in screening.rejected)
-            if any(rows[None] for batch_no, rows in counts.items() if batch_no not in refusals):
-                written = writer.upsert(self._winners(table, screening.rows, final_rows))
-                inserted = dict(written.groupBy(FIRST_BATCH).count().collect())
+        refusals = self._refusals(table, waiting, last)
+        screening = self._screen(table, [b for b in waiting if b not in refusals], writer)
+        refusals |= {b: (FAILED, _describe(screening.counts[b])) for b in screening.rejected}
+        inserted = {}
+        if screening.has_rows():
+            written = writer.upsert(self._winners(table, screening.rows, final_rows))
+            inserted = dict(written.groupBy(FIRST_BATCH).count().collect())
 
         for batch_no in waiting:
             status, cause = refusals.get(batch_no, (LOADED, None))
-            rows = counts.get(batch_no, Counter())
+            rows = screening.counts.get(batch_no, Counter())
             final_rows += inserted.get(batch_no, 0)
             staged_rows = rows.total() if status == LOADED else None
             ledger[batch_no] = Outcome(
@@ -165,6 +167,13 @@ class Loader:
             )
         return PendingLoad(writer, [ledger[batch_no] for batch_no in sorted(ledger)])
 
+    def _screen(self, table: Table, batches: list[int], writer: TableWriter) -> Screening:
+        """Judge the given batches by the policy. Without any, the input isn't touched."""
+        if not batches:
+            return Screening(None, set(), {})
+        staged = self.deliveries.staged(table).where(F.col(BATCH).isin(batches))
+        return self.policy(staged, table, self.target, writer)
+
     def _refusals(
         self, table: Table, batches: list[int], last: Outcome | None
     ) -> dict[int, tuple[str, str]]:
@@ -206,6 +215,7 @@ def _describe(rows: Counter) -> str:
 def _log_outcome(outcome: Outcome) -> None:
     subject = f"{outcome.table_name} batch {outcome.batch_no} {outcome.status}"
     if outcome.status == LOADED:
-        log.info("%s: %d rows staged, %d in table", subject, outcome.staged_rows, outcome.final_rows)
+        counts = outcome.staged_rows, outcome.final_rows
+        log.info("%s: %d rows staged, %d in table", subject, *counts)
     else:
         log.warning("%s (%s): %d rows in table", subject, outcome.cause, outcome.final_rows)

@@ -1,9 +1,7 @@
 """The three marts, as Spark SQL over the staging models, which it names in braces.
 
-Each mart adds up its facts per join key before it joins. So a hot customer, order or seller
-shrinks before any shuffle, and repeated keys, which text tables allow, multiply counts and not
-rows. Means and percentages come last, from these additive totals; the incremental jobs store the
-same totals and share the same formulas.
+Each mart first adds up plain amounts per group, and only then turns these totals into means and
+percentages. The incremental jobs store the same totals and share the same formulas.
 """
 
 from __future__ import annotations
@@ -13,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.numbers import money, rounded_ratio
-from orderloom.functions.times import mean_days, seconds_between
+from orderloom.functions.numbers import MONEY_TOTAL, rounded_ratio_sql
+from orderloom.functions.times import mean_days_sql, seconds_between_sql
 from orderloom.operators.checks import Relations
-from orderloom.operators.joins import splittable_match
+from orderloom.operators.joins import splittable_match_sql
 from orderloom.plans.staging import Staging
 
 # The stretches of an order's way whose mean length the delivery mart reports: start and end.
@@ -29,127 +27,165 @@ STRETCHES = {
 }
 
 
-def _stretch_totals(name: str) -> dict[str, str]:
+def _stretch_amounts(name: str) -> dict[str, str]:
     start, end = STRETCHES[name]
     return {
-        f"seconds_{name}": f"sum({seconds_between(start, end)})",
-        f"spans_{name}": f"count({start}, {end})",
+        f"seconds_{name}": seconds_between_sql(start, end),
+        f"spans_{name}": f"int({start} IS NOT NULL AND {end} IS NOT NULL)",
     }
 
 
-DELIVERY_TOTALS = {
-    "qty_orders": "count(order_id)",
-    "qty_on_time": "count_if(delivered_customer_at <= estimated_delivery_at)",
-    **{total: sql for name in STRETCHES for total, sql in _stretch_totals(name).items()},
+# What one delivered order adds to the totals of its place, and the figures that follow from these.
+DELIVERY_AMOUNTS = {
+    "qty_orders": "int(order_id IS NOT NULL)",
+    "qty_on_time": "if(delivered_customer_at <= estimated_delivery_at, 1, 0)",
+    **{amount: sql for name in STRETCHES for amount, sql in _stretch_amounts(name).items()},
 }
 DELIVERY_FIGURES = {
     "qty_orders": "qty_orders",
-    **{f"avg_days_{name}": mean_days(f"seconds_{name}", f"spans_{name}") for name in STRETCHES},
-    "pct_on_time": rounded_ratio("100 * qty_on_time", "qty_orders", 12, 1),
+    **{f"avg_days_{name}": mean_days_sql(f"seconds_{name}", f"spans_{name}") for name in STRETCHES},
+    "pct_on_time": rounded_ratio_sql("100 * qty_on_time", "qty_orders", 12, 1),
 }
 
 
 def named(expressions: Mapping[str, str]) -> list[str]:
+    """A select list, from column names and their SQL."""
     return [f"{sql} AS {name}" for name, sql in expressions.items()]
 
 
-SELLER_TOTALS_SQL = f"""
-    WITH sold AS (
-        SELECT order_id, seller_id, count(*) AS lines, count(order_item_id) AS items,
-            sum(price) AS revenue, count(price) AS prices,
-            sum(freight_value) AS freight, count(freight_value) AS freights
-        FROM {{stg_order_items}}
-        GROUP BY order_id, seller_id
-    ), placed AS (
-        SELECT order_id, count(*) AS copies, count_if(is_delivered) AS delivered,
-            {", ".join(named(_stretch_totals("total")))}
-        FROM {{stg_orders}}
-        GROUP BY order_id
-    )
-    SELECT seller_id, count(*) AS orders, sum(items * copies) AS items,
-        sum(revenue * copies) AS revenue, sum(prices * copies) AS prices,
-        sum(freight * copies) AS freight, sum(freights * copies) AS freights,
-        sum(lines * delivered) AS delivered_lines,
-        sum(lines * seconds_total) AS seconds, sum(lines * spans_total) AS spans
-    FROM sold JOIN placed ON {splittable_match("sold.order_id", "placed.order_id")}
-    GROUP BY seller_id
-"""
-
-SELLER_FIGURES_SQL = f"""
-    WITH places AS (
-        SELECT seller_id, city, state, count(*) AS copies FROM {{stg_sellers}} GROUP BY ALL
-    )
-    SELECT seller_id, city, state, orders AS qty_orders, items * copies AS qty_items_sold,
-        {money("if(prices > 0, revenue * copies, NULL)")} AS total_revenue,
-        {rounded_ratio("revenue", "prices", 12, 2)} AS avg_ticket,
-        {money("if(freights > 0, freight * copies, NULL)")} AS total_freight,
-        {rounded_ratio("100 * delivered_lines * copies", "orders", 12, 1)} AS pct_delivered,
-        coalesce({mean_days("seconds", "spans")}, 0.0) AS avg_days_to_deliver
-    FROM {{seller_totals}} AS totals JOIN places USING (seller_id)
-"""
+def _order_amounts_sql(key: str, amounts: Mapping[str, str], where: str, merged: bool) -> str:
+    """The orders' amounts with a join `key`: per order, or `merged` into one row per key."""
+    if merged:
+        amounts = {name: f"sum({sql})" for name, sql in amounts.items()}
+    select = f"SELECT {key}, {', '.join(named(amounts))} FROM {{stg_orders}} WHERE {where}"
+    return f"{select} GROUP BY {key}" if merged else select
 
 
-def _same_customer(unique_keys: bool) -> str:
+def orders_per_customer_sql(repeated_keys: bool = False) -> str:
     sides = ("record.customer_id", "placed.customer_id")
-    return " = ".join(sides) if unique_keys else splittable_match(*sides)
-
-
-def _orders_per_customer_sql(unique_keys: bool = True) -> str:
+    same_customer = splittable_match_sql(*sides) if repeated_keys else " = ".join(sides)
     return f"""
         WITH placed AS (
             SELECT customer_id, count(order_id) AS orders, sum(int(is_delivered)) AS delivered
             FROM {{stg_orders}}
             GROUP BY customer_id
         ), buyers AS (
-            SELECT customer_unique_id, max(city) AS city, max(state) AS state,
-                coalesce(sum(orders), 0) AS qty_orders, sum(delivered) AS qty_delivered
-            FROM {{stg_customers}} AS record LEFT JOIN placed ON {_same_customer(unique_keys)}
+            SELECT
+                customer_unique_id,
+                max(city) AS city,
+                max(state) AS state,
+                coalesce(sum(orders), 0) AS qty_orders,
+                sum(delivered) AS qty_delivered
+            FROM {{stg_customers}} AS record
+            LEFT JOIN placed ON {same_customer}
             GROUP BY customer_unique_id
         )
-        SELECT *, {rounded_ratio("100 * qty_delivered", "qty_orders", 5, 2)} AS pct_delivered
+        SELECT *, {rounded_ratio_sql("100 * qty_delivered", "qty_orders", 5, 2)} AS pct_delivered
         FROM buyers
     """
 
 
-def _delivery_performance_sql(unique_keys: bool = True) -> str:
+def delivery_totals_sql(repeated_keys: bool = False) -> str:
+    """The sums of `DELIVERY_AMOUNTS` per state and city."""
+    placed = _order_amounts_sql("customer_id", DELIVERY_AMOUNTS, "is_delivered", repeated_keys)
     return f"""
-        WITH placed AS (
-            SELECT customer_id, {", ".join(named(DELIVERY_TOTALS))}
-            FROM {{stg_orders}}
-            WHERE is_delivered
-            GROUP BY customer_id
-        ), places AS (
-            SELECT state, city, {", ".join(f"sum({name}) AS {name}" for name in DELIVERY_TOTALS)}
-            FROM {{stg_customers}} AS record JOIN placed ON {_same_customer(unique_keys)}
-            GROUP BY state, city
+        SELECT state, city, {", ".join(f"sum({name}) AS {name}" for name in DELIVERY_AMOUNTS)}
+        FROM ({placed}) AS placed
+        JOIN {{stg_customers}} AS record
+            ON {splittable_match_sql("placed.customer_id", "record.customer_id")}
+        GROUP BY state, city
+    """
+
+
+def delivery_performance_sql(repeated_keys: bool = False) -> str:
+    figures = ", ".join(named(DELIVERY_FIGURES))
+    return f"SELECT state, city, {figures} FROM ({delivery_totals_sql(repeated_keys)})"
+
+
+def seller_totals_sql(repeated_keys: bool = False) -> str:
+    """Per seller_id, known or not, the totals behind the seller mart. All are sums over orders."""
+    amounts = {"copies": "1", "delivered": "if(is_delivered, 1, 0)", **_stretch_amounts("total")}
+    return f"""
+        WITH sold AS (
+            SELECT
+                order_id,
+                seller_id,
+                count(*) AS lines,
+                count(order_item_id) AS items,
+                sum(price) AS revenue,
+                count(price) AS prices,
+                sum(freight_value) AS freight,
+                count(freight_value) AS freights
+            FROM {{stg_order_items}}
+            GROUP BY order_id, seller_id
+        )
+        SELECT
+            seller_id,
+            count(*) AS orders,
+            sum(items * copies) AS items,
+            sum(revenue * copies) AS revenue,
+            sum(prices * copies) AS prices,
+            sum(freight * copies) AS freight,
+            sum(freights * copies) AS freights,
+            sum(lines * delivered) AS delivered_lines,
+            sum(lines * seconds_total) AS seconds,
+            sum(lines * spans_total) AS spans
+        FROM sold
+        JOIN ({_order_amounts_sql("order_id", amounts, "true", repeated_keys)}) AS placed
+            ON {splittable_match_sql("sold.order_id", "placed.order_id")}
+        GROUP BY seller_id
+    """
+
+
+def seller_figures_sql(totals: str) -> str:
+    """The seller mart, from a relation with the columns of `seller_totals_sql`."""
+    return f"""
+        WITH places AS (
+            SELECT seller_id, city, state, count(*) AS copies FROM {{stg_sellers}} GROUP BY ALL
         )
-        SELECT state, city, {", ".join(named(DELIVERY_FIGURES))} FROM places
+        SELECT
+            seller_id,
+            city,
+            state,
+            orders AS qty_orders,
+            items * copies AS qty_items_sold,
+            CAST(if(prices > 0, revenue * copies, NULL) AS {MONEY_TOTAL}) AS total_revenue,
+            {rounded_ratio_sql("revenue", "prices", 12, 2)} AS avg_ticket,
+            CAST(if(freights > 0, freight * copies, NULL) AS {MONEY_TOTAL}) AS total_freight,
+            {rounded_ratio_sql("100 * delivered_lines * copies", "orders", 12, 1)} AS pct_delivered,
+            coalesce({mean_days_sql("seconds", "spans")}, 0.0) AS avg_days_to_deliver
+        FROM {totals} AS totals
+        JOIN places USING (seller_id)
     """
 
 
-def _revenue_per_seller_sql(unique_keys: bool = True) -> str:
-    return SELLER_FIGURES_SQL.replace("{seller_totals}", f"({SELLER_TOTALS_SQL})")
+def revenue_per_seller_sql(repeated_keys: bool = False) -> str:
+    return seller_figures_sql(f"({seller_totals_sql(repeated_keys)})")
 
 
 @dataclass(frozen=True, eq=False)
 class Mart:
-    """`reads` lists the columns that it uses of each staging model.
+    """A mart's name and SQL, and the columns that it `reads` of each staging model.
 
-    `sql(unique_keys=False)` gives the same rows by a plan that also copes with a hot repeated key.
+    `sql(repeated_keys=True)` is for tables without constraints. It gives the same rows, but merges
+    the orders of a join key first, so that repeats on both sides multiply counts and not rows.
     """
 
     name: str
     sql: Callable[..., str]
     reads: Mapping[str, tuple[str, ...]]
 
-    def over(self, spark: SparkSession, models: Relations, unique_keys: bool = True) -> DataFrame:
+    def over(
+        self, spark: SparkSession, models: Relations, repeated_keys: bool = False
+    ) -> DataFrame:
+        """The mart over the given staging models."""
         inputs = {name: models(name, columns) for name, columns in self.reads.items()}
-        return spark.sql(self.sql(unique_keys), **inputs)
+        return spark.sql(self.sql(repeated_keys), **inputs)
 
 
 ORDERS_PER_CUSTOMER = Mart(
     "orders_per_customer",
-    _orders_per_customer_sql,
+    orders_per_customer_sql,
     {
         "stg_customers": ("customer_id", "customer_unique_id", "city", "state"),
         "stg_orders": ("order_id", "customer_id", "is_delivered"),
@@ -157,7 +193,7 @@ ORDERS_PER_CUSTOMER = Mart(
 )
 DELIVERY_PERFORMANCE = Mart(
     "delivery_performance",
-    _delivery_performance_sql,
+    delivery_performance_sql,
     {
         "stg_customers": ("customer_id", "city", "state"),
         "stg_orders": (
@@ -170,7 +206,7 @@ DELIVERY_PERFORMANCE = Mart(
 )
 REVENUE_PER_SELLER = Mart(
     "revenue_per_seller",
-    _revenue_per_seller_sql,
+    revenue_per_seller_sql,
     {
         "stg_order_items": ("order_id", "order_item_id", "seller_id", "price", "freight_value"),
         "stg_orders": ("order_id", "is_delivered", *STRETCHES["total"]),

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.checks import accepted_values, not_null, relationships, run_checks, unique
+from orderloom.operators.checks import (
+    Check,
+    Relations,
+    accepted_values,
+    failing_values,
+    not_null,
+    relationships,
+    run_checks,
+    unique,
+)
 from orderloom.plans.marts import DELIVERY_FIGURES, MARTS
 from orderloom.plans.staging import Staging
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.tables import TABLES, Table
 
 
-def _constraint_checks(table: Table) -> list:
+def _constraint_checks(table: Table) -> list[Check]:
     """Keys and foreign keys are filled, foreign keys have a parent, a one-column key is unique."""
     return [
         *not_null(table.name, *dict.fromkeys((*table.key, *table.parents))),
@@ -65,24 +76,36 @@ MART_CHECKS = [
 ALL_CHECKS = [*SOURCE_CHECKS, *STAGING_CHECKS, *MART_CHECKS]
 
 
-def _report(results: DataFrame, subject: str) -> DataFrame:
-    return results.drop("row_count").withColumnRenamed("relation", subject)
-
-
 def check_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Test the typed deliveries as they came, before any constraint has removed a row."""
     deliveries = TypedDeliveries(spark, folder)
     results = run_checks(SOURCE_CHECKS, lambda name, columns: deliveries.rows(TABLES[name]))
-    return _report(results, "table_name")
+    return results.withColumnRenamed("relation", "table_name")
 
 
 def check_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the eight staging models."""
-    return _report(run_checks(STAGING_CHECKS, Staging(spark, folder).model), "model")
+    """Test the eight staging models: one row per test, with its number of failures."""
+    results = run_checks(STAGING_CHECKS, _models(spark, folder))
+    return results.withColumnRenamed("relation", "model")
 
 
 def check_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Test the three marts. They aren't mended to pass: a person without orders fails two tests."""
+    return run_checks(MART_CHECKS, _models(spark, folder)).withColumnRenamed("relation", "model")
+
+
+def failing_staging_values(spark: SparkSession, folder: str) -> DataFrame:
+    """What to mend after a failed staging test: each offending value, and the rows that hold it."""
+    values = failing_values(STAGING_CHECKS, _models(spark, folder))
+    return values.withColumnRenamed("relation", "model")
+
+
+def _models(spark: SparkSession, folder: str) -> Relations:
     staging = Staging(spark, folder)
-    results = run_checks(MART_CHECKS, lambda name, columns: MARTS[name].over(spark, staging.model))
-    return _report(results, "model")
+
+    def model(name: str, columns: Sequence[str]) -> DataFrame:
+        if name in MARTS:
+            return MARTS[name].over(spark, staging.model)
+        return staging.model(name, columns)
+
+    return model

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.dedup import current_rows
 from orderloom.operators.joins import lookup
 from orderloom.operators.totals import add_up, difference
-from orderloom.plans.marts import REVENUE_PER_SELLER, SELLER_FIGURES_SQL, SELLER_TOTALS_SQL
+from orderloom.plans.marts import REVENUE_PER_SELLER, seller_figures_sql, seller_totals_sql
 from orderloom.plans.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_SELLERS
 from orderloom.scratch import Scratch
+from orderloom.session import in_parallel
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.warehouse import Warehouse
@@ -25,39 +26,55 @@ MART_TABLE = "seller_mart"
 TOTALS_TABLE = "seller_mart_totals"
 KEY = ("seller_id",)
 
+_READS = REVENUE_PER_SELLER.reads
 
-def _totals(deliveries: TypedDeliveries, only_orders: DataFrame | None = None) -> DataFrame:
-    models = {}
-    for model in (STG_ORDER_ITEMS, STG_ORDERS):
-        columns = REVENUE_PER_SELLER.reads[model.name]
-        rows = deliveries.deciding(model.table, model.source_columns(columns))
-        if only_orders is not None:
-            rows = lookup(rows, only_orders, "order_id", "semi")
-        models[model.name] = model.apply(current_rows(rows, model.table.key), columns)
-    return deliveries.spark.sql(SELLER_TOTALS_SQL, **models)
+
+def _totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The totals per seller, from delivered rows of lines and orders."""
+    models = {
+        model.name: model.apply(current_rows(rows, model.table.key), _READS[model.name])
+        for model, rows in ((STG_ORDER_ITEMS, lines), (STG_ORDERS, orders))
+    }
+    return lines.sparkSession.sql(seller_totals_sql(), **models)
+
+
+def _change_since(applied: int, lines: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
+    """What the batches above `applied` add to the totals. Only their orders are worked on."""
+    spark = lines.sparkSession
+    sent = lines.select("order_id", BATCH).union(orders.select("order_id", BATCH))
+    touched = scratch.store(sent.where(F.col(BATCH) > applied).select("order_id").distinct())
+
+    def of_touched_orders(rows: DataFrame) -> DataFrame:
+        return scratch.store(lookup(rows, touched, "order_id", "semi"))
+
+    now = in_parallel(spark, of_touched_orders, (lines, orders))
+    before = (rows.where(F.col(BATCH) <= applied) for rows in now)
+    return difference(_totals(*now), _totals(*before), KEY)
 
 
 def _advance_totals(warehouse: Warehouse, folder: str, through: int) -> StoredTable:
     """The totals as of batch `through`, or as stored if they are already that far."""
-    now = TypedDeliveries(warehouse.spark, folder, through)
+    deliveries = TypedDeliveries(warehouse.spark, folder, through)
+    lines, orders = (
+        deliveries.deciding(model.table, model.source_columns(_READS[model.name]))
+        for model in (STG_ORDER_ITEMS, STG_ORDERS)
+    )
     if TOTALS_TABLE not in warehouse.table_names():
-        rows = _totals(now)
-        return warehouse.define(TOTALS_TABLE, rows.schema, properties={BATCH: through}).replace(rows)
+        rows = _totals(lines, orders)
+        totals = warehouse.define(TOTALS_TABLE, rows.schema)
+        return totals.replace(rows).with_properties(batch_no=through)
 
     totals = warehouse.table(TOTALS_TABLE)
-    before = TypedDeliveries(warehouse.spark, folder, totals.properties[BATCH])
-    if through <= before.through:
+    if through <= totals.properties[BATCH]:
         return totals
-    lines, orders = (now.rows(table).select("order_id", BATCH) for table in (ORDER_ITEMS, ORDERS))
-    news = lines.union(orders).where(F.col(BATCH) > before.through)
     with Scratch(warehouse.spark) as scratch:
-        touched = scratch.store(news.select("order_id").distinct())
-        change = difference(_totals(now, touched), _totals(before, touched), KEY)
+        change = _change_since(totals.properties[BATCH], lines, orders, scratch)
         rows = add_up(totals.read().unionByName(change), KEY).where("orders > 0")
         return totals.replace(rows).with_properties(batch_no=through)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sellers whose mart rows differ, with the new figures and the kind of `change`."""
     figures = F.struct(*(column for column in new.columns if column not in KEY))
     return (
         old.select(*KEY, figures.alias("old"))
@@ -78,7 +95,7 @@ def refresh_seller_mart(warehouse: Warehouse, folder: str, through: int) -> Data
     totals = _advance_totals(warehouse, folder, through)
     as_of = totals.properties[BATCH]
     sellers = STG_SELLERS.apply(TypedDeliveries(spark, folder, as_of).current(SELLERS))
-    figures = spark.sql(SELLER_FIGURES_SQL, seller_totals=totals.read(), stg_sellers=sellers)
+    figures = spark.sql(seller_figures_sql("{totals}"), totals=totals.read(), stg_sellers=sellers)
     old = new = warehouse.open(MART_TABLE, figures.schema, key=KEY)
     if old.properties.get(BATCH) != as_of:
         new = old.upsert(_changes(old.read(), figures), delete=F.col("change") == "delete")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.text import upper
+from orderloom.functions.text import upper_sql
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
@@ -23,7 +23,7 @@ from orderloom.tables import (
 )
 
 # The staged columns that are computed from their source column; all others are only renamed.
-DERIVED = {"city": upper, "is_delivered": lambda status: f"{status} = 'delivered'"}
+DERIVED = {"city": upper_sql, "is_delivered": lambda status: f"{status} = 'delivered'"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,9 +35,11 @@ class StagingModel:
     sources: Mapping[str, str]
 
     def expressions(self, columns: Sequence[str] = ()) -> list[str]:
+        """The select list of the given columns, or of all."""
         return [f"{DERIVED.get(c, str)(self.sources[c])} AS {c}" for c in columns or self.sources]
 
     def source_columns(self, columns: Sequence[str] = ()) -> list[str]:
+        """The table's columns that the given ones, or all, come from."""
         return list(dict.fromkeys(self.sources[column] for column in columns or self.sources))
 
     def apply(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +47,7 @@ class StagingModel:
         return rows.selectExpr(*self.expressions(columns))
 
     def sql(self) -> str:
+        """The model as a view of the warehouse."""
         return f"SELECT {', '.join(self.expressions())} FROM {{{self.table.name}}}"
 
 

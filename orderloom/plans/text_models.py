@@ -6,19 +6,15 @@ no other: a garbled shipping deadline takes a line out of staging, but not out o
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
 from orderloom.functions.csv_text import convert
 from orderloom.plans.build import BuildReport, run_all_checks
 from orderloom.plans.marts import MARTS
 from orderloom.plans.staging import STAGING_MODELS, StagingModel
-from orderloom.plans.text_reload import by_position, text_tables
-from orderloom.session import small_frame
+from orderloom.plans.text_reload import text_tables
 from orderloom.sources.warehouse import Warehouse
-from orderloom.tables import TABLES, TEXT
+from orderloom.tables import TABLES, TEXT, Table
 
 # Numbers that only identify something. They stay text, so a zip code keeps its leading zeros.
 IDENTIFIERS = {
@@ -30,65 +26,72 @@ IDENTIFIERS = {
 SET_ASIDE_TABLE = "unconverted_rows"
 
 
-def _registered_columns(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Each table's columns, found by name. An absent column is null, and an absent table empty."""
-    stored, tables = text_tables(warehouse), {}
-    for name, table in TABLES.items():
-        if name in stored:
-            header, rows = stored[name].properties["header"], by_position(stored[name])
-        else:
-            header, rows = [], small_frame(warehouse.spark, [], "nothing string")
-        fields = (f"field_{header.index(c)}" if c in header else "string(NULL)" for c in table.types)
-        tables[name] = rows.selectExpr(*fields).toDF(*table.columns)
-    return tables
+def build_text_models(warehouse: Warehouse) -> BuildReport:
+    """Create the eleven views, keep the rows set aside in `unconverted_rows`, and run all tests.
+
+    Any reload may bring other columns, so it drops these views, and they are built again.
+    """
+    spark, stored = warehouse.spark, text_tables(warehouse)
+    headers = {name: table.properties["header"] for name, table in stored.items()}
+    sources = {name: _source_sql(table, headers.get(name, [])) for name, table in TABLES.items()}
+
+    views = {name: _staging_sql(model, sources) for name, model in STAGING_MODELS.items()}
+    for mart in MARTS.values():
+        inputs = {
+            name: f"({_staging_sql(STAGING_MODELS[name], sources, columns)})"
+            for name, columns in mart.reads.items()
+        }
+        views[mart.name] = mart.sql(repeated_keys=True).format(**inputs)
+
+    texts = {name: table.read() for name, table in stored.items()}
+    unconverted = (_unconverted_sql(m, sources) for m in STAGING_MODELS.values() if _conversions(m))
+    warehouse.store(SET_ASIDE_TABLE, spark.sql(" UNION ALL ".join(unconverted), **texts))
+    tables = {name: spark.sql(sql, **texts) for name, sql in sources.items()}
+    return run_all_checks(warehouse, tables, warehouse.create_views(views))
+
+
+def _source_sql(table: Table, header: Sequence[str | None]) -> str:
+    """The table's registered columns, found by name. An absent one is null; no table, no rows."""
+    columns = ", ".join(
+        f"field_{header.index(column)} AS {column}"
+        if column in header
+        else f"string(NULL) AS {column}"
+        for column in table.columns
+    )
+    if not header:
+        return f"SELECT {columns} WHERE false"
+    fields = ", ".join(f"field_{n}" for n in range(len(header)))
+    return f"SELECT {columns} FROM {{{table.name}}} AS by_position({fields})"
+
+
+def _staging_sql(
+    model: StagingModel, sources: Mapping[str, str], columns: Sequence[str] = ()
+) -> str:
+    """The model, or some of its columns, without the rows in which these can't be converted."""
+    conversions = _conversions(model, columns)
+    typed = ", ".join(f"{conversions.get(c, c)} AS {c}" for c in model.source_columns(columns))
+    rows = f"SELECT {typed} FROM ({sources[model.table.name]}) WHERE {_unfit(conversions)} IS NULL"
+    return f"SELECT {', '.join(model.expressions(columns))} FROM ({rows})"
+
+
+def _unconverted_sql(model: StagingModel, sources: Mapping[str, str]) -> str:
+    table, unfit = model.table, _unfit(_conversions(model))
+    return f"""
+        SELECT '{table.name}' AS table_name, {unfit} AS column_name,
+            array({", ".join(table.columns)}) AS row_values
+        FROM ({sources[table.name]})
+        WHERE {unfit} IS NOT NULL
+    """
 
 
 def _conversions(model: StagingModel, columns: Sequence[str] = ()) -> dict[str, str]:
+    """The SQL that converts each source column of `columns` that doesn't stay text."""
     types = model.table.types
     typed = (c for c in model.source_columns(columns) if types[c] != TEXT and c not in IDENTIFIERS)
     return {column: convert(column, types[column]) for column in typed}
 
 
-def _unfit(conversions: dict[str, str]) -> str:
+def _unfit(conversions: Mapping[str, str]) -> str:
     """SQL for the name of the leftmost column whose text can't be converted, or null."""
     names = (f"if({c} IS NOT NULL AND ({v}) IS NULL, '{c}', NULL)" for c, v in conversions.items())
     return f"coalesce({', '.join([*names, 'string(NULL)'])})"
-
-
-def _stage(model: StagingModel, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    conversions = _conversions(model, columns)
-    typed = (f"{conversions.get(c, c)} AS {c}" for c in model.source_columns(columns))
-    return model.apply(rows.where(f"{_unfit(conversions)} IS NULL").selectExpr(*typed), columns)
-
-
-def _unconverted(model: StagingModel, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        f"'{model.table.name}' AS table_name",
-        f"{_unfit(_conversions(model))} AS column_name",
-        f"array({', '.join(model.table.columns)}) AS row_values",
-    ).where("column_name IS NOT NULL")
-
-
-def build_text_models(warehouse: Warehouse) -> BuildReport:
-    """Create the eleven views, keep the rows set aside in `unconverted_rows`, and run all tests.
-
-    Any reload may bring other columns, so these views are rebuilt after each.
-    """
-    tables = _registered_columns(warehouse)
-
-    def staged(name: str, columns: Sequence[str] = ()) -> DataFrame:
-        model = STAGING_MODELS[name]
-        return _stage(model, tables[model.table.name], columns)
-
-    converting = (model for model in STAGING_MODELS.values() if _conversions(model))
-    unconverted = functools.reduce(
-        DataFrame.union, (_unconverted(model, tables[model.table.name]) for model in converting)
-    )
-    warehouse.commit(warehouse.define(SET_ASIDE_TABLE, unconverted.schema).replace(unconverted))
-
-    models = {name: staged(name) for name in STAGING_MODELS}
-    for mart in MARTS.values():
-        models[mart.name] = mart.over(warehouse.spark, staged, unique_keys=False)
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name)
-    return run_all_checks(warehouse, {**tables, **models})

@@ -7,9 +7,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from orderloom.functions.csv_text import field_text, header_names
+from orderloom.functions.csv_text import field_text, header_names, split_record
 from orderloom.session import in_parallel, small_frame
 from orderloom.sources.csv_records import data_records, read_records
 from orderloom.sources.stored_table import StoredTable
@@ -35,25 +34,77 @@ PROFILE_DDL = (
 )
 
 
+def reload_csv_as_text(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Replace the tables with the CSV deliveries, as text, and profile each stored column."""
+    warehouse = Warehouse.at(spark, location)
+    reload_as_text(warehouse, read_records(spark, folder))
+    return profile_text_tables(warehouse)
+
+
+def reload_as_text(warehouse: Warehouse, records: DataFrame) -> bool:
+    """Reload every batch, and tell whether all eight tables now hold the newest one.
+
+    Nothing is typed, trimmed or deduplicated; short records get nulls. One pass finds which
+    reloads succeed. Only the last one of each table is written, as it would replace the others.
+    """
+
+    def write(file: Row) -> StoredTable:
+        columns = _storable(file.names)
+        rows = data_records(records.where(F.col(BATCH) == file.batch_no), [TABLES[file.table_name]])
+        rows = rows.selectExpr(*(field_text(f"get(fields, {n})") for n in range(len(columns))))
+        rows = rows.toDF(*columns)
+        properties = {"header": file.names, BATCH: file.batch_no}
+        return warehouse.define(file.table_name, rows.schema, properties=properties).replace(rows)
+
+    files = _inspect(records)
+    reloads = _last_reloads(files)
+    if not reloads:
+        return False
+    written = in_parallel(warehouse.spark, write, reloads)
+    warehouse.drop_views()
+    warehouse.commit(*written)
+    newest = max(batch_no for batch_no, _ in files)
+    return [file.batch_no for file in reloads] == [newest] * len(CHAIN)
+
+
+def text_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
+    """The tables that a reload has filled."""
+    tables = (warehouse.table(name) for name in warehouse.table_names())
+    return {table.name: table for table in tables if "header" in table.properties}
+
+
+def profile_text_tables(warehouse: Warehouse) -> DataFrame:
+    """One row per column of the text tables: its batch, and its rows, nulls and characters."""
+    profiles = map(_profile, text_tables(warehouse).values())
+    nothing = small_frame(warehouse.spark, [], PROFILE_DDL)
+    return functools.reduce(DataFrame.union, profiles, nothing)
+
+
 def _inspect(records: DataFrame) -> dict[tuple[int, str], Row]:
-    """Per batch and table with a header: its `names`, and the `broken` and `widest` records."""
-    headers = (
-        records.where(F.col("table_name").isin(*CHAIN) & (F.col("line_no") == 0))
-        .groupBy(BATCH, "table_name")
-        .agg(F.min_by("record_text", "record_id").alias("header"))
-        .selectExpr(BATCH, "table_name", f"{header_names('header')} AS names")
-    )
-    shapes = (
-        data_records(records, TABLES.values())
+    """Per batch and table: the first header's `names`, and the `broken` and `widest` records."""
+    is_header = F.col("line_no") == 0
+    files = (
+        records.where(F.col("table_name").isin(*CHAIN))
+        .withColumn("width", F.array_size(F.expr(split_record("record_text"))))
+        .groupBy(BATCH, "table_name", F.when(is_header, F.col("record_text")).alias("header"))
+        .agg(
+            F.min(F.when(is_header, F.col("record_id"))).alias("header_id"),
+            F.count_if(~is_header & F.isnull("width")).alias("broken"),
+            F.max(F.when(is_header, 0).otherwise(F.col("width"))).alias("widest"),
+        )
         .groupBy(BATCH, "table_name")
-        .agg(F.expr("count_if(fields IS NULL) AS broken"), F.expr("max(size(fields)) AS widest"))
+        .agg(
+            F.min_by("header", "header_id").alias("header"),
+            F.sum("broken").alias("broken"),
+            F.max("widest").alias("widest"),
+        )
+        .withColumn("names", F.expr(header_names("header")))
     )
-    files = headers.join(shapes, [BATCH, "table_name"], "left").fillna(0, ["broken", "widest"])
     return {(file.batch_no, file.table_name): file for file in files.collect()}
 
 
 def _fault(file: Row | None) -> str | None:
-    if file is None:
+    if file is None or file.header is None:
         return "no header"
     if file.names is None or file.broken:
         return "broken quoting"
@@ -83,56 +134,23 @@ def _storable(names: list[str | None]) -> list[str]:
     return list(taken.values())
 
 
-def reload_as_text(warehouse: Warehouse, records: DataFrame) -> None:
-    """Reload every batch. Nothing is typed, trimmed or deduplicated; short records get nulls.
-
-    One pass finds which reloads succeed. Only the last one of each table is then written, since it
-    would replace the others.
-    """
-
-    def write(file: Row) -> StoredTable:
-        columns = _storable(file.names)
-        rows = data_records(records.where(F.col(BATCH) == file.batch_no), [TABLES[file.table_name]])
-        rows = rows.selectExpr(*(field_text(f"get(fields, {n})") for n in range(len(columns))))
-        table = warehouse.define(
-            file.table_name,
-            StructType([StructField(column, StringType()) for column in columns]),
-            properties={"header": file.names, BATCH: file.batch_no},
-        )
-        return table.replace(rows.toDF(*columns))
-
-    warehouse.commit(*in_parallel(warehouse.spark, write, _last_reloads(_inspect(records))))
-
-
-def text_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
-    tables = (warehouse.table(name) for name in warehouse.table_names())
-    return {table.name: table for table in tables if "header" in table.properties}
-
-
-def by_position(table: StoredTable) -> DataFrame:
-    """A text table with its columns called `field_0`, `field_1`, ..., whatever the header says."""
-    return table.read().toDF(*(f"field_{n}" for n in range(len(table.schema))))
-
-
 def _profile(table: StoredTable) -> DataFrame:
-    columns = (
-        F.struct(
-            F.expr(f"'{table.name}' AS table_name"),
-            F.expr(f"{n + 1} AS position"),
-            F.lit(name).cast("string").alias("column_name"),
-            F.expr(f"int({table.properties[BATCH]}) AS {BATCH}"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count(field_{n}) AS null_count"),
-            F.expr(f"coalesce(sum(length(field_{n})), 0) AS char_count"),
+    """The table's rows of the profile, from one aggregation."""
+    rows = table.read().toDF(*(f"field_{n}" for n in range(len(table.schema))))
+    counts = ", ".join(
+        f"struct(count(*) - count({field}), coalesce(sum(length({field})), 0))"
+        for field in rows.columns
+    )
+    names = F.lit(table.properties["header"]).cast("array<string>")
+    return (
+        rows.selectExpr("count(*) AS row_count", f"array({counts}) AS columns")
+        .select("row_count", F.posexplode("columns").alias("index", "counts"))
+        .select(
+            F.lit(table.name),
+            F.col("index") + 1,
+            names[F.col("index")],
+            F.lit(table.properties[BATCH]),
+            "row_count",
+            "counts.*",
         )
-        for n, name in enumerate(table.properties["header"])
     )
-    return by_position(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def reload_csv_as_text(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Reload the CSV deliveries in `folder` as text, and profile each column that is then stored."""
-    warehouse = Warehouse.at(spark, location)
-    reload_as_text(warehouse, read_records(spark, folder))
-    profiles = map(_profile, text_tables(warehouse).values())
-    return functools.reduce(DataFrame.union, profiles, small_frame(spark, [], PROFILE_DDL))

@@ -5,14 +5,19 @@ A written table cuts the lineage, outlives lost executors and tells the optimize
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.files import Location
 
+# For each `temporary_results` block that is open, the folders that were handed out in it.
+_open_blocks: list[list[str]] = []
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -20,7 +25,7 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a temporary one only if all of Spark runs on this machine."""
+    """The session's checkpoint folder, or a temporary one if all of Spark runs on this machine."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
@@ -31,7 +36,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
 
 
 class Scratch:
@@ -51,10 +59,29 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = Location(self.spark, self._folder)
-        folder.file_system.delete(folder.path, True)
+        _remove_own_folder(self.spark, self._folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store rows that a returned DataFrame goes on reading. See `temporary_results`."""
+    return Scratch(rows.sparkSession).store(rows)
+
+
+@contextlib.contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On exit, remove what jobs in this process have put into the shared folder since entering.
+
+    A job's result may read such files, so it has to be written or shown inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            _remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Store rows that a returned DataFrame goes on reading; their files stay."""
-    return Scratch(rows.sparkSession).store(rows, partition_by)
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Only ever called with what `new_folder` has made up in this run."""
+    location = Location(spark, folder)
+    location.file_system.delete(location.path, True)

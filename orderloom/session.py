@@ -62,7 +62,7 @@ def small_frame(
 
 
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Submit the Spark jobs of `work(item)` for a few items at once, so that they share the cluster.
+    """Submit the Spark jobs of `work(item)` for a few items at once, to keep the cluster busy.
 
     Every item is finished before the first error is raised.
     """

@@ -131,6 +131,8 @@ class Database:
 
 
 class DatabaseWriter:
+    """The `TableWriter` of a database."""
+
     def __init__(self, database: Database, table: Table):
         self._database = database
         self._table = table
@@ -153,16 +155,12 @@ class DatabaseWriter:
         raise RuntimeError(f"Could not stage the rows of {self._table.name} exactly once.")
 
     def commit(self, ledger: Sequence[Outcome]) -> None:
-        name = self._table.name
+        """Move the staged rows into the table and replace its ledger, in one transaction."""
         try:
             with self._database.transaction() as connection:
-                for sql in (*self._merge_sql(), f"DELETE FROM {LEDGER} WHERE table_name = '{name}'"):
+                for sql in self._merge_sql():
                     connection.createStatement().executeUpdate(sql)
-                insert = connection.prepareStatement(f"INSERT INTO {LEDGER} VALUES ('{name}', ?, ?)")
-                for outcome in ledger:
-                    insert.setInt(1, outcome.batch_no)
-                    insert.setString(2, json.dumps(dataclasses.asdict(outcome)))
-                    insert.executeUpdate()
+                self._write_ledger(connection, ledger)
         finally:
             if self._stage:
                 self._database.execute(f"DROP TABLE {self._stage}")
@@ -178,6 +176,16 @@ class DatabaseWriter:
             f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {self._stage}",
         ]
 
+    def _write_ledger(self, connection, ledger: Sequence[Outcome]) -> None:
+        name = self._table.name
+        clear = f"DELETE FROM {LEDGER} WHERE table_name = '{name}'"
+        connection.createStatement().executeUpdate(clear)
+        insert = connection.prepareStatement(f"INSERT INTO {LEDGER} VALUES ('{name}', ?, ?)")
+        for outcome in ledger:
+            insert.setInt(1, outcome.batch_no)
+            insert.setString(2, json.dumps(dataclasses.asdict(outcome)))
+            insert.executeUpdate()
+
 
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)

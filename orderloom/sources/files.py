@@ -32,6 +32,17 @@ class Location:
     def holds(self, name: str) -> bool:
         return self.file_system.exists(self._path_class(self.path, name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, like it relative to this folder."""
+        matches = self.file_system.globStatus(self._path_class(self.path, pattern)) or []
+        names = (match.getPath().toString().split("/") for match in matches)
+        return ["/".join(path[-1 - pattern.count("/") :]) for path in names]
+
+    def last_name(self, pattern: str) -> str:
+        """The greatest name in this folder that matches a glob pattern."""
+        by_name = self.file_system.globStatus(self._path_class(self.path, pattern))
+        return by_name[len(by_name) - 1].getPath().getName()
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._path_class(self.path, name))
         try:

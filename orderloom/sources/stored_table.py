@@ -41,6 +41,7 @@ class StoredTable:
     commit_no: int | None = None
 
     def read(self, bookkeeping: bool = False) -> DataFrame:
+        """All rows of this version, with the bookkeeping columns only if asked for."""
         if not self.folders:
             rows = small_frame(self.spark, [], self.schema)
         elif len(self.folders) == 1:
@@ -49,11 +50,19 @@ class StoredTable:
             rows = self._living(self._merge(self.folders))
         return rows if bookkeeping or not self.bookkeeping else rows.drop(*self.bookkeeping)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys. If these are few, the table is scanned but not shuffled."""
+        if not self.folders:
+            return self.read()
+        versions = match_keys(self._writes(self.folders), keys, self.key, "semi")
+        return self._living(self._newest(versions))
+
     def last_written(self) -> DataFrame:
         """The rows that the newest write inserted or updated."""
         return self._living(self._merge(self.folders[-1:]))
 
     def replace(self, rows: DataFrame) -> StoredTable:
+        """Put `rows` in the place of all others."""
         return self._with_folder((), rows)
 
     def append(self, rows: DataFrame) -> StoredTable:
@@ -78,24 +87,30 @@ class StoredTable:
     def _living(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED) if self.key else rows
 
+    def _writes(self, folders: tuple[str, ...]) -> DataFrame:
+        """Every row of the folders, with the number of its `_write` and whether it is a delete."""
+        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        scans = (self._scan(folder, schema) for folder in folders)
+        numbered = (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(scans))
+        return functools.reduce(DataFrame.union, numbered)
+
+    def _newest(self, writes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self.schema.names if name not in self.key), _DELETED)
+        newest = writes.groupBy(*self.key).agg(F.max_by(values, "_write").alias("newest"))
+        return newest.select(*self.key, "newest.*")
+
     def _merge(self, folders: tuple[str, ...]) -> DataFrame:
         """The net effect of consecutive folders. The first and largest is only filtered."""
         if not self.key:
             return functools.reduce(DataFrame.union, (self._scan(f, self.schema) for f in folders))
-        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        base, *later = (self._scan(folder, schema) for folder in folders)
-        if not later:
+        base = self._writes(folders[:1]).drop("_write")
+        if len(folders) == 1:
             return base
-        changes = functools.reduce(
-            DataFrame.union, (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(later))
-        )
-        values = F.struct(*(name for name in schema.names if name not in self.key))
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, "_write").alias("newest"))
-        untouched = match_keys(base, changes, self.key, "anti")
-        return untouched.unionByName(newest.select(*self.key, "newest.*"))
+        changes = self._writes(folders[1:])
+        return match_keys(base, changes, self.key, "anti").unionByName(self._newest(changes))
 
     def _compacted(self) -> StoredTable:
-        """Once folders pile up, rewrite the newest into one, stopping short of a far larger one."""
+        """Once folders pile up, rewrite the newest as one, stopping short of a far larger one."""
         if len(self.folders) < MAX_FOLDERS:
             return self
         sizes = [Location(self.spark, f"{self.location}/{f}").size() for f in self.folders]

@@ -68,6 +68,8 @@ def table_definition(table: Table) -> dict:
 
 
 class WarehouseWriter:
+    """The `TableWriter` of the Parquet warehouse."""
+
     def __init__(self, warehouse: Warehouse, table: Table):
         self._warehouse = warehouse
         self._quarantine: list[StoredTable] = []

@@ -7,11 +7,10 @@ see the old state; a job that dies leaves nothing but unlisted folders. No file
 
 from __future__ import annotations
 
-import bisect
 import hashlib
 import json
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +46,7 @@ class Warehouse:
         return list(self._state()["tables"])
 
     def table(self, name: str) -> StoredTable:
+        """The committed version of a table."""
         entry = self._state()["tables"].get(name)
         if entry is None:
             raise LookupError(f"The warehouse at {self.location} has no table {name}.")
@@ -55,6 +55,7 @@ class Warehouse:
         return StoredTable(self.spark, self.location, name, **details)
 
     def read(self, name: str) -> DataFrame:
+        """The committed rows of a table."""
         return self.table(name).read()
 
     def define(self, name: str, schema: StructType | str, **options) -> StoredTable:
@@ -75,24 +76,28 @@ class Warehouse:
             raise ValueError(f"Another kind of job has filled {name}. Reset the warehouse first.")
         return wanted
 
+    def store(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Replace one table with `rows` and commit it. Returns the rows as stored."""
+        self.commit(self.define(name, rows.schema, **options).replace(rows))
+        return self.read(name)
+
     def note(self, topic: str, default=None):
         """What a job recorded with its last commit, such as how far it got."""
         return self._state()["notes"].get(topic, default)
 
     def commit(self, *tables: StoredTable, notes: Mapping | None = None) -> None:
         """Publish new versions of tables, and notes on them, all together or not at all."""
-
-        def change(state: dict) -> dict:
+        with _COMMIT_LOCK:
+            old = self._state()
             for table in tables:
-                if state["tables"].get(table.name, {}).get("commit_no") != table.commit_no:
+                if old["tables"].get(table.name, {}).get("commit_no") != table.commit_no:
                     raise CommitConflict(f"Another job has changed {table.name}.")
-            return {
-                "tables": {**state["tables"], **_entries(tables, state["commit_no"] + 1)},
-                "notes": {**state["notes"], **(notes or {})},
-            }
-
-        with _COMMIT_LOCK:
-            if self._advance(change)["views"]:
+            self._advance(
+                old,
+                tables={**old["tables"], **_entries(tables, old["commit_no"] + 1)},
+                notes={**old["notes"], **(notes or {})},
+            )
+            if old["views"]:
                 for table in tables:
                     self._expose(table.name)
 
@@ -100,35 +105,49 @@ class Warehouse:
         """Drop every table, view and note, and put `tables` in their place, in one commit."""
         with _COMMIT_LOCK:
             old = self._state()
-            entries = _entries(tables, old["commit_no"] + 1)
-            self._advance(lambda state: {"tables": entries, "views": {}, "notes": {}})
-            if old["views"]:
-                for name in (*reversed(old["views"]), *map(self._alias, old["tables"])):
-                    self.spark.catalog.dropTempView(name)
+            self._advance(old, tables=_entries(tables, old["commit_no"] + 1), views={}, notes={})
+            self._unregister(old)
 
-    def create_views(self, views: Mapping[str, str]) -> None:
-        """Create or replace views, in order. Their SQL names tables and earlier views in braces.
+    def create_views(self, views: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Create or replace views, in order, and return their rows as of now.
 
-        A view is kept as SQL text, so it shows whatever is committed to its tables later.
+        A view is kept as SQL text that names tables and earlier views in braces. So in SQL it shows
+        whatever is committed to its tables later.
         """
         with _COMMIT_LOCK:
-            self._register({**self._state()["views"], **views})
-            self._advance(lambda state: {"views": {**state["views"], **views}})
+            old = self._state()
+            self._register({**old["views"], **views})
+            self._advance(old, views={**old["views"], **views})
+            return {name: self.spark.table(name) for name in views}
+
+    def drop_views(self) -> None:
+        """Drop all views, before a change of columns that they wouldn't survive."""
+        with _COMMIT_LOCK:
+            old = self._state()
+            if old["views"]:
+                self._advance(old, views={})
+                self._unregister(old)
 
     def attach(self) -> None:
         """Bring the stored views into this session, and catch up with commits made in others."""
         self._register(self._state()["views"])
 
     def folders_in_use(self) -> list[str]:
-        """The data folders of the latest commit. Any other may be removed once no job is running."""
+        """The data folders of the latest commit."""
         tables = self._state()["tables"].values()
         return [f"{self.location}/{folder}" for entry in tables for folder in entry["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """Old versions and abandoned writes. They can be removed while no job is running."""
+        written = Location(self.spark, self.location).find(f"[!_]*/{'[0-9a-f]' * 32}")
+        return sorted({f"{self.location}/{f}" for f in written} - set(self.folders_in_use()))
+
     def _alias(self, table: str) -> str:
         """A session-wide name for a table that no other warehouse's table shares."""
         return f"{table}_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
     def _expose(self, table: str) -> str:
+        """Point the name by which views read a table at its committed rows."""
         self.read(table).createOrReplaceTempView(self._alias(table))
         return self._alias(table)
 
@@ -138,29 +157,24 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql.format(**names)}")
             names[view] = view
 
+    def _unregister(self, state: dict) -> None:
+        if state["views"]:
+            for name in (*reversed(state["views"]), *map(self._alias, state["tables"])):
+                self.spark.catalog.dropTempView(name)
+
     def _state(self) -> dict:
-        """The latest commit, found by doubling and halving, since a listing grows with every one."""
-
-        def absent(number: int) -> bool:
-            return not self._commits.holds(_file_name(number))
-
-        state, step = self._seen, 1
-        known = state["commit_no"]
-        while not absent(known + step):
-            step *= 2
-        if step > 1:
-            unsure = range(known + step // 2 + 1, known + step)
-            latest = unsure.start - 1 + bisect.bisect_left(unsure, True, key=absent)
-            state = self._seen = json.loads(self._commits.read_text(_file_name(latest)))
-        return state
-
-    def _advance(self, change: Callable[[dict], dict]) -> dict:
-        old = self._state()
-        text = json.dumps({**old, **change(old), "commit_no": old["commit_no"] + 1})
+        """The latest commit. The folder is listed only if there is one that wasn't seen yet."""
+        with _COMMIT_LOCK:
+            if self._commits.holds(_file_name(self._seen["commit_no"] + 1)):
+                self._seen = json.loads(self._commits.read_text(self._commits.last_name("*.json")))
+            return self._seen
+
+    def _advance(self, old: dict, **changes: dict) -> None:
+        """Write the commit that follows `old`, unless another job has done so first."""
+        text = json.dumps({**old, **changes, "commit_no": old["commit_no"] + 1})
         if not self._commits.publish_text(_file_name(old["commit_no"] + 1), text):
             raise CommitConflict(f"Another job has just committed to {self.location}.")
         self._seen = json.loads(text)
-        return self._seen
 
 
 def _file_name(commit_no: int) -> str:

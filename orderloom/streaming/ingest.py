@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import mark_row_faults
 from orderloom.operators.dedup import has_key
 from orderloom.session import default_setting, in_parallel
+from orderloom.sources.csv_files import assemble_records, read_lines
 from orderloom.sources.csv_records import RECORD_DDL, RECORD_LOG, faulty_records, typed_rows
+from orderloom.sources.files import Location
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace, start_stream
 from orderloom.streaming.update import Update
@@ -18,29 +23,44 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _load_records(update: Update, records: DataFrame) -> None:
+    """Quarantine the faulty ones of stored `records`, and upsert the others into their tables."""
+
+    def upsert(table: Table) -> None:
+        rows = mark_row_faults(typed_rows(records, table), table)
+        update.keep_current(table.name, table.key, rows.where("fault IS NULL").drop("fault"))
+
+    writes = [
+        functools.partial(update.append, "quarantine_csv", faulty_records(records)),
+        *(functools.partial(upsert, table) for table in TABLES.values()),
+    ]
+    in_parallel(update.warehouse.spark, operator.call, writes)
+
+
 def stream_csv_ingest(
     spark: SparkSession, folder: str, location: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load the CSV record log into all eight tables as it grows, and return the orders.
+    """Load CSV deliveries into all eight tables as they land, and return the orders.
+
+    It follows the folder's record log if there is one, and else its CSV files. Files outside a
+    numbered sub-folder are numbered by the micro-batch that takes them.
 
     A record that is unreadable, or has a null key or an overlong state, goes to `quarantine_csv`
     with its cause. Foreign keys are not checked, since a parent may still be on its way.
     """
     warehouse = Warehouse.at(spark, location)
 
-    def step(update: Update, records: DataFrame) -> None:
-        def route(table: Table | None) -> None:
-            if table is None:
-                update.append("quarantine_csv", faulty_records(records))
-            else:
-                rows = mark_row_faults(typed_rows(records, table), table)
-                update.keep_current(table.name, table.key, rows.where("fault IS NULL").drop("fault"))
+    def load_log(update: Update, records: DataFrame) -> None:
+        known = records.where(F.col("table_name").isin(list(TABLES)))
+        _load_records(update, update.scratch.store(known, partition_by=("table_name",)))
 
-        records = update.scratch.store(records, partition_by=("table_name",))
-        in_parallel(spark, route, [None, *TABLES.values()])
+    def load_files(update: Update, lines: DataFrame) -> None:
+        _load_records(update, assemble_records(lines, folder, update.epoch + 1, update.scratch))
 
-    stream = pace.read(spark, f"{folder}/{RECORD_LOG}", RECORD_DDL)
-    stream = stream.where(F.col("table_name").isin(list(TABLES)))
+    if Location(spark, folder).holds(RECORD_LOG):
+        stream, step = pace.read(spark, f"{folder}/{RECORD_LOG}", RECORD_DDL), load_log
+    else:
+        stream, step = read_lines(pace.reader(spark), folder), load_files
     start_stream("csv_ingest", stream, warehouse, pace, step).awaitTermination()
     return warehouse.read(ORDERS.name)
 

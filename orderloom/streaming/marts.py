@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money
-from orderloom.operators.dedup import current_rows
-from orderloom.operators.joins import lookup
-from orderloom.plans.marts import DELIVERY_FIGURES, DELIVERY_TOTALS, named
+from orderloom.functions.numbers import money_or_zero, money_total
+from orderloom.operators.dedup import current_rows, precedence
+from orderloom.plans.marts import DELIVERY_FIGURES, delivery_totals_sql, named
 from orderloom.plans.staging import STG_ORDERS, Staging
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace, start_stream
@@ -22,18 +21,18 @@ def stream_delivery_performance(
     """Keep the delivery mart, stored as `delivery_mart`, current while orders stream in.
 
     The customers' places are stored on the first run and stay fixed, so that an order is always
-    withdrawn from the place that it was added to.
+    withdrawn from the place that it was added to. A place goes with its last delivered order.
     """
     warehouse = Warehouse.at(spark, location)
     place = ["state", "city"]
     if "delivery_mart_customers" not in warehouse.table_names():
         places = Staging(spark, folder).customers("customer_id", *place)
-        warehouse.commit(warehouse.define("delivery_mart_customers", places.schema).replace(places))
+        warehouse.store("delivery_mart_customers", places)
     customers = warehouse.read("delivery_mart_customers")
 
     def amounts(orders: DataFrame) -> DataFrame:
-        delivered = lookup(STG_ORDERS.apply(orders).where("is_delivered"), customers, "customer_id")
-        return delivered.groupBy(*place).agg(*map(F.expr, named(DELIVERY_TOTALS)))
+        staged = STG_ORDERS.apply(orders)
+        return spark.sql(delivery_totals_sql(), stg_orders=staged, stg_customers=customers)
 
     def step(update: Update, arrivals: DataFrame) -> None:
         orders = update.keep_current("delivery_mart_orders", ORDERS.key, arrivals)
@@ -46,22 +45,6 @@ def stream_delivery_performance(
     return warehouse.read("delivery_mart")
 
 
-def _line_amounts(lines: DataFrame) -> DataFrame:
-    return lines.where("seller_id IS NOT NULL").selectExpr(
-        "seller_id",
-        "order_id",
-        "1L AS qty_items_sold",
-        f"{money('coalesce(price, 0)')} AS total_revenue",
-        f"{money('coalesce(freight_value, 0)')} AS total_freight",
-    )
-
-
-def _shipment_amounts(shipments: DataFrame) -> DataFrame:
-    return shipments.selectExpr(
-        "seller_id", "qty_items_sold", "1L AS qty_orders", "total_revenue", "total_freight"
-    )
-
-
 def stream_seller_revenue(
     spark: SparkSession, folder: str, location: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -85,32 +68,19 @@ def stream_seller_revenue(
     return warehouse.read("seller_sales")
 
 
-def _current_payments(payments: DataFrame) -> DataFrame:
-    return current_rows(payments, PAYMENTS.key, first_batch=F.min(FIRST_BATCH))
-
-
-def _payment_amounts(payments: DataFrame) -> DataFrame:
-    return payments.selectExpr(
+def _line_amounts(lines: DataFrame) -> DataFrame:
+    return lines.where("seller_id IS NOT NULL").select(
+        "seller_id",
         "order_id",
-        f"{FIRST_BATCH} AS payment_batch",
-        "1L AS qty_payments",
-        f"{money('coalesce(payment_value, 0)')} AS paid_total",
+        F.lit(1).cast("bigint").alias("qty_items_sold"),
+        money_or_zero("price").alias("total_revenue"),
+        money_or_zero("freight_value").alias("total_freight"),
     )
 
 
-def _combine_matches(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("order_id").agg(
-        F.expr(
-            """CASE WHEN min(order_batch) IS NULL THEN 'no_order'
-                    WHEN min(payment_batch) IS NULL THEN 'no_payment'
-                    ELSE 'matched' END AS match_state"""
-        ),
-        F.expr("min(order_batch) AS order_batch"),
-        F.expr("min(payment_batch) AS payment_batch"),
-        F.expr("min(order_version).order_status AS order_status"),
-        F.expr("coalesce(sum(qty_payments), 0) AS qty_payments"),
-        F.expr(f"{money('coalesce(sum(paid_total), 0)')} AS paid_total"),
-        F.expr("min(order_version) AS order_version"),
+def _shipment_amounts(shipments: DataFrame) -> DataFrame:
+    return shipments.selectExpr(
+        "seller_id", "qty_items_sold", "1L AS qty_orders", "total_revenue", "total_freight"
     )
 
 
@@ -119,26 +89,59 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match orders with payments in `order_payment_match`. Either side waits without limit.
 
-    Both streams are folded into one row per order, so there is no join of streams to buffer rows.
+    `match_state` is 'matched', 'no_payment' or 'no_order', and the two batch columns tell when
+    each side first came. Both streams are folded into one row per order, so there is no join of
+    streams that would have to buffer their rows.
     """
     warehouse = Warehouse.at(spark, location)
 
     def step(update: Update, arrivals: DataFrame) -> None:
-        paid = arrivals.selectExpr(*PAYMENTS.columns, BATCH, f"{BATCH} AS {FIRST_BATCH}")
-        payments = update.fold("order_payment_match_payments", PAYMENTS.key, paid, _current_payments)
-        placed = arrivals.where("is_order").selectExpr(
+        paid = arrivals.select(*PAYMENTS.columns, BATCH, F.col(BATCH).alias(FIRST_BATCH))
+        paid = update.fold("order_payment_match_payments", PAYMENTS.key, paid, _current_payments)
+        placed = arrivals.where("is_order").select(
             "order_id",
-            f"{BATCH} AS order_batch",
-            f"struct(~{BATCH} AS age, customer_id, order_status) AS order_version",
+            F.col(BATCH).alias("order_batch"),
+            precedence(["customer_id", "order_status"]).alias("order_version"),
         )
-        net = payments.net(["order_id", "payment_batch"], _payment_amounts)
+        net = paid.net(["order_id", "payment_batch"], _payment_amounts)
         parts = net.unionByName(placed, allowMissingColumns=True)
         update.fold("order_payment_match", ORDERS.key, parts, _combine_matches)
 
-    orders = pace.read_deliveries(spark, folder, ORDERS).selectExpr(
-        "order_id", "customer_id", "order_status", BATCH, "true AS is_order"
+    orders = pace.read_deliveries(spark, folder, ORDERS).select(
+        "order_id", "customer_id", "order_status", BATCH, F.lit(True).alias("is_order")
     )
     payments = pace.read_deliveries(spark, folder, PAYMENTS)
     stream = orders.unionByName(payments, allowMissingColumns=True).where("order_id IS NOT NULL")
     start_stream("order_payment_match", stream, warehouse, pace, step).awaitTermination()
     return warehouse.read("order_payment_match").drop("order_version")
+
+
+def _current_payments(payments: DataFrame) -> DataFrame:
+    return current_rows(payments, PAYMENTS.key, first_batch=F.min(FIRST_BATCH))
+
+
+def _payment_amounts(payments: DataFrame) -> DataFrame:
+    return payments.select(
+        "order_id",
+        F.col(FIRST_BATCH).alias("payment_batch"),
+        F.lit(1).cast("bigint").alias("qty_payments"),
+        money_or_zero("payment_value").alias("paid_total"),
+    )
+
+
+def _combine_matches(parts: DataFrame) -> DataFrame:
+    """One row per order, from any mix of sent orders, changes in payments and earlier results."""
+    state = (
+        F.when(F.min("order_batch").isNull(), "no_order")
+        .when(F.min("payment_batch").isNull(), "no_payment")
+        .otherwise("matched")
+    )
+    return parts.groupBy("order_id").agg(
+        state.alias("match_state"),
+        F.min("order_batch").alias("order_batch"),
+        F.min("payment_batch").alias("payment_batch"),
+        F.min("order_version")["order_status"].alias("order_status"),
+        F.coalesce(F.sum("qty_payments"), F.lit(0)).alias("qty_payments"),
+        money_total("paid_total").alias("paid_total"),
+        F.min("order_version").alias("order_version"),
+    )

@@ -19,17 +19,21 @@ from orderloom.tables import BATCH, ORDERS, REVIEWS
 
 
 def _daily_report(arrivals: DataFrame) -> DataFrame:
-    """The report, from the number of `orders` per purchase date and batch of arrival."""
+    """The report, from the number of `orders` per purchase date and batch of arrival.
+
+    A batch's `horizon` is the latest purchase date in the batches before it.
+    """
     day = F.unix_date("purchase_date")
-    newest = dict(sorted(arrivals.groupBy(BATCH).agg(F.max(day)).collect()))
-    before = [None, *itertools.accumulate(newest.values(), max)]
-    horizons = small_frame(arrivals.sparkSession, zip(newest, before), f"{BATCH} int, horizon int")
+    latest = dict(sorted(arrivals.groupBy(BATCH).agg(F.max(day)).collect()))
+    horizons = zip(latest, [None, *itertools.accumulate(latest.values(), max)])
+    horizons = small_frame(arrivals.sparkSession, horizons, f"{BATCH} int, horizon int")
+    late = F.when(F.col("horizon") > day, F.col("orders")).otherwise(0)
     return (
         arrivals.join(horizons, BATCH)
         .groupBy("purchase_date")
         .agg(
             F.sum("orders").alias("qty_orders"),
-            F.sum(F.when(F.col("horizon") > day, F.col("orders")).otherwise(0)).alias("late_orders"),
+            F.sum(late).alias("late_orders"),
             F.max(BATCH).alias("complete_at_batch"),
         )
     )
@@ -55,7 +59,7 @@ def stream_daily_orders(
     stream = (
         pace.read_deliveries(spark, folder, ORDERS)
         .where("order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL")
-        .selectExpr("order_id", f"{date_of('order_purchase_timestamp')} AS purchase_date", BATCH)
+        .select("order_id", date_of("order_purchase_timestamp").alias("purchase_date"), BATCH)
     )
     start_stream("daily_orders", stream, warehouse, pace, step).awaitTermination()
     return warehouse.read("daily_orders")
@@ -63,16 +67,17 @@ def stream_daily_orders(
 
 def _review_faults(reviews: DataFrame, order_arrivals: DataFrame) -> DataFrame:
     """The failures per batch, for now with every row that has an id counted as a repeat."""
-    orphan = f"order_id IS NOT NULL AND (order_batch <= {BATCH}) IS NOT TRUE"
+    has_null = F.isnull("review_id") | F.isnull("order_id") | F.isnull("review_score")
+    order_missing = F.isnull("order_batch") | (F.col("order_batch") > F.col(BATCH))
     return (
         lookup(reviews, order_arrivals, "order_id", "left")
         .groupBy(BATCH)
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(*) - count(review_id, order_id, review_score) AS null_rows"),
-            F.expr("count_if(review_score NOT BETWEEN 1 AND 5) AS bad_score_rows"),
-            F.expr(f"count_if({orphan}) AS orphan_rows"),
-            F.expr("count(review_id) AS repeated_id_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if(has_null).alias("null_rows"),
+            F.count_if(~F.col("review_score").between(1, 5)).alias("bad_score_rows"),
+            F.count_if(F.isnotnull("order_id") & order_missing).alias("orphan_rows"),
+            F.count("review_id").alias("repeated_id_rows"),
         )
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from orderloom.scratch import Scratch
 from orderloom.sources.deliveries import raw_path
@@ -29,16 +29,18 @@ class Pace:
     max_files: int | None = None
     interval: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        if self.max_files:
+            return spark.readStream.option("maxFilesPerTrigger", self.max_files)
+        return spark.readStream.option("maxBytesPerTrigger", self.max_bytes)
+
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """The Parquet files in the folder `path`, or the single file `path`, as a stream."""
-        reader = spark.readStream.schema(schema)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        else:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes)
-        # A file source takes a folder or a pattern, but no plain file name.
-        parent, _, name = path.rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}" if Location(spark, path).is_file() else path)
+        if Location(spark, path).is_file():
+            # A file source takes a folder or a pattern, but no plain file name.
+            parent, _, name = path.rpartition("/")
+            path = f"{parent}/{{{name}}}"
+        return self.reader(spark).schema(schema).parquet(path)
 
     def read_deliveries(self, spark: SparkSession, folder: str, table: Table) -> DataFrame:
         return self.read(spark, raw_path(folder, table), table.delivery_ddl)
@@ -74,9 +76,10 @@ def start_stream(
             rows.write.format("noop").mode("append").save()
             return
         with Scratch(warehouse.spark) as scratch:
-            update = Update(warehouse, scratch)
+            update = Update(warehouse, scratch, epoch)
             step(update, rows)
             warehouse.commit(*update.written, notes={topic: {**progress, "epoch": epoch}})
 
     checkpoint = f"{warehouse.location}/{warehouse.note(topic)['checkpoint']}"
-    return pace.start(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return pace.start(writer)

@@ -36,10 +36,11 @@ class Change:
 
 @dataclass
 class Update:
-    """Collects new table versions, to be committed together."""
+    """Collects the new table versions of micro-batch number `epoch`, to be committed together."""
 
     warehouse: Warehouse
     scratch: Scratch
+    epoch: int
     written: list[StoredTable] = field(default_factory=list)
 
     def read(self, name: str) -> DataFrame:
@@ -75,11 +76,12 @@ class Update:
         """
         rows = combine(arrivals)
         table = self.warehouse.open(name, rows.schema, key=tuple(key))
-        before = table.read()
         if table.folders:
             rows = self.scratch.store(rows)
-            before = self.scratch.store(match_keys(before, rows, key, "semi"))
+            before = self.scratch.store(table.rows_of(rows))
             rows = combine(before.unionByName(rows))
+        else:
+            before = table.read()
         table = table.upsert(rows, delete)
         self.written.append(table)
         return Change(before, table.last_written())
