@@ -8,13 +8,13 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.tables import BATCH, FIRST_BATCH, TABLES, Table
+from orderloom.tables import BATCH, TABLES, Table
 
 # A reason, the column it concerns, and the SQL condition under which a row has that fault.
 Rule = tuple[str, str | None, str]
 
-# Gives a table's stored keys, each with the `first_batch` in which it was loaded.
-StoredKeys = Callable[[Table], DataFrame]
+# Adds `known_since` to rows: the batch that first loaded their key into a table, or null.
+DateKeys = Callable[[DataFrame, Table], DataFrame]
 
 
 def row_rules(table: Table, values: Mapping[str, str] | None = None) -> list[Rule]:
@@ -45,7 +45,7 @@ def mark_row_faults(staged: DataFrame, table: Table) -> DataFrame:
     return staged.withColumn("fault", F.expr(fault))
 
 
-def fault_groups(staged: DataFrame, table: Table, stored_keys: StoredKeys) -> DataFrame:
+def fault_groups(staged: DataFrame, table: Table, date_keys: DateKeys) -> DataFrame:
     """The `count` of rows per batch, foreign key and `fault`.
 
     An otherwise sound row is an "orphan" if its parent wasn't loaded by the row's own batch. Rows
@@ -53,11 +53,11 @@ def fault_groups(staged: DataFrame, table: Table, stored_keys: StoredKeys) -> Da
     """
     groups = mark_row_faults(staged, table).groupBy(BATCH, "fault", *table.parents).count()
     for column, parent in table.parents.items():
-        orphan = f"{column} IS NOT NULL AND ({FIRST_BATCH} <= {BATCH}) IS NOT TRUE"
+        orphan = f"{column} IS NOT NULL AND (known_since <= {BATCH}) IS NOT TRUE"
         groups = (
-            groups.join(stored_keys(TABLES[parent]), column, "left")
+            date_keys(groups, TABLES[parent])
             .withColumn("fault", F.expr(f"coalesce(fault, if({orphan}, 'orphan', NULL))"))
-            .drop(FIRST_BATCH)
+            .drop("known_since")
         )
     return groups
 

@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.loading import Loader, Policy, quarantine_rows, reject_batches
-from orderloom.plans.setup import count_rows
-from orderloom.session import small_frame
+from orderloom.plans.setup import count_rows, reset_warehouse
+from orderloom.session import shuffle_partitions, small_frame
 from orderloom.sources.csv_records import CsvDeliveries, read_records
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.targets import LOADED, Outcome, WarehouseTarget
@@ -76,6 +76,21 @@ def ingest_all_batches(spark: SparkSession, folder: str, location: str | None =
     return load_report(spark, typed_loader(Warehouse.at(spark, location), folder).load())
 
 
+def ingest_newest_batch(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The everyday load: put the newest typed delivery on top of all others, and report on it.
+
+    A new warehouse is bucketed, so this shuffles the delivery and none of the stored tables.
+    Earlier deliveries that the warehouse still lacks are caught up on first.
+    """
+    warehouse = Warehouse.at(spark, location)
+    if not warehouse.table_names():
+        reset_warehouse(spark, warehouse.location, buckets=shuffle_partitions(spark))
+    loader = typed_loader(warehouse, folder)
+    batches = loader.deliveries.batches(TABLES.values())
+    loader.load(batches=batches[:-1])
+    return load_report(spark, loader.load(batches=batches[-1:]))
+
+
 def refused_batches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the CSV deliveries, and tell the supplier why each batch that didn't load was refused.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import count_faults, fault_groups, mark_row_faults
 from orderloom.operators.dedup import current_rows
-from orderloom.scratch import materialize
+from orderloom.scratch import Scratch, materialize
 from orderloom.sources.deliveries import Deliveries
 from orderloom.sources.targets import (
     FAILED,
@@ -57,7 +57,7 @@ def reject_batches(
     staged: DataFrame, table: Table, target: LoadTarget, writer: TableWriter
 ) -> Screening:
     """The strict policy: one faulty row fails its table's whole batch."""
-    counts = count_faults(fault_groups(staged, table, target.keys))
+    counts = count_faults(fault_groups(staged, table, target.date_keys))
     rejected = {batch_no for batch_no, faults in counts.items() if any(faults)}
     return Screening(staged.where(~F.col(BATCH).isin(rejected)), rejected, counts)
 
@@ -66,7 +66,7 @@ def quarantine_rows(
     staged: DataFrame, table: Table, target: LoadTarget, writer: WarehouseWriter
 ) -> Screening:
     """The lenient policy: bad rows go to `quarantine_<table>` with their fault; the rest load."""
-    groups = fault_groups(staged, table, target.keys)
+    groups = fault_groups(staged, table, target.date_keys)
     judged = mark_row_faults(staged, table)
     if table.parents:
         # Only the orphans' foreign keys are joined back. They are few as a rule, and being stored
@@ -150,12 +150,11 @@ class Loader:
         waiting = sorted(b for b in batches if not last or b > last.batch_no or b not in ledger)
 
         refusals = self._refusals(table, waiting, last)
-        screening = self._screen(table, [b for b in waiting if b not in refusals], writer)
+        admitted = [batch_no for batch_no in waiting if batch_no not in refusals]
+        with Scratch(self.deliveries.spark) as scratch:
+            screening = self._screen(table, admitted, writer, scratch)
+            inserted = self._write(table, screening, writer, final_rows)
         refusals |= {b: (FAILED, _describe(screening.counts[b])) for b in screening.rejected}
-        inserted = {}
-        if screening.has_rows():
-            written = writer.upsert(self._winners(table, screening.rows, final_rows))
-            inserted = dict(written.groupBy(FIRST_BATCH).count().collect())
 
         for batch_no in waiting:
             status, cause = refusals.get(batch_no, (LOADED, None))
@@ -167,13 +166,24 @@ class Loader:
             )
         return PendingLoad(writer, [ledger[batch_no] for batch_no in sorted(ledger)])
 
-    def _screen(self, table: Table, batches: list[int], writer: TableWriter) -> Screening:
+    def _screen(
+        self, table: Table, batches: list[int], writer: TableWriter, scratch: Scratch
+    ) -> Screening:
         """Judge the given batches by the policy. Without any, the input isn't touched."""
         if not batches:
             return Screening(None, set(), {})
-        staged = self.deliveries.staged(table).where(F.col(BATCH).isin(batches))
+        staged = self.deliveries.staged(table, batches, scratch)
         return self.policy(staged, table, self.target, writer)
 
+    def _write(
+        self, table: Table, screening: Screening, writer: TableWriter, stored_rows: int
+    ) -> dict[int, int]:
+        """Upsert the rows that are fit to load, and count their keys by `first_batch`."""
+        if not screening.has_rows():
+            return {}
+        written = writer.upsert(self._winners(table, screening.rows, stored_rows))
+        return dict(written.groupBy(FIRST_BATCH).count().collect())
+
     def _refusals(
         self, table: Table, batches: list[int], last: Outcome | None
     ) -> dict[int, tuple[str, str]]:
@@ -198,8 +208,7 @@ class Loader:
         rows = rows.select(*table.columns, BATCH)
         winners = current_rows(rows, table.key, first_batch=F.min(BATCH))
         if stored_rows:
-            known = self.target.keys(table).withColumnRenamed(FIRST_BATCH, "known_since")
-            winners = winners.join(known, list(table.key), "left")
+            winners = self.target.date_keys(winners, table)
             winners = winners.withColumn(FIRST_BATCH, F.least(FIRST_BATCH, "known_since"))
         return winners.select(*table.columns, FIRST_BATCH)
 

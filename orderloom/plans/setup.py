@@ -19,13 +19,15 @@ DESCRIPTION_DDL = (
 )
 
 
-def reset_warehouse(spark: SparkSession, location: str) -> Warehouse:
+def reset_warehouse(spark: SparkSession, location: str, buckets: int = 0) -> Warehouse:
     """Drop all tables and views at `location` and create the eight tables with their constraints.
 
-    It is a single commit: readers see the whole old warehouse or the whole new one.
+    It is a single commit: readers see the whole old warehouse or the whole new one. With `buckets`,
+    the tables are bucketed by their keys, so that a load shuffles its delivery and nothing stored.
     """
     warehouse = Warehouse(spark, location)
-    warehouse.reset(*(warehouse.define(**table_definition(table)) for table in TABLES.values()))
+    definitions = map(table_definition, TABLES.values())
+    warehouse.reset(*(warehouse.define(**table, buckets=buckets) for table in definitions))
     return warehouse
 
 

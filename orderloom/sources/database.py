@@ -80,8 +80,9 @@ class Database:
         """The table, read over `connections` connections at once."""
         return self._scan(table).select(*table.columns)
 
-    def keys(self, table: Table) -> DataFrame:
-        return self._scan(table).select(*table.key, FIRST_BATCH)
+    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
+        known = self._scan(table).selectExpr(*table.key, f"{FIRST_BATCH} AS known_since")
+        return rows.join(known, list(table.key), "left")
 
     def ledger(self, table: Table) -> list[Outcome]:
         sql = f"SELECT outcome FROM {LEDGER} WHERE table_name = '{table.name}' ORDER BY batch_no"

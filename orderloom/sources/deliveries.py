@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import current_rows
+from orderloom.scratch import Scratch
 from orderloom.tables import BATCH, Table
 
 
@@ -25,8 +26,11 @@ class Deliveries(Protocol):
     def is_missing(self, table: Table, batch_no: int) -> bool:
         """Whether the batch should have had a file for the table and has none."""
 
-    def staged(self, table: Table) -> DataFrame:
-        """Every delivered row, with its `batch_no` and the `fault`, if any, found in reading it."""
+    def staged(self, table: Table, batches: list[int], scratch: Scratch) -> DataFrame:
+        """The batches' rows, each with its `batch_no` and the `fault`, if any, in reading it.
+
+        They are read more than once, so rows that are costly to come by go to `scratch` first.
+        """
 
 
 def raw_path(folder: str, table: Table) -> str:
@@ -67,5 +71,6 @@ class TypedDeliveries:
     def is_missing(self, table: Table, batch_no: int) -> bool:
         return False
 
-    def staged(self, table: Table) -> DataFrame:
-        return self.rows(table).selectExpr("*", "CAST(NULL AS STRING) AS fault")
+    def staged(self, table: Table, batches: list[int], scratch: Scratch) -> DataFrame:
+        rows = self.rows(table).where(F.col(BATCH).isin(batches))
+        return rows.selectExpr("*", "CAST(NULL AS STRING) AS fault")

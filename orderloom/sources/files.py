@@ -25,6 +25,10 @@ class Location:
         """The bytes in and below this path."""
         return self.file_system.getContentSummary(self.path).getLength()
 
+    def absolute(self) -> str:
+        """The path with its scheme and from the root."""
+        return self.file_system.makeQualified(self.path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self.file_system.makeQualified(self.path).depth()

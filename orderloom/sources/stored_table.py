@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from orderloom.operators.joins import match_keys
 from orderloom.session import small_frame
+from orderloom.sources.buckets import read_bucketed, write_bucketed
 from orderloom.sources.files import Location
 
 MAX_FOLDERS = 8
@@ -27,6 +28,9 @@ class StoredTable:
     `Warehouse.commit`. So a write costs in proportion to the change, not to the table. In a table
     with a `key`, the last folder that holds a key has its row. `bookkeeping` names columns that
     only the writer needs. `commit_no` tells which commit this version derives from.
+
+    With `buckets`, every folder is bucketed by the key, which then must not be null. A read then
+    shuffles only the later changes, and `look_up` only the rows that it is given.
     """
 
     spark: SparkSession
@@ -35,28 +39,39 @@ class StoredTable:
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
     bookkeeping: tuple[str, ...] = ()
     properties: dict = field(default_factory=dict)
     folders: tuple[str, ...] = ()
     commit_no: int | None = None
 
-    def read(self, bookkeeping: bool = False) -> DataFrame:
-        """All rows of this version, with the bookkeeping columns only if asked for."""
+    def read(self) -> DataFrame:
+        """All rows of this version, without the bookkeeping columns."""
         if not self.folders:
             rows = small_frame(self.spark, [], self.schema)
         elif len(self.folders) == 1:
             rows = self._scan(self.folders[0], self.schema)
         else:
             rows = self._living(self._merge(self.folders))
-        return rows if bookkeeping or not self.bookkeeping else rows.drop(*self.bookkeeping)
+        return rows.drop(*self.bookkeeping) if self.bookkeeping else rows
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows with the given keys. If these are few, the table is scanned but not shuffled."""
         if not self.folders:
             return self.read()
-        versions = match_keys(self._writes(self.folders), keys, self.key, "semi")
+        versions = self._match(self._writes(self.folders), keys, "semi")
         return self._living(self._newest(versions))
 
+    def look_up(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
+        """Add to `rows`, as `alias`, what `column` holds for their key; null for an unknown key."""
+        found = [f"_found_{n}" for n in range(len(self.folders))]
+        for folder, name in zip(reversed(self.folders), found, strict=True):
+            entry = F.struct(F.expr(f"if({_DELETED}, NULL, {column}) AS value")).alias(name)
+            stored = self._writes((folder,)).select(*self.key, entry)
+            rows = rows.join(stored, list(self.key), "left")
+        value = F.coalesce(*found)["value"] if found else F.lit(None)
+        return rows.withColumn(alias, value.cast(self.schema[column].dataType)).drop(*found)
+
     def last_written(self) -> DataFrame:
         """The rows that the newest write inserted or updated."""
         return self._living(self._merge(self.folders[-1:]))
@@ -81,9 +96,18 @@ class StoredTable:
         return dataclasses.replace(self, properties={**self.properties, **properties})
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.location}/{folder}")
+        path = f"{self.location}/{folder}"
+        if self.buckets:
+            return read_bucketed(self.spark, path, schema, self.key, self.buckets)
+        rows = self.spark.read.schema(schema).parquet(path)
         return rows.select(*schema.names) if self.partition_by else rows
 
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self.buckets:
+            # Spark uses buckets only for plain equality, not for the kind that matches nulls.
+            return rows.join(keys, list(self.key), how).select(*rows.columns)
+        return match_keys(rows, keys, self.key, how)
+
     def _living(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED) if self.key else rows
 
@@ -107,7 +131,7 @@ class StoredTable:
         if len(folders) == 1:
             return base
         changes = self._writes(folders[1:])
-        return match_keys(base, changes, self.key, "anti").unionByName(self._newest(changes))
+        return self._match(base, changes, "anti").unionByName(self._newest(changes))
 
     def _compacted(self) -> StoredTable:
         """Once folders pile up, rewrite the newest as one, stopping short of a far larger one."""
@@ -126,7 +150,12 @@ class StoredTable:
         if unfit:
             raise ValueError(f"Rows for {self.name} lack these columns or their types: {unfit}")
         folder = f"{self.name}/{uuid.uuid4().hex}"
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=list(self.partition_by))
+        path = f"{self.location}/{folder}"
+        if self.buckets:
+            write_bucketed(rows, path, self.key, self.buckets)
+        elif self.partition_by:
+            evened = rows.hint("rebalance", *self.partition_by)
+            evened.write.parquet(path, partitionBy=list(self.partition_by))
+        else:
+            rows.write.parquet(path)
         return dataclasses.replace(self, folders=(*kept, folder))

@@ -49,8 +49,8 @@ class LoadTarget(Protocol):
     def ledger(self, table: Table) -> list[Outcome]:
         """The committed outcomes, by ascending batch."""
 
-    def keys(self, table: Table) -> DataFrame:
-        """The committed keys, each with the `first_batch` that brought it."""
+    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Add `known_since`: the batch that first loaded a row's key into `table`, or null."""
 
     def writer(self, table: Table) -> TableWriter:
         """Begin a transaction."""
@@ -103,8 +103,8 @@ class WarehouseTarget:
     def ledger(self, table: Table) -> list[Outcome]:
         return self.writer(table).ledger
 
-    def keys(self, table: Table) -> DataFrame:
-        return self.writer(table).stored.read(bookkeeping=True).select(*table.key, FIRST_BATCH)
+    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
+        return self.writer(table).stored.look_up(rows, FIRST_BATCH, "known_since")
 
     def writer(self, table: Table) -> WarehouseWriter:
         return WarehouseWriter(self.warehouse, table)

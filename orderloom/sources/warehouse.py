@@ -186,6 +186,7 @@ def _entries(tables: tuple[StoredTable, ...], commit_no: int) -> dict:
         table.name: {
             "schema": table.schema.jsonValue(),
             "properties": table.properties,
+            "buckets": table.buckets,
             "commit_no": commit_no,
             **{option: getattr(table, option) for option in _LISTS},
         }

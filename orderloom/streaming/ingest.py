@@ -88,17 +88,20 @@ def stream_dedup_reviews(
 ) -> DataFrame:
     """Append each version of a review to `review_versions` once, however often and late it comes.
 
-    The state is a 32-byte digest per version, and no text. It never expires, so it is kept on
-    disk, in RocksDB, unless the session names a state store of its own.
+    A version is new if all its copies so far came in one micro-batch. Unlike `dropDuplicates`, this
+    aggregation merges copies before the shuffle, so a flood of resends doesn't land on one task.
+    The state never expires, so it is kept on disk, in RocksDB, unless the session names a state
+    store of its own.
     """
     warehouse = Warehouse.at(spark, location)
-    content = F.to_json(F.array(*(F.col(column).cast("string") for column in REVIEWS.columns)))
     versions = (
         pace.read_deliveries(spark, folder, REVIEWS)
         .where(has_key(REVIEWS.key))
-        .select(*REVIEWS.columns, F.unhex(F.sha2(content, 256)).alias("digest"))
-        .dropDuplicates(["digest"])
-        .drop("digest")
+        .withColumn("micro_batch", F.current_timestamp())
+        .groupBy(*REVIEWS.columns)
+        .agg((F.min("micro_batch") == F.max("micro_batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
 
     def step(update: Update, rows: DataFrame) -> None:

@@ -81,5 +81,5 @@ def start_stream(
             warehouse.commit(*update.written, notes={topic: {**progress, "epoch": epoch}})
 
     checkpoint = f"{warehouse.location}/{warehouse.note(topic)['checkpoint']}"
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return pace.start(writer)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return pace.start(writer.option("checkpointLocation", checkpoint))

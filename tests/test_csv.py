@@ -94,10 +94,11 @@ def test_files_are_assigned_by_name_below_the_input_folder(spark, tmp_path):
     names = {
         "shop_order_items_dataset.csv": (3, "order_items"),
         "shop_order_payments_dataset.csv": (3, "payments"),
-        "product_category_name_translation.csv": (3, "products_category"),
+        "shop_category_name_translation.csv": (3, "products_category"),
         "batch_4/products_category.csv": (4, "products_category"),
         "batch_no=5/products/part 1.csv": (5, "products"),
         "6/Sellers-2.csv.gz": (6, "sellers"),
+        "orders/reviews.csv": (3, "reviews"),
         "geolocation.csv": None,
         "orders.json": None,
     }

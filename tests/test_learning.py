@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.learning.delivery import delivery_days_model, late_delivery_model
 from orderloom.learning.demand import category_demand_forecast
@@ -166,9 +165,10 @@ def test_segments(spark, folders, data):
 def test_recommendations_find_held_out_purchases(spark):
     rng = random.Random(0)
     tastes = {str(b): [f"{b % 8}-{p}" for p in rng.sample(range(12), 5)] for b in range(400)}
-    bought = [(buyer, product) for buyer, products in tastes.items() for product in products[1:]]
-    bought = small_frame(spark, bought, "customer_unique_id string, product_id string")
-    catalogue = bought.select("product_id", F.lit("all").alias("category_name")).distinct()
+    bought = [(b, b, *line) for b, products in tastes.items() for line in enumerate(products[1:])]
+    schema = "customer_unique_id string, order_id string, order_item_id int, product_id string"
+    bought = small_frame(spark, bought, schema)
+    catalogue = bought.select("product_id").distinct()
     offers = tuples(recommend(bought, catalogue).select("customer_unique_id", "product_id"))
     # Ten of 96 equally popular products would hit one time in nine.
     assert sum(product == tastes[buyer][0] for buyer, product in offers) >= 0.9 * len(tastes)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom.functions.numbers import rounded_ratio
+from orderloom.functions.numbers import rounded_ratio_sql
 from orderloom.plans import marts
 from orderloom.plans.build import build_and_test_models, build_models
 from orderloom.plans.ingest import typed_loader
@@ -105,7 +105,7 @@ def test_revenue_per_seller(spark, deliver):
 
 
 def test_a_mean_is_rounded_only_once(spark):
-    just_below_half = rounded_ratio("5024999.00", "5000000", 12, 2)
+    just_below_half = rounded_ratio_sql("5024999.00", "5000000", 12, 2)
     assert spark.sql(f"SELECT {just_below_half}").first()[0] == Decimal("1.00")
 
 
