@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import share
 from orderloom.functions.times import SECONDS_PER_DAY, date_of, seconds_between
 from orderloom.operators.joins import lookup
-from orderloom.operators.ranks import exact_quantiles
+from orderloom.operators.ranks import exact_quantiles, running_sum
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
 
@@ -59,6 +59,40 @@ def delivery_lanes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of orders that arrive within so many calendar `days`, per customer state.
+
+    The delivery mart sees only orders that have arrived, which flatters slow places. This
+    Kaplan-Meier estimate also counts those under way, for as long as they have been waiting on the
+    day of the latest purchase. `waiting` is the number of orders that took at least that long, and
+    `delivered` of those that took exactly that long. The windows run over days, not over orders.
+    """
+    staging = Staging(spark, folder)
+    orders = staging.orders("customer_id", "order_status", "purchased_at", "delivered_customer_at")
+    orders = orders.where(_is_to_be_delivered()).select(
+        "customer_id",
+        date_of("purchased_at").alias("bought"),
+        date_of("delivered_customer_at").alias("arrived"),
+    )
+    placed = lookup(orders, staging.customers("customer_id", "state"), "customer_id", "left")
+    trips = materialize(placed.groupBy("state", "bought", "arrived").count())
+    today = F.lit(trips.agg(F.max(F.unix_date("bought"))).first()[0]).cast("int")
+    days = F.coalesce(F.unix_date("arrived"), today) - F.unix_date("bought")
+    in_state = Window.partitionBy("state")
+    still_waiting = F.product(1 - F.col("delivered") / F.col("waiting"))
+    return (
+        trips.groupBy("state", days.alias("days"))
+        .agg(
+            F.sum("count").alias("ended"),
+            F.expr("sum(if(arrived IS NULL, 0, count)) AS delivered"),
+        )
+        .withColumn("waiting", running_sum("ended", in_state.orderBy(F.desc("days"))))
+        .where("days >= 0 AND delivered > 0")
+        .withColumn("delivered_share", 1 - still_waiting.over(in_state.orderBy("days")))
+        .select("state", "days", "waiting", "delivered", "delivered_share")
+    )
+
+
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores by the calendar days from the estimate to the delivery; negative is early.
 
@@ -112,14 +146,19 @@ def open_order_backlog(
     )
 
 
+def _is_to_be_delivered() -> Column:
+    """Whether an order was placed and not called off."""
+    status = F.col("order_status")
+    return F.col("purchased_at").isNotNull() & (status.isNull() | ~status.isin(*NEVER_SHIPPED))
+
+
 def _backlog_steps(staging: Staging, first_day: date) -> DataFrame:
     """Per state and day, by how much the numbers of open and of overdue orders change."""
-    status = F.col("order_status")
     opened = F.greatest(date_of("purchased_at"), F.lit(first_day))
     past_estimate = F.date_add(date_of("estimated_delivery_at"), 1)
     orders = (
         staging.orders()
-        .where(F.col("purchased_at").isNotNull() & (status.isNull() | ~status.isin(*NEVER_SHIPPED)))
+        .where(_is_to_be_delivered())
         .select(
             "customer_id",
             date_of("delivered_customer_at").alias("ended"),

@@ -1,4 +1,4 @@
-"""How orders are paid, and whether the payments add up."""
+"""How orders are paid, whether the payments add up, and whose they are."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from orderloom.functions.numbers import MONEY_TOTAL, money_total
 from orderloom.functions.times import month_of
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
+from orderloom.scratch import materialize
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,49 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("value_share", F.try_divide(F.col("total_value").cast("double"), month_value))
     )
+
+
+def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Split what was paid for each order among its sellers, so that every cent is accounted for.
+
+    One row per seller. `due` sums prices and freight, and `payout` the seller's parts of the
+    payments: in proportion to what is due, cut to the cent, with the order's leftover cents going
+    to its largest claim. Only positive claims on orders with a payment take part.
+    """
+    staging = Staging(spark, folder)
+    due = (money_total("price") + money_total("freight_value")).cast(MONEY_TOTAL)
+    claims = materialize(
+        staging.lines("order_id", "seller_id", "price", "freight_value")
+        .groupBy("order_id", "seller_id")
+        .agg(due.alias("due"))
+        .where("seller_id IS NOT NULL AND due > 0")
+    )
+    payments = staging.payments("order_id", "payment_value").groupBy("order_id")
+    orders = (
+        claims.groupBy("order_id")
+        .agg(money_total("due").alias("claimed"))
+        .join(payments.agg(money_total("payment_value").alias("paid")), "order_id")
+    )
+    cents = f"{_cents_sql('paid')} * {_cents_sql('due')} DIV {_cents_sql('claimed')}"
+    parts = materialize(
+        lookup(claims, orders, "order_id").selectExpr(
+            "order_id", "seller_id", "paid", "due", f"({cents}) * 0.01 AS payout"
+        )
+    )
+    leftovers = parts.groupBy("order_id").agg(
+        F.expr("min_by(seller_id, struct(-due, seller_id)) AS seller_id"),
+        F.expr("max(paid) - sum(payout) AS payout"),
+    )
+    return (
+        parts.unionByName(leftovers, allowMissingColumns=True)
+        .groupBy("seller_id")
+        .agg(
+            F.count("due").alias("qty_orders"),
+            money_total("due").alias("due"),
+            money_total("payout").alias("payout"),
+        )
+    )
+
+
+def _cents_sql(amount: str) -> str:
+    return f"CAST({amount} * 100 AS DECIMAL(19,0))"

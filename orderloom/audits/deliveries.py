@@ -33,7 +33,6 @@ def _for_all_tables(
 
 
 def _duplicates(rows: DataFrame, table: Table) -> DataFrame:
-    key_id, key_no = (*table.key, "int(NULL)")[:2]
     return (
         rows.where(has_key(table.key))
         .groupBy(*rows.columns)
@@ -41,7 +40,7 @@ def _duplicates(rows: DataFrame, table: Table) -> DataFrame:
         .groupBy(BATCH, *table.key)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
         .where("copies > 1")
-        .selectExpr(BATCH, f"{key_id} AS key_id", f"{key_no} AS key_no", "copies", "variants")
+        .selectExpr(BATCH, *table.uniform_key_sql, "copies", "variants")
     )
 
 
@@ -94,7 +93,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def _effects(rows: DataFrame, table: Table) -> DataFrame:
     """One row per key and batch: its `copies`, and what upserting the smallest of them does."""
-    values = F.struct(*(column for column in table.columns if column not in table.key))
+    values = F.struct(*table.values)
     previous = F.lag("kept").over(Window.partitionBy(*table.key).orderBy(BATCH))
     effect = (
         F.when(~has_key(table.key), "dropped")

@@ -14,15 +14,18 @@ from pyspark.sql import SparkSession
 
 from orderloom.jobs import all_jobs
 from orderloom.plans.build import build_models
-from orderloom.plans.ingest import csv_loader, load_report, typed_loader
-from orderloom.plans.loading import quarantine_rows, reject_batches
+from orderloom.plans.end_to_end import sync_database
+from orderloom.plans.ingest import csv_deliveries, load_history, load_report
+from orderloom.plans.loading import Loader, quarantine_rows, reject_batches
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.text_models import build_text_models
 from orderloom.plans.text_reload import profile_text_tables, reload_as_text, text_tables
 from orderloom.scratch import temporary_results
 from orderloom.session import build_session
 from orderloom.sources.csv_records import read_records
-from orderloom.sources.targets import LOADED
+from orderloom.sources.database import URL_SETTING, Database
+from orderloom.sources.deliveries import Deliveries, TypedDeliveries
+from orderloom.sources.targets import LOADED, LoadTarget, Outcome, WarehouseTarget
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace
 
@@ -51,16 +54,45 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Reset the warehouse to eight empty typed tables."""
-    reset_warehouse(spark, arguments.warehouse)
+    reset_warehouse(spark, arguments.warehouse, arguments.buckets)
     return True
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Validate and upsert the deliveries in a folder."""
-    loader = typed_loader if arguments.typed else csv_loader
+    target = WarehouseTarget(Warehouse(spark, arguments.warehouse))
     policy = quarantine_rows if arguments.quarantine else reject_batches
-    outcomes = loader(Warehouse(spark, arguments.warehouse), arguments.input, policy).load()
-    load_report(spark, outcomes).show(len(outcomes), truncate=False)
+    loader = Loader(target, _deliveries(spark, arguments, target), policy)
+    return _show_outcomes(spark, loader.load())
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load the deliveries into the configured database, and mirror it in the warehouse."""
+    database = Database.configured(spark)
+    if database is None:
+        raise SystemExit(f"orderloom: set {URL_SETTING} to name the database")
+    mirror = Warehouse(spark, arguments.warehouse)
+    outcomes = sync_database(database, _deliveries(spark, arguments, database), mirror)
+    return _show_outcomes(spark, outcomes)
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Show what became of every batch that the warehouse was offered."""
+    _show_outcomes(spark, load_history(WarehouseTarget(Warehouse(spark, arguments.warehouse))))
+    return True
+
+
+def _deliveries(
+    spark: SparkSession, arguments: argparse.Namespace, target: LoadTarget
+) -> Deliveries:
+    if arguments.typed:
+        return TypedDeliveries(spark, arguments.input)
+    return csv_deliveries(spark, arguments.input, target)
+
+
+def _show_outcomes(spark: SparkSession, outcomes: list[Outcome]) -> bool:
+    """Print them, and tell whether there were any and all were loaded."""
+    load_report(spark, outcomes, causes=True).show(len(outcomes), truncate=False)
     return {outcome.status for outcome in outcomes} == {LOADED}
 
 
@@ -76,16 +108,19 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Create the staging and mart views, and run all declared tests."""
     warehouse = Warehouse(spark, arguments.warehouse)
     if text_tables(warehouse):
-        report = build_text_models(warehouse)
+        report = build_text_models(warehouse, arguments.snapshot)
     else:
-        report = build_models(spark, warehouse.location)
+        report = build_models(spark, warehouse.location, arguments.snapshot)
     report.per_model().show(truncate=False)
     return report.passed
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Query the views of a built warehouse."""
-    Warehouse(spark, arguments.warehouse).attach()
+    """Query the tables and views of a warehouse."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.attach()
+    for name in warehouse.table_names():
+        warehouse.read(name).createOrReplaceTempView(name)
     spark.sql(arguments.query).show(arguments.rows, truncate=False)
     return True
 
@@ -143,12 +178,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, help=ARGUMENTS[name])
         return sub
 
-    command(_setup, "warehouse")
+    setup = command(_setup, "warehouse")
+    setup.add_argument("--buckets", type=int, default=0, help="bucket each table by its key")
     load = command(_load, "input", "warehouse")
-    load.add_argument("--typed", action="store_true", help="read Parquet deliveries, not CSV")
     load.add_argument("--quarantine", action="store_true", help="set bad rows aside, load the rest")
+    for sub in (load, command(_sync, "input", "warehouse")):
+        sub.add_argument("--typed", action="store_true", help="read Parquet deliveries, not CSV")
+    command(_history, "warehouse")
     reload = command(_reload, "input", "warehouse")
-    command(_build, "warehouse")
+    build = command(_build, "warehouse")
+    build.add_argument("--snapshot", action="store_true", help="also store the marts as tables")
     sql = command(_sql, "warehouse", "query")
     command(_unused, "warehouse")
     command(_jobs)

@@ -75,10 +75,12 @@ def _weekly_units(staging: Staging, first_week: date) -> DataFrame:
     """The lines per category and `week`, which counts from 0 at `first_week`."""
     week = F.floor(F.datediff(date_of("purchased_at"), F.lit(first_week)) / 7).cast("int")
     orders = staging.orders("order_id", "purchased_at").select("order_id", week.alias("week"))
-    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
     return (
-        lookup(lines, staging.products("product_id", "category_name"), "product_id")
+        lookup(staging.lines("order_id", "product_id"), orders, "order_id")
+        .groupBy("product_id", "week")
+        .count()
+        .join(staging.products("product_id", "category_name"), "product_id")
         .where("week IS NOT NULL AND category_name IS NOT NULL")
         .groupBy("category_name", "week")
-        .agg(F.count("*").alias("units"))
+        .agg(F.sum("count").alias("units"))
     )

@@ -1,14 +1,11 @@
-"""What the words of reviews say: who is unhappy, and about what. Texts are always read whole."""
+"""Recognising unhappy customers by the words of their reviews. Texts are always read whole."""
 
 from __future__ import annotations
 
 import math
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import words
@@ -16,7 +13,6 @@ from orderloom.functions.times import date_of
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import small_frame
 from orderloom.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 7, 1)
@@ -24,17 +20,6 @@ MODEL_TABLE = "low_review_model"
 # A word's evidence is smoothed as if it had this many more, evenly spread, uses.
 PRIOR_USES = 4
 
-# A complaint word is in low reviews more often than chance by this many standard deviations.
-MIN_EXCESS = 2
-# Words are hashed into this many cells, which bounds the topic model without leaving any word out.
-WORD_CELLS = 2**14
-TOPIC_PASSES = 15
-WORDS_SHOWN = 8
-TOPICS_DDL = (
-    "seller_id string, topic int, top_words array<string>, low_reviews bigint, "
-    "topic_reviews double, weight double"
-)
-
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:
     """Validly scored staged reviews, with `is_low` and the distinct `words` of their texts."""
@@ -48,7 +33,8 @@ def worded_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _word_uses(reviews: DataFrame) -> DataFrame:
+def word_uses(reviews: DataFrame) -> DataFrame:
+    """Per `word` of `worded_reviews`, how many `low` and how many `other` reviews use it."""
     return (
         reviews.select("is_low", F.explode("words").alias("word"))
         .groupBy("word")
@@ -56,7 +42,7 @@ def _word_uses(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _base_rates(reviews: DataFrame) -> tuple[float, float]:
+def base_rates(reviews: DataFrame) -> tuple[float, float]:
     """The smoothed share of low reviews among all reviews, and among all uses of words."""
     return reviews.selectExpr(
         "(count_if(is_low) + 1) / (count(*) + 2)",
@@ -66,10 +52,10 @@ def _base_rates(reviews: DataFrame) -> tuple[float, float]:
 
 def train_low_review_model(warehouse: Warehouse, reviews: DataFrame) -> None:
     """Store a naive Bayes model of `worded_reviews`. Being a table, it can have any vocabulary."""
-    review_rate, word_rate = _base_rates(reviews)
+    review_rate, word_rate = base_rates(reviews)
     low = F.col("low") / word_rate + PRIOR_USES
     other = F.col("other") / (1 - word_rate) + PRIOR_USES
-    evidence = _word_uses(reviews).select("word", F.log(low / other).alias("evidence"))
+    evidence = word_uses(reviews).select("word", F.log(low / other).alias("evidence"))
     prior = {"prior": math.log(review_rate / (1 - review_rate))}
     warehouse.store(MODEL_TABLE, evidence, properties=prior)
 
@@ -96,69 +82,3 @@ def low_review_model(
     earlier = date_of("created_at") < cutoff
     train_low_review_model(warehouse, reviews.where(earlier))
     return score_reviews(warehouse, reviews.where(~earlier))
-
-
-def _complaints(reviews: DataFrame) -> DataFrame:
-    """Low reviews with the `words` of theirs that set low reviews apart. No stop list is needed."""
-    _, rate = _base_rates(reviews)
-    uses = F.col("low") + F.col("other")
-    excess = (F.col("low") - uses * rate) / F.sqrt(uses * rate * (1 - rate))
-    telling = _word_uses(reviews).where((excess >= MIN_EXCESS) | (F.col("other") == 0))
-    said = reviews.where("is_low").select("review_id", "order_id", F.explode("words").alias("word"))
-    return (
-        lookup(said, telling.where("low > 1"), "word", "semi")
-        .groupBy("review_id", "order_id")
-        .agg(F.collect_list("word").alias("words"))
-    )
-
-
-def _topic_parts(complaints: DataFrame, topics: int) -> DataFrame:
-    """Each complaint once per `topic`, with the `part` of it that is about that topic."""
-    hashing = HashingTF(numFeatures=WORD_CELLS, inputCol="words", outputCol="features")
-    counted = hashing.transform(complaints)
-    learner = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    mixes = learner.fit(counted).transform(counted)
-    mixes = mixes.select("order_id", "words", vector_to_array("topicDistribution").alias("mix"))
-    parts = F.posexplode("mix").alias("topic", "part")
-    return materialize(mixes).select("order_id", "words", parts)
-
-
-def _top_words(parts: DataFrame) -> DataFrame:
-    """One row per topic, with the words that describe it, the weightiest first."""
-    weightiest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
-    return (
-        parts.select("topic", "part", F.explode("words").alias("word"))
-        .groupBy("topic", "word")
-        .agg(F.sum("part").alias("weight"))
-        .withColumn("place", F.row_number().over(weightiest_first))
-        .where(F.col("place") <= WORDS_SHOWN)
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
-    )
-
-
-def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -> DataFrame:
-    """Find recurring complaints in reviews scored 1 or 2, by LDA, and weigh them per seller.
-
-    One row per seller and topic. `low_reviews` counts the low reviews with complaint words of
-    orders in which the seller had a line, `topic_reviews` is the topic's part of these, and
-    `weight` its share, which adds up to 1 per seller.
-    """
-    staging = Staging(spark, folder)
-    complaints = materialize(_complaints(materialize(worded_reviews(staging.reviews()))))
-    if complaints.isEmpty():
-        return small_frame(spark, [], TOPICS_DDL)
-
-    parts = _topic_parts(complaints, topics)
-    per_order = parts.groupBy("order_id", "topic").agg(
-        F.count("*").alias("reviews"), F.sum("part").alias("part")
-    )
-    senders = staging.lines("order_id", "seller_id").where("seller_id IS NOT NULL").distinct()
-    return (
-        lookup(senders, per_order, "order_id")
-        .groupBy("seller_id", "topic")
-        .agg(F.sum("reviews").alias("low_reviews"), F.sum("part").alias("topic_reviews"))
-        .join(F.broadcast(_top_words(parts)), "topic")
-        .withColumn("weight", F.col("topic_reviews") / F.col("low_reviews"))
-        .select("seller_id", "topic", "top_words", "low_reviews", "topic_reviews", "weight")
-    )

@@ -6,15 +6,16 @@ Without a location, a job starts from an empty warehouse in the shared checkpoin
 from __future__ import annotations
 
 from collections.abc import Iterable
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.loading import Loader, Policy, quarantine_rows, reject_batches
 from orderloom.plans.setup import count_rows, reset_warehouse
-from orderloom.session import shuffle_partitions, small_frame
+from orderloom.session import as_schema, shuffle_partitions, small_frame
 from orderloom.sources.csv_records import CsvDeliveries, read_records
 from orderloom.sources.deliveries import TypedDeliveries
-from orderloom.sources.targets import LOADED, Outcome, WarehouseTarget
+from orderloom.sources.targets import LOADED, LoadTarget, Outcome, WarehouseTarget
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
     CUSTOMERS,
@@ -42,22 +43,35 @@ DRILL_REPORT_DDL = (
 )
 
 
-def load_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+def load_report(
+    spark: SparkSession, outcomes: Iterable[Outcome], causes: bool = False
+) -> DataFrame:
     """One row per batch and table: its status, the rows staged and the table's rows afterwards."""
-    rows = ((o.batch_no, o.table_name, o.status, o.staged_rows, o.final_rows) for o in outcomes)
-    return small_frame(spark, rows, REPORT_DDL)
+    schema = as_schema(f"{REPORT_DDL}, cause string" if causes else REPORT_DDL)
+    return small_frame(spark, map(attrgetter(*schema.names), outcomes), schema)
 
 
 def typed_loader(warehouse: Warehouse, folder: str, policy: Policy = reject_batches) -> Loader:
+    """The load of the typed deliveries in `folder`."""
     return Loader(WarehouseTarget(warehouse), TypedDeliveries(warehouse.spark, folder), policy)
 
 
 def csv_loader(warehouse: Warehouse, folder: str, policy: Policy = reject_batches) -> Loader:
-    """Files outside a numbered sub-folder count as the delivery after the warehouse's last one."""
+    """The load of the CSV deliveries in `folder`."""
     target = WarehouseTarget(warehouse)
-    known = [outcome.batch_no for table in TABLES.values() for outcome in target.ledger(table)]
-    records = read_records(warehouse.spark, folder, batch_no=max(known, default=0) + 1)
-    return Loader(target, CsvDeliveries(records), policy)
+    return Loader(target, csv_deliveries(warehouse.spark, folder, target), policy)
+
+
+def csv_deliveries(spark: SparkSession, folder: str, target: LoadTarget) -> CsvDeliveries:
+    """Files outside a numbered sub-folder count as the delivery after the target's last one."""
+    last = max((outcome.batch_no for outcome in load_history(target)), default=0)
+    return CsvDeliveries(read_records(spark, folder, batch_no=last + 1))
+
+
+def load_history(target: LoadTarget) -> list[Outcome]:
+    """What became of every batch that the target was ever offered, by ascending batch."""
+    outcomes = (outcome for table in TABLES.values() for outcome in target.ledger(table))
+    return sorted(outcomes, key=lambda outcome: outcome.batch_no)
 
 
 def ingest_csv_deliveries(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from orderloom.functions.csv_text import convert
-from orderloom.plans.build import BuildReport, run_all_checks
+from orderloom.plans.build import BuildReport, run_all_checks, snapshot_marts
 from orderloom.plans.marts import MARTS
 from orderloom.plans.staging import STAGING_MODELS, StagingModel
 from orderloom.plans.text_reload import text_tables
@@ -26,7 +26,7 @@ IDENTIFIERS = {
 SET_ASIDE_TABLE = "unconverted_rows"
 
 
-def build_text_models(warehouse: Warehouse) -> BuildReport:
+def build_text_models(warehouse: Warehouse, snapshot: bool = False) -> BuildReport:
     """Create the eleven views, keep the rows set aside in `unconverted_rows`, and run all tests.
 
     Any reload may bring other columns, so it drops these views, and they are built again.
@@ -47,7 +47,10 @@ def build_text_models(warehouse: Warehouse) -> BuildReport:
     unconverted = (_unconverted_sql(m, sources) for m in STAGING_MODELS.values() if _conversions(m))
     warehouse.store(SET_ASIDE_TABLE, spark.sql(" UNION ALL ".join(unconverted), **texts))
     tables = {name: spark.sql(sql, **texts) for name, sql in sources.items()}
-    return run_all_checks(warehouse, tables, warehouse.create_views(views))
+    models = warehouse.create_views(views)
+    if snapshot:
+        models |= snapshot_marts(warehouse, models)
+    return run_all_checks(warehouse, tables, models)
 
 
 def _source_sql(table: Table, header: Sequence[str | None]) -> str:

@@ -41,6 +41,17 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [column for column in self.types if column not in self.key]
+
+    @property
+    def uniform_key_sql(self) -> list[str]:
+        """The key as `key_id` and `key_no`, its shape in reports that mix tables."""
+        key_id, key_no = (*self.key, "int(NULL)")[:2]
+        return [f"{key_id} AS key_id", f"{key_no} AS key_no"]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())

@@ -12,8 +12,9 @@ from orderloom.learning.delivery import delivery_days_model, late_delivery_model
 from orderloom.learning.demand import category_demand_forecast
 from orderloom.learning.freight import freight_cost_model
 from orderloom.learning.recommendations import product_recommendations, recommend
-from orderloom.learning.reviews import low_review_model, review_complaint_topics
+from orderloom.learning.reviews import low_review_model
 from orderloom.learning.segments import MEASURES, customer_segments
+from orderloom.learning.topics import review_complaint_topics
 from orderloom.networks.copurchase import product_communities
 from orderloom.session import small_frame
 from tests.support import assert_same, expected, row, tuples, with_models
@@ -211,6 +212,14 @@ def test_topics_separate_planted_complaints(spark, deliver):
     assert sum(r.low_reviews for r in main) == sum(review[2] == 1 for review in reviews)
 
 
+def test_the_main_topics_of_real_reviews_share_no_words(spark, large):
+    topics = review_complaint_topics(spark, large).groupBy("top_words").sum("topic_reviews").collect()
+    total = sum(reviews for _, reviews in topics)
+    main = [words for words, reviews in topics if reviews >= 0.15 * total]
+    assert len(main) >= 2
+    assert max(Counter(word for words in main for word in words[:5]).values()) == 1
+
+
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_topic_weights_add_up_per_seller(spark, folders, data):
     totals = review_complaint_topics(spark, folders[data]).groupBy("seller_id").sum("weight")
