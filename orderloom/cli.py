@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from orderloom.jobs import all_jobs
 from orderloom.plans.build import build_models
 from orderloom.plans.end_to_end import sync_database
-from orderloom.plans.ingest import csv_deliveries, load_history, load_report
-from orderloom.plans.loading import Loader, quarantine_rows, reject_batches
+from orderloom.plans.ingest import csv_deliveries, load_report
+from orderloom.plans.loading import Loader, load_history, settled_batches
+from orderloom.plans.screening import quarantine_rows, reject_batches
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.text_models import build_text_models
 from orderloom.plans.text_reload import profile_text_tables, reload_as_text, text_tables
@@ -62,8 +63,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Validate and upsert the deliveries in a folder."""
     target = WarehouseTarget(Warehouse(spark, arguments.warehouse))
     policy = quarantine_rows if arguments.quarantine else reject_batches
-    loader = Loader(target, _deliveries(spark, arguments, target), policy)
-    return _show_outcomes(spark, loader.load())
+    return _run_load(spark, arguments, target, lambda sent: Loader(target, sent, policy).load())
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -71,9 +71,29 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     database = Database.configured(spark)
     if database is None:
         raise SystemExit(f"orderloom: set {URL_SETTING} to name the database")
+    database.create_tables()
     mirror = Warehouse(spark, arguments.warehouse)
-    outcomes = sync_database(database, _deliveries(spark, arguments, database), mirror)
-    return _show_outcomes(spark, outcomes)
+    return _run_load(spark, arguments, database, lambda sent: sync_database(database, sent, mirror))
+
+
+def _run_load(
+    spark: SparkSession,
+    arguments: argparse.Namespace,
+    target: LoadTarget,
+    load: Callable[[Deliveries], list[Outcome]],
+) -> bool:
+    """Show and judge only the batches still open, so that an old failure doesn't fail every run."""
+    settled = settled_batches(target)
+    if arguments.typed:
+        deliveries = TypedDeliveries(spark, arguments.input)
+    else:
+        deliveries = csv_deliveries(spark, arguments.input, target)
+    outcomes = [outcome for outcome in load(deliveries) if outcome.batch_no not in settled]
+    if not outcomes:
+        print(f"There is no new delivery in {arguments.input}.")
+        return bool(settled)
+    _show_outcomes(spark, outcomes)
+    return all(outcome.status == LOADED for outcome in outcomes)
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -82,18 +102,8 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
-def _deliveries(
-    spark: SparkSession, arguments: argparse.Namespace, target: LoadTarget
-) -> Deliveries:
-    if arguments.typed:
-        return TypedDeliveries(spark, arguments.input)
-    return csv_deliveries(spark, arguments.input, target)
-
-
-def _show_outcomes(spark: SparkSession, outcomes: list[Outcome]) -> bool:
-    """Print them, and tell whether there were any and all were loaded."""
+def _show_outcomes(spark: SparkSession, outcomes: list[Outcome]) -> None:
     load_report(spark, outcomes, causes=True).show(len(outcomes), truncate=False)
-    return {outcome.status for outcome in outcomes} == {LOADED}
 
 
 def _reload(spark: SparkSession, arguments: argparse.Namespace) -> bool:

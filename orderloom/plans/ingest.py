@@ -10,7 +10,8 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.loading import Loader, Policy, quarantine_rows, reject_batches
+from orderloom.plans.loading import Loader, load_history, settled_batches
+from orderloom.plans.screening import Policy, quarantine_rows, reject_batches
 from orderloom.plans.setup import count_rows, reset_warehouse
 from orderloom.session import as_schema, shuffle_partitions, small_frame
 from orderloom.sources.csv_records import CsvDeliveries, read_records
@@ -63,15 +64,12 @@ def csv_loader(warehouse: Warehouse, folder: str, policy: Policy = reject_batche
 
 
 def csv_deliveries(spark: SparkSession, folder: str, target: LoadTarget) -> CsvDeliveries:
-    """Files outside a numbered sub-folder count as the delivery after the target's last one."""
-    last = max((outcome.batch_no for outcome in load_history(target)), default=0)
-    return CsvDeliveries(read_records(spark, folder, batch_no=last + 1))
-
+    """The deliveries in `folder` that can still change `target`; the others aren't read.
 
-def load_history(target: LoadTarget) -> list[Outcome]:
-    """What became of every batch that the target was ever offered, by ascending batch."""
-    outcomes = (outcome for table in TABLES.values() for outcome in target.ledger(table))
-    return sorted(outcomes, key=lambda outcome: outcome.batch_no)
+    Files outside a numbered sub-folder count as the delivery after the target's last one.
+    """
+    last = max((outcome.batch_no for outcome in load_history(target)), default=0)
+    return CsvDeliveries(read_records(spark, folder, last + 1, skip=settled_batches(target)))
 
 
 def ingest_csv_deliveries(
@@ -80,9 +78,12 @@ def ingest_csv_deliveries(
     """The main load: read, validate and upsert every CSV delivery, and report each table's batch.
 
     A missing file, an unreadable record or a broken constraint fails that table's batch, which
-    then leaves no trace, and skips the same batch of the tables that wait for it.
+    then leaves no trace, and skips the same batch of the tables that wait for it. The report also
+    covers the batches of earlier runs on the same warehouse.
     """
-    return load_report(spark, csv_loader(Warehouse.at(spark, location), folder).load())
+    loader = csv_loader(Warehouse.at(spark, location), folder)
+    loader.load()
+    return load_report(spark, load_history(loader.target))
 
 
 def ingest_all_batches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -110,9 +111,11 @@ def refused_batches(spark: SparkSession, folder: str, location: str | None = Non
 
     `cause` names the missing file, the tables waited for, or the faulty records by reason.
     """
+    loader = csv_loader(Warehouse.at(spark, location), folder)
+    loader.load()
     rows = (
         (o.batch_no, o.table_name, o.status, o.cause, sum(o.faults.values()))
-        for o in csv_loader(Warehouse.at(spark, location), folder).load()
+        for o in load_history(loader.target)
         if o.status != LOADED
     )
     return small_frame(spark, rows, REFUSAL_REPORT_DDL)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,74 +18,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import count_faults, fault_groups, mark_row_faults
 from orderloom.operators.dedup import current_rows
-from orderloom.scratch import Scratch, materialize
+from orderloom.plans.screening import Policy, Screening, reject_batches
+from orderloom.scratch import Scratch
 from orderloom.sources.deliveries import Deliveries
-from orderloom.sources.targets import (
-    FAILED,
-    LOADED,
-    SKIPPED,
-    LoadTarget,
-    Outcome,
-    TableWriter,
-    WarehouseWriter,
-)
+from orderloom.sources.targets import FAILED, LOADED, SKIPPED, LoadTarget, Outcome, TableWriter
 from orderloom.tables import BATCH, FIRST_BATCH, TABLES, Table, with_upstream
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Screening:
-    """The rows fit to load, the batches rejected whole, and each batch's row counts by fault."""
-
-    rows: DataFrame | None
-    rejected: set[int]
-    counts: dict[int, Counter]
-
-    def has_rows(self) -> bool:
-        """Whether any row is fit to load. Sound rows are counted under the fault None."""
-        return any(self.counts[batch_no][None] for batch_no in self.counts.keys() - self.rejected)
-
-
-# Judges a table's staged rows, given the target with their parents and the table's transaction.
-Policy = Callable[[DataFrame, Table, LoadTarget, TableWriter], Screening]
-
-
-def reject_batches(
-    staged: DataFrame, table: Table, target: LoadTarget, writer: TableWriter
-) -> Screening:
-    """The strict policy: one faulty row fails its table's whole batch."""
-    counts = count_faults(fault_groups(staged, table, target.date_keys))
-    rejected = {batch_no for batch_no, faults in counts.items() if any(faults)}
-    return Screening(staged.where(~F.col(BATCH).isin(rejected)), rejected, counts)
-
-
-def quarantine_rows(
-    staged: DataFrame, table: Table, target: LoadTarget, writer: WarehouseWriter
-) -> Screening:
-    """The lenient policy: bad rows go to `quarantine_<table>` with their fault; the rest load."""
-    groups = fault_groups(staged, table, target.date_keys)
-    judged = mark_row_faults(staged, table)
-    if table.parents:
-        # Only the orphans' foreign keys are joined back. They are few as a rule, and being stored
-        # lets Spark see that and spare the full rows a shuffle.
-        links = F.struct(*table.parents)
-        broken_links = F.when(F.col("fault") == "orphan", links).alias("links")
-        groups = groups.groupBy(BATCH, "fault", broken_links).agg(F.sum("count").alias("count"))
-        groups = materialize(groups)
-        orphans = groups.where("fault = 'orphan'").selectExpr(BATCH, "links", "fault AS link_fault")
-        judged = (
-            judged.withColumn("links", links)
-            .join(orphans, [BATCH, "links"], "left")
-            .withColumn("fault", F.coalesce("fault", "link_fault"))
-        )
-    judged = judged.select(*table.columns, BATCH, "fault")
-    writer.set_aside(judged.where("fault IS NOT NULL"))
-    return Screening(judged.where("fault IS NULL"), set(), count_faults(groups))
-
-
 @dataclass(frozen=True)
 class PendingLoad:
     """A table's batches, judged and written but not yet visible."""
@@ -145,9 +87,9 @@ class Loader:
         """Do all of one table's load except the commit."""
         writer = self.target.writer(table)
         ledger = {outcome.batch_no: outcome for outcome in writer.ledger}
-        last = next((o for o in reversed(writer.ledger) if o.status == LOADED), None)
+        last = _last_loaded(writer.ledger)
         final_rows = last.final_rows if last else 0
-        waiting = sorted(b for b in batches if not last or b > last.batch_no or b not in ledger)
+        waiting = sorted(set(batches) - _settled(writer.ledger))
 
         refusals = self._refusals(table, waiting, last)
         admitted = [batch_no for batch_no in waiting if batch_no not in refusals]
@@ -213,6 +155,26 @@ class Loader:
         return winners.select(*table.columns, FIRST_BATCH)
 
 
+def load_history(target: LoadTarget) -> list[Outcome]:
+    """What became of every batch that the target was ever offered, by ascending batch."""
+    outcomes = (outcome for table in TABLES.values() for outcome in target.ledger(table))
+    return sorted(outcomes, key=lambda outcome: outcome.batch_no)
+
+
+def settled_batches(target: LoadTarget) -> set[int]:
+    """The batches that no table of the target would try again."""
+    return set.intersection(*(_settled(target.ledger(table)) for table in TABLES.values()))
+
+
+def _last_loaded(ledger: Sequence[Outcome]) -> Outcome | None:
+    return next((outcome for outcome in reversed(ledger) if outcome.status == LOADED), None)
+
+
+def _settled(ledger: Sequence[Outcome]) -> set[int]:
+    last = _last_loaded(ledger)
+    return {outcome.batch_no for outcome in ledger if last and outcome.batch_no <= last.batch_no}
+
+
 def _faults(rows: Counter) -> dict[str, int]:
     return {fault: rows[fault] for fault in sorted(filter(None, rows))}
 

@@ -26,8 +26,8 @@ def reset_warehouse(spark: SparkSession, location: str, buckets: int = 0) -> War
     the tables are bucketed by their keys, so that a load shuffles its delivery and nothing stored.
     """
     warehouse = Warehouse(spark, location)
-    definitions = map(table_definition, TABLES.values())
-    warehouse.reset(*(warehouse.define(**table, buckets=buckets) for table in definitions))
+    tables = (warehouse.define(**table_definition(t), buckets=buckets) for t in TABLES.values())
+    warehouse.reset(*tables, buckets=buckets)
     return warehouse
 
 

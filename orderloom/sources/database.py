@@ -27,8 +27,10 @@ URL_SETTING = "spark.orderloom.jdbc.url"
 CONNECTIONS_SETTING = "spark.orderloom.jdbc.connections"
 CREDENTIALS = {"user": "ORDERLOOM_JDBC_USER", "password": "ORDERLOOM_JDBC_PASSWORD"}
 
-# Every row stores a hash of its key in this range, which splits a table evenly for reading.
-SHARDS = 4096
+# Every row stores a hash of its key below this limit. It splits a table evenly for reading, and
+# keeps apart keys that a database's collation takes for equal, such as "a" and "a ".
+KEY_HASH = "key_hash"
+HASH_LIMIT = 2**62
 MAX_KEY_LENGTH = 1000
 STAGING_ATTEMPTS = 3
 LEDGER = "load_ledger"
@@ -71,9 +73,9 @@ class Database:
             self.execute(f"CREATE TABLE {LEDGER} ({columns}, PRIMARY KEY (table_name, batch_no))")
         for table in TABLES.values():
             if table.name not in existing:
-                schema = f"{table.ddl}, {FIRST_BATCH} int, shard int"
+                schema = f"{table.ddl}, {FIRST_BATCH} int, {KEY_HASH} bigint"
                 self.write(small_frame(self.spark, [], schema), table, table.name)
-                key = _quoted(table.key)
+                key = _quoted([*table.key, KEY_HASH])
                 self.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({key})")
 
     def read(self, table: Table) -> DataFrame:
@@ -127,7 +129,7 @@ class Database:
     def _scan(self, table: Table) -> DataFrame:
         options = {**self.credentials, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         return self.spark.read.jdbc(
-            self.url, table.name, "shard", 0, SHARDS, self.connections, properties=options
+            self.url, table.name, KEY_HASH, 0, HASH_LIMIT, self.connections, properties=options
         )
 
 
@@ -143,12 +145,12 @@ class DatabaseWriter:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Stage the rows. A task that is lost after its commit writes twice; the count shows it."""
         database = self._database
-        shard = F.pmod(F.hash(*self._table.key), F.lit(SHARDS))
-        rows = materialize(rows.withColumn("shard", shard))
+        key_hash = F.pmod(F.xxhash64(*self._table.key), F.lit(HASH_LIMIT))
+        rows = materialize(rows.withColumn(KEY_HASH, key_hash))
         expected = [str(rows.count())]
         for _ in range(STAGING_ATTEMPTS):
             stage = f"stage_{self._table.name}_{uuid.uuid4().hex[:12]}"
-            database.write(rows.repartition(database.connections, "shard"), self._table, stage)
+            database.write(rows.repartition(database.connections, KEY_HASH), self._table, stage)
             if database.values(f"SELECT count(*) FROM {stage}") == expected:
                 self._stage = stage
                 return rows
@@ -170,8 +172,8 @@ class DatabaseWriter:
         if not self._stage:
             return []
         name = self._table.name
-        same_key = " AND ".join(f's."{column}" = {name}."{column}"' for column in self._table.key)
-        columns = _quoted([*self._table.columns, FIRST_BATCH, "shard"])
+        same_key = " AND ".join(f's."{c}" = {name}."{c}"' for c in (*self._table.key, KEY_HASH))
+        columns = _quoted([*self._table.columns, FIRST_BATCH, KEY_HASH])
         return [
             f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {self._stage} s WHERE {same_key})",
             f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {self._stage}",

@@ -42,7 +42,13 @@ class Warehouse:
         """The warehouse at `location`, or else a new empty one in the shared checkpoint folder."""
         return cls(spark, location or new_folder(spark, "warehouse"))
 
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets the tables that grow with the data are to be cut; 0 for none."""
+        return self.note("buckets", 0)
+
     def table_names(self) -> list[str]:
+        """The committed tables."""
         return list(self._state()["tables"])
 
     def table(self, name: str) -> StoredTable:
@@ -101,11 +107,12 @@ class Warehouse:
                 for table in tables:
                     self._expose(table.name)
 
-    def reset(self, *tables: StoredTable) -> None:
+    def reset(self, *tables: StoredTable, buckets: int = 0) -> None:
         """Drop every table, view and note, and put `tables` in their place, in one commit."""
         with _COMMIT_LOCK:
             old = self._state()
-            self._advance(old, tables=_entries(tables, old["commit_no"] + 1), views={}, notes={})
+            entries = _entries(tables, old["commit_no"] + 1)
+            self._advance(old, tables=entries, views={}, notes={"buckets": buckets})
             self._unregister(old)
 
     def create_views(self, views: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -59,7 +59,9 @@ def stream_seller_revenue(
     def step(update: Update, arrivals: DataFrame) -> None:
         lines = update.keep_current("seller_sales_lines", ORDER_ITEMS.key, arrivals)
         net = lines.net(shipment, _line_amounts)
-        shipments = update.keep_totals("seller_sales_orders", shipment, net, "qty_items_sold")
+        shipments = update.keep_totals(
+            "seller_sales_orders", shipment, net, "qty_items_sold", large=True
+        )
         net = shipments.net(seller, _shipment_amounts)
         update.keep_totals("seller_sales", seller, net, "qty_items_sold")
 

@@ -2,7 +2,8 @@
 
 These jobs must remember every key for good, since a correction may come at any time. That state is
 as large as the data, so it lives in warehouse tables, which others can query, and not in a state
-store. A micro-batch scans a table for the keys that it touches and writes only those.
+store. A micro-batch scans a table for the keys that it touches and writes only those. In a
+warehouse with buckets, that scan needs no shuffle however many they are.
 """
 
 from __future__ import annotations
@@ -68,14 +69,17 @@ class Update:
         arrivals: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         delete: Column | None = None,
+        large: bool = True,
     ) -> Change:
         """Merge `arrivals` into a table with one row per key.
 
         `combine` reduces rows to one per key, and must not care in which order or portions it gets
         them. It is applied to the arrivals, and then to those with the stored rows of their keys.
+        A `large` table, one that grows with the data, is bucketed and must not have null keys.
         """
         rows = combine(arrivals)
-        table = self.warehouse.open(name, rows.schema, key=tuple(key))
+        buckets = self.warehouse.buckets if large else 0
+        table = self.warehouse.open(name, rows.schema, key=tuple(key), buckets=buckets)
         if table.folders:
             rows = self.scratch.store(rows)
             before = self.scratch.store(table.rows_of(rows))
@@ -95,6 +99,9 @@ class Update:
         first = F.min(BATCH).alias(BATCH)
         return self.fold(name, key, arrivals, lambda rows: rows.groupBy(*key).agg(first))
 
-    def keep_totals(self, name: str, key: Sequence[str], amounts: DataFrame, count: str) -> Change:
+    def keep_totals(
+        self, name: str, key: Sequence[str], amounts: DataFrame, count: str, large: bool = False
+    ) -> Change:
         """Add `amounts` to each key's totals. A key goes when its total `count` is back at 0."""
-        return self.fold(name, key, amounts, lambda rows: add_up(rows, key), F.col(count) == 0)
+        is_empty = F.col(count) == 0
+        return self.fold(name, key, amounts, lambda rows: add_up(rows, key), is_empty, large)

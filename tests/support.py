@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
 from datetime import datetime
 from decimal import Decimal
@@ -10,10 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.crosscheck import duckdb_sql
-from orderloom.tables import INTEGER, MEASURE, MONEY, TABLES, TEXT, TIME
+from orderloom.tables import BATCH, INTEGER, MEASURE, MONEY, TABLES, TEXT, TIME
 
 _ARROW_TYPES = {
     TEXT: pa.string(),
@@ -24,7 +25,7 @@ _ARROW_TYPES = {
 }
 SCHEMAS = {
     **{
-        name: pa.schema({c: _ARROW_TYPES[t] for c, t in {**table.types, "batch_no": INTEGER}.items()})
+        name: pa.schema({c: _ARROW_TYPES[t] for c, t in {**table.types, BATCH: INTEGER}.items()})
         for name, table in TABLES.items()
     },
     "csv_records": pa.schema(
@@ -40,6 +41,22 @@ SCHEMAS = {
 }
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the time being."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def file_name(table: str) -> str:
     return f"raw_{table}.parquet" if table in TABLES else f"{table}.parquet"
 
@@ -106,7 +123,11 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows, sorted, with nulls first. Floats take no part in the order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     values = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(values, key=lambda r: [(v is not None, 0 if isinstance(v, float) else v) for v in r])
+    return sorted(values, key=_sort_key)
+
+
+def _sort_key(values: tuple) -> list:
+    return [(value is not None, 0 if isinstance(value, float) else value) for value in values]
 
 
 def _equal(left, right) -> bool:

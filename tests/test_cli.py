@@ -1,8 +1,13 @@
 """The command line, from CSV files to a mart."""
 
+from pathlib import Path
+
+import pytest
+
 from orderloom.cli import main
-from orderloom.tables import TABLES
-from tests.support import header
+from orderloom.sources.database import URL_SETTING, Database
+from orderloom.tables import SELLERS, TABLES
+from tests.support import header, settings
 
 RECORDS = {
     "customers": "c,u,01151,town,AA",
@@ -13,19 +18,79 @@ RECORDS = {
 }
 
 
-def test_setup_load_build_and_query(spark, tmp_path, capsys):
-    inbox, warehouse, output = (str(tmp_path / name) for name in ("inbox", "warehouse", "output"))
-    (tmp_path / "inbox").mkdir()
+def write_delivery(folder: Path, **changed: str) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
-        (tmp_path / "inbox" / f"{name}.csv").write_text(f"{header(name)}\n{RECORDS.get(name, '')}")
-
-    assert main(["setup", warehouse]) == 0
-    assert main(["load", inbox, warehouse]) == 0
-    assert main(["build", warehouse]) == 0
-    assert main(["sql", warehouse, "SELECT city, total_revenue FROM revenue_per_seller"]) == 0
-    assert "|PORT|58.90" in capsys.readouterr().out
-    assert main(["run", "analytics.sales.revenue_rollup", warehouse, "--output", output]) == 0
+        record = (RECORDS | changed).get(name, "")
+        (folder / f"{name}.csv").write_text(f"{header(name)}\n{record}")
+    return str(folder)
+
+
+def test_setup_load_build_and_query(spark, warehouse, tmp_path, capsys):
+    inbox, location = write_delivery(tmp_path / "inbox"), warehouse.location
+    output = str(tmp_path / "output")
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(checkpoints.iterdir())
+
+    assert main(["setup", location, "--buckets", "2"]) == 0
+    assert main(["load", inbox, location]) == 0
+    assert main(["build", location, "--snapshot"]) == 0
+    for mart in ("revenue_per_seller", "revenue_per_seller_snapshot"):
+        assert main(["sql", location, f"SELECT city, total_revenue FROM {mart}"]) == 0
+        assert "|PORT|58.90" in capsys.readouterr().out
+    assert main(["run", "revenue_rollup", location, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 4
 
-    (tmp_path / "inbox" / "sellers.csv").write_text(f"{header('sellers')}\ns,1,port,TOO LONG")
-    assert main(["load", inbox, warehouse]) == 1
+    write_delivery(tmp_path / "inbox", sellers="s,1,port,TOO LONG")
+    assert main(["load", inbox, location]) == 1
+    capsys.readouterr()
+    assert main(["history", location]) == 0
+    assert "long_state: 1" in capsys.readouterr().out
+    assert set(checkpoints.iterdir()) == before
+
+
+def test_a_loaded_delivery_is_not_read_again(warehouse, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    write_delivery(inbox / "batch_1")
+    assert main(["load", str(inbox), warehouse.location]) == 0
+    # Made-up damage for the test: opening this file would fail.
+    (inbox / "batch_1" / "orders.csv.gz").write_text("not gzip")
+    assert main(["load", str(inbox), warehouse.location]) == 0
+    assert "no new delivery" in capsys.readouterr().out
+
+
+def test_reload_and_build_from_text(warehouse, tmp_path, capsys):
+    assert main(["reload", write_delivery(tmp_path / "inbox"), warehouse.location]) == 0
+    assert main(["build", warehouse.location]) == 0
+    assert main(["sql", warehouse.location, "SELECT zip_code FROM stg_customers"]) == 0
+    assert "|01151" in capsys.readouterr().out
+
+
+def test_sync_fills_the_configured_database_and_its_mirror(spark, warehouse, tmp_path):
+    call = ["sync", write_delivery(tmp_path / "inbox"), warehouse.location]
+    with pytest.raises(SystemExit, match=URL_SETTING):
+        main(call)
+    database = Database.embedded(spark)
+    with settings(spark, {URL_SETTING: database.url}):
+        assert main(call) == 0
+    assert database.read(SELLERS).collect() == [("s", 1, "port", "BB")]
+    assert warehouse.read("sellers").collect() == [("s", 1, "port", "BB")]
+
+
+def test_jobs_are_listed_with_their_purpose(capsys):
+    assert main(["jobs"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"revenue_per_seller", "stream_csv_ingest", "customer_segments"} <= set(listed)
+
+
+@pytest.mark.parametrize(
+    "call",
+    [
+        ["run", "no_such_job", "in"],
+        ["run", "payment_mix", "in", "--warehouse", "w"],
+        ["run", "stream_daily_orders", "in", "--every", "1 minute"],
+    ],
+)
+def test_a_wrong_call_ends_with_status_2(call):
+    with pytest.raises(SystemExit, match="2"):
+        main(call)

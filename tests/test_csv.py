@@ -114,7 +114,8 @@ def test_files_load_like_their_record_log(spark, folders, tmp_path):
     files = defaultdict(list)
     log = pq.read_table(f"{folders['sample']}/csv_records.parquet").sort_by("line_no")
     for record in log.to_pylist():
-        files["batch_{batch_no}/{table_name}-{file_id}.csv".format(**record)] += [record["record_text"]]
+        name = "batch_{batch_no}/{table_name}-{file_id}.csv".format(**record)
+        files[name].append(record["record_text"])
     for name, records in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("\n".join([*records, ""]).encode())
@@ -160,7 +161,12 @@ def test_text_models_multiply_repeats_and_set_aside_what_they_cannot_use(spark,
             "1,o,s,,",
             "n/a,o,s,3,",
         ],
-        "orders": ["order_id,order_status,order_purchase_timestamp", "o,delivered", "o", "o,,never"],
+        "orders": [
+            "order_id,order_status,order_purchase_timestamp",
+            "o,delivered",
+            "o",
+            "o,,never",
+        ],
         "sellers": ["seller_id,seller_city", "s,a", "s,A", "s,b"],
     }
     folder = deliver(csv_records=csv_log(*((1, name, records) for name, records in files.items())))

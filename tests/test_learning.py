@@ -72,7 +72,8 @@ def test_every_row_gets_a_prediction(spark, folders, deliver, job, data):
     )
     sql, highest = PREDICTIONS[job]
     result = job(spark, folder)
-    assert_same(result.drop(result.columns[-1]), with_models(folder, *MODELS).sql(sql).to_arrow_table())
+    wanted = with_models(folder, *MODELS).sql(sql).to_arrow_table()
+    assert_same(result.drop(result.columns[-1]), wanted)
     assert all(0 <= values[-1] <= highest for values in tuples(result))
 
 
@@ -106,7 +107,8 @@ def test_the_forecast_beats_the_long_run_mean(spark, large):
     history = with_models(large, *MODELS).sql(
         """SELECT category_name, count(*) * 7
                / (DATE '2025-09-01' - date_trunc('week', min(min(purchased_at)) OVER ())::DATE)
-           FROM stg_order_items JOIN stg_orders USING (order_id) JOIN stg_products USING (product_id)
+           FROM stg_order_items JOIN stg_orders USING (order_id)
+           JOIN stg_products USING (product_id)
            WHERE purchased_at < '2025-09-01' GROUP BY category_name"""
     )
     result = category_demand_forecast(spark, large).toPandas()
@@ -180,7 +182,8 @@ def test_every_buyer_is_offered_ten_products_that_they_lack(spark, folders, data
     db = with_models(folders[data], *MODELS)
     owned = db.sql(
         """SELECT customer_unique_id, list(product_id)
-           FROM stg_order_items JOIN stg_orders USING (order_id) JOIN stg_customers USING (customer_id)
+           FROM stg_order_items JOIN stg_orders USING (order_id)
+           JOIN stg_customers USING (customer_id)
            WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
     )
     owned = {buyer: set(products) for buyer, products in owned.fetchall()}
@@ -213,7 +216,8 @@ def test_topics_separate_planted_complaints(spark, deliver):
 
 
 def test_the_main_topics_of_real_reviews_share_no_words(spark, large):
-    topics = review_complaint_topics(spark, large).groupBy("top_words").sum("topic_reviews").collect()
+    per_seller = review_complaint_topics(spark, large)
+    topics = per_seller.groupBy("top_words").sum("topic_reviews").collect()
     total = sum(reviews for _, reviews in topics)
     main = [words for words, reviews in topics if reviews >= 0.15 * total]
     assert len(main) >= 2

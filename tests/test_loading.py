@@ -5,13 +5,15 @@ import logging
 import pytest
 
 from orderloom.plans.end_to_end import database_warehouse_sync
-from orderloom.plans.ingest import load_report, typed_loader
-from orderloom.plans.loading import Loader, quarantine_rows
+from orderloom.plans.ingest import load_report, refused_batches, typed_loader
+from orderloom.plans.loading import Loader
+from orderloom.plans.screening import quarantine_rows
+from orderloom.plans.setup import reset_warehouse
 from orderloom.sources.database import Database
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.targets import WarehouseTarget
 from orderloom.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, TABLES
-from tests.support import assert_same, expected, file_name, row, tuples
+from tests.support import assert_same, csv_log, expected, file_name, header, row, tuples
 
 
 @pytest.fixture
@@ -21,7 +23,12 @@ def database(spark) -> Database:
     return database
 
 
-@pytest.fixture(params=["warehouse", "database"])
+@pytest.fixture
+def bucketed(spark, warehouse):
+    return reset_warehouse(spark, warehouse.location, buckets=2)
+
+
+@pytest.fixture(params=["warehouse", "bucketed", "database"])
 def target(request):
     store = request.getfixturevalue(request.param)
     return store if request.param == "database" else WarehouseTarget(store)
@@ -54,7 +61,10 @@ def test_a_parent_that_comes_later_never_saves_a_batch(spark, target, deliver, c
     for _ in range(2):
         with caplog.at_level(logging.INFO, "orderloom"):
             outcomes = Loader(target, TypedDeliveries(spark, folder)).load([REVIEWS])
-        assert statuses(outcomes, ORDERS) == [(1, "failed", "orphan: 1"), (2, "failed", "null_key: 1")]
+        assert statuses(outcomes, ORDERS) == [
+            (1, "failed", "orphan: 1"),
+            (2, "failed", "null_key: 1"),
+        ]
         assert statuses(outcomes, REVIEWS)[0] == (1, "skipped", "waits for orders")
         assert target.read(ORDERS).isEmpty()
     assert "customers batch 2 loaded: 1 rows staged, 1 in table" in caplog.text
@@ -72,6 +82,15 @@ def test_a_mended_batch_loads_but_an_outdated_one_does_not(spark, target, delive
     assert tuples(target.read(CUSTOMERS).select("customer_state")) == [("É😀",)]
 
 
+def test_case_and_spaces_tell_keys_apart(spark, target, deliver):
+    sent = [*(row(key, "old") for key in ("a", "a ", "A")), row("a ", "new", batch_no=2)]
+    loader = Loader(target, TypedDeliveries(spark, deliver(customers=sent)))
+    for batch_no in (1, 2):
+        loader.load([CUSTOMERS], [batch_no])
+    stored = target.read(CUSTOMERS).select("customer_id", "customer_unique_id")
+    assert tuples(stored) == [("A", "old"), ("a", "old"), ("a ", "new")]
+
+
 def test_a_prepared_load_shows_nothing_before_its_commit(spark, target, deliver):
     loader = Loader(target, TypedDeliveries(spark, deliver(customers=[row("c")])))
     pending = loader.prepare(CUSTOMERS, [1])
@@ -82,7 +101,8 @@ def test_a_prepared_load_shows_nothing_before_its_commit(spark, target, deliver)
 
 def test_batch_by_batch_equals_all_at_once(spark, warehouse, folders):
     loader = typed_loader(warehouse, folders["messy"])
-    outcomes = [o for b in loader.deliveries.batches(TABLES.values()) for o in loader.load(batches=[b])]
+    batches = loader.deliveries.batches(TABLES.values())
+    outcomes = [outcome for batch_no in batches for outcome in loader.load(batches=[batch_no])]
     assert {outcome.status for outcome in outcomes} == {"loaded", "failed", "skipped"}
     assert_same(load_report(spark, outcomes), expected("ingest_all_batches", folders["messy"]))
     assert_same(warehouse.read("order_items"), expected("upsert_order_items", folders["messy"]))
@@ -101,6 +121,19 @@ def test_an_error_holds_up_only_the_tables_that_wait(warehouse, deliver, tmp_pat
     assert WarehouseTarget(warehouse).read(ORDER_ITEMS).isEmpty()
 
 
+def test_each_refusal_names_its_cause(spark, deliver):
+    # Made-up damage for the test.
+    faulty = {"sellers": ["s,x,,", '"cut', ",1,,"], "payments": ["unknown,1,,,"]}
+    sent = set(TABLES) - {"products_category"}
+    log = csv_log(*((1, name, [header(name), *faulty.get(name, [])]) for name in sent))
+    assert tuples(refused_batches(spark, deliver(csv_records=log))) == [
+        (1, "order_items", "skipped", "waits for sellers", 0),
+        (1, "payments", "failed", "orphan: 1", 1),
+        (1, "products_category", "failed", "missing file", 0),
+        (1, "sellers", "failed", "bad_value: 1, null_key: 1, quoting: 1", 3),
+    ]
+
+
 def test_quarantine_keeps_each_bad_row_with_its_cause_once(warehouse, deliver):
     folder = deliver(
         customers=[row("good"), row("long", customer_state="ABC"), row(None, customer_state="ABC")],
@@ -126,7 +159,7 @@ def test_the_database_returns_exactly_what_was_loaded(spark, database, folders):
     assert database.read(ORDERS).rdd.getNumPartitions() == database.connections
 
 
-def test_rows_that_a_redone_task_staged_twice_are_staged_anew(spark, database, deliver, monkeypatch):
+def test_rows_that_a_redone_task_doubled_are_staged_anew(spark, database, deliver, monkeypatch):
     write, copies = Database.write, iter([2, 1])
 
     def write_copies(self, rows, table, name):

@@ -16,7 +16,8 @@ from tests.support import assert_same, expected, row, tuples
 def test_history_grows_batch_by_batch_and_reads_as_of_any(spark, warehouse, folders):
     folder = folders["messy"]
     for batch_no in (*SOUND_BATCHES, SOUND_BATCHES[-1]):
-        history = update_order_history(warehouse, TypedDeliveries(spark, folder, batch_no).rows(ORDERS))
+        delivered = TypedDeliveries(spark, folder, batch_no).rows(ORDERS)
+        history = update_order_history(warehouse, delivered)
     assert_same(history, expected("order_history", folder))
     then = expected("current_orders", folder, "batch_no <= 5").drop_columns("batch_no")
     assert_same(orders_as_of(history, 5), then)
@@ -31,10 +32,11 @@ def test_the_refreshed_mart_always_equals_a_recomputed_one(warehouse, folders):
 
 @pytest.mark.parametrize(("data", "newest"), [("sample", 10), ("messy", 12), ("empty", 0)])
 def test_a_refresh_lists_the_sellers_that_differ(spark, folders, data, newest):
-    old, new = (
-        {figures[0]: figures for figures in tuples(expected("revenue_per_seller", folders[data], rows))}
-        for rows in (f"batch_no < {newest}", "true")
-    )
+    def mart(condition: str) -> dict:
+        rows = tuples(expected("revenue_per_seller", folders[data], condition))
+        return {figures[0]: figures for figures in rows}
+
+    old, new = mart(f"batch_no < {newest}"), mart("true")
     wanted = [
         (
             *new.get(seller, (seller, *[None] * 9)),

@@ -17,6 +17,7 @@ from orderloom.plans.quality import (
     check_marts,
     check_sources,
     check_staging,
+    failing_staging_values,
 )
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.staging import STAGING_MODELS, stg_sellers
@@ -25,9 +26,11 @@ from tests.support import row, tuples, with_models
 
 FAILURES_SQL = {
     "not_null": "SELECT count(*) FROM {relation} WHERE {column} IS NULL",
-    "unique": "SELECT count({column}) FROM (SELECT {column} FROM {relation} GROUP BY 1 HAVING count(*) > 1)",
+    "unique": """SELECT count({column})
+                 FROM (SELECT {column} FROM {relation} GROUP BY 1 HAVING count(*) > 1)""",
     "relationships": "SELECT count({column}) FROM {relation} ANTI JOIN {parent} USING ({column})",
-    "accepted_values": "SELECT count(DISTINCT {column}) FROM {relation} WHERE {column} NOT IN {values}",
+    "accepted_values": """SELECT count(DISTINCT {column}) FROM {relation}
+                          WHERE {column} NOT IN {values}""",
 }
 
 
@@ -42,7 +45,8 @@ def january(*times):
 def failures_one_by_one(connection, checks, prefix=""):
     for check in checks:
         names = {"relation": prefix + check.relation, "parent": f"{prefix}{check.parent}"}
-        [(failures,)] = connection.sql(FAILURES_SQL[check.test].format(**vars(check) | names)).fetchall()
+        sql = FAILURES_SQL[check.test].format(**vars(check) | names)
+        [(failures,)] = connection.sql(sql).fetchall()
         yield check.relation, check.column, check.test, failures, failures == 0
 
 
@@ -121,7 +125,8 @@ def test_upper_case_ignores_the_locale(spark, deliver):
 
 
 def test_the_declared_tests_are_complete():
-    assert [len(set(checks)) for checks in (SOURCE_CHECKS, STAGING_CHECKS, MART_CHECKS)] == [23, 43, 27]
+    layers = SOURCE_CHECKS, STAGING_CHECKS, MART_CHECKS
+    assert [len(set(checks)) for checks in layers] == [23, 43, 27]
     kinds = Counter(check.test for check in ALL_CHECKS)
     assert kinds == {"not_null": 68, "unique": 14, "relationships": 10, "accepted_values": 1}
 
@@ -130,9 +135,10 @@ def test_the_declared_tests_are_complete():
 def test_failures_equal_those_of_one_query_per_test(spark, folders, data):
     folder = folders[data]
     db = with_models(folder, *STAGING_MODELS, *marts.MARTS)
+    sources = sorted(failures_one_by_one(db, SOURCE_CHECKS, "raw_"))
     staging = sorted(failures_one_by_one(db, STAGING_CHECKS))
     mart = sorted(failures_one_by_one(db, MART_CHECKS))
-    assert tuples(check_sources(spark, folder)) == sorted(failures_one_by_one(db, SOURCE_CHECKS, "raw_"))
+    assert tuples(check_sources(spark, folder)) == sources
     assert tuples(check_staging(spark, folder)) == staging
     assert tuples(check_marts(spark, folder)) == mart
 
@@ -152,6 +158,15 @@ def test_failures_equal_those_of_one_query_per_test(spark, folders, data):
     ]
 
 
+def test_failing_values_are_listed_with_their_rows(spark, deliver):
+    reviews = [row("r1", "gone", 6), row("r2", "gone", 6), row("r3", None, 5)]
+    assert tuples(failing_staging_values(spark, deliver(reviews=reviews))) == [
+        ("stg_reviews", "order_id", "not_null", None, 1),
+        ("stg_reviews", "order_id", "relationships", "gone", 2),
+        ("stg_reviews", "review_score", "accepted_values", "6", 2),
+    ]
+
+
 def test_views_show_later_loads_without_a_rebuild(spark, warehouse, deliver):
     reset_warehouse(spark, warehouse.location)
     report = build_models(spark, warehouse.location)

@@ -86,8 +86,9 @@ def test_communities_find_planted_groups(spark):
         for a, b in itertools.combinations(range(160), 2)
         if rng.random() < (0.6 if a // 20 == b // 20 else 0.004)
     ]
+    edges = small_frame(spark, edges, "a int, b int, weight bigint")
     found = defaultdict(Counter)
-    for node, group in tuples(communities(small_frame(spark, edges, "a int, b int, weight bigint"), 8)):
+    for node, group in tuples(communities(edges, 8)):
         found[group][node // 20] += 1
     assert len(found) <= 10
     assert sum(max(planted.values()) for planted in found.values()) >= 0.9 * 160
@@ -102,7 +103,8 @@ def test_exact_quantiles(spark):
     assert found.count() == len(groups)
     for group, n, *values in found.collect():
         assert n == len(groups[group])
-        assert list(map(float, values)) == pytest.approx(np.quantile(groups[group], [0, 0.5, 0.9, 1]))
+        wanted = np.quantile(groups[group], [0, 0.5, 0.9, 1])
+        assert list(map(float, values)) == pytest.approx(wanted)
 
 
 def test_ranks_run_on_across_pieces(spark):

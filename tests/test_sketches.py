@@ -17,10 +17,12 @@ def test_distinct_buyers(spark, folder):
     exact = with_models(folder, "stg_order_items", "stg_orders", "stg_customers").sql(
         """SELECT seller_id, unnest([strftime(purchased_at, '%Y-%m'), 'all']) AS period,
                customer_unique_id AS buyer
-           FROM stg_order_items JOIN stg_orders USING (order_id) JOIN stg_customers USING (customer_id)
+           FROM stg_order_items JOIN stg_orders USING (order_id)
+           JOIN stg_customers USING (customer_id)
            WHERE seller_id IS NOT NULL AND purchased_at IS NOT NULL AND buyer IS NOT NULL"""
     )
-    exact = tuples(exact.aggregate("seller_id, period, count(*), count(DISTINCT buyer)").to_arrow_table())
+    exact = exact.aggregate("seller_id, period, count(*), count(DISTINCT buyer)")
+    exact = tuples(exact.to_arrow_table())
     found = tuples(sketches.approx_distinct_buyers(spark, folder))
     assert [estimate[:3] for estimate in found] == [truth[:3] for truth in exact]
     assert all(abs(e[3] - t[3]) <= max(1, 0.05 * t[3]) for e, t in zip(found, exact))
@@ -28,15 +30,16 @@ def test_distinct_buyers(spark, folder):
 
 def test_delivery_quantiles(spark, folder):
     exact = with_models(folder, "stg_orders", "stg_customers").sql(
-        """SELECT state,
-               list_sort(list(date_sub('microsecond', purchased_at, delivered_customer_at) / 86400e6))
+        """SELECT state, list_sort(list(
+               date_sub('microsecond', purchased_at, delivered_customer_at) / 86400e6))
            FROM stg_orders JOIN stg_customers USING (customer_id)
            WHERE is_delivered AND delivered_customer_at - purchased_at IS NOT NULL
            GROUP BY state"""
     )
     exact = dict(exact.fetchall())
     found = tuples(sketches.approx_delivery_quantiles(spark, folder))
-    assert {state: n for state, n, *_ in found} == {state: len(days) for state, days in exact.items()}
+    counts = {state: len(days) for state, days in exact.items()}
+    assert {state: n for state, n, *_ in found} == counts
     for state, n, *estimates in found:
         assert estimates == sorted(estimates)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):

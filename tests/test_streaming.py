@@ -10,6 +10,7 @@ from orderloom.plans.setup import reset_warehouse
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import ingest, marts, monitors
 from orderloom.streaming.runner import Pace
+from orderloom.tables import TABLES
 from tests.messy import messy_tables
 from tests.support import assert_same, expected, file_name, row, tuples
 
@@ -79,6 +80,18 @@ def test_any_order_cut_and_crash(spark, warehouse, deliver, tmp_path, job, state
         assert_same(warehouse.read("quarantine_csv"), expected("csv_quarantine", source))
 
 
+@pytest.mark.parametrize(("job", "statement", "streamed"), STREAMS[4:6], ids=["sales", "match"])
+def test_bucketed_state_gives_the_same_result(spark, deliver, tmp_path, job, statement, streamed):
+    warehouse = reset_warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
+    source = deliver(**messy_tables(seed=3))
+    inbox = Inbox(tmp_path / "inbox", source, streamed, portions=3)
+    for _ in range(3):
+        inbox.land()
+        result = job(spark, str(inbox.path), warehouse.location)
+    assert_same(result, expected(statement, source))
+    assert any(warehouse.table(name).buckets for name in set(warehouse.table_names()) - set(TABLES))
+
+
 def land(deliver, inbox, table, *rows):
     folder = inbox / file_name(table)
     folder.mkdir(parents=True, exist_ok=True)

@@ -27,17 +27,23 @@ def test_writes_are_invisible_until_committed(spark, warehouse):
     assert tuples(Warehouse(spark, warehouse.location).read("t")) == [(1, None), (2, "new")]
 
 
-def test_upserts_and_deletes_survive_compaction(spark, warehouse):
+@pytest.mark.parametrize(("buckets", "keys"), [(0, [None, *range(9)]), (2, range(-1, 9))])
+def test_upserts_and_deletes_survive_compaction(spark, warehouse, buckets, keys):
     rng = random.Random(0)
     wanted = {n: rng.randbytes(40).hex() for n in range(2000)}
-    warehouse.commit(warehouse.define("t", DDL, key=("id",)).upsert(pairs(spark, *wanted.items())))
+    table = warehouse.define("t", DDL, key=("id",), buckets=buckets)
+    warehouse.commit(table.upsert(pairs(spark, *wanted.items())))
     base = warehouse.table("t").folders[0]
     for step in range(2 * MAX_FOLDERS):
-        changes = {key: rng.choice(["drop", str(step)]) for key in rng.sample([None, *range(9)], 3)}
+        changes = {key: rng.choice(["drop", str(step)]) for key in rng.sample(keys, 3)}
         rows = pairs(spark, *changes.items())
         warehouse.commit(warehouse.table("t").upsert(rows, delete=F.col("value") == "drop"))
         wanted = {key: value for key, value in (wanted | changes).items() if value != "drop"}
         assert dict(tuples(warehouse.read("t"))) == wanted
+    assert warehouse.read("t").count() == len(wanted)
+    asked = pairs(spark, *((key, None) for key in range(9))).select("id")
+    found = warehouse.table("t").look_up(asked, "value", "stored")
+    assert dict(tuples(found)) == {key: wanted.get(key) for key in range(9)}
     folders = warehouse.table("t").folders
     assert len(folders) <= MAX_FOLDERS
     assert folders[0] == base, "small changes must not rewrite a large table"
@@ -50,6 +56,14 @@ def test_appends_survive_compaction(spark, warehouse):
     assert len(warehouse.folders_in_use()) < MAX_FOLDERS
 
 
+def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
+    warehouse.store("t", pairs(spark, (1, "old")))
+    (replaced,) = warehouse.folders_in_use()
+    warehouse.store("t", pairs(spark, (1, "new")))
+    abandoned = warehouse.table("t").append(pairs(spark, (2, "never committed"))).folders[-1]
+    assert set(warehouse.unused_folders()) == {replaced, f"{warehouse.location}/{abandoned}"}
+
+
 def test_a_stale_version_commits_nothing(spark, warehouse):
     mine, other = warehouse.define("t", DDL), warehouse.define("u", DDL)
     rival = Warehouse(spark, warehouse.location)
