@@ -41,7 +41,7 @@ def csv_read_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store every record that would abort a load, unchanged and with its cause, and return them."""
     faulty = faulty_records(read_records(spark, folder))
-    return Warehouse.at(spark, location).store("faulty_records", faulty)
+    return Warehouse.at(spark, location).store("faulty_records", faulty.hint("rebalance"))
 
 
 def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ number per calendar week, and is all that leaves the executors.
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Mapping
 from datetime import date
 
@@ -17,6 +18,7 @@ from orderloom.functions.times import date_of
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
+from orderloom.session import small_frame
 
 FIRST_WEEK = date(2025, 9, 1)
 # A week counts this much as the one after it.
@@ -25,9 +27,22 @@ SHARE_DECAY = 0.96
 WEEKS_PER_YEAR = 52
 # How far last year's deviation from the trend is expected to come again.
 SEASON_TRUST = 0.5
+# A week with this many times the median of the weeks around it is a one-off, like a bulk order.
+ONE_OFF_FACTOR = 5
+WEEKS_AROUND = 6
 
 
-def marketplace_forecast(history: Mapping[int, int], weeks: int) -> list[float]:
+def without_one_offs(history: Mapping[int, int]) -> dict[int, float]:
+    """The units per week, with the usual level in place of a one-off, which would bend the fit."""
+    weeks, ordinary = sorted(history), {}
+    for n, week in enumerate(weeks):
+        around = weeks[max(n - WEEKS_AROUND, 0) : n + WEEKS_AROUND + 1]
+        usual = statistics.median(history[other] for other in around)
+        ordinary[week] = usual if history[week] > ONE_OFF_FACTOR * usual else history[week]
+    return ordinary
+
+
+def marketplace_forecast(history: Mapping[int, float], weeks: int) -> list[float]:
     """Units for weeks 0, 1, ..., from the units of weeks -1, -2, ...; absent weeks sold nothing."""
     past = np.arange(min(history, default=-1), 0)
     units = np.array([history.get(week, 0) for week in past], dtype=float)
@@ -53,13 +68,13 @@ def category_demand_forecast(
     weekly = materialize(_weekly_units(Staging(spark, folder), first_week))
     past = weekly.where("week < 0")
     history = dict(past.groupBy("week").sum("units").collect())
-    last = max(history, default=0)
-    recent_total = sum(units * SHARE_DECAY ** (last - week) for week, units in history.items())
-    recent_units = F.sum(F.col("units") * F.pow(F.lit(SHARE_DECAY), last - F.col("week")))
-    forecast = F.lit(marketplace_forecast(history, weeks))
+    ordinary = without_one_offs(history)
+    weights = small_frame(spark, _unit_weights(history, ordinary), "week int, weight double")
+    forecast = F.lit(marketplace_forecast(ordinary, weeks))
     return (
-        past.groupBy("category_name")
-        .agg((recent_units / (recent_total or 1)).alias("share"))
+        past.join(weights, "week")
+        .groupBy("category_name")
+        .agg(F.sum(F.col("units") * F.col("weight")).alias("share"))
         .select("*", F.posexplode(forecast).alias("week", "all_units"))
         .join(weekly, ["category_name", "week"], "left")
         .select(
@@ -71,6 +86,14 @@ def category_demand_forecast(
     )
 
 
+def _unit_weights(history: Mapping[int, int], ordinary: Mapping[int, float]) -> list[tuple]:
+    """What one unit of each week adds to its category's share. All units together add up to 1."""
+    last = max(history, default=0)
+    recent = {week: units * SHARE_DECAY ** (last - week) for week, units in ordinary.items()}
+    total = sum(recent.values())
+    return [(week, recent[week] / total / units) for week, units in history.items()]
+
+
 def _weekly_units(staging: Staging, first_week: date) -> DataFrame:
     """The lines per category and `week`, which counts from 0 at `first_week`."""
     week = F.floor(F.datediff(date_of("purchased_at"), F.lit(first_week)) / 7).cast("int")

@@ -29,13 +29,14 @@ _LIST = ["reason", "subject"]
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """For everyone who has bought something, ten products that they haven't.
+    """For every buyer, even one without a purchase, ten products that they haven't bought.
 
     One row per buyer and `position`, with the product's `score` and the `reason` for it:
     'bought_together' with something that they own, or a 'best_seller'.
     """
     staging = Staging(spark, folder)
-    return recommend(materialize(buyer_purchases(staging)), staging.products("product_id"))
+    buyers = staging.customers("customer_unique_id").dropna().distinct()
+    return recommend(buyers, materialize(buyer_purchases(staging)), staging.products("product_id"))
 
 
 def buyer_purchases(staging: Staging) -> DataFrame:
@@ -46,8 +47,10 @@ def buyer_purchases(staging: Staging) -> DataFrame:
     return lines.select("customer_unique_id", "order_id", "order_item_id", "product_id").dropna()
 
 
-def recommend(lines: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFrame:
-    """The `top` products for each buyer of `lines`, which are shaped like `buyer_purchases`.
+def recommend(
+    buyers: DataFrame, lines: DataFrame, catalogue: DataFrame, top: int = 10
+) -> DataFrame:
+    """The `top` products for all `buyers`, from their `lines`, shaped like `buyer_purchases`.
 
     Only products of the `catalogue` that someone has bought are offered.
     """
@@ -63,7 +66,7 @@ def recommend(lines: DataFrame, catalogue: DataFrame, top: int = 10) -> DataFram
     entries = materialize(ranked(scores, _LIST, by_score))
     best_first = Window.partitionBy("customer_unique_id").orderBy(*by_score)
     return (
-        _read_lists(owned, entries, top)
+        _read_lists(buyers, owned, entries, top)
         .groupBy("customer_unique_id", "product_id")
         .agg(
             F.max("score").alias("score"),
@@ -107,13 +110,18 @@ def _best_sellers(owned: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _read_lists(owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
+def _read_lists(buyers: DataFrame, owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
     """Each buyer with the entries of their lists that could be among their `top`."""
-    lists_read = "stack(2, 'bought_together', product_id, 'best_seller', '') AS (reason, subject)"
+    buyer = "customer_unique_id"
+    of_products = owned.selectExpr(
+        buyer, "size", "'bought_together' AS reason", "product_id AS subject"
+    )
+    of_all = buyers.join(owned.groupBy(buyer).count(), buyer, "left").selectExpr(
+        buyer, "coalesce(count, 0) AS size", "'best_seller' AS reason", "'' AS subject"
+    )
     lengths = entries.where("position = 1").select(*_LIST, "group_size")
     readings = (
-        owned.selectExpr("customer_unique_id", "size", lists_read)
-        .distinct()
+        of_products.union(of_all)
         .join(lengths, _LIST)
         .withColumn("depth", F.least("group_size", F.col("size") + top))
         .withColumn("page", F.explode(F.expr(f"sequence(0, (depth - 1) DIV {PAGE})")))

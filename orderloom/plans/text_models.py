@@ -45,7 +45,8 @@ def build_text_models(warehouse: Warehouse, snapshot: bool = False) -> BuildRepo
 
     texts = {name: table.read() for name, table in stored.items()}
     unconverted = (_unconverted_sql(m, sources) for m in STAGING_MODELS.values() if _conversions(m))
-    warehouse.store(SET_ASIDE_TABLE, spark.sql(" UNION ALL ".join(unconverted), **texts))
+    set_aside = spark.sql(" UNION ALL ".join(unconverted), **texts)
+    warehouse.store(SET_ASIDE_TABLE, set_aside.hint("rebalance"))
     tables = {name: spark.sql(sql, **texts) for name, sql in sources.items()}
     models = warehouse.create_views(views)
     if snapshot:

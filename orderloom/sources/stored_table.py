@@ -81,8 +81,8 @@ class StoredTable:
         return self._with_folder((), rows)
 
     def append(self, rows: DataFrame) -> StoredTable:
-        """Add rows to a table without a key."""
-        return self._with_folder(self._compacted().folders, rows)
+        """Add rows to a table without a key. Few rows from many tasks still make few files."""
+        return self._with_folder(self._compacted().folders, rows.hint("rebalance"))
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> StoredTable:
         """Insert or replace `rows`, which hold each key once; remove those that meet `delete`."""

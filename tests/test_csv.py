@@ -97,6 +97,8 @@ def test_files_are_assigned_by_name_below_the_input_folder(spark, tmp_path):
         "shop_category_name_translation.csv": (3, "products_category"),
         "batch_4/products_category.csv": (4, "products_category"),
         "batch_no=5/products/part 1.csv": (5, "products"),
+        "batch-2/customers.csv": (2, "customers"),
+        "batch_no=-2/customers.csv": (-2, "customers"),
         "6/Sellers-2.csv.gz": (6, "sellers"),
         "orders/reviews.csv": (3, "reviews"),
         "geolocation.csv": None,

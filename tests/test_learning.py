@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -117,6 +118,19 @@ def test_the_forecast_beats_the_long_run_mean(spark, large):
     assert error <= 0.85 * (result.actual_items - baseline).abs().sum()
 
 
+def test_one_bulk_order_does_not_bend_the_forecast(spark, deliver):
+    days = [str(date(2025, 8, 28) - timedelta(weeks=n)) for n in range(20)]
+    lines = [row(day, n, "steady") for day in days for n in range(10)]
+    lines += [row(days[2], n, "bulk") for n in range(10, 5000)]
+    folder = deliver(
+        orders=[row(day, None, None, day) for day in days],
+        products=[row(name, name) for name in ("steady", "bulk")],
+        order_items=lines,
+    )
+    for category, _, _, forecast in tuples(category_demand_forecast(spark, folder)):
+        assert forecast == pytest.approx(10 if category == "steady" else 0, abs=1)
+
+
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_freight_tariffs_equal_least_squares(spark, folders, data):
     lines = with_models(folders[data], *MODELS).sql(
@@ -171,8 +185,8 @@ def test_recommendations_find_held_out_purchases(spark):
     bought = [(b, b, *line) for b, products in tastes.items() for line in enumerate(products[1:])]
     schema = "customer_unique_id string, order_id string, order_item_id int, product_id string"
     bought = small_frame(spark, bought, schema)
-    catalogue = bought.select("product_id").distinct()
-    offers = tuples(recommend(bought, catalogue).select("customer_unique_id", "product_id"))
+    buyers, catalogue = (bought.select(c).distinct() for c in ("customer_unique_id", "product_id"))
+    offers = tuples(recommend(buyers, bought, catalogue).select("customer_unique_id", "product_id"))
     # Ten of 96 equally popular products would hit one time in nine.
     assert sum(product == tastes[buyer][0] for buyer, product in offers) >= 0.9 * len(tastes)
 
@@ -186,7 +200,8 @@ def test_every_buyer_is_offered_ten_products_that_they_lack(spark, folders, data
            JOIN stg_customers USING (customer_id)
            WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
     )
-    owned = {buyer: set(products) for buyer, products in owned.fetchall()}
+    buyers = dict.fromkeys(db.table("stg_customers").df().customer_unique_id.dropna(), set())
+    owned = buyers | {buyer: set(products) for buyer, products in owned.fetchall()}
     on_offer = set().union(*owned.values()) & set(db.table("stg_products").df().product_id)
     offers = defaultdict(list)
     for buyer, position, product, score, _ in tuples(product_recommendations(spark, folders[data])):
