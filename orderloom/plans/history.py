@@ -40,7 +40,8 @@ def _changed_versions(open_versions: DataFrame, arrivals: DataFrame) -> DataFram
 
 def update_order_history(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Extend the stored history by the batches of `delivered` above its last one, and return it."""
-    history = warehouse.open("order_history", HISTORY_DDL, key=("order_id", "version"))
+    key = ("order_id", "version")
+    history = warehouse.open("order_history", HISTORY_DDL, key=key, buckets=warehouse.buckets)
     if BATCH in history.properties:
         delivered = delivered.where(F.col(BATCH) > history.properties[BATCH])
     newest = delivered.agg(F.max(BATCH)).first()[0]

@@ -13,7 +13,9 @@ from tests.messy import SOUND_BATCHES
 from tests.support import assert_same, expected, row, tuples
 
 
-def test_history_grows_batch_by_batch_and_reads_as_of_any(spark, warehouse, folders):
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_history_grows_batch_by_batch_and_reads_as_of_any(spark, warehouse, folders, buckets):
+    warehouse.reset(buckets=buckets)
     folder = folders["messy"]
     for batch_no in (*SOUND_BATCHES, SOUND_BATCHES[-1]):
         delivered = TypedDeliveries(spark, folder, batch_no).rows(ORDERS)
