@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.ranks import sum_before
+from orderloom.scratch import materialize
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.tables import BATCH, INTEGER, TABLES, TEXT, Table
 
@@ -33,9 +34,8 @@ def column_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     deliveries = TypedDeliveries(spark, folder)
     column = ["table_name", "column_name"]
-    counts = functools.reduce(
-        DataFrame.union, (_value_counts(deliveries, TABLES[name]) for name in WATCHED)
-    )
+    per_table = (_value_counts(deliveries, TABLES[name]) for name in WATCHED)
+    counts = materialize(functools.reduce(DataFrame.union, per_table))
     totals = (
         counts.groupBy(*column, BATCH)
         .agg(F.sum("count").alias("row_count"))

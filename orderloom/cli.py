@@ -82,7 +82,7 @@ def _run_load(
     target: LoadTarget,
     load: Callable[[Deliveries], list[Outcome]],
 ) -> bool:
-    """Show and judge only the batches still open, so that an old failure doesn't fail every run."""
+    """Report only on the batches still open, so that an old failure doesn't fail every run."""
     settled = settled_batches(target)
     if arguments.typed:
         deliveries = TypedDeliveries(spark, arguments.input)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -12,13 +13,15 @@ from orderloom.learning.reviews import base_rates, word_uses, worded_reviews
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import small_frame
+from orderloom.session import shuffle_partitions, small_frame
 
 # A complaint word is in low reviews more often than chance by this many standard deviations.
 MIN_EXCESS = 2
 # Words are hashed into this many cells, which bounds the model without leaving any word out.
 WORD_CELLS = 2**14
 TOPIC_PASSES = 15
+# Topics whose word weights have at least this cosine are the same complaint, found twice.
+SAME_TOPIC = 0.5
 WORDS_SHOWN = 8
 TOPICS_DDL = (
     "seller_id string, topic int, top_words array<string>, low_reviews bigint, "
@@ -27,7 +30,7 @@ TOPICS_DDL = (
 
 
 def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -> DataFrame:
-    """Find recurring complaints in reviews scored 1 or 2, and weigh them per seller.
+    """Find up to `topics` recurring complaints in reviews scored 1 or 2; weigh them per seller.
 
     One row per seller and topic. `low_reviews` counts the low reviews with complaint words of
     orders in which the seller had a line, `topic_reviews` is the topic's part of these, and
@@ -78,17 +81,36 @@ def _fit_topics(complaints: DataFrame, topics: int) -> tuple[DataFrame, list[lis
     cells, names = zip(*sorted(words.groupBy(_cell(F.col("word"))).agg(commonest).collect()))
     counter = CountVectorizerModel.from_vocabulary(list(cells), "cells", "features")
     counted = counter.transform(complaints.withColumn("cells", F.transform("words", _cell)))
-    counted = materialize(counted.select("order_id", "features"))
+    # Fitting costs far more per byte than reading, so file size is no guide to the number of tasks.
+    counted = counted.repartition(shuffle_partitions(complaints.sparkSession), "review_id")
+    counted = materialize(counted.sortWithinPartitions("review_id").select("order_id", "features"))
 
-    learner = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    # Every pass draws on all complaints, so its step needs none of the damping meant for samples.
+    learner = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningDecay=1e-9, seed=0)
     model = learner.fit(counted)
-    described = sorted(model.describeTopics(WORDS_SHOWN).collect())
-    parts = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
+    weights = model.topicsMatrix().toArray().T
+    groups = group_alike(weights)
+    mixes = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    parts = F.array(*(sum(F.col("mix")[topic] for topic in group) for group in groups))
+    weightiest = (np.argsort(-weights[group].sum(axis=0))[:WORDS_SHOWN] for group in groups)
     return (
-        model.transform(counted).select("order_id", parts),
-        [[names[index] for index in topic.termIndices] for topic in described],
+        mixes.select("order_id", F.posexplode(parts).alias("topic", "part")),
+        [[names[cell] for cell in top] for top in weightiest],
     )
 
 
+def group_alike(weights: np.ndarray) -> list[list[int]]:
+    """Topics, given as rows of word weights, grouped with the larger ones that they resemble.
+
+    Asked for more topics than there are complaints, the model may split one of them in two.
+    """
+    directions = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    groups: dict[int, list[int]] = {}
+    for topic in np.argsort(-weights.sum(axis=1)).tolist():
+        alike = (other for other in groups if directions[topic] @ directions[other] >= SAME_TOPIC)
+        groups.setdefault(next(alike, topic), []).append(topic)
+    return list(groups.values())
+
+
 def _cell(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_CELLS)).cast("string")

@@ -1,7 +1,7 @@
 """The load: validate deliveries, keep one row per key and upsert them, parents first.
 
 The result is that of taking the batches one by one in ascending order. The work is not: all of a
-table's waiting batches are judged in one pass and written in another, so catching up on many
+table's waiting batches are checked in one pass and written in another, so catching up on many
 costs no more jobs than loading one. This works because every stored key remembers the batch that
 first brought it, which tells whether a parent was there in time for any batch of its children.
 """
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PendingLoad:
-    """A table's batches, judged and written but not yet visible."""
+    """A table's batches, checked and written but not yet visible."""
 
     writer: TableWriter
     ledger: list[Outcome]
@@ -111,7 +111,7 @@ class Loader:
     def _screen(
         self, table: Table, batches: list[int], writer: TableWriter, scratch: Scratch
     ) -> Screening:
-        """Judge the given batches by the policy. Without any, the input isn't touched."""
+        """Check the given batches by the policy. Without any, the input isn't touched."""
         if not batches:
             return Screening(None, set(), {})
         staged = self.deliveries.staged(table, batches, scratch)

@@ -28,7 +28,7 @@ class Screening:
         return any(self.counts[batch_no][None] for batch_no in self.counts.keys() - self.rejected)
 
 
-# Judges a table's staged rows, given the target with their parents and the table's transaction.
+# Checks a table's staged rows, given the target with their parents and the table's transaction.
 Policy = Callable[[DataFrame, Table, LoadTarget, TableWriter], Screening]
 
 
@@ -46,7 +46,7 @@ def quarantine_rows(
 ) -> Screening:
     """The lenient policy: bad rows go to `quarantine_<table>` with their fault; the rest load."""
     groups = fault_groups(staged, table, target.date_keys)
-    judged = mark_row_faults(staged, table)
+    marked = mark_row_faults(staged, table)
     if table.parents:
         # Only the orphans' foreign keys are joined back. They are few as a rule, and being stored
         # lets Spark see that and spare the full rows a shuffle.
@@ -55,11 +55,11 @@ def quarantine_rows(
         groups = groups.groupBy(BATCH, "fault", broken_links).agg(F.sum("count").alias("count"))
         groups = materialize(groups)
         orphans = groups.where("fault = 'orphan'").selectExpr(BATCH, "links", "fault AS link_fault")
-        judged = (
-            judged.withColumn("links", links)
+        marked = (
+            marked.withColumn("links", links)
             .join(orphans, [BATCH, "links"], "left")
             .withColumn("fault", F.coalesce("fault", "link_fault"))
         )
-    judged = judged.select(*table.columns, BATCH, "fault")
-    writer.set_aside(judged.where("fault IS NOT NULL"))
-    return Screening(judged.where("fault IS NULL"), set(), count_faults(groups))
+    marked = marked.select(*table.columns, BATCH, "fault")
+    writer.set_aside(marked.where("fault IS NOT NULL"))
+    return Screening(marked.where("fault IS NULL"), set(), count_faults(groups))

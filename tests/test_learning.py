@@ -15,7 +15,7 @@ from orderloom.learning.freight import freight_cost_model
 from orderloom.learning.recommendations import product_recommendations, recommend
 from orderloom.learning.reviews import low_review_model
 from orderloom.learning.segments import MEASURES, customer_segments
-from orderloom.learning.topics import review_complaint_topics
+from orderloom.learning.topics import group_alike, review_complaint_topics
 from orderloom.networks.copurchase import product_communities
 from orderloom.session import small_frame
 from tests.support import assert_same, expected, row, tuples, with_models
@@ -230,6 +230,11 @@ def test_topics_separate_planted_complaints(spark, deliver):
     assert sum(r.low_reviews for r in main) == sum(review[2] == 1 for review in reviews)
 
 
+def test_a_complaint_that_was_split_is_put_together():
+    weights = np.array([[3, 1, 0, 0], [0, 0, 5, 4], [9, 8, 0, 1]])
+    assert group_alike(weights) == [[2, 0], [1]]
+
+
 def test_the_main_topics_of_real_reviews_share_no_words(spark, large):
     per_seller = review_complaint_topics(spark, large)
     topics = per_seller.groupBy("top_words").sum("topic_reviews").collect()
