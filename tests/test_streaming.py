@@ -1,6 +1,9 @@
 """Streams give the same result however rows are ordered and cut, and wherever they crash."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,6 +117,27 @@ def test_a_place_disappears_with_its_last_delivered_order(spark, warehouse, deli
         assert tuples(mart.select("state", "city", "qty_orders")) == wanted
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, warehouse, deliver, tmp_path):
+    inbox = tmp_path / "inbox"
+    land(deliver, inbox, "order_items", row("o", 1))
+    call = spark, str(inbox), warehouse.location, Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.stream_upsert_order_items, *call)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrival = inbox / file_name("order_items") / "later.parquet"
+            Path(deliver(order_items=[row("o", 2)]), file_name("order_items")).rename(arrival)
+            # Twice, since the first call may return on a poll that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert job.result().count() == 2
+
+
 def test_keyless_rows_are_set_aside_and_a_reset_restarts_the_stream(spark, warehouse, deliver):
     folder = deliver(order_items=[row("o", 1), row("o", None), row("o", None)])
     for _ in range(2):
