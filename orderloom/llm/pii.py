@@ -35,7 +35,7 @@ CUE_WORDS = {
     "secret": "password passwd pwd token secret api_key apikey passwort contraseña",
 }
 FILLER_WORDS = frozenset("me us at on is no number".split())
-ROLE_MAILBOXES = frozenset("the info admin mail contact support sales help office team".split())
+ROLE_MAILBOXES = frozenset("info admin mail contact support service sales help office team".split())
 # Published forms of access keys.
 KEY_FORM = r"AKIA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36}"
 
@@ -55,7 +55,7 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 def prior_field() -> Field:
     """The weights from which training starts: evidence decides, and linked tokens agree."""
     unary = np.zeros((_CONTEXT + _CONTEXT_CELLS, len(LABELS)))
-    unary[_UNSUPPORTED, 1:], unary[_SUPPORTED, 1:] = -4, -2
+    unary[_UNSUPPORTED, 1:], unary[_SUPPORTED, 1:] = -8, -1.5
     unary[_EVIDENCE:_CONTEXT] = 6 * np.eye(len(LABELS))
     pairwise = np.zeros((2, len(LABELS), len(LABELS)))
     none, email, name = (LABELS.index(label) for label in ("none", "email", "name"))
@@ -69,8 +69,8 @@ def fit_pii(docs: DataFrame, max_rows: int = 400, max_text_bytes: int = 20_000)
     """Train the field without annotations, on `max_rows` texts of up to `max_text_bytes` each.
 
     Tokens take the label of their own evidence, those with no evidence near them take none, and
-    all others are left open. This adapts the weights to the corpus, and teaches the field which
-    other words announce personal data there. Without texts, the result is the `prior_field`.
+    all others are left open. This adapts the weights of the `prior_field` to the corpus; without
+    texts they stay as they are.
     """
     texts = docs.select(utf8().alias("text")).where(F.octet_length("text") <= max_text_bytes)
     promising = texts.where(F.col("text").cast("string").rlike("[0-9@]"))
@@ -167,8 +167,7 @@ def _tokens(text: str, patterns: list[Span]) -> Iterator[_Token]:
             before = yield from _free_tokens(text, done, start)
             found = text[start:end]
             if kind == "email":
-                names = re.findall("[a-z]{3,}", found.partition("@")[0].lower())
-                keys = tuple(name for name in dict.fromkeys(names) if name not in ROLE_MAILBOXES)
+                keys = _names_in(found)
             else:
                 keys = () if kind == "ip" else (_number_key(found),)
             yield _Token(start, end, True, (kind,), kind, keys, before, False)
@@ -206,6 +205,13 @@ def _announced(cue: str | None, gap: str, possible: tuple[str, ...]) -> str | No
     return cue if cue in possible and gap.strip(" \"'") in gaps else None
 
 
+def _names_in(address: str) -> tuple[str, ...]:
+    """The names in a mailbox such as "first.last" or "f_last". A single word may be anything."""
+    parts = dict.fromkeys(re.findall("[a-z]+", address.partition("@")[0].lower()))
+    is_personal = len(parts) > 1 and ROLE_MAILBOXES.isdisjoint(parts)
+    return tuple(part for part in parts if is_personal and len(part) > 2)
+
+
 def _number_key(number: str) -> str:
     """Numbers are similar if their last seven digits are the same."""
     return digits_of(number)[-7:]
@@ -225,10 +231,10 @@ class _GraphBuilder:
         first = len(self.tokens)
         self.tokens += _tokens(text, patterns)
         nodes = range(first, len(self.tokens))
-        self._supported += [self.tokens[node].evidence is not None for node in nodes]
         mentions = defaultdict(list)
-        for node in nodes:
-            for key in self.tokens[node].similarity_keys:
+        for node, token in enumerate(self.tokens[first:], first):
+            self._supported.append(bool(token.evidence or token.continues and self._supported[-1]))
+            for key in token.similarity_keys:
                 mentions[key].append(node)
         for group in mentions.values():
             self._link(group)
@@ -238,22 +244,22 @@ class _GraphBuilder:
         return slice(first, len(self.tokens))
 
     def _link(self, group: list[int]) -> None:
-        """Join each mention to the one before and to the first with evidence: loops, but no clique."""
-        hub = next((node for node in group if self.tokens[node].evidence), group[0])
+        """Join each mention to the one before and to the first supported one: loops, but no clique."""
+        hub = next((node for node in group if self._supported[node]), group[0])
         others = [node for node in group if node != hub]
         self._edges[_SKIP].extend([*((hub, node) for node in others), *zip(others, others[1:])])
         for node in others:
-            self._supported[node] |= self.tokens[hub].evidence is not None
+            self._supported[node] |= self._supported[hub]
 
     def _describe(self, node: int, group_size: int) -> None:
         token = self.tokens[node]
         if token.continues:
             self._edges[_CHAIN].append((node - 1, node))
             self._supported[node] |= self._supported[node - 1]
-        # Similar tokens share one prior, or many plain mentions would outvote a clear one.
-        prior = _SUPPORTED if self._supported[node] else _UNSUPPORTED
+        # Supported mentions share one prior, or many plain ones would outvote the clear one.
+        prior, share = (_SUPPORTED, 1 / group_size) if self._supported[node] else (_UNSUPPORTED, 1)
         context = _CONTEXT + zlib.crc32(token.word_before.encode()) % _CONTEXT_CELLS
-        self._entries += [(node, prior, 1 / group_size), (node, context, 1 / group_size)]
+        self._entries += [(node, prior, share), (node, context, share)]
         if token.evidence:
             self._entries.append((node, _EVIDENCE + LABELS.index(token.evidence), 1.0))
 

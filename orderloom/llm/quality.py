@@ -17,9 +17,10 @@ from orderloom.llm.features import SparseRows, collect_features, labelled_sample
 from orderloom.llm.ordinal import OrdinalModel, fit_ordinal
 from orderloom.llm.workers import annotate
 
-WORD_CELLS, SHAPE_CELLS, LENGTH_CELLS, REPEAT_CELLS = CELLS = (1 << 17, 1 << 12, 32, 2)
-# Added to each text's length, so that a few words say little.
+WORD_CELLS, SHAPE_CELLS, LENGTH_CELLS, REPEAT_CELLS = 1 << 17, 1 << 12, 32, 2
+# Blank words that are added to each text, so that a few real ones say little. They have one cell.
 PADDING_WORDS = 20
+CELLS = (WORD_CELLS, SHAPE_CELLS, LENGTH_CELLS, REPEAT_CELLS, 1)
 LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
 DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
@@ -41,8 +42,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, min_grade: int)
     """`docs` with `expected_grade`, the `tail_probability` of at least `min_grade`, and `keep`.
 
     A document is kept if that probability is 0.5 or more. The three columns replace any of their
-    names; all rows and other columns stay. A null text is graded as an empty one, by the thresholds
-    alone, and long texts count whole. Without a model, every document gets `min_grade` and is kept.
+    names; all rows and other columns stay. Null, empty and blank texts get one grade, and long texts
+    count whole. Without a model, every document gets `min_grade` and is kept.
     """
     model = model or OrdinalModel(np.array([min_grade]), np.zeros(sum(CELLS)), np.empty(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -81,7 +82,8 @@ def text_features(texts: pa.Array) -> SparseRows:
         np.unique(first_cell + origin + cells, return_counts=True)
         for origin, cells in zip(origins, families)
     ]
-    places, counts = map(np.concatenate, zip(*counted))
+    padding = np.arange(1, len(texts) + 1) * width - 1, np.full(len(texts), PADDING_WORDS)
+    places, counts = map(np.concatenate, zip(*counted, padding))
     rows, columns = np.divmod(places, width)
-    shares = counts / (np.bincount(owners)[rows] + PADDING_WORDS)
+    shares = counts / (np.bincount(owners, minlength=len(texts))[rows] + PADDING_WORDS)
     return SparseRows(len(texts), rows, columns, np.sqrt(shares))

@@ -39,8 +39,11 @@ QUOTED, REPORTED, ADDRESSED = 0.15, 0.3, 2.0
 
 # From which length a term allows one edit, and two.
 EDIT_LENGTHS = (5, 9)
-MIN_PRECISION = 0.8
-TERMS_PER_DOCUMENT = 3
+MIN_PRECISION = 0.7
+# A word that shares more of its documents than this with one stronger term adds nothing to it.
+MAX_OVERLAP = 0.7
+# A term's precision is smoothed as if this many more clean documents held it.
+PRIOR_CLEAN = 4
 HARMLESS_PER_TERM = 10
 
 _QUOTE = b'"'
@@ -52,9 +55,10 @@ _LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Toxic `terms`, and `harmless` words that would otherwise pass for their misspellings."""
+    """Toxic `terms` with their `strengths`, and `harmless` words that look like misspellings."""
 
     terms: tuple[str, ...]
+    strengths: tuple[float, ...] = ()
     harmless: tuple[str, ...] = ()
     max_edits: int = len(EDIT_LENGTHS)
 
@@ -81,11 +85,15 @@ class Lexicon:
         return SparseRows(len(texts), words.owners[places], matches[places], scores)
 
     def features(self, hits: SparseRows) -> SparseRows:
-        """Damped sums of context scores: by match, and over all exact and all misspelled hits."""
-        columns = np.append(hits.columns, self.width - 2 + hits.columns % 2)
-        cells = np.tile(hits.rows.astype(np.int64), 2) * self.width + columns
-        cells, cell_of_hit = np.unique(cells, return_inverse=True)
-        sums = np.bincount(cell_of_hit, np.tile(hits.values, 2))
+        """Damped sums of the hits' weights, by term and in all, and again of the misspelled ones."""
+        misspelled = hits.columns % 2
+        own = hits.columns - misspelled
+        columns = np.stack(np.broadcast_arrays(own, self.width - 2, own + 1, self.width - 1))
+        weighted = hits.values * np.array(self.strengths)[own // 2]
+        scores = np.repeat([weighted, weighted * misspelled], 2, axis=0)
+        cells = hits.rows.astype(np.int64) * self.width + columns
+        cells, cell_of_score = np.unique(cells[scores > 0], return_inverse=True)
+        sums = np.bincount(cell_of_score, scores[scores > 0])
         return SparseRows(hits.height, *np.divmod(cells, self.width), np.log1p(sums))
 
 
@@ -116,9 +124,10 @@ def fit_toxicity(
         counted = sample.mapInArrow(_count_words, "text binary, toxic long, clean long")
         sums = (F.sum(column).alias(column) for column in ("toxic", "clean"))
         words = scratch.store(counted.groupBy("text").agg(*sums).where("toxic + clean > 1"))
-        known = (_normalise(term.encode()).decode() for term in known_terms)
-        terms = tuple(dict.fromkeys([*known, *_learn_terms(sample, words, max_terms)]))
-        lexicon = Lexicon(terms, _harmless_neighbours(words, Lexicon(terms)))
+        known = {_normalise(term.encode()).decode(): 1.0 for term in known_terms}
+        terms = _learn_terms(sample, words, max_terms) | known
+        harmless = _harmless_neighbours(words, Lexicon(tuple(terms)))
+        lexicon = Lexicon(tuple(terms), tuple(terms.values()), harmless)
         features, toxic = collect_features(sample, lambda t: lexicon.features(lexicon.hits(t)))
     toxic = toxic if len(toxic) else np.zeros(1, int)
     return ToxicityModel(lexicon, fit_ordinal(features, toxic, lexicon.width, penalty))
@@ -201,15 +210,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["text", "toxic", "clean"])
 
 
-def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> list[str]:
-    """Words that occur in toxic documents almost only, and more often than chance explains.
+def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> dict[str, float]:
+    """Words that mostly toxic documents hold, more than chance explains, and their strengths.
 
-    A word is dropped if stronger ones already explain all its documents. That keeps out the
+    A word is dropped if it rarely comes without one particular stronger term. That keeps out the
     ordinary words of a toxic text that was copied many times.
     """
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
-        return []
+        return {}
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     log_likelihood_ratio = toxic * F.log(precision / rate) + F.when(clean == 0, 0).otherwise(
@@ -220,16 +229,19 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> list[st
     strongest = telling.orderBy(log_likelihood_ratio.desc(), "text").limit(max_terms).collect()
     candidates = Lexicon(tuple(bytes(row.text).decode() for row in strongest), max_edits=0)
 
-    hits, _ = collect_features(
-        sample.where("label = 1"), lambda texts: candidates.features(candidates.hits(texts))
-    )
-    terms, explained = [], np.zeros(hits.height, int)
-    for number, term in enumerate(candidates.terms):
-        holders = hits.rows[hits.columns == 2 * number]
-        if (explained[holders] < TERMS_PER_DOCUMENT).any():
-            terms.append(term)
-            explained[holders] += 1
-    return terms
+    def presence(texts: pa.Array) -> SparseRows:
+        hits = candidates.hits(texts)
+        rows, terms = np.unique([hits.rows, hits.columns // 2], axis=1)
+        return SparseRows(len(texts), rows, terms, np.ones(len(rows)))
+
+    held, _ = collect_features(sample.where("label = 1"), presence)
+    holders = np.zeros((held.height, len(strongest)), bool)
+    holders[held.rows, held.columns] = True
+    return {
+        term: row.toxic / (row.toxic + row.clean + PRIOR_CLEAN)
+        for n, (term, row) in enumerate(zip(candidates.terms, strongest))
+        if holders[holders[:, n], :n].sum(axis=0).max(initial=0) <= MAX_OVERLAP * row.toxic
+    }
 
 
 def _harmless_neighbours(words: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:

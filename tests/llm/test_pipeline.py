@@ -18,7 +18,8 @@ PRIVATE, REDACTED = ([(400, f"{prose(400)} {end}")] for end in ("jo@example.org"
 
 
 def write_tables(spark, folder, rows):
-    labels = [(n, int(n < 100), 0) for n, _ in CLEAN + JUNK] + [(None, 0, 0), (400, None, None)]
+    labels = [(n, 1, 0) for n, _ in CLEAN + odd_rows()] + [(n, 0, 0) for n, _ in JUNK]
+    labels += [(None, 0, 0), (400, None, None)]
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
         "labels": frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()),
