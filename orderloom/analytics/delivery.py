@@ -65,7 +65,8 @@ def delivery_curve(spark: SparkSession, folder: str) -> DataFrame:
     The delivery mart sees only orders that have arrived, which flatters slow places. This
     Kaplan-Meier estimate also counts those under way, for as long as they have been waiting on the
     day of the latest purchase. `waiting` is the number of orders that took at least that long, and
-    `delivered` of those that took exactly that long. The windows run over days, not over orders.
+    `delivered` of those that took exactly that long. Delivered orders without a time are not under
+    way and take no part; `undated` is their number in the state. The windows run over days.
     """
     staging = Staging(spark, folder)
     orders = staging.orders("customer_id", "order_status", "purchased_at", "delivered_customer_at")
@@ -73,9 +74,10 @@ def delivery_curve(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id",
         date_of("purchased_at").alias("bought"),
         date_of("delivered_customer_at").alias("arrived"),
+        F.expr("order_status <=> 'delivered' AND delivered_customer_at IS NULL AS is_undated"),
     )
     placed = lookup(orders, staging.customers("customer_id", "state"), "customer_id", "left")
-    trips = materialize(placed.groupBy("state", "bought", "arrived").count())
+    trips = materialize(placed.groupBy("state", "bought", "arrived", "is_undated").count())
     today = F.lit(trips.agg(F.max(F.unix_date("bought"))).first()[0]).cast("int")
     days = F.coalesce(F.unix_date("arrived"), today) - F.unix_date("bought")
     in_state = Window.partitionBy("state")
@@ -83,13 +85,15 @@ def delivery_curve(spark: SparkSession, folder: str) -> DataFrame:
     return (
         trips.groupBy("state", days.alias("days"))
         .agg(
-            F.sum("count").alias("ended"),
+            F.expr("sum(if(is_undated, 0, count)) AS ended"),
             F.expr("sum(if(arrived IS NULL, 0, count)) AS delivered"),
+            F.expr("sum(if(is_undated, count, 0)) AS undated"),
         )
+        .withColumn("undated", F.sum("undated").over(in_state))
         .withColumn("waiting", running_sum("ended", in_state.orderBy(F.desc("days"))))
         .where("days >= 0 AND delivered > 0")
         .withColumn("delivered_share", 1 - still_waiting.over(in_state.orderBy("days")))
-        .select("state", "days", "waiting", "delivered", "delivered_share")
+        .select("state", "days", "waiting", "delivered", "delivered_share", "undated")
     )
 
 

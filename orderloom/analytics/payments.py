@@ -64,7 +64,8 @@ def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per seller. `due` sums prices and freight, and `payout` the seller's parts of the
     payments: in proportion to what is due, cut to the cent, with the order's leftover cents going
-    to its largest claim. Only positive claims on orders with a payment take part.
+    to its largest claim. Only positive claims on orders with a payment take part. What was paid
+    for orders without such a claim is unallocated: it is the `payout` of a row with a null seller.
     """
     staging = Staging(spark, folder)
     due = (money_total("price") + money_total("freight_value")).cast(MONEY_TOTAL)
@@ -75,11 +76,12 @@ def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
         .where("seller_id IS NOT NULL AND due > 0")
     )
     payments = staging.payments("order_id", "payment_value").groupBy("order_id")
-    orders = (
+    orders = materialize(
         claims.groupBy("order_id")
         .agg(money_total("due").alias("claimed"))
-        .join(payments.agg(money_total("payment_value").alias("paid")), "order_id")
+        .join(payments.agg(money_total("payment_value").alias("paid")), "order_id", "right")
     )
+    unallocated = orders.where("claimed IS NULL").selectExpr("0 AS due", "paid AS payout")
     cents = f"{_cents_sql('paid')} * {_cents_sql('due')} DIV {_cents_sql('claimed')}"
     parts = materialize(
         lookup(claims, orders, "order_id").selectExpr(
@@ -92,6 +94,7 @@ def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         parts.unionByName(leftovers, allowMissingColumns=True)
+        .unionByName(unallocated, allowMissingColumns=True)
         .groupBy("seller_id")
         .agg(
             F.count("due").alias("qty_orders"),

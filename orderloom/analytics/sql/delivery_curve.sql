@@ -1,9 +1,12 @@
-WITH trips AS (
+WITH placed AS (
     SELECT state, delivered_customer_at IS NOT NULL AS arrived,
+        is_delivered IS TRUE AND NOT arrived AS lost_time,
         (coalesce(delivered_customer_at, max(purchased_at) OVER ())::DATE - purchased_at::DATE)::INT
             AS days
     FROM stg_orders LEFT JOIN stg_customers USING (customer_id)
     WHERE purchased_at IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+), trips AS (
+    FROM placed WHERE NOT lost_time
 ), steps AS (
     SELECT state, days,
         (
@@ -16,5 +19,6 @@ WITH trips AS (
     GROUP BY state, days
 )
 SELECT *,
-    1 - product(1 - delivered / waiting) OVER (PARTITION BY state ORDER BY days) AS delivered_share
+    1 - product(1 - delivered / waiting) OVER (PARTITION BY state ORDER BY days) AS delivered_share,
+    (SELECT count(*) FROM placed WHERE lost_time AND state IS NOT DISTINCT FROM steps.state) AS undated
 FROM steps

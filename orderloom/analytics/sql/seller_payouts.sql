@@ -15,8 +15,11 @@ WITH claims AS (
         row_number() OVER (PARTITION BY order_id ORDER BY claim DESC, seller_id) AS place
     FROM claims JOIN receipts USING (order_id)
 ), settled AS (
-    SELECT *, part + if(place = 1, paid - sum(part) OVER (PARTITION BY order_id), 0) AS cents
+    SELECT seller_id, claim,
+        part + if(place = 1, paid - sum(part) OVER (PARTITION BY order_id), 0) AS cents
     FROM parts
+    UNION ALL
+    SELECT NULL, 0, paid FROM receipts ANTI JOIN claims USING (order_id)
 )
 SELECT seller_id, count(*) AS qty_orders, (sum(claim)::BIGINT * 0.01)::DECIMAL(22,2) AS due,
     (sum(cents)::BIGINT * 0.01)::DECIMAL(22,2) AS payout

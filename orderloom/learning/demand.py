@@ -6,7 +6,6 @@ number per calendar week, and is all that leaves the executors.
 
 from __future__ import annotations
 
-import statistics
 from collections.abc import Mapping
 from datetime import date
 
@@ -18,42 +17,39 @@ from orderloom.functions.times import date_of
 from orderloom.operators.joins import lookup
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import small_frame
 
 FIRST_WEEK = date(2025, 9, 1)
 # A week counts this much as the one after it.
 TREND_DECAY = 0.98
-SHARE_DECAY = 0.96
+SHARE_DECAY = 0.98
 WEEKS_PER_YEAR = 52
-# How far last year's deviation from the trend is expected to come again.
+# The power of last year's ratio to the trend that is expected to come again.
 SEASON_TRUST = 0.5
-# A week with this many times the median of the weeks around it is a one-off, like a bulk order.
-ONE_OFF_FACTOR = 5
-WEEKS_AROUND = 6
-
-
-def without_one_offs(history: Mapping[int, int]) -> dict[int, float]:
-    """The units per week, with the usual level in place of a one-off, which would bend the fit."""
-    weeks, ordinary = sorted(history), {}
-    for n, week in enumerate(weeks):
-        around = weeks[max(n - WEEKS_AROUND, 0) : n + WEEKS_AROUND + 1]
-        usual = statistics.median(history[other] for other in around)
-        ordinary[week] = usual if history[week] > ONE_OFF_FACTOR * usual else history[week]
-    return ordinary
+# An order's weight grows with its lines at first, and levels off smoothly towards this many.
+BULK_LINES = 20
+# A week that is this many typical deviations off the trend has half the say in it.
+OUTLIER_SCALE = 3
+REWEIGHTINGS = 10
 
 
 def marketplace_forecast(history: Mapping[int, float], weeks: int) -> list[float]:
-    """Units for weeks 0, 1, ..., from the units of weeks -1, -2, ...; absent weeks sold nothing."""
+    """Units for weeks 0, 1, ..., from the units of weeks -1, -2, ...; absent weeks sold nothing.
+
+    The trend is a line fitted under the Cauchy loss, so no single week bends it much.
+    """
     past = np.arange(min(history, default=-1), 0)
     units = np.array([history.get(week, 0) for week in past], dtype=float)
-    degree = 1 if len(past) >= weeks else 0
-    trend = np.poly1d(np.polyfit(past, units, degree, w=TREND_DECAY ** (-past / 2)))
+    degree, say = 1 if len(past) >= weeks else 0, 1.0
+    for _ in range(REWEIGHTINGS):
+        trend = np.poly1d(np.polyfit(past, units, degree, w=np.sqrt(say * TREND_DECAY**-past)))
+        off = np.abs(units - trend(past))
+        say = 1 / (1 + (off / (OUTLIER_SCALE * np.median(off[-WEEKS_PER_YEAR:]) + 1)) ** 2)
 
     def season(week: int) -> float:
         year_ago = week - WEEKS_PER_YEAR
         if not past[0] <= year_ago < 0 or trend(year_ago) < 1:
             return 1.0
-        return 1 + SEASON_TRUST * (min(history.get(year_ago, 0) / trend(year_ago), 3) - 1)
+        return ((history.get(year_ago, 0) + 1) / (trend(year_ago) + 1)) ** SEASON_TRUST
 
     return [float(max(trend(week), 0) * season(week)) for week in range(weeks)]
 
@@ -67,14 +63,14 @@ def category_demand_forecast(
     """
     weekly = materialize(_weekly_units(Staging(spark, folder), first_week))
     past = weekly.where("week < 0")
-    history = dict(past.groupBy("week").sum("units").collect())
-    ordinary = without_one_offs(history)
-    weights = small_frame(spark, _unit_weights(history, ordinary), "week int, weight double")
-    forecast = F.lit(marketplace_forecast(ordinary, weeks))
+    history = dict(past.groupBy("week").sum("demand").collect())
+    last = max(history, default=0)
+    recent = F.col("demand") * F.pow(F.lit(SHARE_DECAY), last - F.col("week"))
+    all_recent = sum(units * SHARE_DECAY ** (last - week) for week, units in history.items()) or 1
+    forecast = F.lit(marketplace_forecast(history, weeks))
     return (
-        past.join(weights, "week")
-        .groupBy("category_name")
-        .agg(F.sum(F.col("units") * F.col("weight")).alias("share"))
+        past.groupBy("category_name")
+        .agg((F.sum(recent) / all_recent).alias("share"))
         .select("*", F.posexplode(forecast).alias("week", "all_units"))
         .join(weekly, ["category_name", "week"], "left")
         .select(
@@ -86,24 +82,19 @@ def category_demand_forecast(
     )
 
 
-def _unit_weights(history: Mapping[int, int], ordinary: Mapping[int, float]) -> list[tuple]:
-    """What one unit of each week adds to its category's share. All units together add up to 1."""
-    last = max(history, default=0)
-    recent = {week: units * SHARE_DECAY ** (last - week) for week, units in ordinary.items()}
-    total = sum(recent.values())
-    return [(week, recent[week] / total / units) for week, units in history.items()]
-
-
 def _weekly_units(staging: Staging, first_week: date) -> DataFrame:
-    """The lines per category and `week`, which counts from 0 at `first_week`."""
+    """The `units` per category and `week`, from 0 at `first_week`, and their damped `demand`."""
     week = F.floor(F.datediff(date_of("purchased_at"), F.lit(first_week)) / 7).cast("int")
+    lines = materialize(staging.lines("order_id", "product_id").groupBy("order_id", "product_id").count())
+    damping = (1 + (F.sum("count") / BULK_LINES) ** 4) ** -0.25
     orders = staging.orders("order_id", "purchased_at").select("order_id", week.alias("week"))
+    orders = orders.join(lines.groupBy("order_id").agg(damping.alias("damping")), "order_id")
     return (
-        lookup(staging.lines("order_id", "product_id"), orders, "order_id")
+        lookup(lines, orders, "order_id")
         .groupBy("product_id", "week")
-        .count()
+        .agg(F.sum("count").alias("units"), F.expr("sum(count * damping) AS demand"))
         .join(staging.products("product_id", "category_name"), "product_id")
         .where("week IS NOT NULL AND category_name IS NOT NULL")
         .groupBy("category_name", "week")
-        .agg(F.sum("count").alias("units"))
+        .agg(F.sum("units").alias("units"), F.sum("demand").alias("demand"))
     )

@@ -1,9 +1,8 @@
 """Product recommendations from what all buyers bought.
 
-The model is a set of ranked lists. Each product has one of its companions: the products on the
-line before or after it in an order, by how often they stood there. A line has two neighbours at
-most, so the model grows with the lines, however large an order or a buyer is. One more list ranks
-the best sellers. A product's score for a buyer is the highest that any of their lists gives it.
+The model is a set of ranked lists. Each product has one of its companions: the products that two or
+more of its buyers have bought as well, in any of their orders. One more list ranks the best sellers.
+A product's score for a buyer is the highest that any of their lists gives it.
 
 No buyer is scored against the whole catalogue. Someone who owns k products finds their best ten
 within the first 10 + k entries of each list, so reading that far gives the exact result.
@@ -14,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import memberships
+from orderloom.operators.baskets import memberships, repeated_pairs
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
+from orderloom.session import shuffle_partitions
 
 # A companion's chance is smoothed as if the product had been sold alone this many more times.
 PRIOR_SALES = 20
@@ -43,8 +43,8 @@ def buyer_purchases(staging: Staging) -> DataFrame:
     """Every line with a product and a known buyer."""
     customers = staging.customers("customer_id", "customer_unique_id")
     orders = lookup(staging.orders("order_id", "customer_id"), customers, "customer_id")
-    lines = lookup(staging.lines("order_id", "order_item_id", "product_id"), orders, "order_id")
-    return lines.select("customer_unique_id", "order_id", "order_item_id", "product_id").dropna()
+    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
+    return lines.select("customer_unique_id", "product_id").dropna()
 
 
 def recommend(
@@ -54,13 +54,10 @@ def recommend(
 
     Only products of the `catalogue` that someone has bought are offered.
     """
-    owned = materialize(
-        memberships(lines, "customer_unique_id", "product_id").selectExpr(
-            "basket AS customer_unique_id", "item AS product_id", "size"
-        )
-    )
+    members = materialize(memberships(lines, "customer_unique_id", "product_id"))
+    owned = members.selectExpr("basket AS customer_unique_id", "item AS product_id", "size")
     sales = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    scores = _companions(lines, sales).unionByName(_best_sellers(owned, sales))
+    scores = _companions(members).unionByName(_best_sellers(owned, sales))
     scores = lookup(scores, catalogue.select("product_id"), "product_id", "semi")
     by_score = [F.desc("score"), F.asc("product_id")]
     entries = materialize(ranked(scores, _LIST, by_score))
@@ -80,22 +77,15 @@ def recommend(
     )
 
 
-def _companions(lines: DataFrame, sales: DataFrame) -> DataFrame:
-    """How often another product stood next to the `subject`, per buyer of the subject."""
-    this = lines.selectExpr("order_id", "bigint(order_item_id) AS place", "product_id AS a")
-    following = lines.selectExpr("order_id", "order_item_id - 1L AS place", "product_id AS b")
-    together = (
-        this.join(following, ["order_id", "place"])
-        .where("a != b")
-        .selectExpr("stack(2, a, b, b, a) AS (subject, product_id)")
-        .groupBy("subject", "product_id")
-        .count()
-    )
-    return lookup(together, sales.toDF("subject", "buyers"), "subject").select(
-        F.lit("bought_together").alias("reason"),
+def _companions(members: DataFrame) -> DataFrame:
+    """The share of the `subject`'s buyers who also own another product."""
+    both_ways = "stack(2, item, partner, item_baskets, partner, item, partner_baskets)"
+    together = repeated_pairs(members).selectExpr(f"{both_ways} AS (subject, other, buyers)", "shared")
+    return together.selectExpr(
+        "'bought_together' AS reason",
         "subject",
-        "product_id",
-        (F.col("count") / (F.col("buyers") + PRIOR_SALES)).alias("score"),
+        "other AS product_id",
+        f"shared / (buyers + {PRIOR_SALES}) AS score",
     )
 
 
@@ -111,20 +101,25 @@ def _best_sellers(owned: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _read_lists(buyers: DataFrame, owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
-    """Each buyer with the entries of their lists that could be among their `top`."""
-    buyer = "customer_unique_id"
-    of_products = owned.selectExpr(
-        buyer, "size", "'bought_together' AS reason", "product_id AS subject"
-    )
+    """Each buyer with the entries of their lists that could be among their `top`.
+
+    Everybody reads the best sellers, so readers are salted, and a page is copied for each salt.
+    """
+    buyer, depth = "customer_unique_id", F.col("size") + top
+    lengths = entries.where("position = 1 AND reason = 'bought_together'")
+    of_products = lookup(
+        owned.withColumnRenamed("product_id", "subject"), lengths.select(*_LIST, "group_size"), "subject"
+    ).select(buyer, *_LIST, F.least("group_size", depth).alias("depth"))
     of_all = buyers.join(owned.groupBy(buyer).count(), buyer, "left").selectExpr(
-        buyer, "coalesce(count, 0) AS size", "'best_seller' AS reason", "'' AS subject"
+        buyer, "'best_seller' AS reason", "'' AS subject", f"coalesce(count, 0) + {top} AS depth"
     )
-    lengths = entries.where("position = 1").select(*_LIST, "group_size")
-    readings = (
+    salts = 4 * shuffle_partitions(buyers.sparkSession)
+    readings = materialize(
         of_products.union(of_all)
-        .join(lengths, _LIST)
-        .withColumn("depth", F.least("group_size", F.col("size") + top))
         .withColumn("page", F.explode(F.expr(f"sequence(0, (depth - 1) DIV {PAGE})")))
+        .withColumn("salt", F.pmod(F.xxhash64(buyer), F.lit(salts)))
     )
+    copy = [*_LIST, "page", "salt"]
     pages = entries.withColumn("page", F.expr(f"(position - 1) DIV {PAGE}"))
-    return readings.join(pages, [*_LIST, "page"]).where("position <= depth")
+    pages = readings.select(*copy).distinct().join(pages, [*_LIST, "page"])
+    return readings.join(pages, copy).where("position <= depth")

@@ -29,6 +29,7 @@ def worded_reviews(reviews: DataFrame) -> DataFrame:
         "order_id",
         "created_at",
         (F.col("review_score") <= 2).alias("is_low"),
+        text.rlike(r"\S").alias("has_text"),
         F.array_distinct(words(text)).alias("words"),
     )
 

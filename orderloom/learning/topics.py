@@ -6,42 +6,46 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.learning.reviews import base_rates, word_uses, worded_reviews
 from orderloom.operators.joins import lookup
+from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import shuffle_partitions, small_frame
+from orderloom.session import shuffle_partitions
 
 # A complaint word is in low reviews more often than chance by this many standard deviations.
 MIN_EXCESS = 2
-# Words are hashed into this many cells, which bounds the model without leaving any word out.
-WORD_CELLS = 2**14
+# The bound on the model. Each complaint word has a cell of its own until these are used up.
+WORD_CELLS = 2**20
 TOPIC_PASSES = 15
 # Topics whose word weights have at least this cosine are the same complaint, found twice.
 SAME_TOPIC = 0.5
 WORDS_SHOWN = 8
-TOPICS_DDL = (
-    "seller_id string, topic int, top_words array<string>, low_reviews bigint, "
-    "topic_reviews double, weight double"
-)
+# The topic, without top words, of the reviews that fit no other.
+OTHER = -1
 
 
 def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -> DataFrame:
     """Find up to `topics` recurring complaints in reviews scored 1 or 2; weigh them per seller.
 
-    One row per seller and topic. `low_reviews` counts the low reviews with complaint words of
-    orders in which the seller had a line, `topic_reviews` is the topic's part of these, and
-    `weight` its share, which adds up to 1 per seller.
+    One row per seller and topic. `low_reviews` counts the low reviews with any text of orders in
+    which the seller had a line, `topic_reviews` is the topic's part of these, and `weight` its
+    share, which adds up to 1 per seller. Reviews without a complaint word are under `OTHER`.
     """
     staging = Staging(spark, folder)
-    complaints = materialize(_complaints(materialize(worded_reviews(staging.reviews()))))
-    if complaints.isEmpty():
-        return small_frame(spark, [], TOPICS_DDL)
-
-    parts, top_words = _fit_topics(complaints, topics)
+    reviews = materialize(worded_reviews(staging.reviews()))
+    vocabulary = materialize(_complaint_words(reviews))
+    complaints = materialize(_complaints(reviews, vocabulary))
+    parts = reviews.where("is_low AND has_text").join(complaints, "review_id", "anti")
+    parts, top_words = parts.selectExpr("order_id", f"{OTHER} AS topic", "1D AS part"), []
+    if not complaints.isEmpty():
+        fitted, top_words = _fit_topics(complaints, vocabulary, topics)
+        parts = parts.union(fitted)
+
+    described = F.get(F.lit(top_words).cast("array<array<string>>"), "topic")
     per_order = parts.groupBy("order_id", "topic").agg(
         F.count("*").alias("reviews"), F.sum("part").alias("part")
     )
@@ -50,37 +54,36 @@ def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -
         lookup(senders, per_order, "order_id")
         .groupBy("seller_id", "topic")
         .agg(F.sum("reviews").alias("low_reviews"), F.sum("part").alias("topic_reviews"))
-        .withColumn("top_words", F.lit(top_words)[F.col("topic")])
+        .withColumn("top_words", F.coalesce(described, F.array()))
         .withColumn("weight", F.col("topic_reviews") / F.col("low_reviews"))
         .select("seller_id", "topic", "top_words", "low_reviews", "topic_reviews", "weight")
     )
 
 
-def _complaints(reviews: DataFrame) -> DataFrame:
-    """Low reviews with the `words` of theirs that set low reviews apart. No stop list is needed."""
+def _complaint_words(reviews: DataFrame) -> DataFrame:
+    """The words that set low reviews apart, with their `cell`. No stop list is needed."""
     _, rate = base_rates(reviews)
     uses = F.col("low") + F.col("other")
     excess = (F.col("low") - uses * rate) / F.sqrt(uses * rate * (1 - rate))
     telling = word_uses(reviews).where((excess >= MIN_EXCESS) | (F.col("other") == 0))
-    said = reviews.where("is_low").select("review_id", "order_id", F.explode("words").alias("word"))
-    return (
-        lookup(said, telling.where("low > 1"), "word", "semi")
-        .groupBy("review_id", "order_id")
-        .agg(F.collect_list("word").alias("words"))
-    )
+    numbered = ranked(telling.where("low > 1"), [], [F.desc("low"), F.asc("word")])
+    return numbered.selectExpr("word", "position", f"string(position % {WORD_CELLS}) AS cell")
 
 
-def _fit_topics(complaints: DataFrame, topics: int) -> tuple[DataFrame, list[list[str]]]:
-    """Each complaint once per `topic` with its `part` in it, and the words that describe each.
+def _complaints(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The low reviews that use complaint words, with the `cells` of these."""
+    said = reviews.where("is_low").select("review_id", "order_id", F.explode("words").alias("word"))
+    found = lookup(said, vocabulary, "word").groupBy("review_id", "order_id")
+    return found.agg(F.collect_list("cell").alias("cells"))
 
-    The model gets only the cells that hold a word. Its prior adds weight to every cell, and that of
-    thousands of empty ones would drown the data and leave all reviews in one topic.
-    """
-    commonest = F.mode("word", deterministic=True)
-    words = complaints.select(F.explode("words").alias("word"))
-    cells, names = zip(*sorted(words.groupBy(_cell(F.col("word"))).agg(commonest).collect()))
+
+def _fit_topics(
+    complaints: DataFrame, vocabulary: DataFrame, topics: int
+) -> tuple[DataFrame, list[list[str]]]:
+    """Each complaint once per `topic` with its `part` in it, and the words that describe each."""
+    names, _, cells = zip(*sorted(vocabulary.where(F.col("position") <= WORD_CELLS).collect()))
     counter = CountVectorizerModel.from_vocabulary(list(cells), "cells", "features")
-    counted = counter.transform(complaints.withColumn("cells", F.transform("words", _cell)))
+    counted = counter.transform(complaints)
     # Fitting costs far more per byte than reading, so file size is no guide to the number of tasks.
     counted = counted.repartition(shuffle_partitions(complaints.sparkSession), "review_id")
     counted = materialize(counted.sortWithinPartitions("review_id").select("order_id", "features"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.baskets import memberships, partner_counts, repeated_pairs
-from orderloom.operators.graphs import communities
+from orderloom.operators.graphs import basket_communities
 from orderloom.operators.joins import lookup
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.plans.staging import Staging
@@ -97,7 +97,7 @@ def category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def product_communities(spark: SparkSession, folder: str, max_levels: int = 8) -> DataFrame:
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Split the products that are bought with others into communities, as a check on categories.
 
     One row per such product: its `community_id` (the smallest product_id in it), the community's
@@ -105,7 +105,7 @@ def product_communities(spark: SparkSession, folder: str, max_levels: int = 8) -
     there. A mismatch in a community with a high share points to a product that is filed wrongly.
     """
     staging = Staging(spark, folder)
-    found = communities(materialize(_basket_stars(staging)), max_levels)
+    found = basket_communities(materialize(_products_by_order(staging).where("size > 1")))
     catalogue = staging.products("product_id", "category_name")
     placed = found.toDF("product_id", "community_id").join(catalogue, "product_id", "left")
     placed = materialize(placed)
@@ -129,21 +129,3 @@ def product_communities(spark: SparkSession, folder: str, max_levels: int = 8) -
 
 def _products_by_order(staging: Staging) -> DataFrame:
     return memberships(staging.lines("order_id", "product_id"), "order_id", "product_id")
-
-
-def _basket_stars(staging: Staging) -> DataFrame:
-    """The network's weighted edges. A basket links all its products to one of them, its hub.
-
-    The hub is drawn by hash, so on average a basket weighs all its pairs alike, without forming
-    them, and a huge order counts per product and not per pair.
-    """
-    members = staging.lines("order_id", "product_id").where("product_id IS NOT NULL").distinct()
-    lot = F.struct(F.xxhash64("order_id", "product_id"), "product_id")
-    hubs = members.groupBy("order_id").agg(F.min(lot)["product_id"].alias("hub"))
-    ends = ("product_id", "hub")
-    return (
-        lookup(members, hubs, "order_id")
-        .where("product_id != hub")
-        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .agg(F.count("*").alias("weight"))
-    )

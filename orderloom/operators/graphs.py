@@ -8,16 +8,15 @@ never meets its neighbours in one task, and each level is stored, so a lost exec
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.scratch import Scratch, materialize
 
-# Gives each `node` its `leader`, from the links (node, neighbour, weight) and the level's number.
-PickLeaders = Callable[[DataFrame, int], DataFrame]
+# How many of its groups a basket puts forward at the first level. The number doubles at each.
+FIRST_NOMINEES = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,60 +34,79 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leader = F.min(F.least(lot("node"), lot("neighbour")))["id"]
         return links.groupBy("node").agg(leader.alias("leader"))
 
-    edges = edges.select("a", "b", F.lit(1).alias("weight"))
-    return _contract(edges, smallest_hash, itertools.count(), keep_loops=False)
+    with Scratch(edges.sparkSession) as scratch:
+        picks, edges = [], edges.select("a", "b")
+        for level in itertools.count():
+            edges = scratch.store(edges.where("a != b"))
+            if picks and edges.isEmpty():
+                return _groups(picks)
+            links = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            picks.append(scratch.store(smallest_hash(links, level)))
+            edges = _merge_nodes(edges, picks[-1])
 
 
-def communities(edges: DataFrame, max_levels: int) -> DataFrame:
-    """The `group` of each `node` of the edges (`a`, `b`, `weight`), by greedy gains in modularity.
+def basket_communities(members: DataFrame) -> DataFrame:
+    """The `group` of each `node`: the items of `memberships`, by greedy gains in modularity.
 
-    Each group finds the neighbour with which it has the most weight beyond chance, and joins it if
-    that neighbour is the larger of the two.
+    Two items are linked by the number of baskets that they share, and every membership counts. Each
+    group finds the one with which it has the most weight beyond chance, and joins it if that is the
+    larger. Pairs are not formed: a basket puts forward the few groups that it means the most to, and
+    its other groups are weighed against these. A weight may so come out too low, but never too high.
+    The nominees double while the groups halve, and merging ends only when all have been put forward
+    and no two groups gain by it.
     """
-    total_degree = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
-
-    def best_gain(links: DataFrame, level: int) -> DataFrame:
-        degrees = links.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-        links = lookup(links, degrees, "node")
-        links = lookup(links, degrees.toDF("neighbour", "their_degree"), "neighbour")
-        beyond_chance = F.col("weight") - F.col("degree") * F.col("their_degree") / total_degree
-        gain = F.when(F.col("node") == F.col("neighbour"), 0).otherwise(beyond_chance)
-        is_larger = F.struct("best.their_degree", "best.neighbour") > F.struct("degree", "node")
-        leader = F.when((F.col("best.gain") > 0) & is_larger, F.col("best.neighbour"))
-        return (
-            links.groupBy("node", "degree")
-            .agg(F.max(F.struct(gain.alias("gain"), "their_degree", "neighbour")).alias("best"))
-            .select("node", F.coalesce(leader, "node").alias("leader"))
-        )
-
-    return _contract(edges, best_gain, range(max_levels), keep_loops=True)
-
-
-def _contract(
-    edges: DataFrame, pick_leaders: PickLeaders, levels: Iterable[int], keep_loops: bool
-) -> DataFrame:
-    """Contract until no node moves. Each `node`'s `group` is named after its smallest node."""
-    with Scratch(edges.sparkSession) as scratch:
+    total_degree = float(members.agg(F.sum(F.col("size") - 1)).first()[0] or 1)
+    members = members.selectExpr("basket", "size", "item AS node", "1L AS items")
+    with Scratch(members.sparkSession) as scratch:
         picks = []
-        for level in levels:
-            edges = scratch.store(edges if keep_loops else edges.where("a != b"))
-            links = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-            picks.append(scratch.store(pick_leaders(links, level)))
+        for level in itertools.count():
+            members, nominees = scratch.store(members), FIRST_NOMINEES << min(level, 28)
+            picks.append(scratch.store(_best_gain(members, nominees, total_degree)))
             if picks[-1].where("node != leader").isEmpty():
-                break
-            edges = _merge_nodes(edges, picks[-1])
-        labels = materialize(_follow(picks))
-    names = labels.groupBy("label").agg(F.min("node").alias("group"))
-    return lookup(labels, names, "label").select("node", "group")
+                if members.groupBy("basket").count().where(F.col("count") > nominees).isEmpty():
+                    return _groups(picks)
+            led = lookup(members, picks[-1], "node")
+            members = led.groupBy("basket", "size", F.col("leader").alias("node"))
+            members = members.agg(F.sum("items").alias("items"))
+
+
+def _best_gain(members: DataFrame, nominees: int, total_degree: float) -> DataFrame:
+    """Each `node`'s `leader`, given how many `items` of it each basket holds."""
+    degrees = members.groupBy("node").agg(F.expr("sum(items * (size - 1D)) AS degree"))
+    members = lookup(members, degrees, "node")
+    by_stake = Window.partitionBy("basket").orderBy(F.expr("degree / items"), F.desc("node"))
+    put_forward = members.withColumn("place", F.row_number().over(by_stake))
+    put_forward = put_forward.where(F.col("place") <= nominees).selectExpr(
+        "basket", "items AS their_items", "struct(degree, node) AS other"
+    )
+    gain = F.col("weight") - F.col("own.degree") * F.col("other.degree") / total_degree
+    best = (
+        lookup(members.withColumn("own", F.struct("degree", "node")), put_forward, "basket")
+        .where("own != other")
+        .groupBy("own", "other")
+        .agg(F.expr("sum(double(items) * their_items) AS weight"))
+        .withColumn("gain", gain)
+        .selectExpr("stack(2, own, other, other, own) AS (own, other)", "gain")
+        .groupBy("own")
+        .agg(F.max(F.struct("gain", "other")).alias("best"))
+    )
+    leader = "if(best.gain > 0 AND best.other > own, best.other.node, own.node) AS leader"
+    return best.selectExpr("own.node", leader)
 
 
 def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between the nodes' leaders, with their weights added up."""
+    """The different edges between the nodes' leaders."""
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), end)
     ends = ("leader_a", "leader_b")
-    merged = edges.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return merged.agg(F.sum("weight").alias("weight"))
+    return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _groups(levels: list[DataFrame]) -> DataFrame:
+    """Each `node`'s `group`, named after its smallest node, from the leaders at every level."""
+    labels = materialize(_follow(levels))
+    names = labels.groupBy("label").agg(F.min("node").alias("group"))
+    return lookup(labels, names, "label").select("node", "group")
 
 
 def _follow(levels: list[DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, no leaks, and sound answers on odd and empty input."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.learning.delivery import delivery_days_model, late_delivery_model
 from orderloom.learning.demand import category_demand_forecast
@@ -18,7 +20,7 @@ from orderloom.learning.segments import MEASURES, customer_segments
 from orderloom.learning.topics import group_alike, review_complaint_topics
 from orderloom.networks.copurchase import product_communities
 from orderloom.session import small_frame
-from tests.support import assert_same, expected, row, tuples, with_models
+from tests.support import assert_same, expected, file_name, row, tuples, with_models
 
 MODELS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_reviews")
 SPAN = "date_sub('microsecond', purchased_at, delivered_customer_at) / 86400e6"
@@ -118,6 +120,21 @@ def test_the_forecast_beats_the_long_run_mean(spark, large):
     assert error <= 0.85 * (result.actual_items - baseline).abs().sum()
 
 
+def test_the_forecast_holds_when_one_past_order_has_a_third_of_all_lines(spark, large, tmp_path):
+    for table in ("orders", "products"):
+        (tmp_path / file_name(table)).symlink_to(f"{large}/{file_name(table)}")
+    summer = "SELECT min(order_id) FROM stg_orders WHERE purchased_at::DATE = '2025-08-12'"
+    [(order_id,)] = with_models(large, "stg_orders").sql(summer).fetchall()
+    lines = spark.read.parquet(f"{large}/{file_name('order_items')}")
+    bulk = {"order_id": F.lit(order_id), "order_item_id": F.hash("order_id", "order_item_id")}
+    skewed = lines.union(lines.sample(0.5, seed=0).withColumns(bulk))
+    skewed.write.parquet(str(tmp_path / file_name("order_items")))
+
+    error = F.sum(F.abs(F.col("actual_items") - F.col("forecast_items")))
+    plain, bent = (category_demand_forecast(spark, f).agg(error).first()[0] for f in (large, tmp_path))
+    assert bent == pytest.approx(plain, rel=0.01)
+
+
 def test_one_bulk_order_does_not_bend_the_forecast(spark, deliver):
     days = [str(date(2025, 8, 28) - timedelta(weeks=n)) for n in range(20)]
     lines = [row(day, n, "steady") for day in days for n in range(10)]
@@ -182,9 +199,8 @@ def test_segments(spark, folders, data):
 def test_recommendations_find_held_out_purchases(spark):
     rng = random.Random(0)
     tastes = {str(b): [f"{b % 8}-{p}" for p in rng.sample(range(12), 5)] for b in range(400)}
-    bought = [(b, b, *line) for b, products in tastes.items() for line in enumerate(products[1:])]
-    schema = "customer_unique_id string, order_id string, order_item_id int, product_id string"
-    bought = small_frame(spark, bought, schema)
+    bought = [(buyer, product) for buyer, products in tastes.items() for product in products[1:]]
+    bought = small_frame(spark, bought, "customer_unique_id string, product_id string")
     buyers, catalogue = (bought.select(c).distinct() for c in ("customer_unique_id", "product_id"))
     offers = tuples(recommend(buyers, bought, catalogue).select("customer_unique_id", "product_id"))
     # Ten of 96 equally popular products would hit one time in nine.
@@ -212,6 +228,24 @@ def test_every_buyer_is_offered_ten_products_that_they_lack(spark, folders, data
         assert offers[buyer] == sorted(offers[buyer])
 
 
+def test_recommendations_learn_across_orders_and_ignore_line_numbers(spark, deliver):
+    purchases = [(b, p) for b in "abcdefgh" for p in ("tent", "pegs")] + [("new", "tent")]
+    purchases += [(f"other {n}", "soap" if n < 12 else f"thing {n}") for n in range(60)]
+
+    def offers(line_number):
+        folder = deliver(
+            customers=[row(buyer, buyer) for buyer, _ in purchases],
+            orders=[row(buyer + product, buyer) for buyer, product in purchases],
+            order_items=[row(b + p, line_number(n), p) for n, (b, p) in enumerate(purchases)],
+            products=[row(product) for _, product in purchases],
+        )
+        return tuples(product_recommendations(spark, folder))
+
+    found = offers(lambda n: 1)
+    assert ("new", 1, "pegs", pytest.approx(8 / 29), "bought_together") in found
+    assert offers(lambda n: 7 * n) == found
+
+
 def test_topics_separate_planted_complaints(spark, deliver):
     # Made-up review texts: each seller has a complaint of its own.
     rng = random.Random(0)
@@ -245,9 +279,27 @@ def test_the_main_topics_of_real_reviews_share_no_words(spark, large):
 
 
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
-def test_topic_weights_add_up_per_seller(spark, folders, data):
-    totals = review_complaint_topics(spark, folders[data]).groupBy("seller_id").sum("weight")
-    assert all(total == pytest.approx(1) for _, total in tuples(totals))
+def test_every_low_review_with_text_is_counted_in_full(spark, folders, data):
+    wanted = with_models(folders[data], "stg_reviews", "stg_order_items").sql(
+        r"""SELECT seller_id, count(DISTINCT review_id)
+            FROM stg_reviews JOIN stg_order_items USING (order_id)
+            WHERE review_score IN (1, 2) AND seller_id IS NOT NULL
+                AND regexp_matches(concat(comment_title, comment_message), '\S')
+            GROUP BY seller_id"""
+    )
+    topics = review_complaint_topics(spark, folders[data])
+    totals = tuples(topics.groupBy("seller_id", "low_reviews").sum("weight"))
+    assert totals == [(*seller, pytest.approx(1)) for seller in sorted(wanted.fetchall())]
+
+
+def test_communities_find_groups_that_are_planted_in_baskets(spark, deliver):
+    rng = random.Random(0)
+    baskets = [[20 * (n % 6) + p for p in rng.sample(range(20), 2 + n % 11)] for n in range(300)]
+    baskets += [rng.sample(range(120), 2) for _ in range(40)]
+    lines = [row(str(n), *line) for n, b in enumerate(baskets) for line in enumerate(map(str, b))]
+    found = product_communities(spark, deliver(order_items=lines)).collect()
+    placed = {(product.community_id, int(product.product_id) // 20) for product in found}
+    assert len(placed) == len(dict(placed)) == 6
 
 
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
@@ -258,3 +310,18 @@ def test_communities_cover_every_product_with_a_neighbour(spark, folders, data):
     sizes = Counter(product.community_id for product in found)
     assert all(p.community_size == sizes[p.community_id] for p in found)
     assert all(p.community_id <= p.product_id for p in found)
+    if data == "sample":
+        assert_no_merge_raises_modularity(folders[data], {p.product_id: p.community_id for p in found})
+
+
+def assert_no_merge_raises_modularity(folder, community):
+    """Checked on the whole network, in which a pair weighs as many as the orders that it shares."""
+    baskets = with_models(folder, "stg_order_items").sql(
+        "SELECT list(DISTINCT product_id) FROM stg_order_items WHERE product_id NOTNULL GROUP BY order_id"
+    )
+    pairs = (pair for (basket,) in baskets.fetchall() for pair in itertools.permutations(basket, 2))
+    weights = Counter((community[a], community[b]) for a, b in pairs)
+    degrees, total = Counter(a for a, _ in weights.elements()), weights.total()
+    gains = {(a, b): w / total - degrees[a] * degrees[b] / total**2 for (a, b), w in weights.items()}
+    assert sum(gain for (a, b), gain in gains.items() if a == b) > 0.3
+    assert max(gain for (a, b), gain in gains.items() if a != b) <= 1e-12

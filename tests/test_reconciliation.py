@@ -10,7 +10,7 @@ from orderloom.analytics.payments import seller_payouts
 from orderloom.audits.drift import column_drift
 from orderloom.audits.reconciliation import revenue_reconciliation, warehouse_gaps
 from orderloom.plans.marts import revenue_per_seller
-from tests.support import connect, row, tuples
+from tests.support import expected, connect, row, tuples
 
 
 def test_the_bridge_starts_at_the_deliveries_and_ends_at_the_mart(spark, folders):
@@ -41,6 +41,13 @@ def test_leftover_cents_go_to_the_largest_claim(spark, deliver):
     assert payouts == {"a": Decimal("0.14"), "b": Decimal("0.44"), "c": Decimal("0.42")}
 
 
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_payouts_and_the_unallocated_row_add_up_to_all_payments(spark, folders, data):
+    payouts = dict(tuples(seller_payouts(spark, folders[data]).select("seller_id", "payout")))
+    paid = expected("stg_payments", folders[data])["payment_value"].drop_null().to_pylist()
+    assert payouts[None] != 0 and sum(payouts.values()) == sum(paid)
+
+
 def test_orders_under_way_count_for_as_long_as_they_have_waited(spark, deliver):
     def order(name, bought, arrived=None):
         return row(name, None, None, f"2024-01-{bought}", None, None, arrived)
@@ -51,10 +58,11 @@ def test_orders_under_way_count_for_as_long_as_they_have_waited(spark, deliver):
         order("waiting for 19 days", "01"),
         order("waiting for 5 days", "15"),
         order("placed today", "20"),
+        row("delivered at a lost time", None, "delivered", "2024-01-01"),
     ]
     assert tuples(delivery_curve(spark, deliver(orders=orders))) == [
-        (None, 2, 4, 1, pytest.approx(1 - 3 / 4)),
-        (None, 8, 2, 1, pytest.approx(1 - 3 / 4 * 1 / 2)),
+        (None, 2, 4, 1, pytest.approx(1 - 3 / 4), 1),
+        (None, 8, 2, 1, pytest.approx(1 - 3 / 4 * 1 / 2), 1),
     ]
 
 
