@@ -1,6 +1,7 @@
 """Load, model, test and report on marketplace orders.
 
-The exit status is 1 if a batch wasn't loaded or a test failed, 2 for a wrong call, and else 0.
+The exit status is 1 if a batch wasn't loaded, a test failed or erased rows may still lie in unused
+folders, 2 for a wrong call, and else 0.
 """
 
 from __future__ import annotations
@@ -9,23 +10,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from orderloom.jobs import all_jobs
 from orderloom.plans.build import build_models
-from orderloom.plans.end_to_end import sync_database
-from orderloom.plans.ingest import csv_deliveries, load_report
-from orderloom.plans.loading import Loader, load_history, settled_batches
-from orderloom.plans.screening import quarantine_rows, reject_batches
+from orderloom.plans.end_to_end import mirror_database
+from orderloom.plans.ingest import load_csv, load_report
+from orderloom.plans.loading import Loader, load_history
+from orderloom.plans.publishing import publish_models
+from orderloom.plans.retention import erase_buyers
+from orderloom.plans.screening import Policy, quarantine_rows, reject_batches
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.text_models import build_text_models
 from orderloom.plans.text_reload import profile_text_tables, reload_as_text, text_tables
 from orderloom.scratch import temporary_results
-from orderloom.session import build_session
+from orderloom.session import build_session, shuffle_partitions
+from orderloom.sources.csv_files import MixedInbox
 from orderloom.sources.csv_records import read_records
 from orderloom.sources.database import URL_SETTING, Database
-from orderloom.sources.deliveries import Deliveries, TypedDeliveries
+from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.targets import LOADED, LoadTarget, Outcome, WarehouseTarget
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace
@@ -33,6 +38,7 @@ from orderloom.streaming.runner import Pace
 ARGUMENTS = {
     "input": "the folder of deliveries; reports also take a warehouse",
     "warehouse": "the warehouse's location",
+    "database": "the name of a database in the session's catalog",
     "query": "a Spark SQL query",
     "job": "a name from `orderloom jobs`",
 }
@@ -55,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _setup(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Reset the warehouse to eight empty typed tables."""
-    reset_warehouse(spark, arguments.warehouse, arguments.buckets)
+    buckets = shuffle_partitions(spark) if arguments.buckets is None else arguments.buckets
+    reset_warehouse(spark, arguments.warehouse, buckets)
     return True
 
 
@@ -63,7 +70,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Validate and upsert the deliveries in a folder."""
     target = WarehouseTarget(Warehouse(spark, arguments.warehouse))
     policy = quarantine_rows if arguments.quarantine else reject_batches
-    return _run_load(spark, arguments, target, lambda sent: Loader(target, sent, policy).load())
+    return _run_load(spark, arguments, target, policy)
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -72,26 +79,32 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     if database is None:
         raise SystemExit(f"orderloom: set {URL_SETTING} to name the database")
     database.create_tables()
-    mirror = Warehouse(spark, arguments.warehouse)
-    return _run_load(spark, arguments, database, lambda sent: sync_database(database, sent, mirror))
+    complete = _run_load(spark, arguments, database, reject_batches)
+    mirror_database(database, Warehouse(spark, arguments.warehouse))
+    return complete
 
 
 def _run_load(
-    spark: SparkSession,
-    arguments: argparse.Namespace,
-    target: LoadTarget,
-    load: Callable[[Deliveries], list[Outcome]],
+    spark: SparkSession, arguments: argparse.Namespace, target: LoadTarget, policy: Policy
 ) -> bool:
-    """Report only on the batches still open, so that an old failure doesn't fail every run."""
-    settled = settled_batches(target)
-    if arguments.typed:
-        deliveries = TypedDeliveries(spark, arguments.input)
-    else:
-        deliveries = csv_deliveries(spark, arguments.input, target)
-    outcomes = [outcome for outcome in load(deliveries) if outcome.batch_no not in settled]
+    """Report what is new, and what the newest batch lacks: an old failure doesn't fail every run."""
+    known = {(o.table_name, o.batch_no, o.edition, o.status) for o in load_history(target)}
+    try:
+        if arguments.typed:
+            offered = Loader(target, TypedDeliveries(spark, arguments.input), policy).load()
+        else:
+            offered = load_csv(spark, arguments.input, target, policy)
+    except MixedInbox as refusal:
+        raise SystemExit(f"orderloom: {refusal}") from refusal
+    outcomes = [
+        o
+        for o in offered
+        if (o.table_name, o.batch_no, o.edition, o.status) not in known
+        or (o.status != LOADED and o.batch_no == offered[-1].batch_no)
+    ]
     if not outcomes:
         print(f"There is no new delivery in {arguments.input}.")
-        return bool(settled)
+        return bool(known)
     _show_outcomes(spark, outcomes)
     return all(outcome.status == LOADED for outcome in outcomes)
 
@@ -125,6 +138,21 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return report.passed
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Publish the tables and models as views in a catalog database."""
+    publish_models(spark, arguments.warehouse, arguments.database)
+    return True
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Erase the buyers who haven't bought since a given time, and list the folders to remove."""
+    erasure = erase_buyers(spark, arguments.warehouse, arguments.before)
+    erasure.buyers.groupBy().sum().show()
+    for folder in erasure.leftovers:
+        print(folder)
+    return not erasure.leftovers
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Query the tables and views of a warehouse."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -189,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     setup = command(_setup, "warehouse")
-    setup.add_argument("--buckets", type=int, default=0, help="bucket each table by its key")
+    setup.add_argument("--buckets", type=int, help="per table; by default the shuffle partitions")
     load = command(_load, "input", "warehouse")
     load.add_argument("--quarantine", action="store_true", help="set bad rows aside, load the rest")
     for sub in (load, command(_sync, "input", "warehouse")):
@@ -199,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "warehouse")
     build.add_argument("--snapshot", action="store_true", help="also store the marts as tables")
     sql = command(_sql, "warehouse", "query")
+    command(_publish, "warehouse", "database")
+    erase = command(_erase, "warehouse")
+    erase.add_argument("--before", required=True, type=datetime.fromisoformat, help="the cutoff")
     command(_unused, "warehouse")
     command(_jobs)
     run = command(_run, "job", "input")

@@ -1,17 +1,18 @@
 """Declared data tests of four kinds: not_null, unique, relationships and accepted_values.
 
 Every test is a condition on how often a value occurs. So any number of tests costs one scan per
-relation and one shuffle in all: values are counted per column name, side by side for the relations
-that have the column. A child meets its parent in that aggregate, which needs no join between the
-two and shrinks a hot value before the shuffle.
+relation and one shuffle in all: values are counted per domain, side by side for all columns in it.
+A domain is a column name; a foreign key also counts in that of its parent's column. The two meet in
+that aggregate, which needs no join between them and shrinks a hot value before the shuffle.
 """
 
 from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ from orderloom.session import small_frame
 
 # Gives at least the listed columns of the table or model of that name.
 Relations = Callable[[str, Sequence[str]], DataFrame]
+# For a relation and column that only restate another relation row by row: that relation, and the
+# column's SQL there. Such columns cost no scan of their own, and equal ones are counted once.
+Origins = Mapping[tuple[str, str], tuple[str, str]]
 
 WHOLE_ROW = "*"
 TEST_KEY = ("relation", "column_name", "test")
+LINK = ("parent_table", "parent_column")
 
-_TEST_DDL = "relation string, column_name string, test string"
-_DECLARED_DDL = f"{_TEST_DDL}, slot int, parent_slot int, accepted array<string>"
+_TEST_DDL = ", ".join(f"{column} string" for column in (*TEST_KEY, *LINK))
+_DECLARED_DDL = f"{_TEST_DDL}, domain string, slot int, parent_slot int, accepted array<string>"
 _VALUE_FAILS = """copies[slot] > 0 AND CASE test
     WHEN 'not_null' THEN value IS NULL
     WHEN 'unique' THEN value IS NOT NULL AND copies[slot] > 1
@@ -43,6 +48,7 @@ class Check:
     column: str
     test: str
     parent: str | None = None
+    parent_column: str | None = None
     values: tuple = ()
 
 
@@ -56,9 +62,9 @@ def unique(relation: str, column: str) -> Check:
     return Check(relation, column, "unique")
 
 
-def relationships(relation: str, column: str, parent: str) -> Check:
-    """Fails for each row whose non-null value is not in the parent's column of the same name."""
-    return Check(relation, column, "relationships", parent=parent)
+def relationships(relation: str, column: str, parent: str, field: str | None = None) -> Check:
+    """Fails for each row whose non-null value is not in the parent's `field`, by default `column`."""
+    return Check(relation, column, "relationships", parent, field or column)
 
 
 def accepted_values(relation: str, column: str, values: Iterable[int | str]) -> Check:
@@ -71,84 +77,101 @@ def row_count(relation: str) -> Check:
     return Check(relation, WHOLE_ROW, "row_count")
 
 
-def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
+def run_checks(
+    checks: Sequence[Check], relations: Relations, origins: Origins | None = None
+) -> DataFrame:
     """One row per test: `relation`, `column_name`, `test`, `failures` and `passed`.
 
     Failures are counted, never raised, so no test stops another.
     """
-    found = failing_values(checks, relations).selectExpr(
-        *TEST_KEY, "if(test IN ('unique', 'accepted_values'), 1, row_count) AS failures"
-    )
-    declared = ((check.relation, check.column, check.test, 0) for check in checks)
+    return detailed_results(checks, relations, origins).drop(*LINK, "failing_values")
+
+
+def detailed_results(
+    checks: Sequence[Check], relations: Relations, origins: Origins | None = None
+) -> DataFrame:
+    """Like `run_checks`, with each test's parent and its number of different `failing_values`."""
+    failures = "if(test IN ('unique', 'accepted_values'), 1, row_count) AS failures"
+    found = _failing(checks, relations, origins or {}).selectExpr(*TEST_KEY, *LINK, failures)
+    declared = ((*_identity(check), 0) for check in checks)
     return (
         found.union(small_frame(found.sparkSession, declared, f"{_TEST_DDL}, failures bigint"))
-        .groupBy(*TEST_KEY)
-        .agg(F.sum("failures").alias("failures"))
+        .groupBy(*TEST_KEY, *LINK)
+        .agg(F.sum("failures").alias("failures"), F.expr("count_if(failures > 0) AS failing_values"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
 def failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
     """One row per test and `value`, as text, that fails it, with the value's `row_count`."""
-    slots = _assign_slots(checks)
-    compared = {pair for check in checks if check.test != "not_null" for pair in _read_by(check)}
-    values = (_unpivot(name, own, compared, relations) for name, own in slots.items())
-    width = 1 + max(slot for own in slots.values() for slot in own.values())
-    copies = ", ".join(f"count_if(slot = {slot})" for slot in range(width))
+    return _failing(checks, relations, {}).drop(*LINK)
+
+
+class _Counted(NamedTuple):
+    """The values of the SQL `column` of a `relation`, as counted in a `domain`."""
+
+    domain: str
+    relation: str
+    column: str
+
+
+def _identity(check: Check) -> tuple:
+    return check.relation, check.column, check.test, check.parent, check.parent_column
+
+
+def _read_by(check: Check, origins: Origins) -> list[_Counted]:
+    """What a test looks at: its own column, and its parent's if it has one."""
+    sides = [(check.relation, check.column), (check.parent, check.parent_column)]
+    sides = [origins.get(side, side) for side in sides if side[0]]
+    return [_Counted(sides[-1][1], *side) for side in sides]
+
+
+def _failing(checks: Sequence[Check], relations: Relations, origins: Origins) -> DataFrame:
+    read = {check: _read_by(check, origins) for check in checks}
+    compared = {side for check in checks if check.test != "not_null" for side in read[check]}
+    slots, by_relation = {}, defaultdict(dict)
+    for side in dict.fromkeys(side for sides in read.values() for side in sides):
+        slot = sum(other.domain == side.domain for other in slots)
+        slots[side] = by_relation[side.relation][side] = slot
+
+    values = (_unpivot(name, own, compared, relations) for name, own in by_relation.items())
+    copies = ", ".join(f"count_if(slot = {slot})" for slot in range(1 + max(slots.values())))
     counts = (
         functools.reduce(DataFrame.union, values)
-        .groupBy("column_name", "value")
+        .groupBy("domain", "value")
         .agg(F.expr(f"array({copies}) AS copies"))
     )
     declared = (
-        (
-            check.relation,
-            check.column,
-            check.test,
-            slots[check.relation][check.column],
-            slots[check.parent][check.column] if check.parent else None,
-            [str(value) for value in check.values],
-        )
-        for check in checks
+        (*_identity(c), sides[0].domain, slots[sides[0]], slots[sides[-1]], list(map(str, c.values)))
+        for c, sides in read.items()
     )
     declared = small_frame(counts.sparkSession, declared, _DECLARED_DDL)
     return (
-        counts.join(F.broadcast(declared), "column_name")
+        counts.join(F.broadcast(declared), "domain")
         .where(_VALUE_FAILS)
-        .selectExpr(*TEST_KEY, "value", "copies[slot] AS row_count")
+        .selectExpr(*TEST_KEY, *LINK, "value", "copies[slot] AS row_count")
     )
 
 
-def _read_by(check: Check) -> list[tuple[str, str]]:
-    """The pairs of relation and column that a test looks at."""
-    return [(name, check.column) for name in (check.relation, check.parent) if name]
-
-
-def _assign_slots(checks: Sequence[Check]) -> dict[str, dict[str, int]]:
-    """Per relation and column, the relation's place among all that have a column of that name."""
-    slots = defaultdict(dict)
-    for name, column in dict.fromkeys(pair for check in checks for pair in _read_by(check)):
-        slots[name][column] = sum(column in own for own in slots.values())
-    return dict(slots)
-
-
 def _unpivot(
-    name: str, slots: dict[str, int], compared: set[tuple[str, str]], relations: Relations
+    name: str, slots: dict[_Counted, int], compared: set[_Counted], relations: Relations
 ) -> DataFrame:
     """A relation's values, one per row. Of a column that isn't `compared`, only the nulls."""
 
-    def entry(column: str, slot: int) -> str:
-        if column == WHOLE_ROW:
+    def entry(side: _Counted, slot: int) -> str:
+        if side.column == WHOLE_ROW:
             wanted, value = "true", "string(NULL)"
-        elif (name, column) in compared:
-            wanted, value = "true", f"string({column})"
+        elif side in compared:
+            wanted, value = "true", f"string({side.column})"
         else:
-            wanted, value = f"{column} IS NULL", "string(NULL)"
-        return f"{wanted}, '{column}', {slot}, {value}"
+            wanted, value = f"({side.column}) IS NULL", "string(NULL)"
+        domain = side.domain.replace("'", r"\'")
+        return f"{wanted}, '{domain}', {slot}, {value}"
 
-    entries = ", ".join(entry(column, slot) for column, slot in slots.items())
+    entries = ", ".join(entry(side, slot) for side, slot in slots.items())
+    columns = dict.fromkeys(side.column for side in slots if side.column != WHOLE_ROW)
     return (
-        relations(name, [column for column in slots if column != WHOLE_ROW])
-        .selectExpr(f"stack({len(slots)}, {entries}) AS (wanted, column_name, slot, value)")
+        relations(name, list(columns))
+        .selectExpr(f"stack({len(slots)}, {entries}) AS (wanted, domain, slot, value)")
         .where("wanted")
     )

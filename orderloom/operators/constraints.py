@@ -13,8 +13,8 @@ from orderloom.tables import BATCH, TABLES, Table
 # A reason, the column it concerns, and the SQL condition under which a row has that fault.
 Rule = tuple[str, str | None, str]
 
-# Adds `known_since` to rows: the batch that first loaded their key into a table, or null.
-DateKeys = Callable[[DataFrame, Table], DataFrame]
+# Adds `has_parent` to rows: whether a table holds their key in time for their batch.
+FindParents = Callable[[DataFrame, Table], DataFrame]
 
 
 def row_rules(table: Table, values: Mapping[str, str] | None = None) -> list[Rule]:
@@ -45,19 +45,25 @@ def mark_row_faults(staged: DataFrame, table: Table) -> DataFrame:
     return staged.withColumn("fault", F.expr(fault))
 
 
-def fault_groups(staged: DataFrame, table: Table, date_keys: DateKeys) -> DataFrame:
+def mark_long_keys(staged: DataFrame, table: Table, limit: int) -> DataFrame:
+    """Fill in the `fault` of so far sound rows with a key of more than `limit` characters."""
+    too_long = " OR ".join(f"length({column}) > {limit}" for column in table.key)
+    return staged.withColumn("fault", F.expr(f"coalesce(fault, if({too_long}, 'long_key', NULL))"))
+
+
+def fault_groups(staged: DataFrame, table: Table, find_parents: FindParents) -> DataFrame:
     """The `count` of rows per batch, foreign key and `fault`.
 
-    An otherwise sound row is an "orphan" if its parent wasn't loaded by the row's own batch. Rows
-    are counted before they meet the parent, so a value is looked up once per batch, however hot.
+    An otherwise sound row is an "orphan" if its parent wasn't loaded in time. Rows are counted
+    before they meet the parent, so a value is looked up once per batch, however hot.
     """
     groups = mark_row_faults(staged, table).groupBy(BATCH, "fault", *table.parents).count()
     for column, parent in table.parents.items():
-        orphan = f"{column} IS NOT NULL AND (known_since <= {BATCH}) IS NOT TRUE"
+        orphan = f"{column} IS NOT NULL AND has_parent IS NOT TRUE"
         groups = (
-            date_keys(groups, TABLES[parent])
+            find_parents(groups, TABLES[parent])
             .withColumn("fault", F.expr(f"coalesce(fault, if({orphan}, 'orphan', NULL))"))
-            .drop("known_since")
+            .drop("has_parent")
         )
     return groups
 

@@ -6,53 +6,66 @@ as there are deliveries, however often an order was sent.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import smallest_rows
+from orderloom.scratch import Scratch
 from orderloom.sources.deliveries import TypedDeliveries
+from orderloom.sources.update import Change, Update
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import BATCH, ORDERS
 
 HISTORY_DDL = f"{ORDERS.ddl}, version int, valid_from_batch int, valid_to_batch int"
+SENDINGS_TABLE = "order_history_sendings"
+KEY = ("order_id", "version")
 
 
-def _changed_versions(open_versions: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The open versions that `arrivals` close, and the versions that they start."""
-    timeline = Window.partitionBy("order_id").orderBy("valid_from_batch")
+def _versions(sendings: DataFrame) -> DataFrame:
+    """The versions of orders, from all their rows, one per batch."""
+    timeline = Window.partitionBy("order_id").orderBy(BATCH)
     values = F.struct(*ORDERS.columns)
-    first_version = F.coalesce(F.first("version").over(timeline), F.lit(1))
     return (
-        open_versions.unionByName(arrivals, allowMissingColumns=True)
-        .withColumn("resent", values.eqNullSafe(F.lag(values).over(timeline)))
+        sendings.withColumn("resent", values.eqNullSafe(F.lag(values).over(timeline)))
         .where("NOT resent")
         .select(
             *ORDERS.columns,
-            (first_version + F.row_number().over(timeline) - 1).alias("version"),
-            "valid_from_batch",
-            F.lead("valid_from_batch").over(timeline).alias("valid_to_batch"),
-            F.col("version").isNull().alias("is_new"),
+            F.row_number().over(timeline).alias("version"),
+            F.col(BATCH).alias("valid_from_batch"),
+            F.lead(BATCH).over(timeline).alias("valid_to_batch"),
         )
-        .where("is_new OR valid_to_batch IS NOT NULL")
-        .drop("is_new")
     )
 
 
-def update_order_history(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Extend the stored history by the batches of `delivered` above its last one, and return it."""
-    key = ("order_id", "version")
-    history = warehouse.open("order_history", HISTORY_DDL, key=key, buckets=warehouse.buckets)
-    if BATCH in history.properties:
-        delivered = delivered.where(F.col(BATCH) > history.properties[BATCH])
-    newest = delivered.agg(F.max(BATCH)).first()[0]
-    if newest is not None:
-        arrivals = smallest_rows(delivered, ["order_id", BATCH])
-        arrivals = arrivals.withColumnRenamed(BATCH, "valid_from_batch")
-        touched = delivered.select("order_id").distinct()
-        still_open = history.read().where("valid_to_batch IS NULL")
-        changes = _changed_versions(still_open.join(touched, "order_id", "semi"), arrivals)
-        history = history.upsert(changes).with_properties(batch_no=newest)
-        warehouse.commit(history)
+def _changed_versions(sendings: Change) -> DataFrame:
+    """The versions that are new or different after the change, and those that are `gone`."""
+    old, new = _versions(sendings.before), _versions(sendings.after)
+    values = F.struct(*(column for column in new.columns if column not in KEY))
+    return (
+        old.select(*KEY, values.alias("old"))
+        .join(new.select(*KEY, values.alias("new")), list(KEY), "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(*KEY, "new.*", "new IS NULL AS gone")
+    )
+
+
+def update_order_history(warehouse: Warehouse, deliveries: TypedDeliveries) -> DataFrame:
+    """Bring the stored history up to date with the files that it hasn't read, and return it.
+
+    Each order's row per batch is kept in `order_history_sendings`, and the versions of the orders
+    that new rows touch are worked out from there. So rows may come in any order, however late.
+    """
+    history = warehouse.open("order_history", HISTORY_DDL, key=KEY, buckets=warehouse.buckets)
+    arrivals, read = deliveries.unread(ORDERS, history.properties.get("read", {}))
+    if read != history.properties.get("read"):
+        with Scratch(warehouse.spark) as scratch:
+            update, sending = Update(warehouse, scratch), ("order_id", BATCH)
+            smallest = functools.partial(smallest_rows, key=sending)
+            sendings = update.fold(SENDINGS_TABLE, sending, arrivals, smallest, group_by=ORDERS.key)
+            history = history.upsert(_changed_versions(sendings), delete=F.col("gone"))
+            warehouse.commit(*update.written, history.with_properties(read=read))
     return history.read()
 
 
@@ -64,8 +77,7 @@ def orders_as_of(history: DataFrame, batch_no: int) -> DataFrame:
 
 def order_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """One row per version of an order, valid from one batch up to, not including, another."""
-    delivered = TypedDeliveries(spark, folder).rows(ORDERS)
-    return update_order_history(Warehouse.at(spark, location), delivered)
+    return update_order_history(Warehouse.at(spark, location), TypedDeliveries(spark, folder))
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,22 @@ Without a location, a job starts from an empty warehouse in the shared checkpoin
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import functools
+import logging
+from collections.abc import Iterable, Sequence
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.plans.loading import Loader, load_history, settled_batches
+from orderloom.plans.loading import Loader, load_history
 from orderloom.plans.screening import Policy, quarantine_rows, reject_batches
 from orderloom.plans.setup import count_rows, reset_warehouse
 from orderloom.session import as_schema, shuffle_partitions, small_frame
-from orderloom.sources.csv_records import CsvDeliveries, read_records
+from orderloom.sources.csv_files import DeliveredFile
+from orderloom.sources.csv_records import CsvDeliveries, delivered_files, editions
 from orderloom.sources.deliveries import TypedDeliveries
+from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.targets import LOADED, LoadTarget, Outcome, WarehouseTarget
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
@@ -31,6 +36,9 @@ from orderloom.tables import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
+CHANGES_DDL = "table_name string, key_id string, key_no int, batch_no int, change string"
 REPORT_DDL = "batch_no int, table_name string, status string, staged_rows bigint, final_rows bigint"
 REFUSAL_REPORT_DDL = (
     "batch_no int, table_name string, status string, cause string, faulty_records bigint"
@@ -57,19 +65,71 @@ def typed_loader(warehouse: Warehouse, folder: str, policy: Policy = reject_batc
     return Loader(WarehouseTarget(warehouse), TypedDeliveries(warehouse.spark, folder), policy)
 
 
-def csv_loader(warehouse: Warehouse, folder: str, policy: Policy = reject_batches) -> Loader:
-    """The load of the CSV deliveries in `folder`."""
-    target = WarehouseTarget(warehouse)
-    return Loader(target, csv_deliveries(warehouse.spark, folder, target), policy)
-
-
-def csv_deliveries(spark: SparkSession, folder: str, target: LoadTarget) -> CsvDeliveries:
-    """The deliveries in `folder` that can still change `target`; the others aren't read.
+def load_csv(
+    spark: SparkSession, folder: str, target: LoadTarget, policy: Policy = reject_batches
+) -> list[Outcome]:
+    """Load the CSV deliveries in `folder`, and log what became of every file in it.
 
-    Files outside a numbered sub-folder count as the delivery after the target's last one.
+    Files are known by path, size and time, and those that are loaded already aren't opened. Loose
+    files are the next delivery, unless all of them were offered before just as they are.
     """
-    last = max((outcome.batch_no for outcome in load_history(target)), default=0)
-    return CsvDeliveries(read_records(spark, folder, last + 1, skip=settled_batches(target)))
+    files, history = delivered_files(spark, folder), load_history(target)
+    loaded = {(o.table_name, o.batch_no, o.edition) for o in history if o.status == LOADED}
+    loose_batch = _loose_batch(files, history)
+    deliveries = CsvDeliveries(spark, folder, files, loose_batch, lambda *offer: offer in loaded)
+    outcomes = Loader(target, deliveries, policy).load()
+
+    by_place = {(o.table_name, o.batch_no): o for o in outcomes}
+    for file in deliveries.files:
+        outcome = by_place.get((file.table_name, file.batch_no))
+        if outcome is None:
+            log.warning("%s ignored: it is no CSV file of a known table", file.path)
+        elif outcome.status != LOADED:
+            log.warning("%s %s (%s)", file.path, outcome.status, outcome.cause)
+        else:
+            is_old = (outcome.table_name, outcome.batch_no, outcome.edition) in loaded
+            log.info("%s %s", file.path, "unchanged since it was loaded" if is_old else LOADED)
+    return outcomes
+
+
+def _loose_batch(files: Sequence[DeliveredFile], history: Sequence[Outcome]) -> int:
+    """The batch as which the loose files were last offered together, or else the next one."""
+    offered = {(o.table_name, o.batch_no): o.edition for o in history}
+    loose = editions(file for file in files if file.batch_no is None)
+    batches = sorted({outcome.batch_no for outcome in history}, reverse=True)
+    for batch_no in batches:
+        if all(offered.get((name, batch_no)) == edition for (name, _), edition in loose.items()):
+            return batch_no
+    return max(batches, default=0) + 1
+
+
+def changed_keys(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the CSV deliveries, corrections of old ones included, and list the keys that changed.
+
+    `change` is 'insert' for a new key and 'update' for other values; `batch_no` is where they came
+    from. Running it again on the same files lists nothing more, except for batches whose missing
+    parents the run before has brought.
+    """
+    target = WarehouseTarget(Warehouse.at(spark, location))
+    before = {table: target.writer(table).stored for table in TABLES.values()}
+    load_csv(spark, folder, target)
+    versions = ((table, old, target.writer(table).stored) for table, old in before.items())
+    changes = (_changes(table, old, new) for table, old, new in versions if old.folders != new.folders)
+    return functools.reduce(DataFrame.union, changes, small_frame(spark, [], CHANGES_DDL))
+
+
+def _changes(table: Table, old: StoredTable, new: StoredTable) -> DataFrame:
+    values = F.struct(*table.values)
+    return (
+        old.look_up(new.last_written(), f"struct({', '.join(table.values)})", "old")
+        .where(~values.eqNullSafe(F.col("old")))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            *table.uniform_key_sql,
+            "last_batch AS batch_no",
+            "if(old IS NULL, 'insert', 'update') AS change",
+        )
+    )
 
 
 def ingest_csv_deliveries(
@@ -81,9 +141,9 @@ def ingest_csv_deliveries(
     then leaves no trace, and skips the same batch of the tables that wait for it. The report also
     covers the batches of earlier runs on the same warehouse.
     """
-    loader = csv_loader(Warehouse.at(spark, location), folder)
-    loader.load()
-    return load_report(spark, load_history(loader.target))
+    target = WarehouseTarget(Warehouse.at(spark, location))
+    load_csv(spark, folder, target)
+    return load_report(spark, load_history(target))
 
 
 def ingest_all_batches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -111,11 +171,11 @@ def refused_batches(spark: SparkSession, folder: str, location: str | None = Non
 
     `cause` names the missing file, the tables waited for, or the faulty records by reason.
     """
-    loader = csv_loader(Warehouse.at(spark, location), folder)
-    loader.load()
+    target = WarehouseTarget(Warehouse.at(spark, location))
+    load_csv(spark, folder, target)
     rows = (
         (o.batch_no, o.table_name, o.status, o.cause, sum(o.faults.values()))
-        for o in load_history(loader.target)
+        for o in load_history(target)
         if o.status != LOADED
     )
     return small_frame(spark, rows, REFUSAL_REPORT_DDL)

@@ -3,14 +3,16 @@
 The result is that of taking the batches one by one in ascending order. The work is not: all of a
 table's waiting batches are checked in one pass and written in another, so catching up on many
 costs no more jobs than loading one. This works because every stored key remembers the batch that
-first brought it, which tells whether a parent was there in time for any batch of its children.
+first brought it, which tells whether a parent was there in time for any batch of its children, and
+the batch that its values are from, which keeps a corrected old batch from overwriting newer ones.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,12 +20,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.constraints import mark_long_keys
 from orderloom.operators.dedup import current_rows
-from orderloom.plans.screening import Policy, Screening, reject_batches
+from orderloom.plans.screening import Policy, Screening, Staged, reject_batches
 from orderloom.scratch import Scratch
 from orderloom.sources.deliveries import Deliveries
-from orderloom.sources.targets import FAILED, LOADED, SKIPPED, LoadTarget, Outcome, TableWriter
-from orderloom.tables import BATCH, FIRST_BATCH, TABLES, Table, with_upstream
+from orderloom.sources.targets import (
+    FAILED,
+    LOADED,
+    SKIPPED,
+    LoadTarget,
+    Outcome,
+    TableWriter,
+    keys_by_batch,
+    last_load,
+    with_final_rows,
+)
+from orderloom.tables import BATCH, BOOKKEEPING, FIRST_BATCH, TABLES, Table, with_upstream
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +62,9 @@ class PendingLoad:
 class Loader:
     """Loads `deliveries` into `target`. Running it again, or after a stop, is always safe.
 
-    A table takes no batch at or below the last one it loaded, since that would put old values over
-    new ones. A failed or skipped batch above it is tried again, so a mended file can be resent.
+    A table passes over a batch only if it has loaded it from the very same files. Failed and skipped
+    batches, and those with a mended or added file, are judged anew. A key keeps the values of the
+    highest batch that brought it, and no row is ever deleted.
     """
 
     target: LoadTarget
@@ -68,10 +82,12 @@ class Loader:
         tables = with_upstream(tables)
         batches = set(self.deliveries.batches(tables) if batches is None else batches)
 
+        earlier = self._last_loads(tables)
+
         def load_table(table: Table, upstream: list[Future]) -> list[Outcome]:
             for parent in upstream:
                 parent.result()
-            pending = self.prepare(table, batches)
+            pending = self.prepare(table, batches, earlier)
             pending.commit()
             return pending.ledger
 
@@ -83,51 +99,60 @@ class Loader:
         outcomes = [o for load in loads.values() for o in load.result() if o.batch_no in batches]
         return sorted(outcomes, key=lambda outcome: outcome.batch_no)
 
-    def prepare(self, table: Table, batches: Iterable[int]) -> PendingLoad:
-        """Do all of one table's load except the commit."""
+    def prepare(
+        self, table: Table, batches: Iterable[int], earlier: Mapping[str, int] | None = None
+    ) -> PendingLoad:
+        """Do all of one table's load except the commit.
+
+        `earlier` has each table's last load before this run began, by default the latest.
+        """
         writer = self.target.writer(table)
         ledger = {outcome.batch_no: outcome for outcome in writer.ledger}
-        last = _last_loaded(writer.ledger)
-        final_rows = last.final_rows if last else 0
-        waiting = sorted(set(batches) - _settled(writer.ledger))
-
-        refusals = self._refusals(table, waiting, last)
-        admitted = [batch_no for batch_no in waiting if batch_no not in refusals]
-        with Scratch(self.deliveries.spark) as scratch:
-            screening = self._screen(table, admitted, writer, scratch)
-            inserted = self._write(table, screening, writer, final_rows)
+        load_no = last_load(writer.ledger) + 1
+        loaded = {(o.batch_no, o.edition) for o in writer.ledger if o.status == LOADED}
+        offered = ((batch_no, self.deliveries.edition(table, batch_no)) for batch_no in batches)
+        waiting = dict(offer for offer in offered if offer not in loaded)
+
+        refusals = self._refusals(table, waiting)
+        keys, screening = Counter(keys_by_batch(writer.ledger)), Screening(None, set(), {})
+        if admitted := sorted(waiting.keys() - refusals):
+            with Scratch(self.deliveries.spark) as scratch:
+                screening = self.policy(self._stage(table, admitted, earlier, scratch), writer)
+                if screening.has_rows():
+                    winners = self._winners(table, screening, writer.ledger)
+                    keys.update(_key_moves(writer.upsert(winners)))
         refusals |= {b: (FAILED, _describe(screening.counts[b])) for b in screening.rejected}
 
-        for batch_no in waiting:
+        for batch_no, edition in waiting.items():
             status, cause = refusals.get(batch_no, (LOADED, None))
             rows = screening.counts.get(batch_no, Counter())
-            final_rows += inserted.get(batch_no, 0)
             staged_rows = rows.total() if status == LOADED else None
             ledger[batch_no] = Outcome(
-                batch_no, table.name, status, staged_rows, final_rows, cause, _faults(rows)
+                batch_no, table.name, status, staged_rows, 0, cause, _faults(rows), edition, load_no
             )
-        return PendingLoad(writer, [ledger[batch_no] for batch_no in sorted(ledger)])
-
-    def _screen(
-        self, table: Table, batches: list[int], writer: TableWriter, scratch: Scratch
-    ) -> Screening:
-        """Check the given batches by the policy. Without any, the input isn't touched."""
-        if not batches:
-            return Screening(None, set(), {})
-        staged = self.deliveries.staged(table, batches, scratch)
-        return self.policy(staged, table, self.target, writer)
-
-    def _write(
-        self, table: Table, screening: Screening, writer: TableWriter, stored_rows: int
-    ) -> dict[int, int]:
-        """Upsert the rows that are fit to load, and count their keys by `first_batch`."""
-        if not screening.has_rows():
-            return {}
-        written = writer.upsert(self._winners(table, screening.rows, stored_rows))
-        return dict(written.groupBy(FIRST_BATCH).count().collect())
+        return PendingLoad(writer, with_final_rows([ledger[b] for b in sorted(ledger)], keys))
+
+    def _last_loads(self, tables: Iterable[Table]) -> dict[str, int]:
+        return {table.name: last_load(self.target.ledger(table)) for table in tables}
+
+    def _stage(
+        self, table: Table, batches: list[int], earlier: Mapping[str, int] | None, scratch: Scratch
+    ) -> Staged:
+        rows = self.deliveries.staged(table, batches, scratch)
+        if self.target.max_key_length:
+            rows = mark_long_keys(rows, table, self.target.max_key_length)
+        earlier = earlier or self._last_loads(with_upstream([table]))
+        return Staged(rows, table, batches, functools.partial(self._find_parents, earlier))
+
+    def _find_parents(self, earlier: Mapping[str, int], rows: DataFrame, parent: Table) -> DataFrame:
+        in_time = F.col("known.first_batch") <= F.col(BATCH)
+        if self.deliveries.stored_parents_count:
+            in_time |= F.col("known.first_load") <= earlier[parent.name]
+        dated = self.target.look_up(rows, parent, (FIRST_BATCH, "first_load"))
+        return dated.withColumn("has_parent", in_time).drop("known")
 
     def _refusals(
-        self, table: Table, batches: list[int], last: Outcome | None
+        self, table: Table, editions: Mapping[int, str | None]
     ) -> dict[int, tuple[str, str]]:
         """The status and cause of the batches that are turned away unread."""
         upstream = {
@@ -135,24 +160,38 @@ class Loader:
             for name in table.waits_for
         }
         refusals = {}
-        for batch_no in batches:
-            behind = [name for name, loaded in upstream.items() if batch_no not in loaded]
-            if last and batch_no < last.batch_no:
-                refusals[batch_no] = (SKIPPED, f"came after batch {last.batch_no}")
-            elif behind:
+        for batch_no, edition in editions.items():
+            if behind := [name for name, loaded in upstream.items() if batch_no not in loaded]:
                 refusals[batch_no] = (SKIPPED, f"waits for {', '.join(behind)}")
-            elif self.deliveries.is_missing(table, batch_no):
+            elif edition is None:
                 refusals[batch_no] = (FAILED, "missing file")
         return refusals
 
-    def _winners(self, table: Table, rows: DataFrame, stored_rows: int) -> DataFrame:
-        """The row to store for each key. A key that is stored already keeps its `first_batch`."""
-        rows = rows.select(*table.columns, BATCH)
+    def _winners(self, table: Table, screening: Screening, ledger: list[Outcome]) -> DataFrame:
+        """The rows to store, with their bookkeeping.
+
+        A key whose stored values are from a higher batch keeps them, but may turn out to be older.
+        """
+        rows = screening.rows.select(*table.columns, BATCH)
         winners = current_rows(rows, table.key, first_batch=F.min(BATCH))
-        if stored_rows:
-            winners = self.target.date_keys(winners, table)
-            winners = winners.withColumn(FIRST_BATCH, F.least(FIRST_BATCH, "known_since"))
-        return winners.select(*table.columns, FIRST_BATCH)
+        values = table.columns
+        if not ledger or not ledger[-1].final_rows:
+            unknown = (F.lit(None).cast("int").alias(column) for column in BOOKKEEPING)
+            winners = winners.withColumn("known", F.struct(*unknown))
+        elif min(screening.counts.keys() - screening.rejected) >= ledger[-1].batch_no:
+            winners = self.target.look_up(winners, table, BOOKKEEPING)
+        else:
+            winners = self.target.look_up(winners, table, (*BOOKKEEPING, *table.columns))
+            values = (f"if(known.last_batch > {BATCH}, known.{c}, {c}) AS {c}" for c in values)
+        load_no = last_load(ledger) + 1
+        return winners.selectExpr(
+            *values,
+            "least(first_batch, known.first_batch) AS first_batch",
+            "known.first_batch AS former_batch",
+            f"greatest({BATCH}, known.last_batch) AS last_batch",
+            f"coalesce(known.first_load, {load_no}) AS first_load",
+            f"{load_no} AS last_load",
+        )
 
 
 def load_history(target: LoadTarget) -> list[Outcome]:
@@ -161,18 +200,14 @@ def load_history(target: LoadTarget) -> list[Outcome]:
     return sorted(outcomes, key=lambda outcome: outcome.batch_no)
 
 
-def settled_batches(target: LoadTarget) -> set[int]:
-    """The batches that no table of the target would try again."""
-    return set.intersection(*(_settled(target.ledger(table)) for table in TABLES.values()))
-
-
-def _last_loaded(ledger: Sequence[Outcome]) -> Outcome | None:
-    return next((outcome for outcome in reversed(ledger) if outcome.status == LOADED), None)
-
-
-def _settled(ledger: Sequence[Outcome]) -> set[int]:
-    last = _last_loaded(ledger)
-    return {outcome.batch_no for outcome in ledger if last and outcome.batch_no <= last.batch_no}
+def _key_moves(written: DataFrame) -> Counter:
+    """By how much the written rows change the number of keys that each batch brought first."""
+    moves = Counter()
+    for first, former, keys in written.groupBy(FIRST_BATCH, "former_batch").count().collect():
+        moves[first] += keys
+        if former is not None:
+            moves[former] -= keys
+    return moves
 
 
 def _faults(rows: Counter) -> dict[str, int]:

@@ -10,6 +10,7 @@ from orderloom.operators.checks import (
     Check,
     Relations,
     accepted_values,
+    detailed_results,
     failing_values,
     not_null,
     relationships,
@@ -75,6 +76,15 @@ MART_CHECKS = [
 
 ALL_CHECKS = [*SOURCE_CHECKS, *STAGING_CHECKS, *MART_CHECKS]
 
+# Links that are worth knowing about although no constraint demands them.
+LINK_CHECKS = [
+    relationships("stg_products", "category_name", "products_category", "product_category_name"),
+    relationships("stg_product_category", "category_name", "products", "product_category_name"),
+    relationships("sellers", "seller_zip_code_prefix", "stg_customers", "zip_code"),
+    relationships("customers", "customer_state", "sellers", "seller_state"),
+    relationships("delivery_performance", "state", "customers", "customer_state"),
+]
+
 
 def check_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Test the typed deliveries as they came, before any constraint has removed a row."""
@@ -94,6 +104,12 @@ def check_marts(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(MART_CHECKS, _models(spark, folder)).withColumnRenamed("relation", "model")
 
 
+def check_links(spark: SparkSession, folder: str, links: Sequence[Check] = LINK_CHECKS) -> DataFrame:
+    """Test links between any columns of tables and models: the rows and values without a parent."""
+    names = {"relation": "child_table", "column_name": "child_column", "failing_values": "missing_values"}
+    return detailed_results(links, _models(spark, folder)).drop("test").withColumnsRenamed(names)
+
+
 def failing_staging_values(spark: SparkSession, folder: str) -> DataFrame:
     """What to mend after a failed staging test: each offending value, and the rows that hold it."""
     values = failing_values(STAGING_CHECKS, _models(spark, folder))
@@ -103,9 +119,14 @@ def failing_staging_values(spark: SparkSession, folder: str) -> DataFrame:
 def _models(spark: SparkSession, folder: str) -> Relations:
     staging = Staging(spark, folder)
 
+    def as_marts_read_it(name: str, columns: Sequence[str]) -> DataFrame:
+        # With the same columns for all marts, they share one scan and deduplication of the table.
+        wanted = (column for mart in MARTS.values() for column in mart.reads.get(name, ()))
+        return staging.model(name, list(dict.fromkeys(wanted)))
+
     def model(name: str, columns: Sequence[str]) -> DataFrame:
         if name in MARTS:
-            return MARTS[name].over(spark, staging.model)
-        return staging.model(name, columns)
+            return MARTS[name].over(spark, as_marts_read_it)
+        return staging.table(TABLES[name], columns) if name in TABLES else staging.model(name, columns)
 
     return model

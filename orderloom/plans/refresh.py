@@ -3,74 +3,67 @@
 Every total behind the mart, distinct orders included, is a sum over orders. So a delivery is
 applied by taking back what the orders that it touches contributed before, and adding what they
 contribute now. Totals are also kept for unknown sellers, so one that arrives late counts in full.
+
+The current lines, orders and sellers are stored with the mart. So only new files are read, what is
+taken back is exactly what was added, and rows may come in any order. In a warehouse with buckets,
+the stored rows of the touched orders are found without a shuffle.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import current_rows
-from orderloom.operators.joins import lookup
-from orderloom.operators.totals import add_up, difference
+from orderloom.operators.totals import difference
 from orderloom.plans.marts import REVENUE_PER_SELLER, seller_figures_sql, seller_totals_sql
-from orderloom.plans.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_SELLERS
-from orderloom.scratch import Scratch
+from orderloom.plans.staging import STG_ORDER_ITEMS, STG_ORDERS, STG_SELLERS, StagingModel
+from orderloom.scratch import Scratch, materialize
 from orderloom.session import in_parallel
-from orderloom.sources.deliveries import TypedDeliveries
-from orderloom.sources.stored_table import StoredTable
+from orderloom.sources.deliveries import TypedDeliveries, deciding_columns
+from orderloom.sources.update import Change, Update
 from orderloom.sources.warehouse import Warehouse
-from orderloom.tables import BATCH, ORDER_ITEMS, ORDERS, SELLERS
+from orderloom.tables import ORDER_ITEMS, ORDERS, SELLERS
 
 MART_TABLE = "seller_mart"
 TOTALS_TABLE = "seller_mart_totals"
 KEY = ("seller_id",)
+SOURCES = (ORDER_ITEMS, ORDERS, SELLERS)
 
 _READS = REVENUE_PER_SELLER.reads
 
 
 def _totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The totals per seller, from delivered rows of lines and orders."""
+    """The totals per seller, from current rows of lines and orders."""
     models = {
-        model.name: model.apply(current_rows(rows, model.table.key), _READS[model.name])
+        model.name: model.apply(rows, _READS[model.name])
         for model, rows in ((STG_ORDER_ITEMS, lines), (STG_ORDERS, orders))
     }
     return lines.sparkSession.sql(seller_totals_sql(), **models)
 
 
-def _change_since(applied: int, lines: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
-    """What the batches above `applied` add to the totals. Only their orders are worked on."""
-    spark = lines.sparkSession
-    sent = lines.select("order_id", BATCH).union(orders.select("order_id", BATCH))
-    touched = scratch.store(sent.where(F.col(BATCH) > applied).select("order_id").distinct())
-
-    def of_touched_orders(rows: DataFrame) -> DataFrame:
-        return scratch.store(lookup(rows, touched, "order_id", "semi"))
+def _absorb(update: Update, arrivals: dict[str, DataFrame]) -> DataFrame:
+    """Merge newly delivered rows into the stored ones and their totals, and return the new mart."""
+    warehouse, spark = update.warehouse, update.warehouse.spark
+    touched = arrivals["order_items"].select("order_id").union(arrivals["orders"].select("order_id"))
+    is_filled = TOTALS_TABLE in warehouse.table_names()
+    touched = update.scratch.store(touched.distinct()) if is_filled else None
 
-    now = in_parallel(spark, of_touched_orders, (lines, orders))
-    before = (rows.where(F.col(BATCH) <= applied) for rows in now)
-    return difference(_totals(*now), _totals(*before), KEY)
+    def keep(model: StagingModel) -> Change:
+        table, name = model.table, f"{MART_TABLE}_{model.table.name}"
+        columns = deciding_columns(table, model.source_columns(_READS[model.name]))
+        current = functools.partial(current_rows, key=table.key)
+        scope = {} if table is SELLERS else {"group_by": ORDERS.key, "touched": touched}
+        return update.fold(name, table.key, arrivals[table.name].select(*columns), current, **scope)
 
-
-def _advance_totals(warehouse: Warehouse, folder: str, through: int) -> StoredTable:
-    """The totals as of batch `through`, or as stored if they are already that far."""
-    deliveries = TypedDeliveries(warehouse.spark, folder, through)
-    lines, orders = (
-        deliveries.deciding(model.table, model.source_columns(_READS[model.name]))
-        for model in (STG_ORDER_ITEMS, STG_ORDERS)
-    )
-    if TOTALS_TABLE not in warehouse.table_names():
-        rows = _totals(lines, orders)
-        totals = warehouse.define(TOTALS_TABLE, rows.schema)
-        return totals.replace(rows).with_properties(batch_no=through)
-
-    totals = warehouse.table(TOTALS_TABLE)
-    if through <= totals.properties[BATCH]:
-        return totals
-    with Scratch(warehouse.spark) as scratch:
-        change = _change_since(totals.properties[BATCH], lines, orders, scratch)
-        rows = add_up(totals.read().unionByName(change), KEY).where("orders > 0")
-        return totals.replace(rows).with_properties(batch_no=through)
+    lines, orders, _ = in_parallel(spark, keep, (STG_ORDER_ITEMS, STG_ORDERS, STG_SELLERS))
+    net = difference(_totals(lines.after, orders.after), _totals(lines.before, orders.before), KEY)
+    update.keep_totals(TOTALS_TABLE, KEY, net, "orders")
+    sellers = STG_SELLERS.apply(update.read(f"{MART_TABLE}_sellers"))
+    totals = update.read(TOTALS_TABLE)
+    return spark.sql(seller_figures_sql("{totals}"), totals=totals, stg_sellers=sellers)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -91,16 +84,24 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def refresh_seller_mart(warehouse: Warehouse, folder: str, through: int) -> DataFrame:
     """Bring `seller_mart` up to batch `through`; return its inserts, updates and deletes."""
-    spark = warehouse.spark
-    totals = _advance_totals(warehouse, folder, through)
-    as_of = totals.properties[BATCH]
-    sellers = STG_SELLERS.apply(TypedDeliveries(spark, folder, as_of).current(SELLERS))
-    figures = spark.sql(seller_figures_sql("{totals}"), totals=totals.read(), stg_sellers=sellers)
-    old = new = warehouse.open(MART_TABLE, figures.schema, key=KEY)
-    if old.properties.get(BATCH) != as_of:
-        new = old.upsert(_changes(old.read(), figures), delete=F.col("change") == "delete")
-        warehouse.commit(totals, new.with_properties(batch_no=as_of))
-    return _changes(old.read(), new.read())
+    deliveries = TypedDeliveries(warehouse.spark, folder, through)
+    deliveries.batches(SOURCES)
+    before, read, arrivals = warehouse.note(MART_TABLE, {}), {}, {}
+    for table in SOURCES:
+        name = table.name
+        arrivals[name], read[name] = deliveries.unread(table, before.get(name, {}))
+    if read == before:
+        unchanged = warehouse.read(MART_TABLE).limit(0)
+        return _changes(unchanged, unchanged)
+
+    with Scratch(warehouse.spark) as scratch:
+        update = Update(warehouse, scratch)
+        figures = _absorb(update, arrivals)
+        old = warehouse.open(MART_TABLE, figures.schema, key=KEY)
+        changes = materialize(_changes(old.read(), figures))
+        new = old.upsert(changes, delete=F.col("change") == "delete")
+        warehouse.commit(*update.written, new, notes={MART_TABLE: read})
+    return changes
 
 
 def seller_revenue_refresh(

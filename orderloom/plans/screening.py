@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import count_faults, fault_groups, mark_row_faults
+from orderloom.operators.constraints import FindParents, count_faults, fault_groups, mark_row_faults
 from orderloom.scratch import materialize
-from orderloom.sources.targets import LoadTarget, TableWriter, WarehouseWriter
+from orderloom.sources.targets import TableWriter, WarehouseWriter
 from orderloom.tables import BATCH, Table
 
 
@@ -28,25 +28,34 @@ class Screening:
         return any(self.counts[batch_no][None] for batch_no in self.counts.keys() - self.rejected)
 
 
-# Checks a table's staged rows, given the target with their parents and the table's transaction.
-Policy = Callable[[DataFrame, Table, LoadTarget, TableWriter], Screening]
+@dataclass(frozen=True)
+class Staged:
+    """The `rows` of some `batches` of a `table`, and the way to their parents."""
+
+    rows: DataFrame
+    table: Table
+    batches: list[int]
+    find_parents: FindParents
+
+    def fault_groups(self) -> DataFrame:
+        return fault_groups(self.rows, self.table, self.find_parents)
+
+
+# Checks staged rows, given their table's transaction.
+Policy = Callable[[Staged, TableWriter], Screening]
 
 
-def reject_batches(
-    staged: DataFrame, table: Table, target: LoadTarget, writer: TableWriter
-) -> Screening:
+def reject_batches(staged: Staged, writer: TableWriter) -> Screening:
     """The strict policy: one faulty row fails its table's whole batch."""
-    counts = count_faults(fault_groups(staged, table, target.date_keys))
+    counts = count_faults(staged.fault_groups())
     rejected = {batch_no for batch_no, faults in counts.items() if any(faults)}
-    return Screening(staged.where(~F.col(BATCH).isin(rejected)), rejected, counts)
+    return Screening(staged.rows.where(~F.col(BATCH).isin(rejected)), rejected, counts)
 
 
-def quarantine_rows(
-    staged: DataFrame, table: Table, target: LoadTarget, writer: WarehouseWriter
-) -> Screening:
+def quarantine_rows(staged: Staged, writer: WarehouseWriter) -> Screening:
     """The lenient policy: bad rows go to `quarantine_<table>` with their fault; the rest load."""
-    groups = fault_groups(staged, table, target.date_keys)
-    marked = mark_row_faults(staged, table)
+    table, groups = staged.table, staged.fault_groups()
+    marked = mark_row_faults(staged.rows, table)
     if table.parents:
         # Only the orphans' foreign keys are joined back. They are few as a rule, and being stored
         # lets Spark see that and spare the full rows a shuffle.
@@ -61,5 +70,5 @@ def quarantine_rows(
             .withColumn("fault", F.coalesce("fault", "link_fault"))
         )
     marked = marked.select(*table.columns, BATCH, "fault")
-    writer.set_aside(marked.where("fault IS NOT NULL"))
+    writer.set_aside(marked.where("fault IS NOT NULL"), staged.batches)
     return Screening(marked.where("fault IS NULL"), set(), count_faults(groups))

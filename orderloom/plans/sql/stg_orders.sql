@@ -1,6 +1,8 @@
-SELECT order_id, customer_id, order_status, order_status = 'delivered' AS is_delivered,
-    COLUMNS('_at$')
-FROM current_orders AS renamed (
-    order_id, customer_id, order_status, purchased_at, approved_at, delivered_carrier_at,
-    delivered_customer_at, estimated_delivery_at
-)
+SELECT order_id, customer_id, order_status,
+    order_status = 'delivered' AS is_delivered,
+    order_purchase_timestamp AS purchased_at,
+    order_approved_at AS approved_at,
+    order_delivered_carrier_date AS delivered_carrier_at,
+    order_delivered_customer_date AS delivered_customer_at,
+    order_estimated_delivery_date AS estimated_delivery_at
+FROM current_orders

@@ -1,3 +1,8 @@
-SELECT product_id, COLUMNS('product_(category_name|weight_g|\w+_cm)') AS "\1",
+SELECT product_id,
+    product_category_name AS category_name,
+    product_weight_g AS weight_g,
+    product_length_cm AS length_cm,
+    product_height_cm AS height_cm,
+    product_width_cm AS width_cm,
     product_photos_qty AS photos_qty
 FROM current_products

@@ -1,4 +1,6 @@
-SELECT * EXCLUDE (batch_no)
-FROM current_reviews AS renamed (
-    review_id, order_id, review_score, comment_title, comment_message, created_at, answered_at
-)
+SELECT review_id, order_id, review_score,
+    review_comment_title AS comment_title,
+    review_comment_message AS comment_message,
+    review_creation_date AS created_at,
+    review_answer_timestamp AS answered_at
+FROM current_reviews

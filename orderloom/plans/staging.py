@@ -34,9 +34,13 @@ class StagingModel:
     table: Table
     sources: Mapping[str, str]
 
+    def expression(self, column: str) -> str:
+        """The SQL of one column over the table."""
+        return DERIVED.get(column, str)(self.sources[column])
+
     def expressions(self, columns: Sequence[str] = ()) -> list[str]:
         """The select list of the given columns, or of all."""
-        return [f"{DERIVED.get(c, str)(self.sources[c])} AS {c}" for c in columns or self.sources]
+        return [f"{self.expression(c)} AS {c}" for c in columns or self.sources]
 
     def source_columns(self, columns: Sequence[str] = ()) -> list[str]:
         """The table's columns that the given ones, or all, come from."""
@@ -163,13 +167,15 @@ class Staging:
         self._warehouse = Warehouse(spark, folder)
         self._deliveries = None if self._warehouse.table_names() else TypedDeliveries(spark, folder)
 
+    def table(self, table: Table, columns: Sequence[str]) -> DataFrame:
+        """At least these columns of a table under the models."""
+        if self._deliveries:
+            return self._deliveries.current(table, columns)
+        return self._warehouse.read(table.name)
+
     def model(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         model = STAGING_MODELS[name]
-        if self._deliveries:
-            rows = self._deliveries.current(model.table, model.source_columns(columns))
-        else:
-            rows = self._warehouse.read(model.table.name)
-        return model.apply(rows, columns)
+        return model.apply(self.table(model.table, model.source_columns(columns)), columns)
 
     def customers(self, *columns: str) -> DataFrame:
         return self.model("stg_customers", columns)

@@ -12,23 +12,24 @@ import dataclasses
 import json
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.scratch import materialize, new_folder
 from orderloom.session import small_frame
 from orderloom.sources.targets import Outcome
-from orderloom.tables import FIRST_BATCH, TABLES, TEXT, Table
+from orderloom.tables import BOOKKEEPING, TABLES, TEXT, Table
 
 URL_SETTING = "spark.orderloom.jdbc.url"
 CONNECTIONS_SETTING = "spark.orderloom.jdbc.connections"
 CREDENTIALS = {"user": "ORDERLOOM_JDBC_USER", "password": "ORDERLOOM_JDBC_PASSWORD"}
 
 # Every row stores a hash of its key below this limit. It splits a table evenly for reading, and
-# keeps apart keys that a database's collation takes for equal, such as "a" and "a ".
+# keeps apart keys that a database's collation takes for equal, such as "a" and "a ". So it is
+# part of the primary key, and each foreign key has such a hash beside it too.
 KEY_HASH = "key_hash"
 HASH_LIMIT = 2**62
 MAX_KEY_LENGTH = 1000
@@ -44,6 +45,7 @@ class Database:
     url: str = field(repr=False)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    max_key_length = MAX_KEY_LENGTH
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
@@ -64,7 +66,10 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def create_tables(self) -> None:
-        """Create those of the eight tables and the ledger that don't exist yet."""
+        """Create the ledger and the eight tables with their constraints, unless they exist.
+
+        An existing table that lacks a column which loads need is refused.
+        """
         with self.transaction() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
             existing = {name.lower() for name in _strings(found, "TABLE_NAME")}
@@ -72,18 +77,23 @@ class Database:
             columns = "table_name VARCHAR(128), batch_no INTEGER, outcome VARCHAR(4000)"
             self.execute(f"CREATE TABLE {LEDGER} ({columns}, PRIMARY KEY (table_name, batch_no))")
         for table in TABLES.values():
+            wanted = _with_hashes(small_frame(self.spark, [], table.stored_ddl), table)
             if table.name not in existing:
-                schema = f"{table.ddl}, {FIRST_BATCH} int, {KEY_HASH} bigint"
-                self.write(small_frame(self.spark, [], schema), table, table.name)
-                key = _quoted([*table.key, KEY_HASH])
-                self.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({key})")
-
-    def read(self, table: Table) -> DataFrame:
-        """The table, read over `connections` connections at once."""
-        return self._scan(table).select(*table.columns)
-
-    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
-        known = self._scan(table).selectExpr(*table.key, f"{FIRST_BATCH} AS known_since")
+                # The table gets its name in the transaction that gives it its constraints.
+                draft = f"draft_{table.name}_{uuid.uuid4().hex[:12]}"
+                self.write(wanted, draft, self.bounded_types(table))
+                self.execute(self._rename_sql(draft, table.name), *self._constraints_sql(table))
+                continue
+            present = self.spark.read.jdbc(self.url, table.name, properties=dict(self.credentials))
+            if lacking := [column for column in wanted.columns if column not in present.columns]:
+                raise ValueError(f"The database's table {table.name} lacks the columns {lacking}.")
+
+    def read(self, table: Table, after_load: int = 0) -> DataFrame:
+        """The rows written since the table's load `after_load`, over several connections at once."""
+        return self._scan(table).where(F.col("last_load") > after_load).select(*table.columns)
+
+    def look_up(self, rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+        known = self._scan(table).select(*table.key, F.struct(*columns).alias("known"))
         return rows.join(known, list(table.key), "left")
 
     def ledger(self, table: Table) -> list[Outcome]:
@@ -93,10 +103,18 @@ class Database:
     def writer(self, table: Table) -> DatabaseWriter:
         return DatabaseWriter(self, table)
 
-    def write(self, rows: DataFrame, table: Table, name: str) -> None:
-        """Create the database table `name`, shaped like `table`, and fill it from the executors."""
-        keys = (f"{c} VARCHAR({MAX_KEY_LENGTH})" for c in table.key if table.types[c] == TEXT)
-        options = {"createTableColumnTypes": ", ".join(keys), "batchsize": "10000"}
+    def bounded_types(self, table: Table) -> dict[str, str]:
+        """The database types of the text columns that have a limit: keys, foreign keys and states."""
+        keys = (column for column in (*table.key, *table.parents) if table.types[column] == TEXT)
+        limits = dict.fromkeys(keys, MAX_KEY_LENGTH) | dict(table.max_lengths)
+        # Derby measures text in UTF-16 units, of which a character may take two.
+        units = 2 if self._is_derby else 1
+        return {column: f"VARCHAR({units * limit})" for column, limit in limits.items()}
+
+    def write(self, rows: DataFrame, name: str, types: Mapping[str, str]) -> None:
+        """Create the database table `name`, with some column `types`, and fill it from executors."""
+        declared = ", ".join(f"{column} {kind}" for column, kind in types.items())
+        options = {"createTableColumnTypes": declared, "batchsize": "10000"}
         rows.write.jdbc(self.url, name, properties={**self.credentials, **options})
 
     def values(self, sql: str) -> list[str]:
@@ -104,9 +122,10 @@ class Database:
         with self.transaction() as connection:
             return _strings(connection.createStatement().executeQuery(sql), 1)
 
-    def execute(self, sql: str) -> None:
+    def execute(self, *statements: str) -> None:
         with self.transaction() as connection:
-            connection.createStatement().executeUpdate(sql)
+            for sql in statements:
+                connection.createStatement().executeUpdate(sql)
 
     @contextlib.contextmanager
     def transaction(self) -> Iterator:
@@ -126,6 +145,24 @@ class Database:
         finally:
             connection.close()
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _rename_sql(self, old: str, new: str) -> str:
+        if self._is_derby:
+            return f"RENAME TABLE {old} TO {new}"
+        return f"ALTER TABLE {old} RENAME TO {new}"
+
+    def _constraints_sql(self, table: Table) -> Iterator[str]:
+        name, key = table.name, (KEY_HASH, *table.key)
+        yield from (f'ALTER TABLE {name} ALTER COLUMN "{column}" SET NOT NULL' for column in key)
+        yield f"ALTER TABLE {name} ADD PRIMARY KEY ({_quoted(key)})"
+        yield f'CREATE INDEX {name}_last_load ON {name} ("last_load")'
+        for column, parent in table.parents.items():
+            own, theirs = _quoted([f"{column}_hash", column]), _quoted([KEY_HASH, column])
+            yield f"ALTER TABLE {name} ADD FOREIGN KEY ({own}) REFERENCES {parent} ({theirs})"
+
     def _scan(self, table: Table) -> DataFrame:
         options = {**self.credentials, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         return self.spark.read.jdbc(
@@ -139,18 +176,19 @@ class DatabaseWriter:
     def __init__(self, database: Database, table: Table):
         self._database = database
         self._table = table
+        self._types = database.bounded_types(table)
         self._stage: str | None = None
         self.ledger = database.ledger(table)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Stage the rows. A task that is lost after its commit writes twice; the count shows it."""
         database = self._database
-        key_hash = F.pmod(F.xxhash64(*self._table.key), F.lit(HASH_LIMIT))
-        rows = materialize(rows.withColumn(KEY_HASH, key_hash))
+        rows = materialize(_with_hashes(rows, self._table))
         expected = [str(rows.count())]
+        key_types = {c: kind for c, kind in self._types.items() if c in self._table.key}
         for _ in range(STAGING_ATTEMPTS):
             stage = f"stage_{self._table.name}_{uuid.uuid4().hex[:12]}"
-            database.write(rows.repartition(database.connections, KEY_HASH), self._table, stage)
+            database.write(rows.repartition(database.connections, KEY_HASH), stage, key_types)
             if database.values(f"SELECT count(*) FROM {stage}") == expected:
                 self._stage = stage
                 return rows
@@ -169,14 +207,21 @@ class DatabaseWriter:
                 self._database.execute(f"DROP TABLE {self._stage}")
 
     def _merge_sql(self) -> list[str]:
+        """Known keys are updated in place, since other tables may refer to them."""
         if not self._stage:
             return []
-        name = self._table.name
-        same_key = " AND ".join(f's."{c}" = {name}."{c}"' for c in (*self._table.key, KEY_HASH))
-        columns = _quoted([*self._table.columns, FIRST_BATCH, KEY_HASH])
+        table, name, stage = self._table, self._table.name, self._stage
+        key = (KEY_HASH, *table.key)
+        values = [*table.values, *BOOKKEEPING, *(f"{column}_hash" for column in table.parents)]
+        same_key = " AND ".join(f'{stage}."{column}" = {name}."{column}"' for column in key)
+        staged = {column: f'"{column}"' for column in (*key, *values)}
+        staged |= {column: f'CAST("{column}" AS {kind})' for column, kind in self._types.items()}
+        news = ", ".join(f'"{c}" = (SELECT {staged[c]} FROM {stage} WHERE {same_key})' for c in values)
         return [
-            f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {self._stage} s WHERE {same_key})",
-            f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {self._stage}",
+            f"CREATE UNIQUE INDEX {stage}_key ON {stage} ({_quoted(key)})",
+            f"UPDATE {name} SET {news} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})",
+            f"INSERT INTO {name} ({_quoted(staged)}) SELECT {', '.join(staged.values())} "
+            f"FROM {stage} WHERE NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})",
         ]
 
     def _write_ledger(self, connection, ledger: Sequence[Outcome]) -> None:
@@ -190,7 +235,15 @@ class DatabaseWriter:
             insert.executeUpdate()
 
 
-def _quoted(columns: Sequence[str]) -> str:
+def _with_hashes(rows: DataFrame, table: Table) -> DataFrame:
+    def hashed(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(HASH_LIMIT))
+
+    links = {f"{column}_hash": hashed(column) for column in table.parents}
+    return rows.withColumns({KEY_HASH: hashed(*table.key), **links})
+
+
+def _quoted(columns: Iterable[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,25 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import current_rows
 from orderloom.scratch import Scratch
-from orderloom.tables import BATCH, Table
+from orderloom.sources.files import file_stamp
+from orderloom.tables import BATCH, TABLES, Table
 
 
 class Deliveries(Protocol):
-    """What a load needs from its input."""
+    """What a load needs from its input.
+
+    A parent counts for its own and later batches, and if `stored_parents_count`, for all batches
+    once an earlier load has stored it.
+    """
 
     spark: SparkSession
+    stored_parents_count: bool
 
     def batches(self, tables: Iterable[Table]) -> list[int]:
         """The batch numbers on offer, ascending."""
 
-    def is_missing(self, table: Table, batch_no: int) -> bool:
-        """Whether the batch should have had a file for the table and has none."""
+    def edition(self, table: Table, batch_no: int) -> str | None:
+        """The `edition_of` the files with the table's batch; None if a file is missing."""
 
     def staged(self, table: Table, batches: list[int], scratch: Scratch) -> DataFrame:
         """The batches' rows, each with its `batch_no` and the `fault`, if any, in reading it.
@@ -33,10 +40,25 @@ class Deliveries(Protocol):
         """
 
 
+def edition_of(stamps: Iterable[int]) -> str:
+    """A short text that changes whenever one of the stamped files is mended, added or removed."""
+    return hashlib.sha256(str(sorted(stamps)).encode()).hexdigest()[:16]
+
+
 def raw_path(folder: str, table: Table) -> str:
     return f"{folder}/raw_{table.name}.parquet"
 
 
+def deciding_columns(table: Table, columns: Sequence[str]) -> list[str]:
+    """The delivered columns that decide which values of `columns` a key ends up with.
+
+    Rows compare from left to right, so nothing right of the last wanted column matters, and it
+    needs to be neither read nor shuffled.
+    """
+    last = max(table.columns.index(column) for column in (*table.key, *columns))
+    return [*table.columns[: last + 1], BATCH]
+
+
 @dataclass(frozen=True)
 class TypedDeliveries:
     """The deliveries in `folder`, or only those up to the batch `through`."""
@@ -44,6 +66,9 @@ class TypedDeliveries:
     spark: SparkSession
     folder: str
     through: int | None = None
+    # Per table and batch, the stamps of the files that hold it, as last seen by `batches`.
+    _stamps: dict[str, dict[int, list[int]]] = field(default_factory=dict, repr=False)
+    stored_parents_count = False
 
     def rows(self, table: Table) -> DataFrame:
         """All rows as delivered: unchecked, with repeats and null keys."""
@@ -51,13 +76,20 @@ class TypedDeliveries:
         return rows if self.through is None else rows.where(F.col(BATCH) <= self.through)
 
     def deciding(self, table: Table, columns: Sequence[str]) -> DataFrame:
-        """All rows, cut to the columns that decide which values of `columns` a key ends up with.
+        """All rows, cut to their `deciding_columns`."""
+        return self.rows(table).select(*deciding_columns(table, columns))
+
+    def unread(self, table: Table, read: dict[str, list[int]]) -> tuple[DataFrame, dict]:
+        """The rows that a job has not `read` yet, whatever their batch, and its new progress.
 
-        Rows compare from left to right, so nothing right of the last wanted column matters, and
-        it is neither read nor shuffled.
+        Progress lists the stamps of the files that were read, by batch. A changed file counts as
+        new, so the job must not mind getting a row again. Files that are done aren't scanned.
         """
-        last = max(table.columns.index(column) for column in (*table.key, *columns))
-        return self.rows(table).select(*table.columns[: last + 1], BATCH)
+        stamps = {str(batch_no): found for batch_no, found in self._stamps_of(table).items()}
+        new = [(b, s) for b, found in stamps.items() for s in set(found) - set(read.get(b, ()))]
+        rows = self.rows(table).where(file_stamp().isin([stamp for _, stamp in new]))
+        rows = rows.where(F.concat_ws(" ", BATCH, file_stamp()).isin([f"{b} {s}" for b, s in new]))
+        return rows, read | stamps
 
     def current(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """The table as it stands after every batch, none rejected; all columns unless given."""
@@ -65,12 +97,23 @@ class TypedDeliveries:
         return current_rows(self.deciding(table, columns), table.key).select(*columns)
 
     def batches(self, tables: Iterable[Table]) -> list[int]:
-        numbers = functools.reduce(DataFrame.union, (self.rows(t).select(BATCH) for t in tables))
-        return sorted(row[BATCH] for row in numbers.distinct().collect())
-
-    def is_missing(self, table: Table, batch_no: int) -> bool:
-        return False
+        stamps = {table.name: {} for table in tables}
+        files = (self.rows(TABLES[name]).select(F.lit(name), BATCH, file_stamp()) for name in stamps)
+        for name, batch_no, stamp in sorted(
+            functools.reduce(DataFrame.union, files).distinct().collect()
+        ):
+            stamps[name].setdefault(batch_no, []).append(stamp)
+        self._stamps.update(stamps)
+        return sorted(set().union(*stamps.values()))
+
+    def edition(self, table: Table, batch_no: int) -> str:
+        return edition_of(self._stamps_of(table).get(batch_no, ()))
 
     def staged(self, table: Table, batches: list[int], scratch: Scratch) -> DataFrame:
         rows = self.rows(table).where(F.col(BATCH).isin(batches))
         return rows.selectExpr("*", "CAST(NULL AS STRING) AS fault")
+
+    def _stamps_of(self, table: Table) -> dict[int, list[int]]:
+        if table.name not in self._stamps:
+            self.batches([table])
+        return self._stamps[table.name]

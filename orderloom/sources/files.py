@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_stamp() -> Column:
+    """A hash of the path, size and time of the file that a row is read from."""
+    return F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))
 
 
 class Location:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,18 @@ from orderloom.sources.buckets import read_bucketed, write_bucketed
 from orderloom.sources.files import Location
 
 MAX_FOLDERS = 8
-_DELETED = "_deleted"
+DELETED = "_deleted"
+
+# The data folders that this process has written.
+_own_folders: set[str] = set()
+
+
+def remove_own_folders(spark: SparkSession, unused: Collection[str]) -> list[str]:
+    """Remove those of the `unused` folders that this very run wrote, and return the others."""
+    for folder in [own for own in _own_folders.copy() if own in unused]:
+        location = Location(spark, folder)
+        location.file_system.delete(location.path, True)
+    return [folder for folder in unused if folder not in _own_folders]
 
 
 @dataclass(frozen=True)
@@ -30,7 +42,9 @@ class StoredTable:
     only the writer needs. `commit_no` tells which commit this version derives from.
 
     With `buckets`, every folder is bucketed by the key, which then must not be null. A read then
-    shuffles only the later changes, and `look_up` only the rows that it is given.
+    shuffles only the later changes, and `look_up` only the rows that it is given. A table that is
+    always asked for whole groups of keys names their shared columns in `group_by`, and is bucketed
+    by these instead.
     """
 
     spark: SparkSession
@@ -38,6 +52,7 @@ class StoredTable:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    group_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     buckets: int = 0
     bookkeeping: tuple[str, ...] = ()
@@ -47,30 +62,37 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows of this version, without the bookkeeping columns."""
-        if not self.folders:
-            rows = small_frame(self.spark, [], self.schema)
-        elif len(self.folders) == 1:
-            rows = self._scan(self.folders[0], self.schema)
-        else:
-            rows = self._living(self._merge(self.folders))
+        rows = self.read_whole()
         return rows.drop(*self.bookkeeping) if self.bookkeeping else rows
 
+    def read_whole(self) -> DataFrame:
+        """All rows of this version with all their columns."""
+        if not self.folders:
+            return small_frame(self.spark, [], self.schema)
+        if len(self.folders) == 1:
+            return self._scan(self.folders[0], self.schema)
+        return self._living(self._merge(self.folders))
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows with the given keys. If these are few, the table is scanned but not shuffled."""
+        """The rows with the given keys, or groups. If these are few, the table is not shuffled."""
         if not self.folders:
             return self.read()
-        versions = self._match(self._writes(self.folders), keys, "semi")
+        on = self.group_by or self.key
+        versions = self._match(self._writes(self.folders), keys, on, "semi")
         return self._living(self._newest(versions))
 
-    def look_up(self, rows: DataFrame, column: str, alias: str) -> DataFrame:
-        """Add to `rows`, as `alias`, what `column` holds for their key; null for an unknown key."""
+    def look_up(self, rows: DataFrame, value: str, alias: str) -> DataFrame:
+        """Add to `rows`, as `alias`, the SQL `value` of their key's row; null for an unknown key."""
+        if not self.buckets or len(self.folders) < 2:
+            stored = self.read_whole().selectExpr(*self.key, f"{value} AS {alias}")
+            return rows.join(stored, list(self.key), "left")
+        # The folders' buckets match, so all these joins share one shuffle of `rows`.
         found = [f"_found_{n}" for n in range(len(self.folders))]
         for folder, name in zip(reversed(self.folders), found, strict=True):
-            entry = F.struct(F.expr(f"if({_DELETED}, NULL, {column}) AS value")).alias(name)
+            entry = F.struct(F.expr(f"if({DELETED}, NULL, {value}) AS value")).alias(name)
             stored = self._writes((folder,)).select(*self.key, entry)
             rows = rows.join(stored, list(self.key), "left")
-        value = F.coalesce(*found)["value"] if found else F.lit(None)
-        return rows.withColumn(alias, value.cast(self.schema[column].dataType)).drop(*found)
+        return rows.withColumn(alias, F.coalesce(*found)["value"]).drop(*found)
 
     def last_written(self) -> DataFrame:
         """The rows that the newest write inserted or updated."""
@@ -87,7 +109,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> StoredTable:
         """Insert or replace `rows`, which hold each key once; remove those that meet `delete`."""
         if delete is not None:
-            rows = rows.withColumn(_DELETED, delete)
+            rows = rows.withColumn(DELETED, delete)
             if not self.folders:
                 rows = self._living(rows)
         return self._with_folder(self._compacted().folders, rows)
@@ -98,28 +120,28 @@ class StoredTable:
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         path = f"{self.location}/{folder}"
         if self.buckets:
-            return read_bucketed(self.spark, path, schema, self.key, self.buckets)
+            return read_bucketed(self.spark, path, schema, self.group_by or self.key, self.buckets)
         rows = self.spark.read.schema(schema).parquet(path)
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    def _match(self, rows: DataFrame, keys: DataFrame, on: tuple[str, ...], how: str) -> DataFrame:
         if self.buckets:
             # Spark uses buckets only for plain equality, not for the kind that matches nulls.
-            return rows.join(keys, list(self.key), how).select(*rows.columns)
-        return match_keys(rows, keys, self.key, how)
+            return rows.join(keys, list(on), how).select(*rows.columns)
+        return match_keys(rows, keys, on, how)
 
     def _living(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED) if self.key else rows
+        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if self.key else rows
 
     def _writes(self, folders: tuple[str, ...]) -> DataFrame:
         """Every row of the folders, with the number of its `_write` and whether it is a delete."""
-        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
         scans = (self._scan(folder, schema) for folder in folders)
         numbered = (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(scans))
         return functools.reduce(DataFrame.union, numbered)
 
     def _newest(self, writes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.key), _DELETED)
+        values = F.struct(*(name for name in self.schema.names if name not in self.key), DELETED)
         newest = writes.groupBy(*self.key).agg(F.max_by(values, "_write").alias("newest"))
         return newest.select(*self.key, "newest.*")
 
@@ -131,7 +153,7 @@ class StoredTable:
         if len(folders) == 1:
             return base
         changes = self._writes(folders[1:])
-        return self._match(base, changes, "anti").unionByName(self._newest(changes))
+        return self._match(base, changes, self.key, "anti").unionByName(self._newest(changes))
 
     def _compacted(self) -> StoredTable:
         """Once folders pile up, rewrite the newest as one, stopping short of a far larger one."""
@@ -151,8 +173,9 @@ class StoredTable:
             raise ValueError(f"Rows for {self.name} lack these columns or their types: {unfit}")
         folder = f"{self.name}/{uuid.uuid4().hex}"
         path = f"{self.location}/{folder}"
+        _own_folders.add(path)
         if self.buckets:
-            write_bucketed(rows, path, self.key, self.buckets)
+            write_bucketed(rows, path, self.group_by or self.key, self.buckets)
         elif self.partition_by:
             evened = rows.hint("rebalance", *self.partition_by)
             evened.write.parquet(path, partitionBy=list(self.partition_by))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.warehouse import Warehouse
-from orderloom.tables import FIRST_BATCH, Table
+from orderloom.tables import BATCH, BOOKKEEPING, Table
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
@@ -22,6 +24,7 @@ class Outcome:
 
     `staged_rows` counts the batch's rows if it was loaded, and `final_rows` the table's rows
     afterwards. `faults` counts the faulty rows by reason; `cause` says why it wasn't loaded.
+    `edition` stands for the files that were judged, and `load_no` counts the table's loads.
     """
 
     batch_no: int
@@ -31,6 +34,25 @@ class Outcome:
     final_rows: int
     cause: str | None = None
     faults: dict[str, int] = field(default_factory=dict)
+    edition: str | None = None
+    load_no: int = field(default=0, compare=False)
+
+
+def last_load(ledger: Sequence[Outcome]) -> int:
+    """The number of the table's latest load; 0 before the first."""
+    return max((outcome.load_no for outcome in ledger), default=0)
+
+
+def keys_by_batch(ledger: Sequence[Outcome]) -> dict[int, int]:
+    """How many of the stored keys each batch was the first to bring."""
+    before = [0, *(outcome.final_rows for outcome in ledger)]
+    return {outcome.batch_no: outcome.final_rows - rows for outcome, rows in zip(ledger, before)}
+
+
+def with_final_rows(ledger: Sequence[Outcome], keys: Mapping[int, int]) -> list[Outcome]:
+    """The ledger with the row counts that follow from `keys_by_batch`."""
+    totals = itertools.accumulate(keys.get(outcome.batch_no, 0) for outcome in ledger)
+    return [dataclasses.replace(o, final_rows=total) for o, total in zip(ledger, totals)]
 
 
 class TableWriter(Protocol):
@@ -46,11 +68,15 @@ class TableWriter(Protocol):
 
 
 class LoadTarget(Protocol):
+    """The eight tables. `max_key_length` is the most characters that they take in a key, if any."""
+
+    max_key_length: int | None
+
     def ledger(self, table: Table) -> list[Outcome]:
         """The committed outcomes, by ascending batch."""
 
-    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Add `known_since`: the batch that first loaded a row's key into `table`, or null."""
+    def look_up(self, rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+        """Add `known`: a struct of the `columns` that `table` holds for a row's key, or null."""
 
     def writer(self, table: Table) -> TableWriter:
         """Begin a transaction."""
@@ -60,13 +86,21 @@ def table_definition(table: Table) -> dict:
     """How a typed table is stored, as arguments for `Warehouse.define` and `Warehouse.open`."""
     return {
         "name": table.name,
-        "schema": f"{table.ddl}, {FIRST_BATCH} int",
+        "schema": table.stored_ddl,
         "key": table.key,
-        "bookkeeping": (FIRST_BATCH,),
+        "bookkeeping": BOOKKEEPING,
         "properties": {"parents": dict(table.parents), "max_lengths": dict(table.max_lengths)},
     }
 
 
+def ledger_of(stored: StoredTable) -> list[Outcome]:
+    return [Outcome(**entry) for entry in stored.properties.get("ledger", [])]
+
+
+def with_ledger(stored: StoredTable, ledger: Sequence[Outcome]) -> StoredTable:
+    return stored.with_properties(ledger=[dataclasses.asdict(outcome) for outcome in ledger])
+
+
 class WarehouseWriter:
     """The `TableWriter` of the Parquet warehouse."""
 
@@ -74,20 +108,23 @@ class WarehouseWriter:
         self._warehouse = warehouse
         self._quarantine: list[StoredTable] = []
         self.stored = warehouse.open(**table_definition(table))
-        self.ledger = [Outcome(**entry) for entry in self.stored.properties.get("ledger", [])]
+        self.ledger = ledger_of(self.stored)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         self.stored = self.stored.upsert(rows)
         return self.stored.last_written()
 
-    def set_aside(self, rows: DataFrame) -> None:
-        """Add rows to the table's quarantine, as part of the same commit."""
+    def set_aside(self, rows: DataFrame, batches: Sequence[int]) -> None:
+        """Make `rows` the table's quarantine for these batches, as part of the same commit."""
         quarantine = self._warehouse.open(f"quarantine_{self.stored.name}", rows.schema)
-        self._quarantine = [quarantine.append(rows)]
+        if quarantine.folders and any(outcome.batch_no in batches for outcome in self.ledger):
+            others = quarantine.read().where(~F.col(BATCH).isin(batches))
+            self._quarantine = [quarantine.replace(others.union(rows))]
+        else:
+            self._quarantine = [quarantine.append(rows)]
 
     def commit(self, ledger: Sequence[Outcome]) -> None:
-        entries = [dataclasses.asdict(outcome) for outcome in ledger]
-        self._warehouse.commit(self.stored.with_properties(ledger=entries), *self._quarantine)
+        self._warehouse.commit(with_ledger(self.stored, ledger), *self._quarantine)
 
 
 @dataclass(frozen=True)
@@ -95,6 +132,7 @@ class WarehouseTarget:
     """The Parquet warehouse as the target of a load."""
 
     warehouse: Warehouse
+    max_key_length = None
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows; none if the table was never loaded."""
@@ -103,8 +141,8 @@ class WarehouseTarget:
     def ledger(self, table: Table) -> list[Outcome]:
         return self.writer(table).ledger
 
-    def date_keys(self, rows: DataFrame, table: Table) -> DataFrame:
-        return self.writer(table).stored.look_up(rows, FIRST_BATCH, "known_since")
+    def look_up(self, rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+        return self.writer(table).stored.look_up(rows, f"struct({', '.join(columns)})", "known")
 
     def writer(self, table: Table) -> WarehouseWriter:
         return WarehouseWriter(self.warehouse, table)

@@ -1,9 +1,9 @@
-"""The writes of one micro-batch.
+"""The writes of one step of an incremental job, such as a micro-batch.
 
 These jobs must remember every key for good, since a correction may come at any time. That state is
 as large as the data, so it lives in warehouse tables, which others can query, and not in a state
-store. A micro-batch scans a table for the keys that it touches and writes only those. In a
-warehouse with buckets, that scan needs no shuffle however many they are.
+store. A step scans a table for the keys that it touches and writes only those. In a warehouse
+with buckets, that scan needs no shuffle however many they are.
 """
 
 from __future__ import annotations
@@ -37,11 +37,10 @@ class Change:
 
 @dataclass
 class Update:
-    """Collects the new table versions of micro-batch number `epoch`, to be committed together."""
+    """Collects the new table versions of one step, to be committed together."""
 
     warehouse: Warehouse
     scratch: Scratch
-    epoch: int
     written: list[StoredTable] = field(default_factory=list)
 
     def read(self, name: str) -> DataFrame:
@@ -70,19 +69,24 @@ class Update:
         combine: Callable[[DataFrame], DataFrame],
         delete: Column | None = None,
         large: bool = True,
+        group_by: tuple[str, ...] = (),
+        touched: DataFrame | None = None,
     ) -> Change:
         """Merge `arrivals` into a table with one row per key.
 
         `combine` reduces rows to one per key, and must not care in which order or portions it gets
         them. It is applied to the arrivals, and then to those with the stored rows of their keys.
         A `large` table, one that grows with the data, is bucketed and must not have null keys.
+        With `group_by`, a part of the key, the change covers all rows of the groups that it touches,
+        or of the `touched` ones, which must include those.
         """
         rows = combine(arrivals)
         buckets = self.warehouse.buckets if large else 0
-        table = self.warehouse.open(name, rows.schema, key=tuple(key), buckets=buckets)
+        layout = {"key": tuple(key), "group_by": group_by, "buckets": buckets}
+        table = self.warehouse.open(name, rows.schema, **layout)
         if table.folders:
             rows = self.scratch.store(rows)
-            before = self.scratch.store(table.rows_of(rows))
+            before = self.scratch.store(table.rows_of(rows if touched is None else touched))
             rows = combine(before.unionByName(rows))
         else:
             before = table.read()

@@ -2,25 +2,29 @@
 
 Plain Parquet has neither MERGE nor transactions. So jobs write new folders, and a commit is one
 small numbered JSON file that lists the folders of every table. Until that file appears, readers
-see the old state; a job that dies leaves nothing but unlisted folders. No file is ever deleted.
+see the old state; a job that dies leaves nothing but unlisted folders. A commit deletes no file.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.scratch import new_folder
 from orderloom.session import as_schema
+from orderloom.sources.catalog import CatalogDatabase
 from orderloom.sources.files import Location
 from orderloom.sources.stored_table import StoredTable
 
-_LISTS = ("key", "partition_by", "bookkeeping", "folders")
+log = logging.getLogger(__name__)
+
+_LISTS = ("key", "group_by", "partition_by", "bookkeeping", "folders")
 _COMMIT_LOCK = threading.RLock()
 
 
@@ -106,6 +110,10 @@ class Warehouse:
             if old["views"]:
                 for table in tables:
                     self._expose(table.name)
+            for catalog, shown in self._publications(old):
+                for table in tables:
+                    if table.name in shown["tables"]:
+                        catalog.show_table(table)
 
     def reset(self, *tables: StoredTable, buckets: int = 0) -> None:
         """Drop every table, view and note, and put `tables` in their place, in one commit."""
@@ -115,6 +123,17 @@ class Warehouse:
             self._advance(old, tables=entries, views={}, notes={"buckets": buckets})
             self._unregister(old)
 
+    def publish(self, database: str, tables: Sequence[str], views: Mapping[str, str]) -> None:
+        """Show tables, and views of them, in a catalog database. Later commits keep it current."""
+        catalog = CatalogDatabase(self.spark, database)
+        with _COMMIT_LOCK:
+            catalog.create()
+            shown = {database: {"tables": list(tables), "views": list(views)}}
+            self.commit(notes={"published": self.note("published", {}) | shown})
+            for name in tables:
+                catalog.show_table(self.table(name))
+            catalog.show_views(views, tables)
+
     def create_views(self, views: Mapping[str, str]) -> dict[str, DataFrame]:
         """Create or replace views, in order, and return their rows as of now.
 
@@ -128,11 +147,11 @@ class Warehouse:
             return {name: self.spark.table(name) for name in views}
 
     def drop_views(self) -> None:
-        """Drop all views, before a change of columns that they wouldn't survive."""
+        """Drop all views, also published ones, before a change of columns that they wouldn't survive."""
         with _COMMIT_LOCK:
             old = self._state()
-            if old["views"]:
-                self._advance(old, views={})
+            if old["views"] or old["notes"].get("published"):
+                self._advance(old, views={}, notes={**old["notes"], "published": {}})
                 self._unregister(old)
 
     def attach(self) -> None:
@@ -164,7 +183,16 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql.format(**names)}")
             names[view] = view
 
+    def _publications(self, state: dict) -> Iterator[tuple[CatalogDatabase, dict]]:
+        for database, shown in state["notes"].get("published", {}).items():
+            if (catalog := CatalogDatabase(self.spark, database)).exists():
+                yield catalog, shown
+            else:
+                log.warning("This session's catalog lacks %s, so its views are not updated.", database)
+
     def _unregister(self, state: dict) -> None:
+        for catalog, shown in self._publications(state):
+            catalog.withdraw(**shown)
         if state["views"]:
             for name in (*reversed(state["views"]), *map(self._alias, state["tables"])):
                 self.spark.catalog.dropTempView(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import operator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from orderloom.operators.constraints import mark_row_faults
 from orderloom.operators.dedup import has_key
 from orderloom.session import default_setting, in_parallel
-from orderloom.sources.csv_files import assemble_records, read_lines
+from orderloom.sources.csv_files import assemble_records, list_files, read_lines
 from orderloom.sources.csv_records import RECORD_DDL, RECORD_LOG, faulty_records, typed_rows
 from orderloom.sources.files import Location
+from orderloom.sources.update import Update
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace, start_stream
-from orderloom.streaming.update import Update
 from orderloom.tables import ORDER_ITEMS, ORDERS, REVIEWS, TABLES, Table
 
+log = logging.getLogger(__name__)
+
+# A loose file's batch is the seconds from this Unix time, the start of 2020, to its last change.
+LOOSE_EPOCH = 1_577_836_800
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,7 +48,7 @@ def stream_csv_ingest(
     """Load CSV deliveries into all eight tables as they land, and return the orders.
 
     It follows the folder's record log if there is one, and else its CSV files. Files outside a
-    numbered sub-folder are numbered by the micro-batch that takes them.
+    numbered sub-folder are numbered by their time of change, so the later file wins.
 
     A record that is unreadable, or has a null key or an overlong state, goes to `quarantine_csv`
     with its cause. Foreign keys are not checked, since a parent may still be on its way.
@@ -55,12 +60,16 @@ def stream_csv_ingest(
         _load_records(update, update.scratch.store(known, partition_by=("table_name",)))
 
     def load_files(update: Update, lines: DataFrame) -> None:
-        _load_records(update, assemble_records(lines, folder, update.epoch + 1, update.scratch))
+        _load_records(update, assemble_records(lines, folder, update.scratch))
 
     if Location(spark, folder).holds(RECORD_LOG):
         stream, step = pace.read(spark, f"{folder}/{RECORD_LOG}", RECORD_DDL), load_log
     else:
-        stream, step = read_lines(pace.reader(spark), folder), load_files
+        for file in list_files(spark, folder):
+            if file.table_name is None:
+                log.warning("%s ignored: it is no CSV file of a known table", file.path)
+        changed_at = (F.unix_seconds("_metadata.file_modification_time") - LOOSE_EPOCH).cast("int")
+        stream, step = read_lines(pace.reader(spark), folder, changed_at), load_files
     start_stream("csv_ingest", stream, warehouse, pace, step).awaitTermination()
     return warehouse.read(ORDERS.name)
 

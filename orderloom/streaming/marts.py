@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import money_or_zero, money_total
 from orderloom.operators.dedup import current_rows, precedence
-from orderloom.plans.marts import DELIVERY_FIGURES, delivery_totals_sql, named
+from orderloom.operators.joins import lookup
+from orderloom.plans.marts import DELIVERY_AMOUNTS, DELIVERY_FIGURES, named
 from orderloom.plans.staging import STG_ORDERS, Staging
+from orderloom.session import shuffle_partitions
+from orderloom.sources.update import Update
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace, start_stream
-from orderloom.streaming.update import Update
 from orderloom.tables import BATCH, FIRST_BATCH, ORDER_ITEMS, ORDERS, PAYMENTS
 
 
@@ -20,23 +22,26 @@ def stream_delivery_performance(
 ) -> DataFrame:
     """Keep the delivery mart, stored as `delivery_mart`, current while orders stream in.
 
-    The customers' places are stored on the first run and stay fixed, so that an order is always
-    withdrawn from the place that it was added to. A place goes with its last delivered order.
+    The customers' places are stored on the first run, in buckets, and only arriving orders are
+    looked up in them. An order is kept with its place, so it is always withdrawn from the one that
+    it was added to. A place goes with its last delivered order.
     """
     warehouse = Warehouse.at(spark, location)
     place = ["state", "city"]
     if "delivery_mart_customers" not in warehouse.table_names():
         places = Staging(spark, folder).customers("customer_id", *place)
-        warehouse.store("delivery_mart_customers", places)
+        buckets = warehouse.buckets or shuffle_partitions(spark)
+        warehouse.store("delivery_mart_customers", places, key=("customer_id",), buckets=buckets)
     customers = warehouse.read("delivery_mart_customers")
 
     def amounts(orders: DataFrame) -> DataFrame:
-        staged = STG_ORDERS.apply(orders)
-        return spark.sql(delivery_totals_sql(), stg_orders=staged, stg_customers=customers)
+        staged = orders.where("place IS NOT NULL").selectExpr(*STG_ORDERS.expressions(), "place.*")
+        sums = (F.expr(f"sum({sql}) AS {name}") for name, sql in DELIVERY_AMOUNTS.items())
+        return staged.where("is_delivered").groupBy(*place).agg(*sums)
 
     def step(update: Update, arrivals: DataFrame) -> None:
-        orders = update.keep_current("delivery_mart_orders", ORDERS.key, arrivals)
-        net = orders.net(place, amounts)
+        arrivals = with_places(update.scratch.store(current_rows(arrivals, ORDERS.key)), customers)
+        net = update.keep_current("delivery_mart_orders", ORDERS.key, arrivals).net(place, amounts)
         totals = update.keep_totals("delivery_mart_totals", place, net, "qty_orders")
         update.mirror("delivery_mart", place, totals, named(DELIVERY_FIGURES))
 
@@ -45,6 +50,13 @@ def stream_delivery_performance(
     return warehouse.read("delivery_mart")
 
 
+def with_places(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each order's `place`. Bucketed customers are not shuffled, and each is asked for once."""
+    buying = customers.join(orders.select("customer_id").distinct(), "customer_id", "semi")
+    places = buying.select("customer_id", F.struct("state", "city").alias("place"))
+    return lookup(orders, places, "customer_id", "left").select(*orders.columns, "place")
+
+
 def stream_seller_revenue(
     spark: SparkSession, folder: str, location: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from orderloom.operators.joins import lookup
 from orderloom.scratch import Scratch
 from orderloom.session import small_frame
 from orderloom.sources.deliveries import TypedDeliveries
+from orderloom.sources.update import Update
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace, start_stream
-from orderloom.streaming.update import Update
 from orderloom.tables import BATCH, ORDERS, REVIEWS
 
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from orderloom.scratch import Scratch
 from orderloom.sources.deliveries import raw_path
 from orderloom.sources.files import Location
+from orderloom.sources.update import Update
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.update import Update
 from orderloom.tables import Table
 
 
@@ -76,7 +76,7 @@ def start_stream(
             rows.write.format("noop").mode("append").save()
             return
         with Scratch(warehouse.spark) as scratch:
-            update = Update(warehouse, scratch, epoch)
+            update = Update(warehouse, scratch)
             step(update, rows)
             warehouse.commit(*update.written, notes={topic: {**progress, "epoch": epoch}})
 

@@ -17,6 +17,9 @@ TIME = "timestamp_ntz"
 # The number of the delivery that a row came in, and of the one that first brought its key.
 BATCH = "batch_no"
 FIRST_BATCH = "first_batch"
+# What a load stores with each row: the batch that brought its key, that same number before the
+# row was last written, the batch of its values, and the table's loads that inserted and last wrote it.
+BOOKKEEPING = (FIRST_BATCH, "former_batch", "last_batch", "first_load", "last_load")
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,6 +63,10 @@ class Table:
     def delivery_ddl(self) -> str:
         return f"{self.ddl}, {BATCH} int"
 
+    @property
+    def stored_ddl(self) -> str:
+        return ", ".join([self.ddl, *(f"{column} int" for column in BOOKKEEPING)])
+
     @property
     def waits_for(self) -> tuple[str, ...]:
         return (*self.parents.values(), *self.also_after)

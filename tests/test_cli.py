@@ -49,14 +49,16 @@ def test_setup_load_build_and_query(spark, warehouse, tmp_path, capsys):
     assert set(checkpoints.iterdir()) == before
 
 
-def test_a_loaded_delivery_is_not_read_again(warehouse, tmp_path, capsys):
+def test_a_loaded_delivery_is_passed_over_and_a_mixed_inbox_refused(warehouse, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_delivery(inbox / "batch_1")
-    assert main(["load", str(inbox), warehouse.location]) == 0
-    # Made-up damage for the test: opening this file would fail.
-    (inbox / "batch_1" / "orders.csv.gz").write_text("not gzip")
-    assert main(["load", str(inbox), warehouse.location]) == 0
+    for _ in range(2):
+        assert main(["load", str(inbox), warehouse.location]) == 0
     assert "no new delivery" in capsys.readouterr().out
+    assert main(["erase", warehouse.location, "--before", "2024-02-01"]) == 0
+    assert warehouse.read("order_items").isEmpty()
+    with pytest.raises(SystemExit, match="loose CSV files beside numbered"):
+        main(["load", write_delivery(inbox), warehouse.location])
 
 
 def test_reload_and_build_from_text(warehouse, tmp_path, capsys):

@@ -11,12 +11,14 @@ import pytest
 from orderloom.audits.csv_input import read_table
 from orderloom.functions.csv_text import convert, field_text, split_record
 from orderloom.plans.end_to_end import text_tables_to_marts
-from orderloom.plans.ingest import csv_loader, ingest_csv_deliveries
+from orderloom.plans.ingest import ingest_csv_deliveries, load_csv
 from orderloom.plans.text_reload import CHAIN, reload_csv_as_text
 from orderloom.session import default_setting, small_frame
+from orderloom.sources import csv_lines
 from orderloom.sources.csv_files import read_csv_files
 from orderloom.sources.csv_records import read_records
-from orderloom.tables import INTEGER, MONEY, ORDER_ITEMS, SELLERS, TIME
+from orderloom.sources.targets import WarehouseTarget
+from orderloom.tables import INTEGER, MONEY, ORDER_ITEMS, TIME
 from tests.support import assert_same, csv_log, expected, header, tuples
 
 
@@ -82,11 +84,24 @@ def test_records_with_line_breaks_survive_any_split_of_a_file(spark, tmp_path, e
     assert [record.line_no == 0 for record in found] == [True] + [False] * 60
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path):
-    lines = ["id", '"stray', *map(str, range(50))]
-    (tmp_path / "orders.csv").write_text("\n".join(lines))
-    found = read_csv_files(spark, str(tmp_path), max_record_bytes=20).orderBy("line_no")
-    assert [record.record_text for record in found.collect()] == lines
+@pytest.mark.parametrize("split_bytes", ["150", "1m"])
+def test_a_misplaced_quote_costs_only_its_own_line(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_lines, "STRETCHES_PER_TASK", 3)
+    plain, broken = [f"s{n},1,town,AA" for n in range(12)], 's,1,"two\n\nlines",AA'
+    files = [
+        ["header", 's,1,5" nail,', *plain, broken],
+        ["header", 's,1,5" nail,', *plain, 's,1,6" nail,', *plain],
+        ["header", 's,1,"never closed', *plain],
+        ["header", 's,1,"cut', *plain, broken, 's,"cut', 's,1,"whole",AA', 's,1,nail 6",'],
+        ["header", 's,"paired by chance', *plain, 's,1,nail 6",', 's,"cut', *plain, 's,1,"'],
+        ['header,"', *plain, 's,1,"\n",AA'],
+        ["header", *['s,1,"\n",AA'] * 20, 's,1,"a\nb","\nc"'],
+    ]
+    for number, records in enumerate(files):
+        (tmp_path / f"sellers-{number}.csv").write_text("\n".join(records))
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        found = read_csv_files(spark, str(tmp_path))
+    assert [record.record_text for record in sorted(found.collect())] == sum(files, [])
 
 
 def test_files_are_assigned_by_name_below_the_input_folder(spark, tmp_path):
@@ -125,13 +140,14 @@ def test_files_load_like_their_record_log(spark, folders, tmp_path):
     assert_same(ingest_csv_deliveries(spark, str(tmp_path)), wanted)
 
 
-def test_an_unnumbered_folder_is_the_next_delivery(warehouse, tmp_path):
+def test_an_unnumbered_folder_is_the_next_delivery(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     causes = []
     for city in (b"first", b"second", b"\xff"):
         (inbox / "sellers.csv").write_bytes(f"﻿{header('sellers')}\n".encode() + b"s,01,%b," % city)
-        causes += [outcome.cause for outcome in csv_loader(warehouse, str(inbox)).load([SELLERS])]
+        outcomes = load_csv(spark, str(inbox), WarehouseTarget(warehouse))
+        causes += [outcome.cause for outcome in outcomes if outcome.table_name == "sellers"]
     assert causes == [None, None, "encoding: 1"]
     assert tuples(warehouse.read("sellers")) == [("s", 1, "second", None)]
 

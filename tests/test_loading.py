@@ -4,12 +4,12 @@ import logging
 
 import pytest
 
-from orderloom.plans.end_to_end import database_warehouse_sync
+from orderloom.plans.end_to_end import database_warehouse_sync, mirror_database
 from orderloom.plans.ingest import load_report, refused_batches, typed_loader
 from orderloom.plans.loading import Loader
 from orderloom.plans.screening import quarantine_rows
 from orderloom.plans.setup import reset_warehouse
-from orderloom.sources.database import Database
+from orderloom.sources.database import MAX_KEY_LENGTH, Database
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.sources.targets import WarehouseTarget
 from orderloom.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, TABLES
@@ -71,15 +71,17 @@ def test_a_parent_that_comes_later_never_saves_a_batch(spark, target, deliver, c
     assert "orders batch 1 failed (orphan: 1)" in caplog.text
 
 
-def test_a_mended_batch_loads_but_an_outdated_one_does_not(spark, target, deliver):
+def test_mended_and_late_batches_load_but_overwrite_nothing_newer(spark, target, deliver):
     def load(*customers):
         deliveries = TypedDeliveries(spark, deliver(customers=list(customers)))
         return statuses(Loader(target, deliveries).load([CUSTOMERS]), CUSTOMERS)
 
     assert load(row("c", customer_state="ABC", batch_no=5)) == [(5, "failed", "long_state: 1")]
     assert load(row("c", customer_state="É😀", batch_no=5)) == [(5, "loaded", None)]
-    assert load(row("c", customer_state="XX", batch_no=4)) == [(4, "skipped", "came after batch 5")]
-    assert tuples(target.read(CUSTOMERS).select("customer_state")) == [("É😀",)]
+    late = (row(key, customer_state="XX", batch_no=4) for key in "cd")
+    assert load(*late) == [(4, "loaded", None)]
+    assert tuples(target.read(CUSTOMERS).select("customer_state")) == [("XX",), ("É😀",)]
+    assert [outcome.final_rows for outcome in target.ledger(CUSTOMERS)] == [2, 2]
 
 
 def test_case_and_spaces_tell_keys_apart(spark, target, deliver):
@@ -162,9 +164,41 @@ def test_the_database_returns_exactly_what_was_loaded(spark, database, folders):
 def test_rows_that_a_redone_task_doubled_are_staged_anew(spark, database, deliver, monkeypatch):
     write, copies = Database.write, iter([2, 1])
 
-    def write_copies(self, rows, table, name):
-        write(self, rows.union(rows) if next(copies) == 2 else rows, table, name)
+    def write_copies(self, rows, name, types):
+        write(self, rows.union(rows) if next(copies) == 2 else rows, name, types)
 
     monkeypatch.setattr(Database, "write", write_copies)
     Loader(database, TypedDeliveries(spark, deliver(customers=[row("c")]))).load([CUSTOMERS])
     assert database.read(CUSTOMERS).count() == 1
+
+
+def test_a_referenced_parent_is_updated_and_only_changes_are_mirrored(
+    spark, database, warehouse, deliver
+):
+    folder = deliver(
+        customers=[row("c", "old"), row("same"), row("c", "new", batch_no=2)],
+        orders=[row("o", "c"), row("x" * (MAX_KEY_LENGTH + 1), batch_no=2)],
+    )
+    for batch_no in (1, 2):
+        outcomes = Loader(database, TypedDeliveries(spark, folder)).load([ORDERS], [batch_no])
+        mirror_database(database, warehouse)
+    assert statuses(outcomes, ORDERS) == [(2, "failed", "long_key: 1")]
+    assert tuples(warehouse.read("customers")) == tuples(database.read(CUSTOMERS))
+    assert tuples(warehouse.table("customers").last_written()) == [("c", "new", None, None, None)]
+    assert len(warehouse.table("orders").folders) == 1
+
+    violations = {
+        "DELETE FROM customers": "foreign key",
+        "INSERT INTO orders SELECT * FROM orders": "duplicate key",
+        "UPDATE customers SET \"customer_state\" = 'TOO LONG'": "truncation",
+    }
+    for sql, complaint in violations.items():
+        with pytest.raises(Exception, match=complaint):
+            database.execute(sql)
+
+
+def test_a_foreign_table_of_the_same_name_is_refused(spark):
+    database = Database.embedded(spark)
+    database.execute('CREATE TABLE customers ("customer_id" VARCHAR(10))')
+    with pytest.raises(ValueError, match="customers lacks the columns.*key_hash"):
+        database.create_tables()

@@ -5,12 +5,11 @@ from pathlib import Path
 import pytest
 
 from orderloom.plans.facts import order_facts
-from orderloom.plans.history import orders_as_of, update_order_history
+from orderloom.plans.history import order_history, orders_as_of, update_order_history
 from orderloom.plans.refresh import MART_TABLE, refresh_seller_mart, seller_revenue_refresh
 from orderloom.sources.deliveries import TypedDeliveries
-from orderloom.tables import ORDERS
 from tests.messy import SOUND_BATCHES
-from tests.support import assert_same, expected, row, tuples
+from tests.support import Inbox, assert_same, expected, row, tuples
 
 
 @pytest.mark.parametrize("buckets", [0, 2])
@@ -18,8 +17,7 @@ def test_history_grows_batch_by_batch_and_reads_as_of_any(spark, warehouse, fold
     warehouse.reset(buckets=buckets)
     folder = folders["messy"]
     for batch_no in (*SOUND_BATCHES, SOUND_BATCHES[-1]):
-        delivered = TypedDeliveries(spark, folder, batch_no).rows(ORDERS)
-        history = update_order_history(warehouse, delivered)
+        history = update_order_history(warehouse, TypedDeliveries(spark, folder, batch_no))
     assert_same(history, expected("order_history", folder))
     then = expected("current_orders", folder, "batch_no <= 5").drop_columns("batch_no")
     assert_same(orders_as_of(history, 5), then)
@@ -72,6 +70,25 @@ def test_a_moved_line_and_a_late_seller_count_in_full_and_once(spark, warehouse,
     assert warehouse.read(MART_TABLE).count() == 2
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_batches_may_be_split_and_shuffled_over_runs(spark, warehouse, folders, tmp_path, buckets):
+    warehouse.reset(buckets=buckets)
+    source = folders["messy"]
+    inbox = Inbox(tmp_path / "inbox", source, ["orders", "order_items", "sellers"], portions=3)
+    for _ in range(3):
+        inbox.land()
+        refresh_seller_mart(warehouse, str(inbox.path), through=100)
+        history = order_history(spark, str(inbox.path), warehouse.location)
+    assert_same(warehouse.read(MART_TABLE), expected("revenue_per_seller", source))
+    assert_same(history, expected("order_history", source))
+
+
+def test_a_late_row_can_take_a_version_back(spark, warehouse, deliver):
+    order_history(spark, deliver(orders=[row("o"), row("o", "c", batch_no=2)]), warehouse.location)
+    history = order_history(spark, deliver(orders=[row("o", batch_no=2)]), warehouse.location)
+    assert tuples(history.select("version", "valid_to_batch")) == [(1, None)]
+
+
 def test_order_facts_lie_in_monthly_folders_and_never_double(spark, warehouse, deliver):
     folder = deliver(orders=[row("a", None, None, "2024-03-31 23:59:59"), row("b")])
     for _ in range(2):

@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics import payments, sales, sellers
+from orderloom.operators.checks import run_checks
 from orderloom.operators.dedup import current_rows
 from orderloom.operators.joins import lookup
-from orderloom.plans import marts, quality
+from orderloom.plans import build, marts, quality
 from orderloom.plans.ingest import typed_loader
+from orderloom.plans.refresh import refresh_seller_mart
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.staging import Staging
 from orderloom.sources.csv_files import read_csv_files
-from orderloom.tables import CUSTOMERS
+from orderloom.sources.deliveries import TypedDeliveries
+from orderloom.streaming.marts import stream_delivery_performance, with_places
+from orderloom.tables import CUSTOMERS, TABLES
 from tests.support import row, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -66,6 +70,42 @@ def test_source_tests_scan_each_table_once(spark, folders):
     assert shuffles(results) == 2
 
 
+def test_source_and_staging_tests_share_one_scan_of_each_table(spark, folders):
+    deliveries = TypedDeliveries(spark, folders["sample"])
+    checks = quality.SOURCE_CHECKS + quality.STAGING_CHECKS
+    results = run_checks(checks, lambda name, _: deliveries.rows(TABLES[name]), build.STAGING_ORIGINS)
+    assert plan_of(results).count("FileScan") == 8
+
+
+def test_mart_tests_scan_and_deduplicate_each_table_once(spark, folders):
+    with settings(spark, NO_BROADCAST):
+        results = quality.check_marts(spark, folders["sample"])
+        results.collect()
+    assert plan_of(results).count("FileScan") == 4
+
+
+def test_arriving_orders_find_their_place_without_a_customer_shuffle(spark, warehouse, deliver):
+    folder = deliver(customers=[row("c")], orders=[row("o", "c")])
+    stream_delivery_performance(spark, folder, warehouse.location)
+    with settings(spark, NO_BROADCAST):
+        orders = spark.range(3).selectExpr("string(id) AS customer_id")
+        plan = plan_of(with_places(orders, warehouse.read("delivery_mart_customers")))
+    above_scan = plan[plan.index("LeftSemi") : plan.index("Bucketed: true")]
+    assert "Exchange" not in above_scan
+
+
+def test_a_refresh_finds_the_lines_of_touched_orders_without_shuffling_any(spark, warehouse, deliver):
+    warehouse.reset(buckets=8)
+    folder = deliver(order_items=[row("o", n, batch_no=n) for n in (1, 2)])
+    for batch_no in (1, 2):
+        refresh_seller_mart(warehouse, folder, batch_no)
+    with settings(spark, NO_BROADCAST):
+        touched = spark.range(3).selectExpr("string(id) AS order_id")
+        plan = plan_of(warehouse.table("seller_mart_order_items").rows_of(touched))
+    assert plan.count("Bucketed: true") == 2
+    assert not any("Exchange" in part for part in re.findall("(?s)LeftSemi.*?FileScan", plan))
+
+
 def test_copies_of_a_key_shrink_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("0 AS key", "id AS value", "int(id % 3) AS batch_no")
     _, before_shuffle = plan_of(current_rows(rows, ["key"])).split("Exchange")
@@ -94,9 +134,9 @@ def test_a_bucketed_table_is_not_shuffled_to_look_up_keys(spark, warehouse, deli
         loader.load([CUSTOMERS], [batch_no])
     with settings(spark, NO_BROADCAST):
         asked = spark.range(4).selectExpr("'c' || id AS customer_id")
-        dated = loader.target.date_keys(asked, CUSTOMERS)
+        dated = loader.target.look_up(asked, CUSTOMERS, ["first_batch"])
         assert shuffles(dated) == 1
-        assert dict(dated.collect()) == {"c0": 1, "c1": 2, "c2": 3, "c3": None}
+        assert dict(dated.select("customer_id", "known.first_batch").collect()) == {"c0": 1, "c1": 2, "c2": 3, "c3": None}
 
 
 def test_csv_without_inner_line_breaks_is_not_shuffled(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Streams give the same result however rows are ordered and cut, and wherever they crash."""
 
-import random
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -15,7 +15,7 @@ from orderloom.streaming import ingest, marts, monitors
 from orderloom.streaming.runner import Pace
 from orderloom.tables import TABLES
 from tests.messy import messy_tables
-from tests.support import assert_same, expected, file_name, row, tuples
+from tests.support import Inbox, assert_same, expected, file_name, row, tuples
 
 ONE_FILE = Pace(max_files=1)
 # Each job, the statement of its result, and the tables that it streams.
@@ -31,25 +31,6 @@ STREAMS = [
 ]
 
 
-class Inbox:
-    """A folder in which the streamed tables' rows land in shuffled portions."""
-
-    def __init__(self, path, source, streamed, portions):
-        self.path, self._waiting = path, []
-        path.mkdir()
-        for table in {"customers", "orders"} - set(streamed):
-            (path / file_name(table)).symlink_to(f"{source}/{file_name(table)}")
-        for name in map(file_name, streamed):
-            (path / name).mkdir()
-            rows = pq.read_table(f"{source}/{name}")
-            order = random.Random(0).sample(range(len(rows)), len(rows))
-            self._waiting.append((name, [rows.take(order[n::portions]) for n in range(portions)]))
-
-    def land(self):
-        for name, portions in self._waiting:
-            pq.write_table(portions.pop(), self.path / name / f"{len(portions)}.parquet")
-
-
 def crash_at_commit(patch, committed: bool):
     commit = Warehouse.commit
 
@@ -117,6 +98,33 @@ def test_a_place_disappears_with_its_last_delivered_order(spark, warehouse, deli
         assert tuples(mart.select("state", "city", "qty_orders")) == wanted
 
 
+@pytest.mark.parametrize("pace", [ONE_FILE, Pace()], ids=["one by one", "together"])
+def test_loose_csv_files_count_by_their_time_and_survive_a_crash(spark, warehouse, tmp_path, pace):
+    # Made-up damage for the test: a broken header, a stray quote and an unclosed one.
+    files = [
+        ['header"', "first,c,created,,,,,"],
+        ["header", 'bad,c,5" nail,,,,,', "o,c,approved,,,,,"],
+        ["header", 'cut,"c', "o,c,delivered,,,,,", 'long,c,"two\nlines",,,,,'],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run(*numbers):
+        for number in numbers:
+            path = inbox / f"orders-{9 - number}.csv"
+            path.write_text("\n".join(files[number]))
+            os.utime(path, (time.time() - 100 + 10 * number,) * 2)
+        return ingest.stream_csv_ingest(spark, str(inbox), warehouse.location, pace)
+
+    run(0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_at_commit(patch, committed=True)
+        run(1, 2)
+    statuses = dict(tuples(run().select("order_id", "order_status")))
+    assert statuses == {"first": "created", "o": "delivered", "long": "two\nlines"}
+    assert tuples(warehouse.read("quarantine_csv").select("reason")) == [("quoting",)] * 2
+
+
 def test_a_polling_stream_takes_files_until_it_is_stopped(spark, warehouse, deliver, tmp_path):
     inbox = tmp_path / "inbox"
     land(deliver, inbox, "order_items", row("o", 1))
