@@ -87,7 +87,7 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _run_load(
     spark: SparkSession, arguments: argparse.Namespace, target: LoadTarget, policy: Policy
 ) -> bool:
-    """Report what is new, and what the newest batch lacks: an old failure doesn't fail every run."""
+    """Report what is new or wrong with the newest batch: an old failure doesn't fail every run."""
     known = {(o.table_name, o.batch_no, o.edition, o.status) for o in load_history(target)}
     try:
         if arguments.typed:

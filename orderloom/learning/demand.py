@@ -25,8 +25,8 @@ SHARE_DECAY = 0.98
 WEEKS_PER_YEAR = 52
 # The power of last year's ratio to the trend that is expected to come again.
 SEASON_TRUST = 0.5
-# An order's weight grows with its lines at first, and levels off smoothly towards this many.
-BULK_LINES = 20
+# The lines of an order of this size count half, and those of far larger ones next to nothing.
+BULK_LINES = 40
 # A week that is this many typical deviations off the trend has half the say in it.
 OUTLIER_SCALE = 3
 REWEIGHTINGS = 10
@@ -85,8 +85,9 @@ def category_demand_forecast(
 def _weekly_units(staging: Staging, first_week: date) -> DataFrame:
     """The `units` per category and `week`, from 0 at `first_week`, and their damped `demand`."""
     week = F.floor(F.datediff(date_of("purchased_at"), F.lit(first_week)) / 7).cast("int")
-    lines = materialize(staging.lines("order_id", "product_id").groupBy("order_id", "product_id").count())
-    damping = (1 + (F.sum("count") / BULK_LINES) ** 4) ** -0.25
+    lines = staging.lines("order_id", "product_id")
+    lines = materialize(lines.groupBy("order_id", "product_id").count())
+    damping = 1 / (1 + (F.sum("count") / BULK_LINES) ** 4)
     orders = staging.orders("order_id", "purchased_at").select("order_id", week.alias("week"))
     orders = orders.join(lines.groupBy("order_id").agg(damping.alias("damping")), "order_id")
     return (

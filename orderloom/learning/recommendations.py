@@ -1,8 +1,8 @@
 """Product recommendations from what all buyers bought.
 
 The model is a set of ranked lists. Each product has one of its companions: the products that two or
-more of its buyers have bought as well, in any of their orders. One more list ranks the best sellers.
-A product's score for a buyer is the highest that any of their lists gives it.
+more of its buyers have bought as well, in any of their orders. One more list ranks the best
+sellers. A product's score for a buyer is the highest that any of their lists gives it.
 
 No buyer is scored against the whole catalogue. Someone who owns k products finds their best ten
 within the first 10 + k entries of each list, so reading that far gives the exact result.
@@ -80,7 +80,8 @@ def recommend(
 def _companions(members: DataFrame) -> DataFrame:
     """The share of the `subject`'s buyers who also own another product."""
     both_ways = "stack(2, item, partner, item_baskets, partner, item, partner_baskets)"
-    together = repeated_pairs(members).selectExpr(f"{both_ways} AS (subject, other, buyers)", "shared")
+    together = repeated_pairs(members)
+    together = together.selectExpr(f"{both_ways} AS (subject, other, buyers)", "shared")
     return together.selectExpr(
         "'bought_together' AS reason",
         "subject",
@@ -108,7 +109,9 @@ def _read_lists(buyers: DataFrame, owned: DataFrame, entries: DataFrame, top: in
     buyer, depth = "customer_unique_id", F.col("size") + top
     lengths = entries.where("position = 1 AND reason = 'bought_together'")
     of_products = lookup(
-        owned.withColumnRenamed("product_id", "subject"), lengths.select(*_LIST, "group_size"), "subject"
+        owned.withColumnRenamed("product_id", "subject"),
+        lengths.select(*_LIST, "group_size"),
+        "subject",
     ).select(buyer, *_LIST, F.least("group_size", depth).alias("depth"))
     of_all = buyers.join(owned.groupBy(buyer).count(), buyer, "left").selectExpr(
         buyer, "'best_seller' AS reason", "'' AS subject", f"coalesce(count, 0) + {top} AS depth"

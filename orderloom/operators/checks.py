@@ -63,7 +63,7 @@ def unique(relation: str, column: str) -> Check:
 
 
 def relationships(relation: str, column: str, parent: str, field: str | None = None) -> Check:
-    """Fails for each row whose non-null value is not in the parent's `field`, by default `column`."""
+    """Fails for each row whose non-null value is not in the parent's `field`, or same column."""
     return Check(relation, column, "relationships", parent, field or column)
 
 
@@ -97,7 +97,10 @@ def detailed_results(
     return (
         found.union(small_frame(found.sparkSession, declared, f"{_TEST_DDL}, failures bigint"))
         .groupBy(*TEST_KEY, *LINK)
-        .agg(F.sum("failures").alias("failures"), F.expr("count_if(failures > 0) AS failing_values"))
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.count_if(F.col("failures") > 0).alias("failing_values"),
+        )
         .withColumn("passed", F.col("failures") == 0)
     )
 
@@ -142,7 +145,7 @@ def _failing(checks: Sequence[Check], relations: Relations, origins: Origins) ->
         .agg(F.expr(f"array({copies}) AS copies"))
     )
     declared = (
-        (*_identity(c), sides[0].domain, slots[sides[0]], slots[sides[-1]], list(map(str, c.values)))
+        (*_identity(c), sides[0].domain, slots[sides[0]], slots[sides[-1]], [*map(str, c.values)])
         for c, sides in read.items()
     )
     declared = small_frame(counts.sparkSession, declared, _DECLARED_DDL)

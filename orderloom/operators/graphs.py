@@ -50,10 +50,10 @@ def basket_communities(members: DataFrame) -> DataFrame:
 
     Two items are linked by the number of baskets that they share, and every membership counts. Each
     group finds the one with which it has the most weight beyond chance, and joins it if that is the
-    larger. Pairs are not formed: a basket puts forward the few groups that it means the most to, and
-    its other groups are weighed against these. A weight may so come out too low, but never too high.
-    The nominees double while the groups halve, and merging ends only when all have been put forward
-    and no two groups gain by it.
+    larger. Pairs are not formed: a basket puts forward the few groups that it means the most to,
+    and its other groups are weighed against these. A weight may so come out too low, but never too
+    high. The nominees double while the groups halve, and merging ends only when all have been put
+    forward and no two groups gain by it.
     """
     total_degree = float(members.agg(F.sum(F.col("size") - 1)).first()[0] or 1)
     members = members.selectExpr("basket", "size", "item AS node", "1L AS items")

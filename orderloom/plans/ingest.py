@@ -114,7 +114,7 @@ def changed_keys(spark: SparkSession, folder: str, location: str | None = None)
     before = {table: target.writer(table).stored for table in TABLES.values()}
     load_csv(spark, folder, target)
     versions = ((table, old, target.writer(table).stored) for table, old in before.items())
-    changes = (_changes(table, old, new) for table, old, new in versions if old.folders != new.folders)
+    changes = (_changes(t, old, new) for t, old, new in versions if old.folders != new.folders)
     return functools.reduce(DataFrame.union, changes, small_frame(spark, [], CHANGES_DDL))
 
 

@@ -62,9 +62,9 @@ class PendingLoad:
 class Loader:
     """Loads `deliveries` into `target`. Running it again, or after a stop, is always safe.
 
-    A table passes over a batch only if it has loaded it from the very same files. Failed and skipped
-    batches, and those with a mended or added file, are judged anew. A key keeps the values of the
-    highest batch that brought it, and no row is ever deleted.
+    A table passes over a batch only if it has loaded it from the very same files. Failed and
+    skipped batches, and those with a mended or added file, are judged anew. A key keeps the values
+    of the highest batch that brought it, and no row is ever deleted.
     """
 
     target: LoadTarget
@@ -144,7 +144,9 @@ class Loader:
         earlier = earlier or self._last_loads(with_upstream([table]))
         return Staged(rows, table, batches, functools.partial(self._find_parents, earlier))
 
-    def _find_parents(self, earlier: Mapping[str, int], rows: DataFrame, parent: Table) -> DataFrame:
+    def _find_parents(
+        self, earlier: Mapping[str, int], rows: DataFrame, parent: Table
+    ) -> DataFrame:
         in_time = F.col("known.first_batch") <= F.col(BATCH)
         if self.deliveries.stored_parents_count:
             in_time |= F.col("known.first_load") <= earlier[parent.name]

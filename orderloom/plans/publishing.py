@@ -1,4 +1,4 @@
-"""The models as lasting views in a catalog database, for sessions that know nothing of this library."""
+"""The models as lasting views in a catalog database, for sessions that lack this library."""
 
 from __future__ import annotations
 

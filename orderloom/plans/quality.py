@@ -104,9 +104,15 @@ def check_marts(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(MART_CHECKS, _models(spark, folder)).withColumnRenamed("relation", "model")
 
 
-def check_links(spark: SparkSession, folder: str, links: Sequence[Check] = LINK_CHECKS) -> DataFrame:
+def check_links(
+    spark: SparkSession, folder: str, links: Sequence[Check] = LINK_CHECKS
+) -> DataFrame:
     """Test links between any columns of tables and models: the rows and values without a parent."""
-    names = {"relation": "child_table", "column_name": "child_column", "failing_values": "missing_values"}
+    names = {
+        "relation": "child_table",
+        "column_name": "child_column",
+        "failing_values": "missing_values",
+    }
     return detailed_results(links, _models(spark, folder)).drop("test").withColumnsRenamed(names)
 
 
@@ -127,6 +133,8 @@ def _models(spark: SparkSession, folder: str) -> Relations:
     def model(name: str, columns: Sequence[str]) -> DataFrame:
         if name in MARTS:
             return MARTS[name].over(spark, as_marts_read_it)
-        return staging.table(TABLES[name], columns) if name in TABLES else staging.model(name, columns)
+        if name in TABLES:
+            return staging.table(TABLES[name], columns)
+        return staging.model(name, columns)
 
     return model

@@ -47,7 +47,8 @@ def _totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def _absorb(update: Update, arrivals: dict[str, DataFrame]) -> DataFrame:
     """Merge newly delivered rows into the stored ones and their totals, and return the new mart."""
     warehouse, spark = update.warehouse, update.warehouse.spark
-    touched = arrivals["order_items"].select("order_id").union(arrivals["orders"].select("order_id"))
+    touched = arrivals["order_items"].select("order_id")
+    touched = touched.union(arrivals["orders"].select("order_id"))
     is_filled = TOTALS_TABLE in warehouse.table_names()
     touched = update.scratch.store(touched.distinct()) if is_filled else None
 

@@ -101,7 +101,8 @@ def _account(warehouse: Warehouse, erased: dict[str, DataFrame]) -> DataFrame:
     def owned_rows(table: Table) -> DataFrame:
         link = "order_id" if "order_id" in table.types else "customer_id"
         counts = warehouse.read(table.name).groupBy(link).count()
-        return counts.join(erased[link], link).select(BUYER, F.col("count").alias(ERASED_COUNTS[table]))
+        owned = counts.join(erased[link], link)
+        return owned.select(BUYER, F.col("count").alias(ERASED_COUNTS[table]))
 
     unite = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
     parts = functools.reduce(unite, map(owned_rows, ERASED_COUNTS), erased[BUYER])

@@ -26,8 +26,8 @@ def sales_star_schema(spark: SparkSession, folder: str, location: str | None = N
     """Store `dim_customer`, `dim_product`, `dim_seller`, `dim_date` and the facts; return these.
 
     There is one fact per order line. Members are numbered from 1 by the delivery that first brought
-    them, then by id, so later deliveries renumber nothing; days are YYYYMMDD. Each dimension's key 0
-    stands for whatever is null or unknown. All five tables are replaced in one commit.
+    them, then by id, so later deliveries renumber nothing; days are YYYYMMDD. Each dimension's key
+    0 stands for whatever is null or unknown. All five tables are replaced in one commit.
     """
     warehouse, deliveries = Warehouse.at(spark, location), TypedDeliveries(spark, folder)
     staging = Staging(spark, folder)
@@ -37,11 +37,15 @@ def sales_star_schema(spark: SparkSession, folder: str, location: str | None = N
 
         def write_dimension(name: str) -> StoredTable:
             rows = _days(orders) if name == "date" else _members(deliveries, name, DIMENSIONS[name])
-            unknown = small_frame(spark, [(UNKNOWN, *[None] * len(rows.columns[1:]))], rows.schema.toNullable())
+            blanks = [None] * len(rows.columns[1:])
+            unknown = small_frame(spark, [(UNKNOWN, *blanks)], rows.schema.toNullable())
             return warehouse.define(f"dim_{name}", rows.schema).replace(rows.union(unknown))
 
         dimensions = in_parallel(spark, write_dimension, [*DIMENSIONS, "date"])
-        keys = {n: table.read().select(f"{n}_id", f"{n}_key") for n, table in zip(DIMENSIONS, dimensions)}
+        keys = {
+            name: table.read().select(f"{name}_id", f"{name}_key")
+            for name, table in zip(DIMENSIONS, dimensions)
+        }
         facts = _facts(staging.lines(), orders, keys)
         warehouse.commit(*dimensions, warehouse.define(FACT_TABLE, facts.schema).replace(facts))
     return warehouse.read(FACT_TABLE)
@@ -72,7 +76,8 @@ def _date_key() -> Column:
 
 def _facts(lines: DataFrame, orders: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     orders = lookup(orders, keys["customer"], "customer_id", "left")
-    lines = lookup(lines, orders.select("order_id", "customer_key", _date_key()), "order_id", "left")
+    orders = orders.select("order_id", "customer_key", _date_key())
+    lines = lookup(lines, orders, "order_id", "left")
     for name in ("product", "seller"):
         lines = lookup(lines, keys[name], f"{name}_id", "left")
     links = [f"{name}_key" for name in (*DIMENSIONS, "date")]

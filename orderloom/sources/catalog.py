@@ -44,7 +44,7 @@ class CatalogDatabase:
         self._drop_parts(present - set(parts))
 
     def show_views(self, views: Mapping[str, str], tables: Iterable[str]) -> None:
-        """Create or replace views, in order, whose SQL names `tables` and earlier views in braces."""
+        """Create or replace views, whose SQL names `tables` and earlier views in braces."""
         names = {name: f"{self.name}.{name}" for name in (*tables, *views)}
         for view, sql in views.items():
             self._replace_view(view, sql.format(**names))

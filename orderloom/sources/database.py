@@ -89,7 +89,7 @@ class Database:
                 raise ValueError(f"The database's table {table.name} lacks the columns {lacking}.")
 
     def read(self, table: Table, after_load: int = 0) -> DataFrame:
-        """The rows written since the table's load `after_load`, over several connections at once."""
+        """The rows written since the table's load `after_load`, over several connections."""
         return self._scan(table).where(F.col("last_load") > after_load).select(*table.columns)
 
     def look_up(self, rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
@@ -104,7 +104,7 @@ class Database:
         return DatabaseWriter(self, table)
 
     def bounded_types(self, table: Table) -> dict[str, str]:
-        """The database types of the text columns that have a limit: keys, foreign keys and states."""
+        """The database types of the text columns with a limit: keys, foreign keys and states."""
         keys = (column for column in (*table.key, *table.parents) if table.types[column] == TEXT)
         limits = dict.fromkeys(keys, MAX_KEY_LENGTH) | dict(table.max_lengths)
         # Derby measures text in UTF-16 units, of which a character may take two.
@@ -112,7 +112,7 @@ class Database:
         return {column: f"VARCHAR({units * limit})" for column, limit in limits.items()}
 
     def write(self, rows: DataFrame, name: str, types: Mapping[str, str]) -> None:
-        """Create the database table `name`, with some column `types`, and fill it from executors."""
+        """Create the table `name`, with some column `types`, and fill it from the executors."""
         declared = ", ".join(f"{column} {kind}" for column, kind in types.items())
         options = {"createTableColumnTypes": declared, "batchsize": "10000"}
         rows.write.jdbc(self.url, name, properties={**self.credentials, **options})
@@ -216,7 +216,8 @@ class DatabaseWriter:
         same_key = " AND ".join(f'{stage}."{column}" = {name}."{column}"' for column in key)
         staged = {column: f'"{column}"' for column in (*key, *values)}
         staged |= {column: f'CAST("{column}" AS {kind})' for column, kind in self._types.items()}
-        news = ", ".join(f'"{c}" = (SELECT {staged[c]} FROM {stage} WHERE {same_key})' for c in values)
+        source = f"FROM {stage} WHERE {same_key}"
+        news = ", ".join(f'"{column}" = (SELECT {staged[column]} {source})' for column in values)
         return [
             f"CREATE UNIQUE INDEX {stage}_key ON {stage} ({_quoted(key)})",
             f"UPDATE {name} SET {news} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})",

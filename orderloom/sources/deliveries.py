@@ -98,7 +98,7 @@ class TypedDeliveries:
 
     def batches(self, tables: Iterable[Table]) -> list[int]:
         stamps = {table.name: {} for table in tables}
-        files = (self.rows(TABLES[name]).select(F.lit(name), BATCH, file_stamp()) for name in stamps)
+        files = (self.rows(TABLES[n]).select(F.lit(n), BATCH, file_stamp()) for n in stamps)
         for name, batch_no, stamp in sorted(
             functools.reduce(DataFrame.union, files).distinct().collect()
         ):

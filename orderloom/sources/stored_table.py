@@ -82,7 +82,7 @@ class StoredTable:
         return self._living(self._newest(versions))
 
     def look_up(self, rows: DataFrame, value: str, alias: str) -> DataFrame:
-        """Add to `rows`, as `alias`, the SQL `value` of their key's row; null for an unknown key."""
+        """Add to `rows`, as `alias`, the SQL `value` of their key's row; null if it has none."""
         if not self.buckets or len(self.folders) < 2:
             stored = self.read_whole().selectExpr(*self.key, f"{value} AS {alias}")
             return rows.join(stored, list(self.key), "left")

@@ -75,10 +75,10 @@ class Update:
         """Merge `arrivals` into a table with one row per key.
 
         `combine` reduces rows to one per key, and must not care in which order or portions it gets
-        them. It is applied to the arrivals, and then to those with the stored rows of their keys.
-        A `large` table, one that grows with the data, is bucketed and must not have null keys.
-        With `group_by`, a part of the key, the change covers all rows of the groups that it touches,
-        or of the `touched` ones, which must include those.
+        them. It is applied to the arrivals, and then to those with the stored rows of their keys. A
+        `large` table, one that grows with the data, is bucketed and must not have null keys. With
+        `group_by`, a part of the key, the change covers all rows of the groups that it touches, or
+        of the `touched` ones, which must include those.
         """
         rows = combine(arrivals)
         buckets = self.warehouse.buckets if large else 0

@@ -147,7 +147,7 @@ class Warehouse:
             return {name: self.spark.table(name) for name in views}
 
     def drop_views(self) -> None:
-        """Drop all views, also published ones, before a change of columns that they wouldn't survive."""
+        """Drop all views, also published ones, before a change of columns that would break them."""
         with _COMMIT_LOCK:
             old = self._state()
             if old["views"] or old["notes"].get("published"):
@@ -188,7 +188,7 @@ class Warehouse:
             if (catalog := CatalogDatabase(self.spark, database)).exists():
                 yield catalog, shown
             else:
-                log.warning("This session's catalog lacks %s, so its views are not updated.", database)
+                log.warning("This session's catalog lacks %s; its views are not updated.", database)
 
     def _unregister(self, state: dict) -> None:
         for catalog, shown in self._publications(state):

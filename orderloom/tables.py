@@ -18,7 +18,7 @@ TIME = "timestamp_ntz"
 BATCH = "batch_no"
 FIRST_BATCH = "first_batch"
 # What a load stores with each row: the batch that brought its key, that same number before the
-# row was last written, the batch of its values, and the table's loads that inserted and last wrote it.
+# row was last written, the batch of its values, and the loads that inserted and last wrote it.
 BOOKKEEPING = (FIRST_BATCH, "former_batch", "last_batch", "first_load", "last_load")
 
 

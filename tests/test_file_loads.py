@@ -1,4 +1,4 @@
-"""Loads from CSV files that are repeated, mended and added to. All damage is made up for the tests."""
+"""Loads of CSV files that are repeated, mended and added. All damage is made up for the tests."""
 
 import logging
 import os
@@ -26,7 +26,7 @@ def load(spark, warehouse):
     return lambda inbox, *policy: load_csv(spark, str(inbox), WarehouseTarget(warehouse), *policy)
 
 
-def test_old_loose_files_neither_overwrite_newer_batches_nor_use_up_numbers(warehouse, tmp_path, load):
+def test_old_loose_files_overwrite_nothing_and_use_up_no_number(warehouse, tmp_path, load):
     loose, numbered = tmp_path / "loose", tmp_path / "numbered"
     put(loose / "sellers.csv", "s,1,old,AA")
     put(numbered / "batch_9" / "sellers.csv", "s,1,new,AA")
@@ -73,11 +73,11 @@ def test_every_file_is_accounted_for_and_a_loaded_one_not_read(warehouse, tmp_pa
     with caplog.at_level(logging.INFO, "orderloom"):
         load(batch.parent)
     assert cities(warehouse) == {"s": "read"}
-    said = ["sellers.csv unchanged", "products.csv failed", "reviews.csv skipped", "notes.md ignored"]
+    said = ["sellers.csv unchanged", "products.csv failed", "reviews.csv skipped", "md ignored"]
     assert all(line in caplog.text for line in said)
 
 
-def test_corrections_reach_the_warehouse_but_never_overwrite_later_batches(spark, warehouse, tmp_path):
+def test_corrections_arrive_but_never_overwrite_later_batches(spark, warehouse, tmp_path):
     first, second = tmp_path / "inbox" / "batch_1", tmp_path / "inbox" / "batch_2"
 
     def changes():

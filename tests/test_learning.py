@@ -131,7 +131,10 @@ def test_the_forecast_holds_when_one_past_order_has_a_third_of_all_lines(spark,
     skewed.write.parquet(str(tmp_path / file_name("order_items")))
 
     error = F.sum(F.abs(F.col("actual_items") - F.col("forecast_items")))
-    plain, bent = (category_demand_forecast(spark, f).agg(error).first()[0] for f in (large, tmp_path))
+    plain, bent = (
+        category_demand_forecast(spark, str(folder)).agg(error).first()[0]
+        for folder in (large, tmp_path)
+    )
     assert bent == pytest.approx(plain, rel=0.01)
 
 
@@ -311,17 +314,19 @@ def test_communities_cover_every_product_with_a_neighbour(spark, folders, data):
     assert all(p.community_size == sizes[p.community_id] for p in found)
     assert all(p.community_id <= p.product_id for p in found)
     if data == "sample":
-        assert_no_merge_raises_modularity(folders[data], {p.product_id: p.community_id for p in found})
+        community = {product.product_id: product.community_id for product in found}
+        assert_no_merge_raises_modularity(folders[data], community)
 
 
 def assert_no_merge_raises_modularity(folder, community):
     """Checked on the whole network, in which a pair weighs as many as the orders that it shares."""
     baskets = with_models(folder, "stg_order_items").sql(
-        "SELECT list(DISTINCT product_id) FROM stg_order_items WHERE product_id NOTNULL GROUP BY order_id"
+        """SELECT list(DISTINCT product_id) FROM stg_order_items
+           WHERE product_id IS NOT NULL GROUP BY order_id"""
     )
     pairs = (pair for (basket,) in baskets.fetchall() for pair in itertools.permutations(basket, 2))
     weights = Counter((community[a], community[b]) for a, b in pairs)
     degrees, total = Counter(a for a, _ in weights.elements()), weights.total()
-    gains = {(a, b): w / total - degrees[a] * degrees[b] / total**2 for (a, b), w in weights.items()}
+    gains = {(a, b): (w - degrees[a] * degrees[b] / total) / total for (a, b), w in weights.items()}
     assert sum(gain for (a, b), gain in gains.items() if a == b) > 0.3
     assert max(gain for (a, b), gain in gains.items() if a != b) <= 1e-12

@@ -73,7 +73,8 @@ def test_source_tests_scan_each_table_once(spark, folders):
 def test_source_and_staging_tests_share_one_scan_of_each_table(spark, folders):
     deliveries = TypedDeliveries(spark, folders["sample"])
     checks = quality.SOURCE_CHECKS + quality.STAGING_CHECKS
-    results = run_checks(checks, lambda name, _: deliveries.rows(TABLES[name]), build.STAGING_ORIGINS)
+    tables = {name: deliveries.rows(table) for name, table in TABLES.items()}
+    results = run_checks(checks, lambda name, _: tables[name], build.STAGING_ORIGINS)
     assert plan_of(results).count("FileScan") == 8
 
 
@@ -94,7 +95,7 @@ def test_arriving_orders_find_their_place_without_a_customer_shuffle(spark, ware
     assert "Exchange" not in above_scan
 
 
-def test_a_refresh_finds_the_lines_of_touched_orders_without_shuffling_any(spark, warehouse, deliver):
+def test_a_refresh_shuffles_no_stored_lines(spark, warehouse, deliver):
     warehouse.reset(buckets=8)
     folder = deliver(order_items=[row("o", n, batch_no=n) for n in (1, 2)])
     for batch_no in (1, 2):
@@ -136,7 +137,8 @@ def test_a_bucketed_table_is_not_shuffled_to_look_up_keys(spark, warehouse, deli
         asked = spark.range(4).selectExpr("'c' || id AS customer_id")
         dated = loader.target.look_up(asked, CUSTOMERS, ["first_batch"])
         assert shuffles(dated) == 1
-        assert dict(dated.select("customer_id", "known.first_batch").collect()) == {"c0": 1, "c1": 2, "c2": 3, "c3": None}
+        found = dated.select("customer_id", "known.first_batch").collect()
+        assert dict(found) == {"c0": 1, "c1": 2, "c2": 3, "c3": None}
 
 
 def test_csv_without_inner_line_breaks_is_not_shuffled(spark, tmp_path):

@@ -30,7 +30,10 @@ def files_with(warehouse, text):
 def loader(warehouse, deliver):
     folder = deliver(
         customers=[row("gone 1", "gone"), row("gone 2", "gone", batch_no=2), row("c", "stays")],
-        orders=[row("gone o", "gone 1", None, "2024-06-30 23:59:59"), row("o", "c", None, "2024-07-01")],
+        orders=[
+            row("gone o", "gone 1", None, "2024-06-30 23:59:59"),
+            row("o", "c", None, "2024-07-01"),
+        ],
         order_items=[row("gone o", 1), row("gone o", None), row("o", 1)],
         payments=[row("gone o", 1), row("gone o", 1, "voucher", batch_no=2)],
         reviews=[row("r", "gone o"), row("without order")],
@@ -56,7 +59,8 @@ def test_another_session_sees_published_views_and_later_loads(spark, warehouse,
     ]
     publish_models(spark, warehouse.location, "shop")
     reader = spark.newSession()
-    assert {view.viewName for view in reader.sql("SHOW VIEWS IN shop").collect()} == {*MODELS, *TABLES}
+    views = reader.sql("SHOW VIEWS IN shop").collect()
+    assert {view.viewName for view in views} == {*MODELS, *TABLES}
     assert tuples(reader.table("shop.sellers")) == tuples(warehouse.read("sellers"))
     reset_warehouse(spark, warehouse.location)
     assert reader.sql("SHOW TABLES IN shop").isEmpty() and files_with(warehouse, "town")
@@ -78,7 +82,7 @@ def test_erasure_is_one_commit_and_leaves_no_row_in_any_file(spark, warehouse, l
     assert erase_buyers(spark, warehouse.location, CUTOFF).buyers.isEmpty()
 
 
-def test_folders_of_earlier_runs_are_reported_and_not_removed(spark, warehouse, loader, monkeypatch):
+def test_folders_of_earlier_runs_are_only_reported(spark, warehouse, loader, monkeypatch):
     monkeypatch.setattr(stored_table, "_own_folders", set())
     leftovers = erase_buyers(spark, warehouse.location, CUTOFF).leftovers
     holders = {str(file.parent) for file in files_with(warehouse, "gone")}
@@ -95,6 +99,8 @@ def test_dimension_keys_stay_and_each_dimension_has_an_unknown_row(spark, wareho
     tables["sellers"] += [row("a", batch_no=2), row("m", 7, batch_no=2)]
     facts = sales_star_schema(spark, deliver(**tables), warehouse.location)
     assert tuples(facts.select("seller_key", "date_key")) == [(2, 20240228), (3, 0)]
-    assert [seller[:2] for seller in tuples(warehouse.read("dim_seller"))] == [*enumerate([None, *"mza"])]
-    assert [day[0] for day in tuples(warehouse.read("dim_date"))] == [0, 20240228, 20240229, 20240301]
+    sellers = warehouse.read("dim_seller").select("seller_key", "seller_id")
+    assert tuples(sellers) == [(0, None), (1, "m"), (2, "z"), (3, "a")]
+    days = [day[0] for day in tuples(warehouse.read("dim_date"))]
+    assert days == [0, 20240228, 20240229, 20240301]
     assert [warehouse.read(f"dim_{name}").count() for name in ("customer", "product")] == [1, 1]
