@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of (spark, docs, sf_dir) and works on all that the stage before has kept.
-`sf_dir` is the folder with the tables `documents`, `labels` and `benchmark`. All stages but the last
-return the columns that they were given, whatever their names, and nulls in them pass through. A
-null text counts as empty, long texts count whole, and no rows give no rows.
+`sf_dir` is the folder with the tables `documents`, `labels` and `benchmark`. All stages but the
+last return the columns that they were given, whatever their names, and nulls in them pass through.
+A null text counts as empty, long texts count whole, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ FINDINGS = "n_words long, hit_words array<long>, item_ids array<string>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, portion_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, portion_bytes: int = 32 << 20
 ) -> DataFrame:
     """`docs` with `n_words`, `hit_words` and `item_ids`, which replace columns of these names.
 
@@ -88,7 +88,7 @@ class _Normalised:
 
 
 class _Patterns:
-    """All windows of some items, as spans of their normalised text that begin and end in a space."""
+    """All windows of some items, as spans of their normalised text with a space at each end."""
 
     def __init__(self, items: pa.Table, window: int):
         text = _Normalised(items["text"].to_pylist())

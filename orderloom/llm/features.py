@@ -1,4 +1,4 @@
-"""Sparse feature rows, and the bounded samples of labelled texts that small models are fitted on."""
+"""Sparse feature rows, and the bounded samples of labelled texts that models are fitted on."""
 
 from __future__ import annotations
 

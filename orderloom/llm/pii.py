@@ -84,9 +84,9 @@ def fit_pii(docs: DataFrame, max_rows: int = 400, max_text_bytes: int = 20_000)
 def find_pii(docs: DataFrame, field: Field) -> DataFrame:
     """`docs` with the `pattern_spans`, and with `spans`: those and the ones that the field adds.
 
-    A span has `kind`, `start` and exclusive `end` in code points; they are ordered by start, then by
-    kind as in `LABELS`. The two columns replace any of their names; all rows and other columns stay.
-    Null and empty texts have no spans, and long ones are labelled whole.
+    A span has `kind`, `start` and exclusive `end` in code points; they are ordered by start, then
+    by kind as in `LABELS`. The two columns replace any of their names; all rows and other columns
+    stay. Null and empty texts have no spans, and long ones are labelled whole.
     """
 
     def find(texts: pa.Array) -> list:
@@ -244,7 +244,7 @@ class _GraphBuilder:
         return slice(first, len(self.tokens))
 
     def _link(self, group: list[int]) -> None:
-        """Join each mention to the one before and to the first supported one: loops, but no clique."""
+        """Join each mention to the one before and to the first supported one, in no clique."""
         hub = next((node for node in group if self._supported[node]), group[0])
         others = [node for node in group if node != hub]
         self._edges[_SKIP].extend([*((hub, node) for node in others), *zip(others, others[1:])])

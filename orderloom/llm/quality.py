@@ -42,8 +42,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, min_grade: int)
     """`docs` with `expected_grade`, the `tail_probability` of at least `min_grade`, and `keep`.
 
     A document is kept if that probability is 0.5 or more. The three columns replace any of their
-    names; all rows and other columns stay. Null, empty and blank texts get one grade, and long texts
-    count whole. Without a model, every document gets `min_grade` and is kept.
+    names; all rows and other columns stay. Null, empty and blank texts get one grade, and long
+    texts count whole. Without a model, every document gets `min_grade` and is kept.
     """
     model = model or OrdinalModel(np.array([min_grade]), np.zeros(sum(CELLS)), np.empty(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -146,12 +146,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
+    docs = read_table(spark, folder, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",

@@ -59,9 +59,10 @@ def remove_repeats(
     """Cut out every byte that a string of `length` bytes covers which also starts earlier.
 
     Earlier means in a document with a smaller `doc_id`, or further left in the same one; strings
-    are judged on the input. Each row gives `doc_id`, `n_bytes`, the maximal `removed` spans of UTF-8
-    bytes (`start`, exclusive `end`), and the bytes that are `kept`, which may end inside a character.
-    `block_bytes` and `crowd`, the count from which an anchor is spread, change no result.
+    are judged on the input. Each row gives `doc_id`, `n_bytes`, the maximal `removed` spans of
+    UTF-8 bytes (`start`, exclusive `end`), and the bytes that are `kept`, which may end inside a
+    character. `block_bytes` and `crowd`, the count from which an anchor is spread, change no
+    result.
 
     A null text is empty, and texts of any length are searched whole. Null ids come last, and rows
     with equal ids are ordered by text, so of a repeated row one copy stays. Other columns are

@@ -80,7 +80,7 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(prints: DataFrame, radius: int, tile_size: int, cell_size: int) -> DataFrame:
-    """Edges (`a`, `b`) that connect the different `fingerprint`s as all links within `radius` do."""
+    """Edges (`a`, `b`) that connect different `fingerprint`s as all links within `radius` do."""
     cells = _cells(prints.count() / cell_size, radius)
     rows = prints.select("fingerprint", F.explode(cells).alias("cell"))
     # A stratum is a cell's fingerprints of one population count. Those of two cells are far apart.
@@ -107,7 +107,7 @@ def _row_key() -> Column:
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
-    """Each document's `row` key and `fingerprint`, and the smallest key in its group as `keeper`."""
+    """Each document's `row` key and `fingerprint`, and its group's smallest key as `keeper`."""
 
     def fingerprints(texts: pa.Array) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
@@ -140,7 +140,8 @@ def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for visitors, hosts in zip(batch["visitors"], batch["prints"]):
             left, right = visitors.values.to_numpy(), hosts.values.to_numpy()
-            near = np.flatnonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= radius)
+            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
+            near = np.flatnonzero(distances <= radius)
             pairs = np.column_stack([left[near // len(right)], right[near % len(right)]])
             if len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
                 links.append(pairs)

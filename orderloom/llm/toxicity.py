@@ -85,7 +85,7 @@ class Lexicon:
         return SparseRows(len(texts), words.owners[places], matches[places], scores)
 
     def features(self, hits: SparseRows) -> SparseRows:
-        """Damped sums of the hits' weights, by term and in all, and again of the misspelled ones."""
+        """Damped sums of the hits' weights, by term and in all, and again of misspelled hits."""
         misspelled = hits.columns % 2
         own = hits.columns - misspelled
         columns = np.stack(np.broadcast_arrays(own, self.width - 2, own + 1, self.width - 1))
@@ -224,7 +224,8 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> dict[st
     log_likelihood_ratio = toxic * F.log(precision / rate) + F.when(clean == 0, 0).otherwise(
         clean * F.log((1 - precision) / (1 - rate))
     )
-    telling = words.where((precision >= max(MIN_PRECISION, rate)) & ~F.col("text").isin(b"", _QUOTE))
+    telling = words.where(~F.col("text").isin(b"", _QUOTE))
+    telling = telling.where(precision >= max(MIN_PRECISION, rate))
     telling = telling.where(log_likelihood_ratio >= math.log1p(words.count()))
     strongest = telling.orderBy(log_likelihood_ratio.desc(), "text").limit(max_terms).collect()
     candidates = Lexicon(tuple(bytes(row.text).decode() for row in strongest), max_edits=0)

@@ -74,9 +74,10 @@ def write_archive(
 
     Among equal payloads of at least `min_revisit_bytes`, the page with the smallest id is the
     response, and the others are revisits that refer to it. A null html is empty, a null url is
-    about:blank, and signs that a URL may not hold are percent-encoded. A long page gets a long frame.
-    Null ids come last. Rows that repeat id and payload get the same record id and type. Other columns
-    are ignored, and no rows give an archive without records. An existing archive is refused.
+    about:blank, and signs that a URL may not hold are percent-encoded. A long page gets a long
+    frame. Null ids come last. Rows that repeat id and payload get the same record id and type.
+    Other columns are ignored, and no rows give an archive without records. An existing archive is
+    refused.
     """
     spark = pages.sparkSession
     ship_library(spark)

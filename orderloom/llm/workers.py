@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.scratch import shared_root
+from orderloom.session import shuffle_partitions
 from orderloom.sources.files import Location
 
 CHUNK_BYTES = 4 << 20
@@ -54,9 +55,14 @@ def unused_name() -> str:
     return f"work_{uuid.uuid4().hex}"
 
 
-def deal(rows: DataFrame, column: str, tasks: int) -> DataFrame:
-    """Send each row to the task whose number, from 0 to `tasks` - 1, is in its int `column`."""
-    return rows.repartitionById(tasks, column)
+def deal(rows: DataFrame, column: str, groups: int) -> DataFrame:
+    """Deal the groups that the int `column` numbers from 0 to tasks in turn, and so evenly.
+
+    Groups are sized for memory. How many tasks share them is left to the session's settings.
+    """
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(groups, tasks), column)
 
 
 def hash_slot(slots: int | Column, *columns: str | Column) -> Column:

@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 
 SYLLABLES = "ka lo mi nu ré sa ti vo wu zé bra cho".split()
-WORDS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=size)]
+WORDS = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=n)]
 # Names that operators use for their results or on the way to them.
 CLASHING = """
     block shard task row keep score spans label columns n_words hit_words fingerprint held_out

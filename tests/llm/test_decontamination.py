@@ -34,13 +34,15 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize("portion_bytes", [1 << 20, 700])
 def test_findings_equal_brute_force(spark, portion_bytes):
-    items = [(n, prose(f"item {n}", size)) for n, size in enumerate([2, 3, 5, 9, 10, 11, 40, 40], 7)]
+    sizes = [2, 3, 5, 9, 10, 11, 40, 40]
+    items = [(n, prose(f"item {n}", size)) for n, size in enumerate(sizes, 7)]
     items += [(1, "X"), (2, None), (3, "?!"), (None, prose("secret", 12)), (100, items[-1][1])]
     items += [(7, "a a a a a a a a a a a"), items[0]]
     rows = [(500, "a " * 3000), (501, prose("item 6", 5)), *odd_rows()]
     for doc_id in range(120):
         words = (items[doc_id % len(items)][1] or "").split()[doc_id % 4 :][: 8 + doc_id % 7]
-        rows.append((doc_id, f"{prose(doc_id, doc_id)} {',  '.join(words).title()}.{prose(-doc_id, 9)}"))
+        leak = ",  ".join(words).title()
+        rows.append((doc_id, f"{prose(doc_id, doc_id)} {leak}.{prose(-doc_id, 9)}"))
     found = find_contamination(documents(spark, rows), benchmark(spark, items), 10, portion_bytes)
     assert tuples(found, *FINDINGS) == in_order(brute_force(rows, items))
 

@@ -13,6 +13,7 @@ from tests.llm.test_packing import plain_pieces, tokenizer_file
 CLEAN = [(n, prose(n, 400)) for n in range(60)]
 JUNK = [(n, prose(n).replace(" ", "$$$ ")) for n in range(100, 120)]
 COPIES = [(200, CLEAN[0][1].replace(" ", "\n")), (201, CLEAN[1][1] + " ka")]
+ITEMS = [(1, prose("question", 30))]
 LEAKED = [(300, f"{prose(300)} {prose('question', 12)}")]
 PRIVATE, REDACTED = ([(400, f"{prose(400)} {end}")] for end in ("jo@example.org", "[EMAIL]"))
 
@@ -23,7 +24,7 @@ def write_tables(spark, folder, rows):
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
         "labels": frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()),
-        "benchmark": frame(spark, [(1, prose("question", 30))], item_id=pa.int64(), text=pa.string()),
+        "benchmark": frame(spark, ITEMS, item_id=pa.int64(), text=pa.string()),
     }
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))

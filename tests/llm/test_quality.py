@@ -34,7 +34,8 @@ def test_the_fit_recovers_weights_and_thresholds():
 
 def test_unseen_documents_get_their_grades_and_odd_ones_some_grade(spark):
     rows = [(n, spoiled(n, n % 4)) for n in range(300)] + odd_rows()
-    rated = [(n, n % 4) for n in range(200)] + [(0, 3), (None, 0), (250, None), (1000, 1), (9999, 0)]
+    rated = [(n, n % 4) for n in range(200)]
+    rated += [(0, 3), (None, 0), (250, None), (1000, 1), (9999, 0)]
     docs = documents(spark, rows)
     graded = grade_documents(docs, fit_quality(docs, ratings(spark, rated)), min_grade=2).collect()
     assert len(graded) == len(rows)

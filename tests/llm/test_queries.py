@@ -21,7 +21,8 @@ def folder(data_root):
 
 
 def rows_of(folder, table="documents", columns=("doc_id", "text")):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*rows.to_pydict().values()))
 
 
 def digest(parts):

@@ -45,7 +45,8 @@ def test_merged_transforms_are_the_sorted_suffixes_with_their_common_prefixes(sh
     rows, common = bwt.merge(transforms, depth)
     merged = [suffixes[row] for row in rows]
     assert merged == sorted(suffixes)
-    assert common.tolist() == [0, *(len(os.path.commonprefix(p)) for p in itertools.pairwise(merged))]
+    prefixes = map(os.path.commonprefix, itertools.pairwise(merged))
+    assert common.tolist() == [0, *map(len, prefixes)]
 
 
 @pytest.mark.parametrize("length, crowd", [(100, 4096), (100, 3), (23, 6), (8, 50)])
@@ -54,7 +55,8 @@ def test_removal_equals_brute_force(spark, length, crowd):
     rows = [(900, "ab " * 400), (901, shared + "!" + shared), (902, "a" * 101), *odd_rows()]
     for doc_id in range(80):
         start, size = generator.randrange(300), generator.choice([0, 60, 92, 95, 99, 130, 300])
-        rows.append((doc_id, prose(doc_id % 70, 20) + shared[start : start + size] + prose(-doc_id, 3)))
+        text = prose(doc_id % 70, 20) + shared[start : start + size] + prose(-doc_id, 3)
+        rows.append((doc_id, text))
     result = remove_repeats(documents(spark, rows), length, block_bytes=20_000, crowd=crowd)
     assert found(result) == in_order(brute_force(rows, length))
 
@@ -64,7 +66,8 @@ def test_exactly_the_length_counts_and_matches_stay_inside_documents(spark):
     rows = [(1, text[:50]), (2, text[50:100]), (3, text), (4, text[:99]), (5, text[:100])]
     rows += [(n, text) for n in range(6, 40)]
     result = {row[0]: row[2] for row in found(remove_repeats(documents(spark, rows)))}
-    assert result == {1: [], 2: [], 3: [], 4: [], 5: [[0, 100]]} | {n: [[0, 200]] for n in range(6, 40)}
+    copies = dict.fromkeys(range(6, 40), [[0, 200]])
+    assert result == {1: [], 2: [], 3: [], 4: [], 5: [[0, 100]]} | copies
 
 
 def test_no_rows_give_no_rows(spark):

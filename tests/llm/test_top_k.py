@@ -68,4 +68,5 @@ def test_quantizing_rounds_down_and_leaves_out_broken_embeddings(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none).collect() == top_inner_products(none, some).collect() == []
+    assert top_inner_products(some, none).collect() == []
+    assert top_inner_products(none, some).collect() == []

@@ -20,7 +20,8 @@ SPELLINGS = st.text("abé", max_size=6)
 def distance(a, b):
     if not a or not b:
         return len(a + b)
-    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    replaced = distance(a[1:], b[1:]) + (a[0] != b[0])
+    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, replaced)
 
 
 def labels(spark, rows):
@@ -32,7 +33,8 @@ def model(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)}") for n in range(90)]
     rows += [(n, f"nitwit dunce blockhead rhubarb {n}") for n in range(90, 110)]
     rows += [(n, prose(n) + " dance" * (n % 20 == 0)) for n in range(110, 500)] + odd_rows()
-    marks = [(n, int(n < 110)) for n in range(500)] + [(None, 1), (1000, 0), (1001, None), (1007, 0)]
+    marks = [(n, int(n < 110)) for n in range(500)]
+    marks += [(None, 1), (1000, 0), (1001, None), (1007, 0)]
     return fit_toxicity(documents(spark, rows), labels(spark, marks), known_terms=["Dimwit"])
 
 
@@ -42,7 +44,8 @@ def test_the_automaton_finds_the_closest_term_within_its_budget(budgets, words):
     lexicon = FuzzyLexicon(budgets)
     for word in words:
         near = [(distance(word, term), term) for term in budgets]
-        assert lexicon.closest(word) == min((n for n in near if n[0] <= budgets[n[1]]), default=None)
+        allowed = [(edits, term) for edits, term in near if edits <= budgets[term]]
+        assert lexicon.closest(word) == min(allowed, default=None)
 
 
 def test_the_lexicon_has_the_insults_but_not_the_other_words_of_copies(model):
@@ -51,8 +54,8 @@ def test_the_lexicon_has_the_insults_but_not_the_other_words_of_copies(model):
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
-    abuse = ["What a NITWIT!", "you n1tw1t", "you nitwitt", "you bl*ckhed", "ka,dunce$$$", "a dimwit"]
-    abuse += ['"ka" nitwit "lo"']
+    abuse = ["What a NITWIT!", "you n1tw1t", "you nitwitt", "you bl*ckhed", "ka,dunce$$$"]
+    abuse += ["a dimwit", '"ka" nitwit "lo"']
     clean = ["we dance", 'the sign read "nitwit" in red', "« dunce »", "a pupil was called a dunce"]
     rows = [*enumerate(abuse), *enumerate(clean, 100), *odd_rows()]
     scored = score_toxicity(documents(spark, rows), model).collect()

@@ -48,7 +48,8 @@ def test_every_page_comes_back_as_a_response_or_a_revisit_of_one(spark, archive)
     for r in records:
         response = by_id[r.refers_to or r.record_id]
         referred = r.refers_to and response.page_id
-        found.append((r.page_id, bytes(response.payload), r.payload_digest, r.record_type, referred))
+        payload = bytes(response.payload)
+        found.append((r.page_id, payload, r.payload_digest, r.record_type, referred))
     assert in_order(found) == in_order(plain_records((n, html) for n, _, html in PAGES))
     urls = {record.page_id: record.url for record in records}
     assert urls[70] == "http://example.org/%C3%A4%20b%0D%0AWARC-Type:%20x"
