@@ -4,15 +4,18 @@ import hashlib
 import math
 import zlib
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.crosscheck import duckdb_sql
 from orderloom.llm import queries
 from tests.llm import test_decontamination, test_repeats, test_simhash, test_top_k
 from tests.llm.samples import in_order, tuples
 from tests.llm.test_packing import assert_gapless, plain_pieces, tokenizer_file
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_warc import plain_records
+from tests.support import assert_same
 
 
 @pytest.fixture
@@ -97,3 +100,11 @@ def test_benchmark_contamination(spark, folder):
     counts = "n_words:bigint n_hit:bigint n_items:bigint"
     schema = f"doc_id:bigint {counts} items_sha256:string contaminated:boolean"
     assert_report(queries.benchmark_contamination(spark, folder), schema, wanted)
+
+
+@pytest.mark.parametrize("report", [queries.nearest_vectors, queries.benchmark_contamination])
+def test_reports_match_their_statements(spark, folder, report):
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark", "embeddings"):
+        connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    assert_same(report(spark, folder), connection.sql(duckdb_sql(report.__name__)).to_arrow_table())
