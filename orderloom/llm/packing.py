@@ -7,29 +7,21 @@ by a greedy matching. The smaller ones then go, longest first, into the tightest
 from __future__ import annotations
 
 import bisect
-import functools
-import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import as_lists, offsets_of, places_within, split_words
+from orderloom.llm.arrays import offsets_of, places_within
+from orderloom.llm.encoding import ID_BYTES, as_bytes, shared_encoder
 from orderloom.llm.workers import chunks, deal, hash_slot, ship_library, unused_name, utf8
 from orderloom.scratch import materialize
 
-ID = np.dtype("<u4")
-CACHED_WORDS = 1_200_000
-CACHED_WORD_BYTES = 16 << 20
-WORDS_PER_CALL = 1000
-
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
@@ -44,10 +36,10 @@ def token_pieces(
     spark = docs.sparkSession
     ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID).tobytes()
+    end = as_bytes([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"]):
@@ -149,11 +141,11 @@ class _BySize:
 
 
 def _as_pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
-    totals = np.array([len(ids) for ids in encoded]) // ID.itemsize
+    totals = np.array([len(ids) for ids in encoded]) // ID_BYTES
     counts = -(-totals // capacity)
     owner, piece = np.repeat(np.arange(len(encoded)), counts), places_within(counts)
     lengths = np.minimum(totals[owner] - piece * capacity, capacity)
-    offsets = (ID.itemsize * offsets_of(lengths)).astype(np.int32)
+    offsets = (ID_BYTES * offsets_of(lengths)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(encoded))]
     return pa.record_batch(
         {
@@ -164,54 +156,3 @@ def _as_pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.Rec
             "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
         }
     )
-
-
-class _Encoder:
-    """A tokenizer that encodes each word only once, if white space does nothing but part words."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._words: dict[bytes, bytes] = {}
-        self._word_bytes = 0
-        probe = b" It's  2 o'clock,\n\tso\r\ngo. "
-        specials = self._tokenizer.get_added_tokens_decoder()
-        self._mark = next((token.content.encode() for token in specials.values()), None)
-        by_word = b"".join(self._encode_whole(probe.split()))
-        self._wordwise = self._mark is not None and [by_word] == self._encode_whole([probe])
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._wordwise:
-            return self._encode_whole(texts.to_pylist())
-        codes, owners, vocabulary = split_words(texts)
-        by_word = pa.array(self._look_up(vocabulary), pa.binary()).take(codes)
-        by_text = as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), by_word)
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._words) > CACHED_WORDS or self._word_bytes > CACHED_WORD_BYTES:
-            self._words, self._word_bytes = {}, 0
-        new = [word for word in words if word not in self._words]
-        self._word_bytes += sum(map(len, new))
-        for some in itertools.batched(new, WORDS_PER_CALL):
-            self._words.update(zip(some, self._encode_words(some), strict=True))
-        return [self._words[word] for word in words]
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode many words in one call, parted by a special token unless one of them holds it."""
-        ids, mark = self._encode_whole([self._mark.join(words), self._mark])
-        cuts = ID.itemsize * np.flatnonzero(np.frombuffer(ids + mark, ID) == np.frombuffer(mark, ID))
-        if len(cuts) != len(words):
-            return self._encode_whole(words)
-        starts = [0, *(cuts + ID.itemsize).tolist()]
-        return [ids[start:end] for start, end in zip(starts, cuts.tolist())]
-
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder for each worker process, so that its words serve all the tasks that it runs."""
-    return _Encoder(definition)
