@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import as_lists, flat, list_lengths, offsets_of, opens_run
 from orderloom.llm.workers import deal, hash_slot, ship_library, utf8
 
-KEY_COUNTS = "shard int, keys array<long>, counts array<int>"
+# Nearly all counts are small, and take one byte. Those that reach `LARGE` are also listed in full.
+LARGE = 127
+COUNTS = "counts array<byte>, large_counts array<long>"
+KEY_COUNTS = f"shard int, keys array<long>, {COUNTS}"
 ROW_OVERHEAD_BYTES = 32
 
 # From a block's rows: its distinct unsigned 64-bit keys in ascending order, and a count for each.
@@ -51,7 +54,7 @@ class Blocks:
 
         requests = self._rows.groupBy("block").applyInArrow(ask, f"{KEY_COUNTS}, block int")
         shard_groups = deal(requests, "shard", shards).groupBy("shard")
-        return shard_groups.applyInArrow(_answer, "block int, shard int, counts array<long>")
+        return shard_groups.applyInArrow(_answer, f"block int, shard int, {COUNTS}")
 
     def receive(
         self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -71,22 +74,37 @@ def by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
         {
             "shard": shard[starts].astype(np.int32),
             "keys": as_lists(offsets, keys.view(np.int64)),
-            "counts": as_lists(offsets, counts.astype(np.int32)),
+            **_packed(offsets, counts),
         }
     )
 
 
 def read_counts(messages: pa.Table) -> np.ndarray:
     """The corpus counts of a block's keys, in the order of its tally."""
-    return flat(messages.sort_by("shard")["counts"])
+    return unpacked(messages.sort_by("shard"))
+
+
+def unpacked(rows: pa.Table) -> np.ndarray:
+    """The `COUNTS` of all rows in one array."""
+    counts = flat(rows["counts"]).astype(np.int64)
+    counts[counts == LARGE] = flat(rows["large_counts"])
+    return counts
+
+
+def _packed(offsets: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= LARGE)
+    return {
+        "counts": as_lists(offsets, np.minimum(counts, LARGE).astype(np.int8)),
+        "large_counts": as_lists(np.searchsorted(large, offsets), counts[large]),
+    }
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     keys = flat(requests["keys"])
     order = np.argsort(keys, kind="stable")
     opens = opens_run(keys[order])
-    sums = np.add.reduceat(flat(requests["counts"])[order], np.flatnonzero(opens), dtype=np.int64)
+    sums = np.add.reduceat(unpacked(requests)[order], np.flatnonzero(opens))
     totals = np.empty(len(keys), np.int64)
     totals[order] = sums[np.cumsum(opens) - 1]
-    counts = as_lists(offsets_of(list_lengths(requests["keys"])), totals)
-    return requests.select(["block", "shard"]).append_column("counts", counts)
+    counts = _packed(offsets_of(list_lengths(requests["keys"])), totals)
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **counts})

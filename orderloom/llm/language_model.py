@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import flat, hash_all, opens_run, places_within, scramble, split_words
-from orderloom.llm.blocks import KEY_COUNTS, Blocks, by_shard, read_counts
+from orderloom.llm.blocks import KEY_COUNTS, Blocks, by_shard, read_counts, unpacked
 from orderloom.llm.workers import chunks, deal, utf8
 
 # Texts are lower-cased, so no word equals this token. It is also the history of a first word.
@@ -102,7 +102,7 @@ def _training_size(docs: DataFrame, shards: int, chunk_bytes: int) -> tuple[int,
 
     def add_up(shard: pa.Table) -> pa.Table:
         different = opens_run(np.sort(flat(shard["keys"]))).sum()
-        return pa.table({"tokens": [flat(shard["counts"]).sum()], "different": [different]})
+        return pa.table({"tokens": [unpacked(shard).sum()], "different": [different]})
 
     counted = docs.select(utf8().alias("text")).mapInArrow(count_words, KEY_COUNTS)
     shard_groups = deal(counted, "shard", shards).groupBy("shard")
@@ -118,7 +118,8 @@ class _Grams:
     """The different n-grams of some texts, numbered by length, then history, then last token.
 
     Number 0 is the empty one. `history` is an n-gram without its last token, `label` that token,
-    and `shorter` the n-gram without its first. `levels[k]` are the numbers of those of k + 1 tokens.
+    and `shorter` the n-gram without its first. `levels[k]` are the numbers of those of k + 1
+    tokens.
     """
 
     def __init__(self, texts: pa.ChunkedArray, order: int):
