@@ -45,7 +45,7 @@ class Field:
             updated = scores.copy()
             for edges, potential, arriving in zip(graph.edges, potentials, messages):
                 source, target = _normalised(beliefs[edges.T] - arriving)
-                arriving[:] = np.log([target @ potential.T, source @ potential])
+                arriving[:] = np.log([_product(target, potential.T), _product(source, potential)])
                 places = edges.T[:, :, None] * scores.shape[1] + np.arange(scores.shape[1])
                 np.add.at(updated.reshape(-1), places.ravel(), arriving.ravel())
             beliefs = updated
@@ -53,8 +53,8 @@ class Field:
         pairs = []
         for edges, potential, arriving in zip(graph.edges, potentials, messages):
             source, target = _normalised(beliefs[edges.T] - arriving)
-            total = ((source @ potential) * target).sum(axis=1, keepdims=True)
-            pairs.append(potential * (source.T @ (target / total)))
+            total = (_product(source, potential) * target).sum(axis=1, keepdims=True)
+            pairs.append(potential * _product(source.T, target / total))
         return _normalised(beliefs), np.array(pairs)
 
     def fitted(self, graph: Graph, known: np.ndarray, precision: float, steps: int) -> Field:
@@ -80,6 +80,11 @@ class Field:
         return field
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # `@` would start threads for these narrow matrices, which crawl on a machine with busy cores.
+    return np.einsum("ij,jk->ik", a, b)
+
+
 def _normalised(log_values: np.ndarray) -> np.ndarray:
     values = np.exp(log_values - log_values.max(axis=-1, keepdims=True))
     return values / values.sum(axis=-1, keepdims=True)

@@ -58,7 +58,8 @@ def fit_ordinal(
         by_weight = features.transposed_times(upper - lower, width) + penalty * weights
         by_threshold = np.bincount(level, lower)[1:] - np.bincount(level, upper)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        return penalty / 2 * weights @ weights - np.log(chance).sum(), np.append(by_weight, by_gap)
+        loss = penalty / 2 * _dot(weights, weights) - np.log(chance).sum()
+        return loss, np.append(by_weight, by_gap)
 
     below = np.cumsum(counts)[:-1]
     log_odds = np.log(below / (len(labels) - below))
@@ -79,26 +80,31 @@ def _minimise(objective: Objective, point: np.ndarray, iterations: int) -> np.nd
     history: deque = deque(maxlen=10)
     for _ in range(iterations):
         step = -_times_inverse_hessian(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
+        while (trial := objective(point + step))[0] > value + 1e-4 * _dot(gradient, step):
             step /= 2
         change, gain = trial[1] - gradient, value - trial[0]
         point, (value, gradient) = point + step, trial
         if gain <= 1e-6 * value:
             break
-        if step @ change > 0:
+        if _dot(step, change) > 0:
             history.append((step, change))
     return point
 
 
 def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, _dot(gradient, gradient) ** 0.5)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
+        direction += (shares.pop() - _dot(change, direction) / _dot(step, change)) * step
     return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    # `@` would start threads for each small product, which crawl on a machine with busy cores.
+    return np.einsum("i,i", a, b)
