@@ -29,14 +29,23 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * per_row[self.rows], width)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The at most `max_rows` rows whose `doc_id` has the smallest hashes.
+
+    Only about twice as many enter the ranking. Otherwise every task would send its own `max_rows`.
+    """
+    lot = F.xxhash64("doc_id")
+    share = min(1, (2 * max_rows + 100) / max(1, rows.count()))
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot, "doc_id").limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `label` and `text` of at most `max_rows` documents, chosen by a hash of their id.
 
     Null ids and labels are ignored. A repeated id counts once, with its smallest label and text.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    labels = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = bounded_sample(labels.groupBy("doc_id").agg(F.min("label").alias("label")), max_rows)
     texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.crf import Field, Graph
-from orderloom.llm.features import SparseRows
+from orderloom.llm.features import SparseRows, bounded_sample
 from orderloom.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, pattern_spans
 from orderloom.llm.workers import annotate, unused_name, utf8
 
@@ -65,16 +65,16 @@ def prior_field() -> Field:
     return Field(unary, pairwise)
 
 
-def fit_pii(docs: DataFrame, max_rows: int = 400, max_text_bytes: int = 20_000) -> Field:
-    """Train the field without annotations, on `max_rows` texts of up to `max_text_bytes` each.
+def fit_pii(docs: DataFrame, max_rows: int = 2000, max_text_bytes: int = 20_000) -> Field:
+    """Train the field without annotations, on a sample of `max_rows` documents.
 
-    Tokens take the label of their own evidence, those with no evidence near them take none, and
-    all others are left open. This adapts the weights of the `prior_field` to the corpus; without
-    texts they stay as they are.
+    Of these, texts with a digit or @ and of up to `max_text_bytes` are used. Tokens take the label
+    of their own evidence, those with no evidence near them take none, and all others are left open.
+    This adapts the weights of the `prior_field` to the corpus; without texts they stay as they are.
     """
-    texts = docs.select(utf8().alias("text")).where(F.octet_length("text") <= max_text_bytes)
-    promising = texts.where(F.col("text").cast("string").rlike("[0-9@]"))
-    sample = promising.orderBy(F.xxhash64("text")).limit(max_rows).collect()
+    usable = F.when(F.octet_length("text") <= max_text_bytes, utf8()).alias("text")
+    sample = bounded_sample(docs.select("doc_id", usable), max_rows)
+    sample = sample.where(F.col("text").cast("string").rlike("[0-9@]")).collect()
     graph = _GraphBuilder()
     for text in (bytes(row.text).decode(errors="replace") for row in sample):
         graph.add(text, pattern_spans(text))

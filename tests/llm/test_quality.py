@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.features import SparseRows
+from orderloom.llm.features import SparseRows, bounded_sample
 from orderloom.llm.ordinal import fit_ordinal
 from orderloom.llm.quality import fit_quality, grade_documents
 from orderloom.llm.queries import quality_grades, read_table
@@ -32,6 +32,11 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert model.chances(features).sum(axis=1) == pytest.approx(1)
 
 
+def test_the_sample_is_the_rows_with_the_smallest_hashes(spark):
+    rows = spark.range(5000).toDF("doc_id")
+    assert bounded_sample(rows, 50).collect() == rows.orderBy(F.xxhash64("doc_id")).head(50)
+
+
 def test_unseen_documents_get_their_grades_and_odd_ones_some_grade(spark):
     rows = [(n, spoiled(n, n % 4)) for n in range(300)] + odd_rows()
     rated = [(n, n % 4) for n in range(200)]
