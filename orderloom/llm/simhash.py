@@ -60,8 +60,10 @@ def near_duplicate_groups(
     returned. A null id joins groups but never names one, so a group of null ids has a null name.
     Other columns are ignored, and no rows give no rows.
     """
-    grouped = _with_keepers(docs, shingle_words, radius, tile_size)
-    return grouped.select("row.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows, prints = _group(docs, shingle_words, radius, tile_size)
+    keepers = lookup(prints, _keepers(prints), "group").select("fingerprint", "keeper")
+    named = lookup(rows, keepers, "fingerprint")
+    return named.select("row.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -71,10 +73,12 @@ def drop_near_duplicates(
 
     It is the one with the smallest `doc_id`, nulls last. Equal ids go by a hash of the text.
     """
-    grouped = _with_keepers(docs, shingle_words, radius, tile_size)
     row, copy = unused_name(), unused_name()
-    keepers = grouped.where("row = keeper").select(F.col("row").alias(row))
-    kept = docs.withColumn(row, _row_key()).join(keepers, row, "semi")
+    _, prints = _group(docs, shingle_words, radius, tile_size)
+    keepers = _keepers(prints).select(F.col("keeper").alias(row))
+    # With keys of exactly one type, the join and the window share a single shuffle of the texts.
+    keyed = docs.withColumn(row, _row_key().cast(keepers.schema[row].dataType))
+    kept = keyed.join(keepers, row, "semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row)))
     return numbered.where(F.col(copy) == 1).drop(row, copy)
 
@@ -106,8 +110,14 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(utf8()).alias("hash"))
 
 
-def _with_keepers(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
-    """Each document's `row` key and `fingerprint`, and its group's smallest key as `keeper`."""
+def _keepers(prints: DataFrame) -> DataFrame:
+    return prints.groupBy("group").agg(F.min("first").alias("keeper"))
+
+
+def _group(
+    docs: DataFrame, shingle_words: int, radius: int, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's `row` key and `fingerprint`; each fingerprint's `first` row and `group`."""
 
     def fingerprints(texts: pa.Array) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
@@ -118,10 +128,7 @@ def _with_keepers(docs: DataFrame, shingle_words: int, radius: int, tile_size: i
         prints = scratch.store(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
         groups = connected_components(link_fingerprints(prints, radius, tile_size, CELL_SIZE))
         prints = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        prints = materialize(prints.withColumn("group", F.coalesce("group", "fingerprint")))
-    keepers = prints.groupBy("group").agg(F.min("first").alias("keeper"))
-    keepers = lookup(prints, keepers, "group").select("fingerprint", "keeper")
-    return lookup(rows, keepers, "fingerprint")
+        return rows, materialize(prints.withColumn("group", F.coalesce("group", "fingerprint")))
 
 
 def _cells(wanted: float, radius: int) -> Column:

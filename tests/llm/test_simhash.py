@@ -7,6 +7,7 @@ import xxhash
 
 from orderloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples
+from tests.support import settings
 
 
 def plain_fingerprint(text):
@@ -62,7 +63,10 @@ def test_tiles_and_cells_lose_no_link_and_add_none(spark, cell_size):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, ROWS)
-    kept = drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("LeftSemi")]
     assert kept.schema == docs.schema
     names = {component for _, _, component in brute_force(ROWS)}
     assert tuples(kept, "doc_id", "text") == in_order((name, dict(ROWS)[name]) for name in names)
