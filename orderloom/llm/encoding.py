@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from orderloom.llm.arrays import as_lists, split_words
 
 ID_BYTES = 4
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 800_000
 CACHED_WORD_BYTES = 16 << 20
 
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
