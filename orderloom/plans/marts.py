@@ -2,6 +2,9 @@
 
 Each mart first adds up plain amounts per group, and only then turns these totals into means and
 percentages. The incremental jobs store the same totals and share the same formulas.
+
+Orders are summed per customer, and lines per order and seller, before they are joined. So no join
+key is hot, plain equality will do, and bucketed customers and orders are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -62,8 +65,7 @@ def _order_amounts_sql(key: str, amounts: Mapping[str, str], where: str, merged:
 
 
 def orders_per_customer_sql(repeated_keys: bool = False) -> str:
-    sides = ("record.customer_id", "placed.customer_id")
-    same_customer = splittable_match_sql(*sides) if repeated_keys else " = ".join(sides)
+    same_customer = _same("record.customer_id", "placed.customer_id", repeated_keys)
     return f"""
         WITH placed AS (
             SELECT customer_id, count(order_id) AS orders, sum(int(is_delivered)) AS delivered
@@ -85,21 +87,25 @@ def orders_per_customer_sql(repeated_keys: bool = False) -> str:
     """
 
 
-def delivery_totals_sql(repeated_keys: bool = False) -> str:
+def _same(left: str, right: str, repeated_keys: bool) -> str:
+    return splittable_match_sql(left, right) if repeated_keys else f"{left} = {right}"
+
+
+def _delivery_totals_sql(repeated_keys: bool) -> str:
     """The sums of `DELIVERY_AMOUNTS` per state and city."""
-    placed = _order_amounts_sql("customer_id", DELIVERY_AMOUNTS, "is_delivered", repeated_keys)
+    placed = _order_amounts_sql("customer_id", DELIVERY_AMOUNTS, "is_delivered", merged=True)
     return f"""
         SELECT state, city, {", ".join(f"sum({name}) AS {name}" for name in DELIVERY_AMOUNTS)}
         FROM ({placed}) AS placed
         JOIN {{stg_customers}} AS record
-            ON {splittable_match_sql("placed.customer_id", "record.customer_id")}
+            ON {_same("placed.customer_id", "record.customer_id", repeated_keys)}
         GROUP BY state, city
     """
 
 
 def delivery_performance_sql(repeated_keys: bool = False) -> str:
     figures = ", ".join(named(DELIVERY_FIGURES))
-    return f"SELECT state, city, {figures} FROM ({delivery_totals_sql(repeated_keys)})"
+    return f"SELECT state, city, {figures} FROM ({_delivery_totals_sql(repeated_keys)})"
 
 
 def seller_totals_sql(repeated_keys: bool = False) -> str:
@@ -132,7 +138,7 @@ def seller_totals_sql(repeated_keys: bool = False) -> str:
             sum(lines * spans_total) AS spans
         FROM sold
         JOIN ({_order_amounts_sql("order_id", amounts, "true", repeated_keys)}) AS placed
-            ON {splittable_match_sql("sold.order_id", "placed.order_id")}
+            ON {_same("sold.order_id", "placed.order_id", repeated_keys)}
         GROUP BY seller_id
     """
 

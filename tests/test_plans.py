@@ -64,6 +64,18 @@ def test_the_delivery_mart_filters_the_warehouse_at_the_scan(spark, warehouse, d
     assert "EqualTo(order_status,delivered)" in plan
 
 
+def test_marts_join_on_the_buckets_of_customers_and_orders(spark, warehouse, deliver):
+    reset_warehouse(spark, warehouse.location, buckets=8)
+    folder = deliver(
+        customers=[row("c")], orders=[row("o", "c")], order_items=[row("o", 1)], sellers=[row("s")]
+    )
+    typed_loader(warehouse, folder).load()
+    joined = {marts.delivery_performance: "customer_id", marts.revenue_per_seller: "order_id"}
+    with settings(spark, NO_BROADCAST):
+        for mart, key in joined.items():
+            assert re.search(rf"\[{key}#.*Bucketed: true", plan_of(mart(spark, warehouse.location)))
+
+
 def test_source_tests_scan_each_table_once(spark, folders):
     results = quality.check_sources(spark, folders["sample"])
     assert plan_of(results).count("FileScan") == 8
