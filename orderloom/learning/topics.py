@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.learning.reviews import base_rates, word_uses, worded_reviews
@@ -49,11 +49,14 @@ def review_complaint_topics(spark: SparkSession, folder: str, topics: int = 5) -
     per_order = parts.groupBy("order_id", "topic").agg(
         F.count("*").alias("reviews"), F.sum("part").alias("part")
     )
+    # A complaint has a part in every fitted topic, so the first of these stands for them all.
+    counted_once = F.when(F.col("topic").isin(OTHER, 0), F.col("reviews"))
     senders = staging.lines("order_id", "seller_id").where("seller_id IS NOT NULL").distinct()
     return (
         lookup(senders, per_order, "order_id")
         .groupBy("seller_id", "topic")
-        .agg(F.sum("reviews").alias("low_reviews"), F.sum("part").alias("topic_reviews"))
+        .agg(F.sum("reviews").alias("reviews"), F.sum("part").alias("topic_reviews"))
+        .withColumn("low_reviews", F.sum(counted_once).over(Window.partitionBy("seller_id")))
         .withColumn("top_words", F.coalesce(described, F.array()))
         .withColumn("weight", F.col("topic_reviews") / F.col("low_reviews"))
         .select("seller_id", "topic", "top_words", "low_reviews", "topic_reviews", "weight")
