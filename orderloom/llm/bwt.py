@@ -35,7 +35,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     order; pass h only decides between shards, among rows that still agree on h symbols.
     """
     starts = offsets_of([len(last) for last in transforms])
-    inverse_lf = [np.argsort(last, kind="stable") for last in transforms]
+    inverse_lf = [_by_symbol(last) for last in transforms]
     first_column = np.concatenate([last[step] for last, step in zip(transforms, inverse_lf)])
     next_row = np.concatenate([start + step for start, step in zip(starts, inverse_lf)])
 
@@ -49,6 +49,14 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     return interleave.order, common
 
 
+def _by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """The stable order of the symbols. Sorting them with their places attached is much faster."""
+    bits = len(symbols).bit_length()
+    if int(symbols.max()).bit_length() + bits > 63:
+        return np.argsort(symbols, kind="stable")
+    return np.sort(symbols << bits | np.arange(len(symbols))) & (1 << bits) - 1
+
+
 class _Intervals:
     """Rows in `order`, in intervals of those that agree so far. A row that is alone is settled.
 
@@ -56,7 +64,7 @@ class _Intervals:
     """
 
     def __init__(self, symbols: np.ndarray):
-        self.order = np.argsort(symbols, kind="stable")
+        self.order = _by_symbol(symbols)
         self.unsettled = np.arange(len(symbols))
         self._interval = np.empty(len(symbols), np.int64)
         ascending = symbols[self.order]
