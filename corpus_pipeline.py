@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py INPUT OUTPUT
+
 Each stage is a function of (spark, docs, sf_dir) and works on all that the stage before has kept.
 `sf_dir` is the folder with the tables `documents`, `labels` and `benchmark`. All stages but the
 last return the columns that they were given, whatever their names, and nulls in them pass through.
@@ -8,7 +10,8 @@ A null text counts as empty, long texts count whole, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.pii import fit_pii, redact_pii
 from orderloom.llm.queries import graded, packing_plan, read_table
 from orderloom.llm.simhash import drop_near_duplicates
-from orderloom.scratch import Scratch
+from orderloom.scratch import Scratch, temporary_results
+from orderloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _surviving(docs: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that `screen` keeps, untouched by the columns that it adds."""
     return screen(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder with the tables")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    with temporary_results(spark):
+        run(spark, arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,8 @@ one array per shard of the key range. The shard adds up what all blocks sent and
 key that is everywhere costs its shard one entry per block.
 
 The texts are shuffled once, and every pass over the blocks reads that same shuffle. A block's
-content depends on ids alone, so a lost task can be repeated at any time.
+content depends on a hash of the ids alone, so a lost task can be repeated at any time, and copies
+of a text spread like any others. Only rows with one and the same id stay together.
 """
 
 from __future__ import annotations

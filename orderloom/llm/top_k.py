@@ -22,8 +22,9 @@ from orderloom.llm.arrays import flat, list_lengths
 from orderloom.llm.workers import deal, hash_slot, ship_library
 
 QUERIES_AT_ONCE = 128
-# The share of the unread entries that is read before the bounds are looked at again.
-READ_SHARE = 0.6
+# The bounds are looked at after a first small share of each list, then after reads that grow, but
+# never take more than a certain share of what is left.
+FIRST_SHARE, READ_GROWTH, MAX_SHARE = 0.02, 10, 0.6
 EXACT_IN_DOUBLES = 1 << 52
 LONG = np.iinfo(np.int64)
 
@@ -132,7 +133,8 @@ class SortedLists:
         weights, handicap = weights * size, np.arange(size).astype(weights.dtype)
         running, low, high = np.arange(len(weights)), 0, size
         while len(running):
-            step = math.ceil((high - low) * READ_SHARE / 2)
+            wanted = max(FIRST_SHARE * size, READ_GROWTH * 2 * low)
+            step = math.ceil(min(wanted, MAX_SHARE * (high - low)) / 2)
             for part in (slice(low, low + step), slice(high - step, high)):
                 seen[self.rows[part], np.arange(width)] = self.values[part]
                 unseen[self.rows[part], np.arange(width)] = 0

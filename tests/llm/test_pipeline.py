@@ -61,4 +61,5 @@ def test_each_stage_takes_effect_and_passes_odd_rows_and_other_columns_on(spark,
 )
 def test_the_whole_run_packs_what_survives(spark, tmp_path, rows, survivors):
     write_tables(spark, tmp_path, rows)
-    assert_packed(corpus_pipeline.run(spark, str(tmp_path)), survivors)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
+    assert_packed(spark.read.parquet(str(tmp_path / "packed")), survivors)

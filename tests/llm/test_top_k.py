@@ -39,7 +39,7 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     lists = SortedLists(matrix)
     ((_, rows),) = lists.winners(np.ones((1, 8)), np.zeros((1, 1000), bool), 3)
     assert rows.tolist() == [0, 1, 2]
-    assert lists.entries_read < 0.7 * matrix.size
+    assert lists.entries_read < 0.05 * matrix.size
 
 
 def test_search_over_shards_and_blocks_equals_brute_force(spark):
