@@ -178,8 +178,8 @@ class Loader:
         winners = current_rows(rows, table.key, first_batch=F.min(BATCH))
         values = table.columns
         if not ledger or not ledger[-1].final_rows:
-            unknown = (F.lit(None).cast("int").alias(column) for column in BOOKKEEPING)
-            winners = winners.withColumn("known", F.struct(*unknown))
+            unknown = ", ".join(f"int(NULL) AS {column}" for column in BOOKKEEPING)
+            winners = winners.selectExpr("*", f"struct({unknown}) AS known")
         elif min(screening.counts.keys() - screening.rejected) >= ledger[-1].batch_no:
             winners = self.target.look_up(winners, table, BOOKKEEPING)
         else:

@@ -65,7 +65,8 @@ def erase_buyers(spark: SparkSession, location: str, cutoff: datetime) -> Erasur
             rewritten = in_parallel(spark, functools.partial(_without, erased), personal.values())
             warehouse.commit(*rewritten)
 
-    unused = [f for f in warehouse.unused_folders() if f.split("/")[-2] in personal]
+    impersonal = set(warehouse.table_names()) - personal.keys()
+    unused = [f for f in warehouse.unused_folders() if f.split("/")[-2] not in impersonal]
     leftovers = remove_own_folders(spark, unused)
     for folder in leftovers:
         log.warning("%s is unused but may hold erased rows; remove it", folder)

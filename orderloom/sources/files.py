@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def file_stamp() -> Column:
     """A hash of the path, size and time of the file that a row is read from."""
-    return F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))
+    parts = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+    return F.expr(f"xxhash64({', '.join(parts)})")
 
 
 class Location:

@@ -139,7 +139,8 @@ class WarehouseTarget:
         return self.writer(table).stored.read()
 
     def ledger(self, table: Table) -> list[Outcome]:
-        return self.writer(table).ledger
+        is_stored = table.name in self.warehouse.table_names()
+        return ledger_of(self.warehouse.table(table.name)) if is_stored else []
 
     def look_up(self, rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
         return self.writer(table).stored.look_up(rows, f"struct({', '.join(columns)})", "known")

@@ -60,7 +60,7 @@ class Warehouse:
         entry = self._state()["tables"].get(name)
         if entry is None:
             raise LookupError(f"The warehouse at {self.location} has no table {name}.")
-        details = {**entry, **{option: tuple(entry[option]) for option in _LISTS}}
+        details = {**entry, **{option: tuple(entry.get(option, ())) for option in _LISTS}}
         details["schema"] = StructType.fromJson(entry["schema"])
         return StoredTable(self.spark, self.location, name, **details)
 
@@ -127,11 +127,12 @@ class Warehouse:
         """Show tables, and views of them, in a catalog database. Later commits keep it current."""
         catalog = CatalogDatabase(self.spark, database)
         with _COMMIT_LOCK:
+            stored = [self.table(name) for name in tables]
             catalog.create()
             shown = {database: {"tables": list(tables), "views": list(views)}}
             self.commit(notes={"published": self.note("published", {}) | shown})
-            for name in tables:
-                catalog.show_table(self.table(name))
+            for table in stored:
+                catalog.show_table(table)
             catalog.show_views(views, tables)
 
     def create_views(self, views: Mapping[str, str]) -> dict[str, DataFrame]:
