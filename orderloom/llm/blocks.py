@@ -6,8 +6,8 @@ one array per shard of the key range. The shard adds up what all blocks sent and
 key that is everywhere costs its shard one entry per block.
 
 The texts are shuffled once, and every pass over the blocks reads that same shuffle. A block's
-content depends on a hash of the ids alone, so a lost task can be repeated at any time, and copies
-of a text spread like any others. Only rows with one and the same id stay together.
+content depends on a hash of ids and texts alone, so a lost task can be repeated at any time, and
+neither copies of a text nor rows without an id pile up.
 """
 
 from __future__ import annotations
@@ -34,15 +34,15 @@ Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 class Blocks:
-    """The rows of `docs` with `text` as bytes and a `block` number, about `block_bytes` to each."""
+    """The rows of `docs` with `text` as bytes, its `checksum`, and a `block` of `block_bytes`."""
 
     def __init__(self, docs: DataFrame, block_bytes: int):
         spark = docs.sparkSession
         ship_library(spark)
-        docs = docs.withColumn("text", utf8())
+        docs = docs.withColumns({"text": utf8(), "checksum": F.crc32(utf8())})
         size = docs.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
         self.count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-        numbered = docs.withColumn("block", hash_slot(self.count, "doc_id"))
+        numbered = docs.withColumn("block", hash_slot(self.count, "doc_id", "checksum"))
         self._rows = deal(numbered, "block", self.count)
 
     def corpus_counts(self, tally: Tally) -> DataFrame:

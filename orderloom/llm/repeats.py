@@ -65,8 +65,8 @@ def remove_repeats(
     result.
 
     A null text is empty, and texts of any length are searched whole. Null ids come last, and rows
-    with equal ids are ordered by text, so of a repeated row one copy stays. Other columns are
-    ignored, and no rows give no rows.
+    with equal ids are ordered by the CRC-32 of their text, so of a repeated row one copy stays.
+    Other columns are ignored, and no rows give no rows.
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
@@ -76,12 +76,12 @@ def remove_repeats(
 
     counts = blocks.corpus_counts(lambda block: _find_anchors(_Texts.of(block), length).tally)
     cut = functools.partial(_cut_passages, length, crowd)
-    passages = blocks.receive(counts, cut, f"{_PASSAGES}, {doc_id}")
+    passages = blocks.receive(counts, cut, f"{_PASSAGES}, {doc_id}, checksum long")
     passages = passages.withColumn("task", hash_slot(blocks.count, "route"))
     spans = (
         deal(passages, "task", blocks.count)
         .drop("task")
-        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "start")
+        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "checksum", "start")
         .mapInArrow(functools.partial(_find_repeats, length), "block int, start long, end long")
     )
     result = f"{doc_id}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -92,14 +92,16 @@ class _Texts(NamedTuple):
     """A block's documents in corpus order, joined into one string."""
 
     ids: pa.ChunkedArray
+    checksums: pa.ChunkedArray
     data: bytes
     offsets: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table) -> _Texts:
-        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        block = block.sort_by([(column, "ascending") for column in ("doc_id", "checksum", "text")])
         texts = block["text"].to_pylist()
-        return cls(block["doc_id"], b"".join(texts), offsets_of([len(text) for text in texts]))
+        offsets = offsets_of([len(text) for text in texts])
+        return cls(block["doc_id"], block["checksum"], b"".join(texts), offsets)
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
@@ -189,6 +191,7 @@ def _cut_passages(length: int, crowd: int, block: pa.Table, messages: pa.Table)
     known = np.column_stack(merge_spans(*np.array(copies, np.int64).reshape(-1, 2).T))
     sent = np.array(list(firsts.values()), np.int64).reshape(-1, 3)
     routes, starts, ends = np.vstack([sent, known[:, [0, 0, 1]]]).T
+    owners = texts.owners(starts)
     return pa.table(
         {
             "route": routes,
@@ -196,7 +199,8 @@ def _cut_passages(length: int, crowd: int, block: pa.Table, messages: pa.Table)
             "block": pa.repeat(block["block"][0], len(routes)),
             "start": starts,
             "end": ends,
-            "doc_id": texts.ids.take(texts.owners(starts)),
+            "doc_id": texts.ids.take(owners),
+            "checksum": texts.checksums.take(owners),
         }
     )
 
@@ -208,7 +212,7 @@ def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         is_copy = np.zeros(len(batch), bool)
         rows = zip(*(column.to_pylist() for column in batch.columns))
-        for row, (route, passage, block, start, _, doc_id) in enumerate(rows):
+        for row, (route, passage, block, start, _, doc_id, checksum) in enumerate(rows):
             if route != last_route and size >= MERGE_BYTES:
                 yield _repeated_spans(firsts, length)
                 firsts, size = {}, 0
@@ -216,7 +220,7 @@ def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             if passage is None or passage in firsts:
                 is_copy[row] = True
             else:
-                firsts[passage] = (doc_id is None, doc_id, start, block)
+                firsts[passage] = (doc_id is None, doc_id, checksum, start, block)
                 size += len(passage)
         yield batch.select(_SPANS.names).filter(is_copy).cast(_SPANS)
     if firsts:
@@ -225,7 +229,7 @@ def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _repeated_spans(firsts: dict[bytes, tuple], length: int) -> pa.RecordBatch:
     passages = sorted(firsts, key=firsts.get)
-    origins, blocks = np.array([firsts[passage][2:] for passage in passages]).T
+    origins, blocks = np.array([firsts[passage][-2:] for passage in passages]).T
     offsets = offsets_of([len(passage) for passage in passages])
     windows = np.sort(_later_windows(b"".join(passages), offsets, length))
     opens = opens_run(windows - np.arange(len(windows)))

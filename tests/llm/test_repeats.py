@@ -1,6 +1,7 @@
 import itertools
 import os.path
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -16,8 +17,8 @@ SHARDS = st.lists(st.lists(st.lists(st.integers(1, 3), max_size=9), min_size=1),
 
 def brute_force(rows, length):
     seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
-        data = (text or "").encode()
+    rows = ((doc_id, (text or "").encode()) for doc_id, text in rows)
+    for doc_id, data in sorted(rows, key=lambda row: (row[0] is None, row[0], zlib.crc32(row[1]))):
         removed = np.zeros(len(data), bool)
         for start in range(len(data) - length + 1):
             if data[start : start + length] in seen:
@@ -53,6 +54,7 @@ def test_merged_transforms_are_the_sorted_suffixes_with_their_common_prefixes(sh
 def test_removal_equals_brute_force(spark, length, crowd):
     generator, shared = random.Random(length), prose("shared", 120)
     rows = [(900, "ab " * 400), (901, shared + "!" + shared), (902, "a" * 101), *odd_rows()]
+    rows += [(doc_id, f"{n} {prose(str(doc_id))}") for doc_id in (None, 950) for n in range(6)]
     for doc_id in range(80):
         start, size = generator.randrange(300), generator.choice([0, 60, 92, 95, 99, 130, 300])
         text = prose(doc_id % 70, 20) + shared[start : start + size] + prose(-doc_id, 3)
