@@ -24,7 +24,7 @@ from orderloom.operators.constraints import mark_long_keys
 from orderloom.operators.dedup import current_rows
 from orderloom.plans.screening import Policy, Screening, Staged, reject_batches
 from orderloom.scratch import Scratch
-from orderloom.sources.deliveries import Deliveries
+from orderloom.sources.deliveries import Deliveries, edition_of
 from orderloom.sources.targets import (
     FAILED,
     LOADED,
@@ -81,7 +81,6 @@ class Loader:
         """
         tables = with_upstream(tables)
         batches = set(self.deliveries.batches(tables) if batches is None else batches)
-
         earlier = self._last_loads(tables)
 
         def load_table(table: Table, upstream: list[Future]) -> list[Outcome]:
@@ -109,9 +108,8 @@ class Loader:
         writer = self.target.writer(table)
         ledger = {outcome.batch_no: outcome for outcome in writer.ledger}
         load_no = last_load(writer.ledger) + 1
-        loaded = {(o.batch_no, o.edition) for o in writer.ledger if o.status == LOADED}
         offered = ((batch_no, self.deliveries.edition(table, batch_no)) for batch_no in batches)
-        waiting = dict(offer for offer in offered if offer not in loaded)
+        waiting = {b: edition for b, edition in offered if not _is_settled(ledger.get(b), edition)}
 
         refusals = self._refusals(table, waiting)
         keys, screening = Counter(keys_by_batch(writer.ledger)), Screening(None, set(), {})
@@ -202,6 +200,12 @@ def load_history(target: LoadTarget) -> list[Outcome]:
     return sorted(outcomes, key=lambda outcome: outcome.batch_no)
 
 
+def _is_settled(outcome: Outcome | None, edition: str | None) -> bool:
+    """Whether a batch was loaded, and its files are the same or have been cleared away."""
+    is_loaded = outcome is not None and outcome.status == LOADED
+    return is_loaded and edition in (outcome.edition, edition_of(()), None)
+
+
 def _key_moves(written: DataFrame) -> Counter:
     """By how much the written rows change the number of keys that each batch brought first."""
     moves = Counter()

@@ -77,6 +77,14 @@ def test_every_file_is_accounted_for_and_a_loaded_one_not_read(warehouse, tmp_pa
     assert all(line in caplog.text for line in said)
 
 
+def test_a_loaded_file_can_be_cleared_away(tmp_path, load):
+    put(tmp_path / "inbox" / "batch_1" / "sellers.csv", "s,1,town,AA")
+    put(tmp_path / "cleared" / "batch_1" / "products.csv")
+    load(tmp_path / "inbox")
+    statuses = {outcome.table_name: outcome.status for outcome in load(tmp_path / "cleared")}
+    assert statuses["sellers"] == statuses["products"] == "loaded"
+
+
 def test_corrections_arrive_but_never_overwrite_later_batches(spark, warehouse, tmp_path):
     first, second = tmp_path / "inbox" / "batch_1", tmp_path / "inbox" / "batch_2"
 
