@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -14,13 +16,13 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
-from orderloom.session import shuffle_partitions
 
 # A complaint word is in low reviews more often than chance by this many standard deviations.
 MIN_EXCESS = 2
 # The bound on the model. Each complaint word has a cell of its own until these are used up.
 WORD_CELLS = 2**20
 TOPIC_PASSES = 15
+COMPLAINTS_PER_TASK, MIN_TASKS = 50_000, 8
 # Topics whose word weights have at least this cosine are the same complaint, found twice.
 SAME_TOPIC = 0.5
 WORDS_SHOWN = 8
@@ -86,14 +88,15 @@ def _fit_topics(
     """Each complaint once per `topic` with its `part` in it, and the words that describe each."""
     names, _, cells = zip(*sorted(vocabulary.where(F.col("position") <= WORD_CELLS).collect()))
     counter = CountVectorizerModel.from_vocabulary(list(cells), "cells", "features")
-    counted = counter.transform(complaints)
-    # Fitting costs far more per byte than reading, so file size is no guide to the number of tasks.
-    counted = counted.repartition(shuffle_partitions(complaints.sparkSession), "review_id")
-    counted = materialize(counted.sortWithinPartitions("review_id").select("order_id", "features"))
+    counted = materialize(counter.transform(complaints).drop("cells"))
+    # The learner draws its random numbers task by task. So the data alone decide what a task gets,
+    # and in which order: no cluster size or setting changes the topics.
+    tasks = max(MIN_TASKS, math.ceil(counted.count() / COMPLAINTS_PER_TASK))
+    dealt = counted.repartition(tasks, "review_id").sortWithinPartitions("review_id")
 
     # Every pass draws on all complaints, so its step needs none of the damping meant for samples.
     learner = LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningDecay=1e-9, seed=0)
-    model = learner.fit(counted)
+    model = learner.fit(dealt)
     weights = model.topicsMatrix().toArray().T
     groups = group_alike(weights)
     mixes = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
@@ -116,7 +119,3 @@ def group_alike(weights: np.ndarray) -> list[list[int]]:
         alike = (other for other in groups if directions[topic] @ directions[other] >= SAME_TOPIC)
         groups.setdefault(next(alike, topic), []).append(topic)
     return list(groups.values())
-
-
-def _cell(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(WORD_CELLS)).cast("string")

@@ -20,7 +20,7 @@ from orderloom.learning.segments import MEASURES, customer_segments
 from orderloom.learning.topics import group_alike, review_complaint_topics
 from orderloom.networks.copurchase import product_communities
 from orderloom.session import small_frame
-from tests.support import assert_same, expected, file_name, row, tuples, with_models
+from tests.support import assert_same, expected, file_name, row, settings, tuples, with_models
 
 MODELS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_reviews")
 SPAN = "date_sub('microsecond', purchased_at, delivered_customer_at) / 86400e6"
@@ -281,6 +281,20 @@ def test_the_main_topics_of_real_reviews_share_no_words(spark, large):
     assert max(Counter(word for words in main for word in words[:5]).values()) == 1
 
 
+def test_topics_do_not_depend_on_the_partitioning(spark, folders):
+    def weights(partitions, split_bytes):
+        layout = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with settings(spark, layout):
+            topics = review_complaint_topics(spark, folders["sample"]).collect()
+        return {(t.seller_id, t.topic, *t.top_words): t.weight for t in topics}
+
+    assert weights("3", "128m") == pytest.approx(weights("13", "64k"))
+
+
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_every_low_review_with_text_is_counted_in_full(spark, folders, data):
     wanted = with_models(folders[data], "stg_reviews", "stg_order_items").sql(
