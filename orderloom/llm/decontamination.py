@@ -3,13 +3,16 @@
 Texts are normalised to their words with one space around each, so a window of benchmark words is
 a plain byte string. A cursor looks at the block of bytes under it and skips as far as the shift
 table allows. Where it may not skip, the block's hash selects a bucket of patterns, their first
-bytes narrow it, and a direct comparison confirms each occurrence. Documents are never shuffled.
+bytes narrow it, and a direct comparison confirms each occurrence. Buckets are sorted, so the
+wording that thousands of items share costs a few comparisons. Documents are never shuffled.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import math
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,7 @@ from orderloom.llm.arrays import (
     bytes_at,
     low_bytes,
     merge_spans,
+    opens_run,
     places_within,
 )
 from orderloom.llm.workers import annotate, hash_slot, unused_name, utf8
@@ -88,49 +92,94 @@ class _Normalised:
 
 
 class _Patterns:
-    """All windows of some items, as spans of their normalised text with a space at each end."""
+    """All windows of some items, as spans of their normalised text with a space at each end.
+
+    They are numbered by table, bucket and spelling, so that equal ones are neighbours. `item` has
+    each one's place in the sorted `item_ids`, or -1 for a null id.
+    """
 
     def __init__(self, items: pa.Table, window: int):
         text = _Normalised(items["text"].to_pylist())
         words = np.diff(text.first_word)
         windows = np.where(words > 0, np.maximum(words - window + 1, 1), 0)
-        self.data, self.item_ids = text.data, items["item_id"].to_pylist()
-        self.item = np.repeat(np.arange(len(items)), windows)
-        first = text.first_word[self.item] + places_within(windows)
-        self.starts = text.before[first]
-        self.ends = text.after[first + np.minimum(words, window)[self.item] - 1] + 1
+        owner = np.repeat(np.arange(len(items)), windows)
+        first = text.first_word[owner] + places_within(windows)
+        self.data, self.window, self.starts = text.data, window, text.before[first]
+        self.ends = text.after[first + np.minimum(words, window)[owner] - 1] + 1
 
-        self._tables, eights = [], bytes_at(self.data)
+        self._tables, eights, order = {}, bytes_at(self.data), first[:0]
         unplaced = np.ones(len(first), bool)
         for span, block in LENGTH_CLASSES:
             members = np.flatnonzero(unplaced & (self.ends - self.starts >= span))
             unplaced[members] = False
             if len(members):
-                self._tables.append(_Tables(eights, members, self.starts[members], span, block))
-
-    def occurrences(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Each (place, pattern) at which the text holds a pattern."""
-        eights = bytes_at(text)
-        for tables in self._tables:
-            for place, pattern in tables.candidates(eights):
-                if text.startswith(self.data[self.starts[pattern] : self.ends[pattern]], place):
-                    yield place, pattern
+                tables = self._tables[len(order)] = _Tables(len(members), span, block)
+                members = members[tables.enter(eights, self.starts[members])]
+                for bucket in tables.shared_buckets():
+                    members[bucket] = sorted(members[bucket].tolist(), key=self._spelling)
+                order = np.append(order, members)
+
+        ids = items["item_id"].to_pylist()
+        self.item_ids = sorted(set(ids) - {None})
+        numbers = {item_id: number for number, item_id in enumerate(self.item_ids)}
+        self.item = np.array([numbers.get(item_id, -1) for item_id in ids], np.int32)[owner[order]]
+        self.starts, self.ends = self.starts[order], self.ends[order]
+
+    def occurrences(self, text: _Normalised) -> Iterator[tuple[int, int, int]]:
+        """Each (place, low, high) at which the text holds the equal patterns `low` to `high`."""
+        eights = bytes_at(text.data)
+        for origin, tables in self._tables.items() if len(text.after) else ():
+            places, lows, highs = tables.candidates(eights)
+            last_word = np.searchsorted(text.before, places) + self.window - 1
+            reach = text.after.take(last_word, mode="clip") + 1
+            stops = (places, reach, origin + lows, origin + highs)
+            for place, end, low, high in zip(*(column.tolist() for column in stops)):
+                for equal in self._confirmed(text.data[place:end], low, high):
+                    yield place, *equal
+
+    def listed(self, found: list[slice]) -> list[str]:
+        """The sorted ids of the items that have any of these patterns."""
+        numbers = np.unique(np.concatenate([self.item[equal] for equal in found]))
+        return [self.item_ids[number] for number in numbers[numbers >= 0].tolist()]
+
+    def _confirmed(self, ahead: bytes, low: int, high: int) -> Iterator[tuple[int, int]]:
+        """The ranges of equal patterns in a bucket with which `ahead` starts, longest first."""
+        numbers = range(high)
+        while (beyond := bisect.bisect_right(numbers, ahead, low, high, key=self._spelling)) > low:
+            closest = self._spelling(beyond - 1)
+            high = bisect.bisect_left(numbers, closest, low, beyond - 1, key=self._spelling)
+            if ahead.startswith(closest):
+                yield high, beyond
+            elif high > low:
+                ahead = os.path.commonprefix([ahead, closest])
+
+    def _spelling(self, pattern: int) -> bytes:
+        return self.data[self.starts[pattern] : self.ends[pattern]]
 
 
 class _Tables:
-    """The shift table and the buckets for the first `span` bytes of some patterns."""
+    """The shift table and the buckets for the first `span` bytes of `count` patterns."""
 
-    def __init__(
-        self, eights: np.ndarray, members: np.ndarray, starts: np.ndarray, span: int, block: int
-    ):
+    def __init__(self, count: int, span: int, block: int):
         self.span, self.block, self.last_block = span, block, span - block
-        self.bits = min(25, max(16, (8 * span * len(members)).bit_length()))
+        self.bits = min(25, max(16, (8 * span * count).bit_length()))
         self.shifts = np.full(1 << self.bits, self.last_block + 1, np.uint8)
+        self.keys = np.empty(0, np.int64)
+
+    def enter(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Fill the tables with the patterns at `starts`, and return their order by bucket."""
         for offset in range(self.last_block + 1):
             self.shifts[self._block_hash(eights, starts + offset)] = self.last_block - offset
         keys = self._bucket_key(eights, starts)
         order = np.argsort(keys)
-        self.keys, self.members = keys[order], members[order]
+        self.keys = keys[order]
+        return order
+
+    def shared_buckets(self) -> Iterator[slice]:
+        """The buckets of more than one pattern."""
+        borders = np.append(np.flatnonzero(opens_run(self.keys)), len(self.keys))
+        shared = np.flatnonzero(np.diff(borders) > 1)
+        return map(slice, borders[shared].tolist(), borders[shared + 1].tolist())
 
     def _block_hash(self, eights: np.ndarray, places: np.ndarray) -> np.ndarray:
         hashes = low_bytes(eights[places], self.block) * GOLDEN >> np.uint64(64 - self.bits)
@@ -141,8 +190,8 @@ class _Tables:
         prefix = low_bytes(eights[starts], min(8, self.span)) * GOLDEN >> np.uint64(32)
         return self._block_hash(eights, starts + self.last_block) << 32 | prefix.view(np.int64)
 
-    def candidates(self, eights: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The (place, pattern) pairs worth comparing. One cursor runs through each lane of text."""
+    def candidates(self, eights: np.ndarray) -> np.ndarray:
+        """The places worth comparing, and their buckets' bounds. Each lane of text has a cursor."""
         room = len(eights) - self.span + 1
         cursors = np.arange(0, room, LANE_BYTES)
         limits = np.minimum(cursors + LANE_BYTES, room)
@@ -157,24 +206,22 @@ class _Tables:
         places = np.concatenate(stops)
         keys = self._bucket_key(eights, places)
         low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-        for place, first, last in np.column_stack([places, low, high])[low < high].tolist():
-            for pattern in self.members[first:last].tolist():
-                yield place, pattern
+        return np.stack([places, low, high])[:, low < high]
 
 
 def _findings(shared: Broadcast, texts: pa.Array) -> list:
     patterns, text = shared.value, _Normalised(texts.to_pylist())
-    places, found = np.fromiter(patterns.occurrences(text.data), (np.int64, 2)).reshape(-1, 2).T
+    places, lows, highs = np.fromiter(patterns.occurrences(text), (np.int64, 3)).reshape(-1, 3).T
     first = np.searchsorted(text.before, places)
-    beyond = np.searchsorted(text.after, places + patterns.ends[found] - patterns.starts[found])
+    beyond = np.searchsorted(text.after, places + patterns.ends[lows] - patterns.starts[lows])
     starts, ends = merge_spans(first, beyond)
     hits = np.repeat(starts, ends - starts) + places_within(ends - starts)
     first_hit = np.searchsorted(hits, text.first_word)
     hits -= np.repeat(text.first_word[:-1], np.diff(first_hit))
 
-    items = [set() for _ in range(len(texts))]
+    found = [[] for _ in range(len(texts))]
     owners = np.searchsorted(text.first_word, first, "right") - 1
-    for owner, item in zip(owners.tolist(), patterns.item[found].tolist()):
-        items[owner].add(patterns.item_ids[item])
-    listed = [sorted(ids - {None}) for ids in items]
+    for owner, low, high in set(zip(owners.tolist(), lows.tolist(), highs.tolist())):
+        found[owner].append(slice(low, high))
+    listed = [patterns.listed(own) if own else [] for own in found]
     return [np.diff(text.first_word), as_lists(first_hit, hits), listed]

@@ -1,4 +1,5 @@
 import collections
+import random
 import re
 
 import pyarrow as pa
@@ -47,6 +48,31 @@ def test_findings_equal_brute_force(spark, portion_bytes):
     assert tuples(found, *FINDINGS) == in_order(brute_force(rows, items))
 
 
+def test_items_that_share_their_wording_are_told_apart(spark):
+    # A made-up question template, with items that end inside it and items that go on from it.
+    template = "considering everything described beforehand which of the following statements about"
+    words = template.split()
+    items = [(n, f"{template} {prose(n, 3)}") for n in range(400)]
+    items += [(400 + n, " ".join(words[:n])) for n in range(3, 10)]
+    rows = [(n, f"{' '.join(words[n % 4 :])} {prose(n, 2)} " * 20) for n in range(40)]
+    rows += [(40 + n, " ".join(words[:n]) + end) for n in range(10) for end in ("", " a", "z z")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert tuples(found, *FINDINGS) == in_order(brute_force(rows, items))
+
+
+def test_texts_of_very_few_different_words_equal_brute_force(spark):
+    generator = random.Random(1)
+
+    def texts(count, longest):
+        sizes = (generator.randint(4, longest) for _ in range(count))
+        words = ["a", "ab", "abababababababab"]
+        return list(enumerate(" ".join(generator.choices(words, k=size)) for size in sizes))
+
+    rows, items = texts(200, 40), texts(300, 14)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert tuples(found, *FINDINGS) == in_order(brute_force(rows, items))
+
+
 def test_a_window_does_not_reach_into_the_next_document(spark):
     docs = documents(spark, [(n, "two one") for n in range(9)])
     found = find_contamination(docs, benchmark(spark, [(1, "one two")]))
