@@ -4,9 +4,11 @@ Copies share a fingerprint, so only different fingerprints are compared. A tile
 number of them with the same population count. Two tiles whose counts differ by more than the
 radius cannot hold a link and never meet; the others are compared by exclusive-or and bit counts.
 
-That alone leaves the work quadratic. So many fingerprints are first dealt into cells, by a few bits
-from each of radius + 1 separate parts: linked fingerprints agree in one whole part, hence share a
-cell. The bits grow with the corpus, which keeps cells at one size and loses no link.
+That alone leaves the work quadratic. So many fingerprints are first dealt into cells. Cut into
+parts, linked fingerprints differ in at most `radius` of them, so they share a cell under at least
+one choice of all the other parts (Manku, Jain and Das Sarma, "Detecting near-duplicates for web
+crawling", 2007). Cells and parts grow in number with the corpus, which keeps cells at one size and
+loses no link.
 """
 
 from __future__ import annotations
@@ -85,7 +87,7 @@ def drop_near_duplicates(
 
 def link_fingerprints(prints: DataFrame, radius: int, tile_size: int, cell_size: int) -> DataFrame:
     """Edges (`a`, `b`) that connect different `fingerprint`s as all links within `radius` do."""
-    cells = _cells(prints.count() / cell_size, radius)
+    cells = _cells(max(1, math.ceil(prints.count() / cell_size)), radius)
     rows = prints.select("fingerprint", F.explode(cells).alias("cell"))
     # A stratum is a cell's fingerprints of one population count. Those of two cells are far apart.
     rows = rows.withColumn("stratum", F.col("cell") * 256 + F.bit_count("fingerprint"))
@@ -106,6 +108,25 @@ def link_fingerprints(prints: DataFrame, radius: int, tile_size: int, cell_size:
     return pairs.mapInArrow(functools.partial(_compare_tiles, radius), "a long, b long")
 
 
+def cell_masks(cells: int, radius: int) -> list[int]:
+    """Sets of bits, in at least one of which any two fingerprints within `radius` agree.
+
+    More parts give wider masks, which can fill more cells, but also more masks. The number with the
+    fewest comparisons is taken. For radius 3 that is one empty mask up to 4 `cells`, 4 masks up to
+    about 160,000 and 10 up to 33 million, which hold 500 billion fingerprints.
+    """
+    if not 0 <= radius <= 64:
+        raise ValueError("The radius must be from 0 to 64 bits.")
+
+    def comparisons(parts: int) -> float:
+        return math.comb(parts, radius) / min(cells, 1 << (parts - radius) * (64 // parts))
+
+    parts = min(range(max(1, radius), 65), key=comparisons)
+    width = 64 // parts
+    bits = [(1 << width) - 1 << part * width for part in range(parts)]
+    return list(map(sum, itertools.combinations(bits, parts - radius)))
+
+
 def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(utf8()).alias("hash"))
 
@@ -131,15 +152,11 @@ def _group(
         return rows, materialize(prints.withColumn("group", F.coalesce("group", "fingerprint")))
 
 
-def _cells(wanted: float, radius: int) -> Column:
-    """The cells of a `fingerprint`, out of about `wanted` for each part of it."""
-    parts = radius + 1
-    width = 64 // parts
-    bits = min(width, math.ceil(math.log2(max(wanted, 1))))
-    if 1 << bits <= parts:
-        return F.array(F.lit(0).cast("long"))
-    keys = (F.shiftrightunsigned("fingerprint", part * width) for part in range(parts))
-    return F.array(*(key.bitwiseAND((1 << bits) - 1) * parts + i for i, key in enumerate(keys)))
+def _cells(count: int, radius: int) -> Column:
+    """The cells of a `fingerprint`: one out of `count` for each of the `cell_masks`."""
+    masks = np.array(cell_masks(count, radius), np.uint64).view(np.int64).tolist()
+    keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    return F.array(*(F.pmod(key, F.lit(count)) + n * count for n, key in enumerate(keys)))
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -5,7 +6,12 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from orderloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from orderloom.llm.simhash import (
+    cell_masks,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples
 from tests.support import settings
 
@@ -48,7 +54,22 @@ def test_groups_equal_brute_force(spark):
     assert len({c for _, _, c in wanted}) < len({p for _, p, _ in wanted})
 
 
-@pytest.mark.parametrize("cell_size", [10_000, 20])
+@pytest.mark.parametrize("cells, count", [(1, 1), (5, 4), (60_000, 4), (10**7, 10), (10**9, 20)])
+def test_masks_are_wide_enough_for_the_cells_of_any_corpus(cells, count):
+    masks = cell_masks(cells, radius=3)
+    assert len(masks) == count and all(2 ** mask.bit_count() >= cells for mask in masks)
+
+
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("cells", [1, 100, 10**7, 10**11])
+def test_any_differing_bits_leave_one_mask_untouched(cells, radius):
+    masks = cell_masks(cells, radius)
+    for flipped in map(sum, itertools.combinations([1 << bit for bit in range(64)], radius)):
+        assert any(not flipped & mask for mask in masks)
+
+
+# Sizes below one give these few fingerprints as many cells as a vast corpus has.
+@pytest.mark.parametrize("cell_size", [10_000, 20, 1e-4, 1e-6])
 def test_tiles_and_cells_lose_no_link_and_add_none(spark, cell_size):
     generator = random.Random(1)
     prints = [0, 2**64 - 1, *(generator.getrandbits(64) for _ in range(150))]
