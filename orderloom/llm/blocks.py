@@ -13,7 +13,7 @@ neither copies of a text nor rows without an id pile up.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from orderloom.llm.workers import deal, hash_slot, ship_library, utf8
 # Nearly all counts are small, and take one byte. Those that reach `LARGE` are also listed in full.
 LARGE = 127
 COUNTS = "counts array<byte>, large_counts array<long>"
-KEY_COUNTS = f"shard int, keys array<long>, {COUNTS}"
+KEY_COUNTS = f"shard int, keys binary, {COUNTS}"
+KEY_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
 # From a block's rows: its distinct unsigned 64-bit keys in ascending order, and a count for each.
@@ -74,12 +75,20 @@ def by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     return pa.table(
         {
             "shard": shard[starts].astype(np.int32),
-            "keys": as_lists(offsets, keys.view(np.int64)),
+            "keys": _as_planes(offsets, keys),
             **_packed(offsets, counts),
         }
     )
 
 
+def read_keys(rows: pa.Table) -> np.ndarray:
+    """The keys of all rows of `KEY_COUNTS` in one array."""
+    parts = rows["keys"].to_pylist()
+    planes = np.frombuffer(b"".join(parts), np.uint8)
+    offsets = offsets_of([len(part) // KEY_BYTES for part in parts])
+    return np.column_stack([planes[at] for at in _plane_places(offsets)]).view("<u8").ravel()
+
+
 def read_counts(messages: pa.Table) -> np.ndarray:
     """The corpus counts of a block's keys, in the order of its tally."""
     return unpacked(messages.sort_by("shard"))
@@ -92,6 +101,27 @@ def unpacked(rows: pa.Table) -> np.ndarray:
     return counts
 
 
+def _as_planes(offsets: np.ndarray, keys: np.ndarray) -> pa.Array:
+    """For each row, the first bytes of all its keys, then their second bytes, and so on.
+
+    The high bytes of ascending keys so form long runs, which the shuffle's compression removes.
+    """
+    key_bytes = keys.astype("<u8").view(np.uint8)
+    planes = np.empty_like(key_bytes)
+    for plane, places in enumerate(_plane_places(offsets)):
+        planes[places] = key_bytes[plane::KEY_BYTES]
+    buffers = [None, pa.py_buffer((KEY_BYTES * offsets).astype(np.int32)), pa.py_buffer(planes)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _plane_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """Where `_as_planes` puts the first byte of each key, then where the second, and so on."""
+    sizes = np.diff(offsets)
+    first = np.arange(offsets[-1]) + (KEY_BYTES - 1) * np.repeat(offsets[:-1], sizes)
+    stride = np.repeat(sizes, sizes)
+    return (first + plane * stride for plane in range(KEY_BYTES))
+
+
 def _packed(offsets: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
     large = np.flatnonzero(counts >= LARGE)
     return {
@@ -101,11 +131,11 @@ def _packed(offsets: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    keys = flat(requests["keys"])
+    keys = read_keys(requests)
     order = np.argsort(keys, kind="stable")
     opens = opens_run(keys[order])
     sums = np.add.reduceat(unpacked(requests)[order], np.flatnonzero(opens))
     totals = np.empty(len(keys), np.int64)
     totals[order] = sums[np.cumsum(opens) - 1]
-    counts = _packed(offsets_of(list_lengths(requests["keys"])), totals)
+    counts = _packed(offsets_of(list_lengths(requests["counts"])), totals)
     return pa.table({"block": requests["block"], "shard": requests["shard"], **counts})

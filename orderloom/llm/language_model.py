@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import flat, hash_all, opens_run, places_within, scramble, split_words
-from orderloom.llm.blocks import KEY_COUNTS, Blocks, by_shard, read_counts, unpacked
+from orderloom.llm.arrays import hash_all, opens_run, places_within, scramble, split_words
+from orderloom.llm.blocks import KEY_COUNTS, Blocks, by_shard, read_counts, read_keys, unpacked
 from orderloom.llm.workers import chunks, deal, utf8
 
 # Texts are lower-cased, so no word equals this token. It is also the history of a first word.
@@ -101,7 +101,7 @@ def _training_size(docs: DataFrame, shards: int, chunk_bytes: int) -> tuple[int,
             yield from by_shard(keys[ascending], counts[ascending], shards).to_batches()
 
     def add_up(shard: pa.Table) -> pa.Table:
-        different = opens_run(np.sort(flat(shard["keys"]))).sum()
+        different = opens_run(np.sort(read_keys(shard))).sum()
         return pa.table({"tokens": [unpacked(shard).sum()], "different": [different]})
 
     counted = docs.select(utf8().alias("text")).mapInArrow(count_words, KEY_COUNTS)
