@@ -74,7 +74,8 @@ def top_inner_products(
         return deal(rows, "task", blocks * shards).groupBy(F.col("task"))
 
     asked = in_tasks(queries, hash_slot(blocks, "vec_id") * shards, shards, 1)
-    offered = in_tasks(candidates, hash_slot(shards, "vec_id"), blocks, shards)
+    shard = hash_slot(shards, "vec_id", "vector")
+    offered = in_tasks(_rankable_copies(candidates, k), shard, blocks, shards)
     search = functools.partial(_search_shard, k)
     winners = asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -87,6 +88,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _rankable_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """No more than `k` copies of a row can be among the best `k`, so the rest need not travel."""
+    counted = candidates.groupBy("vec_id", "vector").count()
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return counted.select("vec_id", F.explode(copies).alias("vector"))
+
+
 def _search_shard(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):

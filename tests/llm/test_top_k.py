@@ -54,6 +54,13 @@ def test_search_over_shards_and_blocks_equals_brute_force(spark):
     assert tuples(found, *RESULT) == in_order(brute_force(dict(queries).items(), rows))
 
 
+def test_one_id_and_one_row_may_each_hold_a_third_of_the_candidates(spark):
+    rows = [(n, [n % 7 - 3, n % 11 - 5]) for n in range(100)]
+    rows += [(101, [n - 50, 1]) for n in range(100)] + [(102, [-2, 9])] * 100
+    found = top_inner_products(vectors(spark, rows[:30]), vectors(spark, rows), shard_size=20)
+    assert tuples(found, *RESULT) == in_order(brute_force(rows[:30], rows))
+
+
 def test_scores_beyond_doubles_stay_exact_and_few_candidates_are_all_returned(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [-(2**30), 3])]
     found = top_inner_products(vectors(spark, rows[:1]), vectors(spark, rows))
