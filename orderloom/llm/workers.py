@@ -71,7 +71,10 @@ def hash_slot(slots: int | Column, *columns: str | Column) -> Column:
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of at most `limit` bytes. A longer text is a slice by itself."""
+    """Consecutive slices of at most `limit` bytes. A longer text is a slice by itself.
+
+    After the last, Arrow's freed memory is given back, or each reused worker would keep its peak.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
@@ -79,6 +82,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield texts[start:stop]
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(docs: DataFrame, fields: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
