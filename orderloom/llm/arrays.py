@@ -66,6 +66,11 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_strings(texts: pa.Array) -> pa.Array:
+    """Binary texts as strings, without checking that they are valid UTF-8."""
+    return texts.cast(pa.binary()).view(pa.string())
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
@@ -84,7 +89,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split binary texts at ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    lists = pc.ascii_split_whitespace(as_strings(texts))
     encoded = lists.flatten().view(pa.binary()).dictionary_encode()
     codes = encoded.indices.to_numpy()
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), list_lengths(lists))

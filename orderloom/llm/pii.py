@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.arrays import as_strings
 from orderloom.llm.crf import Field, Graph
 from orderloom.llm.features import SparseRows, bounded_sample
 from orderloom.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, pattern_spans
@@ -40,7 +41,8 @@ ROLE_MAILBOXES = frozenset("info admin mail contact support service sales help o
 KEY_FORM = r"AKIA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36}"
 
 _CUES = {word: label for label, words in CUE_WORDS.items() for word in words.split()}
-_ANY_EVIDENCE = rf"(?i)[0-9@]|\b(?:{'|'.join(_CUES)})\b|{KEY_FORM}"
+# A text without any of this has no token with evidence, and so needs no graph.
+_ANY_EVIDENCE = rf"(?i)[0-9@]|\b(?:name\W+is|{'|'.join(_CUES)})\b|{KEY_FORM}"
 _TOKEN = re.compile(r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?!\w))|\w++(?:[+/-]\w++)*+")
 _KEY = re.compile(KEY_FORM)
 
@@ -124,7 +126,8 @@ def redact_pii(docs: DataFrame, field: Field) -> DataFrame:
 def _label(field: Field, texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
     """(row, text, pattern spans, all spans) of the texts that have any."""
     graph, documents = _GraphBuilder(), []
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_EVIDENCE)).to_pylist():
+    has_evidence = pc.match_substring_regex(as_strings(texts), _ANY_EVIDENCE)
+    for row in pc.indices_nonzero(has_evidence).to_pylist():
         text = texts[row].as_py().decode(errors="replace")
         patterns = pattern_spans(text)
         documents.append((row, text, patterns, graph.add(text, patterns)))
@@ -180,7 +183,8 @@ def _free_tokens(text: str, start: int, end: int) -> Iterator[_Token]:
     before, before_end, cue, last_node_end = "", start, None, None
     for match in _TOKEN.finditer(text, start, end):
         word, lower = match[0], match[0].lower()
-        if (cue or word != lower or not word.isalpha()) and lower not in _CUES:
+        own_cue = "name" if lower == "is" and before == "name" else _CUES.get(lower)
+        if (cue or word != lower or not word.isalpha()) and not own_cue:
             gap = text[before_end : match.start()]
             possible = ("secret",)
             if match[1]:
@@ -194,7 +198,7 @@ def _free_tokens(text: str, start: int, end: int) -> Iterator[_Token]:
                 yield _Token(*match.span(), False, possible, evidence, keys, before, continues)
                 last_node_end = match.end()
         if not (cue in ("phone", "card") and lower in FILLER_WORDS):
-            cue = "name" if (before, lower) == ("name", "is") else _CUES.get(lower)
+            cue = own_cue
         before, before_end = lower, match.end()
     return before
 
