@@ -80,10 +80,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_size: int = 200_0
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each `sequence_id` with the `ids` of its packed pieces, joined in order."""
+    """Each `sequence_id` with the `ids` of its packed pieces, joined in order.
+
+    Pieces that `pack_pieces` gave no place are in no sequence.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    return packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(joined.alias("ids"))
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

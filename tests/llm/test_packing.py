@@ -76,5 +76,12 @@ def test_pieces_that_cannot_fit_get_no_place(spark):
     assert dict(tuples(packed, "length", "offset")) == {None: None, -1: None, 11: None, 10: 0}
 
 
+def test_pieces_without_a_place_are_in_no_sequence(spark):
+    docs = documents(spark, [(1, "a"), (2, "a " * 9), (3, "a " * 9)])
+    pieces = token_pieces(docs, tokenizer_file())
+    (sequence,) = assemble_sequences(pack_pieces(pieces, capacity=4)).collect()
+    assert sequence.ids == pieces.where("doc_id = 1").first().ids
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file())).collect() == []
