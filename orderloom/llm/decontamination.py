@@ -31,7 +31,7 @@ from orderloom.llm.arrays import (
     places_within,
 )
 from orderloom.llm.workers import annotate, hash_slot, unused_name, utf8
-from orderloom.scratch import materialize
+from orderloom.scratch import Scratch
 
 SPACE, BORDER = b" \n"
 # Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
@@ -68,8 +68,13 @@ def find_contamination(
         return annotate(rows, FINDINGS, functools.partial(_findings, patterns))
 
     found, earlier, lists = search(docs, 0), unused_name(), ("hit_words", "item_ids")
+    copy = Scratch(docs.sparkSession)
     for portion in range(1, portions):
-        found = search(materialize(found).withColumn(earlier, F.struct(*lists)), portion)
+        # Each pass's copy of the documents goes as soon as the next is written.
+        with copy:
+            copy = Scratch(docs.sparkSession)
+            found = copy.store(found)
+        found = search(found.withColumn(earlier, F.struct(*lists)), portion)
         united = {c: F.array_sort(F.array_union(c, F.col(earlier)[c])) for c in lists}
         found = found.withColumns(united).drop(earlier)
     return found

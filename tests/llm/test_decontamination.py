@@ -1,11 +1,13 @@
 import collections
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from orderloom.llm.decontamination import find_contamination
+from orderloom.scratch import shared_root
 from tests.llm.samples import documents, frame, in_order, odd_rows, prose, tuples
 
 FINDINGS = ("doc_id", "n_words", "hit_words", "item_ids")
@@ -48,6 +50,14 @@ def test_findings_equal_brute_force(spark, portion_bytes):
     assert tuples(found, *FINDINGS) == in_order(brute_force(rows, items))
 
 
+def test_many_portions_leave_one_copy_of_the_documents(spark):
+    items, shared = [(n, prose(n, 12)) for n in range(4)], Path(shared_root(spark))
+    before = set(shared.glob("scratch-*"))
+    found = find_contamination(documents(spark, items), benchmark(spark, items), portion_bytes=60)
+    assert len(set(shared.glob("scratch-*")) - before) == 1
+    assert tuples(found, *FINDINGS) == in_order(brute_force(items, items))
+
+
 def test_items_that_share_their_wording_are_told_apart(spark):
     # A made-up question template, with items that end inside it and items that go on from it.
     template = "considering everything described beforehand which of the following statements about"
