@@ -7,7 +7,8 @@ key that is everywhere costs its shard one entry per block.
 
 The texts are shuffled once, and every pass over the blocks reads that same shuffle. A block's
 content depends on a hash of ids and texts alone, so a lost task can be repeated at any time, and
-neither copies of a text nor rows without an id pile up.
+neither copies of a text nor rows without an id pile up. No such hash parts the repeats of a whole
+row. If these would overfill a block, all rows are dealt by their position, and stored that way.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import as_lists, flat, list_lengths, offsets_of, opens_run
 from orderloom.llm.workers import deal, hash_slot, ship_library, utf8
+from orderloom.scratch import materialize
 
 # Nearly all counts are small, and take one byte. Those that reach `LARGE` are also listed in full.
 LARGE = 127
@@ -41,9 +43,13 @@ class Blocks:
         spark = docs.sparkSession
         ship_library(spark)
         docs = docs.withColumns({"text": utf8(), "checksum": F.crc32(utf8())})
-        size = docs.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
+        size, largest_pile = _sizes(docs)
         self.count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-        numbered = docs.withColumn("block", hash_slot(self.count, "doc_id", "checksum"))
+        if largest_pile > block_bytes:
+            by_position = hash_slot(self.count, F.monotonically_increasing_id())
+            numbered = materialize(docs.withColumn("block", by_position))
+        else:
+            numbered = docs.withColumn("block", hash_slot(self.count, "doc_id", "checksum"))
         self._rows = deal(numbered, "block", self.count)
 
     def corpus_counts(self, tally: Tally) -> DataFrame:
@@ -101,6 +107,16 @@ def unpacked(rows: pa.Table) -> np.ndarray:
     return counts
 
 
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of any one row add to it."""
+    size = F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES
+    piles = docs.groupBy("doc_id", "checksum").agg(
+        F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeats")
+    )
+    total, largest = piles.agg(F.sum("size"), F.max("repeats")).first()
+    return total or 0, largest or 0
+
+
 def _as_planes(offsets: np.ndarray, keys: np.ndarray) -> pa.Array:
     """For each row, the first bytes of all its keys, then their second bytes, and so on.
 

@@ -81,7 +81,7 @@ def remove_repeats(
     spans = (
         deal(passages, "task", blocks.count)
         .drop("task")
-        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "checksum", "start")
+        .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "checksum", "block", "start")
         .mapInArrow(functools.partial(_find_repeats, length), "block int, start long, end long")
     )
     result = f"{doc_id}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -220,7 +220,7 @@ def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             if passage is None or passage in firsts:
                 is_copy[row] = True
             else:
-                firsts[passage] = (doc_id is None, doc_id, checksum, start, block)
+                firsts[passage] = (doc_id is None, doc_id, checksum, block, start)
                 size += len(passage)
         yield batch.select(_SPANS.names).filter(is_copy).cast(_SPANS)
     if firsts:
@@ -229,7 +229,7 @@ def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _repeated_spans(firsts: dict[bytes, tuple], length: int) -> pa.RecordBatch:
     passages = sorted(firsts, key=firsts.get)
-    origins, blocks = np.array([firsts[passage][-2:] for passage in passages]).T
+    blocks, origins = np.array([firsts[passage][-2:] for passage in passages]).T
     offsets = offsets_of([len(passage) for passage in passages])
     windows = np.sort(_later_windows(b"".join(passages), offsets, length))
     opens = opens_run(windows - np.arange(len(windows)))

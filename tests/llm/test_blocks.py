@@ -1,8 +1,11 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.blocks import by_shard, read_keys, unpacked
+from orderloom.llm.blocks import Blocks, by_shard, read_keys, unpacked
+from tests.llm.samples import documents, prose
 
 
 @given(st.dictionaries(st.integers(0, 2**64 - 1), st.integers(0, 2**40)), st.integers(1, 500))
@@ -15,3 +18,13 @@ def test_keys_and_counts_come_out_of_their_shards_as_they_went_in(tally, shards)
     assert unpacked(rows).tolist() == counts
     assert [key for n in range(len(rows)) for key in read_keys(rows[n : n + 1]).tolist()] == keys
     assert all(0 <= shard < shards for shard in rows["shard"].to_pylist())
+
+
+@pytest.mark.parametrize("ids", [range(300), [7] * 300, [None] * 300])
+def test_copies_of_a_text_fill_no_block_whatever_their_ids(spark, ids):
+    rows = [(doc_id, prose("copied")) for doc_id in ids] + [(n, prose(n)) for n in range(300, 900)]
+    blocks = Blocks(documents(spark, rows).select("doc_id", "text"), block_bytes=20_000)
+    no_messages = spark.range(0).selectExpr("int(id) AS block")
+    sizes = blocks.receive(no_messages, lambda block, _: pa.table({"n": [len(block)]}), "n long")
+    sizes = [row.n for row in sizes.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 2 * len(rows) / blocks.count

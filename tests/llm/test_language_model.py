@@ -31,9 +31,10 @@ class PlainModel:
         return (self.counts[gram] + prior * self.chance(gram[1:])) / (seen + prior)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_the_automaton_scores_like_the_formula(spark, order):
+@pytest.mark.parametrize("order, repeats", [(1, 0), (2, 0), (4, 0), (2, 100)])
+def test_the_automaton_scores_like_the_formula(spark, order, repeats):
     rows = [(n, prose(n % 25, 5 + 9 * n).title()) for n in range(40)] + odd_rows()
+    rows += [rows[20]] * repeats
     held_out = F.col("doc_id") % 3 == 1
     scored = score_texts(documents(spark, rows), held_out, order, 2.0, block_bytes=25_000).collect()
 

@@ -72,5 +72,14 @@ def test_exactly_the_length_counts_and_matches_stay_inside_documents(spark):
     assert result == {1: [], 2: [], 3: [], 4: [], 5: [[0, 100]]} | copies
 
 
+@pytest.mark.parametrize("crowd", [4096, 3])
+def test_of_a_row_whose_repeats_span_many_blocks_exactly_one_stays(spark, crowd):
+    text = f"{prose(1)} {prose(2)} {prose(1)}"
+    rows = [(50, text)] * 60 + [(None, prose("unnamed"))] * 60
+    rows += [(n, prose(n)) for n in range(2, 99)]
+    result = remove_repeats(documents(spark, rows), block_bytes=5000, crowd=crowd)
+    assert found(result) == in_order(brute_force(rows, 100))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
