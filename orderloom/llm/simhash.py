@@ -74,15 +74,24 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     It is the one with the smallest `doc_id`, nulls last. Equal ids go by a hash of the text.
+
+    The documents are joined with the stored keys of the rows that go. If Spark finds these few
+    enough to broadcast, no text moves; otherwise the texts are shuffled for that join.
     """
-    row, copy = unused_name(), unused_name()
-    _, prints = _group(docs, shingle_words, radius, tile_size)
-    keepers = _keepers(prints).select(F.col("keeper").alias(row))
-    # With keys of exactly one type, the join and the window share a single shuffle of the texts.
-    keyed = docs.withColumn(row, _row_key().cast(keepers.schema[row].dataType))
-    kept = keyed.join(keepers, row, "semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row)))
-    return numbered.where(F.col(copy) == 1).drop(row, copy)
+    key, copy = unused_name(), unused_name()
+    rows, prints = _group(docs, shingle_words, radius, tile_size)
+    keepers = _keepers(prints).selectExpr("keeper AS row", "true AS one_stays")
+    counted = rows.groupBy("row").count().join(keepers, "row", "left")
+    surplus = materialize(counted.where("one_stays IS NULL OR count > 1"))
+    surplus, keyed = surplus.withColumnRenamed("row", key), docs.withColumn(key, _row_key())
+    kept, repeated = keyed.join(surplus.select(key), key, "anti"), surplus.where("one_stays")
+    if not repeated.isEmpty():
+        # Not by the join's own key, so that the repeats of a row shrink to one before they meet.
+        same_row = Window.partitionBy(f"{key}.doc_id", f"{key}.hash").orderBy(key)
+        repeats = keyed.join(repeated.select(key), key, "semi")
+        numbered = repeats.withColumn(copy, F.row_number().over(same_row))
+        kept = kept.union(numbered.where(F.col(copy) == 1).drop(copy))
+    return kept.drop(key)
 
 
 def link_fingerprints(prints: DataFrame, radius: int, tile_size: int, cell_size: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from orderloom.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from orderloom.scratch import materialize
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples
 from tests.support import settings
 
@@ -82,15 +84,32 @@ def test_tiles_and_cells_lose_no_link_and_add_none(spark, cell_size):
     assert components(signed, edges) == components(signed, near_pairs(signed, 3))
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = documents(spark, ROWS)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def plan_of_checked_drop(spark, rows, broadcast_threshold):
+    """The plan of dropping near duplicates, once one whole row of each group is seen to stay."""
+    docs = materialize(documents(spark, rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         kept = drop_near_duplicates(docs)
         plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan[: plan.index("LeftSemi")]
+        found = tuples(kept, "doc_id", "text")
     assert kept.schema == docs.schema
-    names = {component for _, _, component in brute_force(ROWS)}
-    assert tuples(kept, "doc_id", "text") == in_order((name, dict(ROWS)[name]) for name in names)
+    names = {component for _, _, component in brute_force(rows)}
+    assert found == in_order((name, dict(rows)[name]) for name in names)
+    return plan
+
+
+def test_no_text_is_shuffled_to_drop_few_rows(spark):
+    plan = plan_of_checked_drop(spark, list(dict.fromkeys(ROWS)), "10m")
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_texts_are_shuffled_once_to_drop_many_rows(spark):
+    plan = plan_of_checked_drop(spark, list(dict.fromkeys(ROWS)), "-1")
+    assert "Exchange" not in plan[: plan.index("LeftAnti")] and plan.count("Exchange") == 2
+
+
+def test_repeats_of_a_row_shrink_to_one_before_they_meet(spark):
+    plan = plan_of_checked_drop(spark, ROWS + ROWS[-1:] * 30 + ROWS[6:8] * 3, "-1")
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_no_rows_give_no_groups(spark):
