@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import os
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -69,6 +71,16 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name):
-            return False
-        return self.file_system.rename(draft, self._path_class(self.path, name))
+        is_published = self._claim(draft, self._path_class(self.path, name))
+        self.file_system.delete(draft, False)
+        return is_published
+
+    def _claim(self, draft, target) -> bool:
+        """Give a file a name if it is free. A local rename would replace; a link never does."""
+        if self.file_system.getUri().getScheme() == "file":
+            paths = (self.file_system.makeQualified(p).toUri().getPath() for p in (draft, target))
+            # If the name is taken, or the disk has no links, the check below decides.
+            with contextlib.suppress(OSError):
+                os.link(*paths)
+                return True
+        return not self.file_system.exists(target) and self.file_system.rename(draft, target)

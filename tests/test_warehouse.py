@@ -1,6 +1,8 @@
 """Stored tables, commits, views and the reset."""
 
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.plans.setup import describe_warehouse, reset_warehouse
 from orderloom.scratch import Scratch, new_folder
 from orderloom.session import small_frame
+from orderloom.sources.files import Location
 from orderloom.sources.stored_table import MAX_FOLDERS
 from orderloom.sources.warehouse import CommitConflict, Warehouse
 from tests.support import assert_same, tuples, with_models
@@ -114,3 +117,18 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         gone.collect()
+
+
+def test_of_writers_that_race_for_a_commit_exactly_one_wins(spark, tmp_path):
+    folder, start = Location(spark, str(tmp_path / "commits 100%")), threading.Barrier(8)
+
+    def publish(name, text):
+        start.wait(60)
+        return folder.publish_text(name, text)
+
+    names, texts = [f"{n:02}.json" for n in range(30)], "abcdefgh"
+    with ThreadPoolExecutor(len(texts)) as pool:
+        for name in names:
+            wins = pool.map(publish, [name] * len(texts), texts)
+            assert [text for text, won in zip(texts, wins) if won] == [folder.read_text(name)]
+    assert folder.find("*") == names
