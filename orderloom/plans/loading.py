@@ -79,6 +79,7 @@ class Loader:
         Unrelated tables load at the same time. An error in one holds up only those that wait for
         it, and is raised when the others have finished.
         """
+        self.target.recover()
         tables = with_upstream(tables)
         batches = set(self.deliveries.batches(tables) if batches is None else batches)
         earlier = self._last_loads(tables)

@@ -50,6 +50,7 @@ def erase_buyers(spark: SparkSession, location: str, cutoff: datetime) -> Erasur
     written in this run are removed; older ones are reported, for the operator to remove.
     """
     warehouse = Warehouse(spark, location)
+    warehouse.refresh_publications()
     with Scratch(spark) as scratch:
         customers = warehouse.read("customers").select("customer_id", BUYER).dropna()
         orders = warehouse.read("orders")

@@ -96,6 +96,9 @@ class Database:
         known = self._scan(table).select(*table.key, F.struct(*columns).alias("known"))
         return rows.join(known, list(table.key), "left")
 
+    def recover(self) -> None:
+        """Nothing follows a transaction, so nothing can be left undone."""
+
     def ledger(self, table: Table) -> list[Outcome]:
         sql = f"SELECT outcome FROM {LEDGER} WHERE table_name = '{table.name}' ORDER BY batch_no"
         return [Outcome(**json.loads(entry)) for entry in self.values(sql)]

@@ -72,6 +72,9 @@ class LoadTarget(Protocol):
 
     max_key_length: int | None
 
+    def recover(self) -> None:
+        """Finish whatever a load that died just after a commit has left undone."""
+
     def ledger(self, table: Table) -> list[Outcome]:
         """The committed outcomes, by ascending batch."""
 
@@ -138,6 +141,9 @@ class WarehouseTarget:
         """The committed rows; none if the table was never loaded."""
         return self.writer(table).stored.read()
 
+    def recover(self) -> None:
+        self.warehouse.refresh_publications()
+
     def ledger(self, table: Table) -> list[Outcome]:
         is_stored = table.name in self.warehouse.table_names()
         return ledger_of(self.warehouse.table(table.name)) if is_stored else []

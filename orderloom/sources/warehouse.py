@@ -135,6 +135,13 @@ class Warehouse:
                 catalog.show_table(table)
             catalog.show_views(views, tables)
 
+    def refresh_publications(self) -> None:
+        """Point all published views at the latest commit, whose job may have died before it did."""
+        with _COMMIT_LOCK:
+            for catalog, shown in self._publications(self._state()):
+                for name in shown["tables"]:
+                    catalog.show_table(self.table(name))
+
     def create_views(self, views: Mapping[str, str]) -> dict[str, DataFrame]:
         """Create or replace views, in order, and return their rows as of now.
 

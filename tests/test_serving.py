@@ -1,5 +1,6 @@
 """What is built on a loaded warehouse for others: catalog views, the star schema, and erasure."""
 
+import functools
 from datetime import datetime
 from pathlib import Path
 
@@ -66,6 +67,42 @@ def test_another_session_sees_published_views_and_later_loads(spark, warehouse,
     assert reader.sql("SHOW TABLES IN shop").isEmpty() and files_with(warehouse, "town")
 
 
+def die_before_the_catalog_is_told(monkeypatch, job):
+    """Run a job whose commits are written, but never reach the catalog."""
+    advance = Warehouse._advance
+
+    def crash(*arguments, **changes):
+        advance(*arguments, **changes)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(Warehouse, "_advance", crash)
+        job()
+
+
+def test_a_repeated_load_mends_views_that_a_crash_left_behind(
+    spark, warehouse, deliver, monkeypatch
+):
+    reset_warehouse(spark, warehouse.location)
+    publish_models(spark, warehouse.location, "interrupted_load")
+    load = typed_loader(warehouse, deliver(sellers=[row("s")])).load
+    die_before_the_catalog_is_told(monkeypatch, load)
+    assert spark.newSession().table("interrupted_load.stg_sellers").count() == 0
+    load()
+    assert spark.newSession().table("interrupted_load.stg_sellers").count() == 1
+
+
+def test_a_repeated_erasure_mends_views_that_a_crash_left_behind(
+    spark, warehouse, loader, monkeypatch
+):
+    publish_models(spark, warehouse.location, "interrupted_erasure")
+    erase = functools.partial(erase_buyers, spark, warehouse.location, CUTOFF)
+    die_before_the_catalog_is_told(monkeypatch, erase)
+    assert spark.newSession().table("interrupted_erasure.stg_customers").count() == 3
+    assert erase().leftovers == [] and not files_with(warehouse, "gone")
+    assert spark.newSession().table("interrupted_erasure.stg_customers").count() == 1
+
+
 def test_erasure_is_one_commit_and_leaves_no_row_in_any_file(spark, warehouse, loader, monkeypatch):
     def crash(*_):
         raise RuntimeError("made-up crash")
