@@ -3,14 +3,16 @@
 Each word is looked up with a Levenshtein automaton on the lexicon's trie. A hit gets a context
 score from the words around it: low in quotation marks or reported speech, high when aimed at the
 reader. A logistic model turns a document's hits into a probability. The lexicon and the weights are
-learned from a bounded sample and have a bounded size, so scoring is one pass without a shuffle.
+learned from a bounded sample, which bounds their size, so scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Words, split_words
+from orderloom.llm.copies import without_copies
 from orderloom.llm.features import SparseRows, collect_features, labelled_sample
 from orderloom.llm.levenshtein import FuzzyLexicon
 from orderloom.llm.ordinal import OrdinalModel, fit_ordinal
@@ -108,19 +111,20 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Iterable[str] = (),
     max_rows: int = 20_000,
-    max_terms: int = 2000,
+    max_terms: int | None = None,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most `max_rows` of the documents whose `labels` have `toxic` 0 or 1.
 
-    The lexicon has the `known_terms` and up to `max_terms` words that mark the toxic documents.
+    Each group of exact or near copies with the same label counts once. The lexicon has the
+    `known_terms` and all words that mark the toxic documents, or the strongest `max_terms` of them.
     Null ids and labels are ignored, and of several labels for one id the lowest counts. If all
     labels are alike, every score is that label; without any, it is 0.
     """
     ship_library(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic", max_rows)
-        sample = scratch.store(sample)
+        sample = without_copies(scratch.store(sample), _words)
         counted = sample.mapInArrow(_count_words, "text binary, toxic long, clean long")
         sums = (F.sum(column).alias(column) for column in ("toxic", "clean"))
         words = scratch.store(counted.groupBy("text").agg(*sums).where("toxic + clean > 1"))
@@ -210,11 +214,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["text", "toxic", "clean"])
 
 
-def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int | None) -> dict[str, float]:
     """Words that mostly toxic documents hold, more than chance explains, and their strengths.
 
     A word is dropped if it rarely comes without one particular stronger term. That keeps out the
-    ordinary words of a toxic text that was copied many times.
+    ordinary words of a passage that many different toxic texts repeat.
     """
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
@@ -227,7 +231,9 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> dict[st
     telling = words.where(~F.col("text").isin(b"", _QUOTE))
     telling = telling.where(precision >= max(MIN_PRECISION, rate))
     telling = telling.where(log_likelihood_ratio >= math.log1p(words.count()))
-    strongest = telling.orderBy(log_likelihood_ratio.desc(), "text").limit(max_terms).collect()
+    strongest = telling.orderBy(log_likelihood_ratio.desc(), "text").collect()
+    if not strongest:
+        return {}
     candidates = Lexicon(tuple(bytes(row.text).decode() for row in strongest), max_edits=0)
 
     def presence(texts: pa.Array) -> SparseRows:
@@ -236,13 +242,24 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int) -> dict[st
         return SparseRows(len(texts), rows, terms, np.ones(len(rows)))
 
     held, _ = collect_features(sample.where("label = 1"), presence)
-    holders = np.zeros((held.height, len(strongest)), bool)
-    holders[held.rows, held.columns] = True
-    return {
-        term: row.toxic / (row.toxic + row.clean + PRIOR_CLEAN)
-        for n, (term, row) in enumerate(zip(candidates.terms, strongest))
-        if holders[holders[:, n], :n].sum(axis=0).max(initial=0) <= MAX_OVERLAP * row.toxic
-    }
+    strengths = [row.toxic / (row.toxic + row.clean + PRIOR_CLEAN) for row in strongest]
+    return {candidates.terms[n]: strengths[n] for n in _independent_terms(held)[:max_terms]}
+
+
+def _independent_terms(held: SparseRows) -> list[int]:
+    """The columns of `held`, strongest first, that add something to the ones kept before them."""
+    ends = np.cumsum(np.bincount(held.columns))
+    holders = np.split(held.rows[np.argsort(held.columns)], ends[:-1])
+    kept, kept_in = [], [[] for _ in range(held.height)]
+    for term, rows in enumerate(holders):
+        toxic_rows = rows.tolist()
+        overlaps = Counter(itertools.chain.from_iterable(kept_in[row] for row in toxic_rows))
+        if max(overlaps.values(), default=0) > MAX_OVERLAP * len(toxic_rows):
+            continue
+        kept.append(term)
+        for row in toxic_rows:
+            kept_in[row].append(term)
+    return kept
 
 
 def _harmless_neighbours(words: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:

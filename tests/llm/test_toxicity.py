@@ -1,4 +1,5 @@
 import functools
+import itertools
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,7 @@ from tests.llm.samples import documents, frame, odd_rows, prose, tuples
 
 # The insults, and the sentences around them, are made up for the tests.
 INSULTS = ["nitwit", "blockhead", "dunce"]
+RANT = ["".join(letters) for letters in itertools.product("fgjpqxy", repeat=4)]
 SPELLINGS = st.text("abé", max_size=6)
 
 
@@ -28,6 +30,14 @@ def labels(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
+def fitted_with(spark, toxic_texts, clean_texts=(), **options):
+    """A model of 30 documents for each insult, 390 clean ones, and the given texts."""
+    toxic = [f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)}" for n in range(90)] + toxic_texts
+    texts = [*toxic, *map(prose, range(110, 500)), *clean_texts]
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return fit_toxicity(documents(spark, list(enumerate(texts))), labels(spark, marks), **options)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)}") for n in range(90)]
@@ -53,6 +63,26 @@ def test_the_lexicon_has_the_insults_but_not_the_other_words_of_copies(model):
     assert model.lexicon.harmless == ("dance",)
 
 
+@pytest.mark.parametrize("edits", [0, 40])
+def test_a_long_text_in_a_third_of_the_rows_counts_once(spark, edits):
+    copies = [" ".join([*RANT[:n], prose(n, edits), *RANT[n + edits :]]) for n in range(240)]
+    once, copied = fitted_with(spark, copies[:1]), fitted_with(spark, copies)
+    assert set(copied.lexicon.terms) == set(INSULTS)
+    assert copied.lexicon == once.lexicon
+    assert copied.regression.weights == pytest.approx(once.regression.weights)
+
+
+def test_the_words_of_a_repeated_passage_do_not_use_up_a_bounded_lexicon(spark):
+    texts = [" ".join([prose(n + 500), *RANT[:20]]) for n in range(60)]
+    assert set(fitted_with(spark, texts, max_terms=4).lexicon.terms) == {*INSULTS, RANT[0]}
+
+
+def test_a_clean_text_and_its_copy_with_an_insult_both_count(spark):
+    clean = [f"{prose(n + 500, 100)} cabbage" for n in range(20)]
+    model = fitted_with(spark, [f"{text} lummox" for text in clean], clean)
+    assert set(model.lexicon.terms) == {*INSULTS, "lummox"}
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     abuse = ["What a NITWIT!", "you n1tw1t", "you nitwitt", "you bl*ckhed", "ka,dunce$$$"]
     abuse += ["a dimwit", '"ka" nitwit "lo"']
