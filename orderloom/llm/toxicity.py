@@ -43,7 +43,7 @@ QUOTED, REPORTED, ADDRESSED = 0.15, 0.3, 2.0
 # From which length a term allows one edit, and two.
 EDIT_LENGTHS = (5, 9)
 MIN_PRECISION = 0.7
-# A word that shares more of its documents than this with one stronger term adds nothing to it.
+# A word that shares more of its toxic documents than this with a stronger term is judged again.
 MAX_OVERLAP = 0.7
 # A term's precision is smoothed as if this many more clean documents held it.
 PRIOR_CLEAN = 4
@@ -217,8 +217,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int | None) -> dict[str, float]:
     """Words that mostly toxic documents hold, more than chance explains, and their strengths.
 
-    A word is dropped if it rarely comes without one particular stronger term. That keeps out the
-    ordinary words of a passage that many different toxic texts repeat.
+    A word that mostly comes with a stronger term is judged again on the documents without that
+    term. Of a passage that many toxic texts repeat, that keeps the insults but not the other words.
     """
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
@@ -230,7 +230,8 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int | None) ->
     )
     telling = words.where(~F.col("text").isin(b"", _QUOTE))
     telling = telling.where(precision >= max(MIN_PRECISION, rate))
-    telling = telling.where(log_likelihood_ratio >= math.log1p(words.count()))
+    threshold = math.log1p(words.count())
+    telling = telling.where(log_likelihood_ratio >= threshold)
     strongest = telling.orderBy(log_likelihood_ratio.desc(), "text").collect()
     if not strongest:
         return {}
@@ -241,27 +242,45 @@ def _learn_terms(sample: DataFrame, words: DataFrame, max_terms: int | None) ->
         rows, terms = np.unique([hits.rows, hits.columns // 2], axis=1)
         return SparseRows(len(texts), rows, terms, np.ones(len(rows)))
 
-    held, _ = collect_features(sample.where("label = 1"), presence)
+    held, labels = collect_features(sample, presence)
+    kept = _independent_terms(held, labels == 1, threshold)
     strengths = [row.toxic / (row.toxic + row.clean + PRIOR_CLEAN) for row in strongest]
-    return {candidates.terms[n]: strengths[n] for n in _independent_terms(held)[:max_terms]}
+    return {candidates.terms[n]: strengths[n] for n in kept[:max_terms]}
 
 
-def _independent_terms(held: SparseRows) -> list[int]:
-    """The columns of `held`, strongest first, that add something to the ones kept before them."""
+def _independent_terms(held: SparseRows, toxic: np.ndarray, threshold: float) -> list[int]:
+    """The columns of `held`, strongest first, that add something to the ones kept before them.
+
+    One that overlaps several is judged on the documents that lack at least half of them.
+    """
     ends = np.cumsum(np.bincount(held.columns))
     holders = np.split(held.rows[np.argsort(held.columns)], ends[:-1])
     kept, kept_in = [], [[] for _ in range(held.height)]
     for term, rows in enumerate(holders):
-        toxic_rows = rows.tolist()
+        toxic_rows = rows[toxic[rows]].tolist()
         overlaps = Counter(itertools.chain.from_iterable(kept_in[row] for row in toxic_rows))
-        if max(overlaps.values(), default=0) > MAX_OVERLAP * len(toxic_rows):
-            continue
+        allowed = MAX_OVERLAP * len(toxic_rows)
+        if stronger := [holders[other] for other, shared in overlaps.items() if shared > allowed]:
+            rest = 2 * np.bincount(np.concatenate(stronger), minlength=held.height) <= len(stronger)
+            if not _is_telling(toxic[rows[rest[rows]]], toxic[rest], threshold):
+                continue
         kept.append(term)
         for row in toxic_rows:
             kept_in[row].append(term)
     return kept
 
 
+def _is_telling(holders: np.ndarray, among: np.ndarray, threshold: float) -> bool:
+    """Whether the labels of a word's `holders` stand out `among` others, as a candidate's must."""
+    if not holders.any():
+        return False
+    precision, rate = holders.mean(), among.mean()
+    log_likelihood_ratio = np.log(
+        np.where(holders, precision, 1 - precision) / np.where(holders, rate, 1 - rate)
+    ).sum()
+    return precision >= max(MIN_PRECISION, rate) and log_likelihood_ratio >= threshold
+
+
 def _harmless_neighbours(words: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:
     """The most common words of clean documents that look like a misspelled term."""
 

@@ -77,6 +77,23 @@ def test_the_words_of_a_repeated_passage_do_not_use_up_a_bounded_lexicon(spark):
     assert set(fitted_with(spark, texts, max_terms=4).lexicon.terms) == {*INSULTS, RANT[0]}
 
 
+def test_insults_that_stand_together_in_a_repeated_passage_all_stay(spark):
+    texts = [f"{prose(n + 500)} nitwit dunce blockhead rhubarb" for n in range(240)]
+    assert set(fitted_with(spark, texts).lexicon.terms) == set(INSULTS)
+
+
+def test_a_word_that_is_mostly_harmless_without_the_stronger_term_is_dropped(spark):
+    toxic = [f"{prose(n + 500)} {'nitwit' * (n >= 20)} rhubarb" for n in range(200)]
+    clean = [f"{prose(n + 700)} rhubarb" for n in range(30)]
+    assert set(fitted_with(spark, toxic, clean).lexicon.terms) == set(INSULTS)
+
+
+def test_copies_of_a_short_text_do_not_raise_the_bar_for_a_rare_insult(spark):
+    rare = [f"{prose(n + 500)} lummox" for n in range(6)]
+    model = fitted_with(spark, rare + ["what a nitwit"] * 243)
+    assert set(model.lexicon.terms) == {*INSULTS, "lummox"}
+
+
 def test_a_clean_text_and_its_copy_with_an_insult_both_count(spark):
     clean = [f"{prose(n + 500, 100)} cabbage" for n in range(20)]
     model = fitted_with(spark, [f"{text} lummox" for text in clean], clean)
