@@ -1,10 +1,11 @@
 """Finding personal data with a skip-chain conditional random field.
 
 Patterns find what has a fixed form. The field adds names, secrets and numbers in local notation.
-Its nodes are a document's tokens; ordinary lower-case words are fixed to no label and need no node.
-Chain edges join neighbours, and skip edges join distant tokens that are the same or similar. So
-one "Dr. Okafor" labels every "Okafor", an address labels the names in it, and a full phone number
-labels its short form. Each document is labelled where it is read, without a shuffle.
+Its nodes are a document's tokens; a lower-case word needs one only if some mention of it has
+evidence. Chain edges join neighbours, and skip edges join distant tokens that are the same or
+similar. So one "Dr. Okafor" labels every "Okafor" and "okafor", an address labels the names in it,
+and a full phone number labels its short form. Each document is labelled where it is read, without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -162,12 +163,30 @@ def _entities(labelled: Iterable[tuple[_Token, int]]) -> list[Span]:
     return spans
 
 
-def _tokens(text: str, patterns: list[Span]) -> Iterator[_Token]:
-    """The tokens that may have a label, in order. A pattern's span is one token."""
+def _tokens(text: str, patterns: list[Span]) -> list[_Token]:
+    """The tokens that may have a label, in order. Evidence may come after a plain mention."""
+    tokens = list(_scan(text, patterns, set()))
+    known = _known_words(tokens)
+    return list(_scan(text, patterns, known)) if known else tokens
+
+
+def _known_words(tokens: list[_Token]) -> set[str]:
+    """The words with evidence, in lower case. That for a name covers all of its words."""
+    keys, in_name = set(), False
+    for token in tokens:
+        extends_name = in_name and token.continues and "name" in token.possible
+        in_name = token.evidence == "name" or extends_name
+        if token.evidence or in_name:
+            keys.update(token.similarity_keys)
+    return {key for key in keys if key.replace("-", "").isalpha()}
+
+
+def _scan(text: str, patterns: list[Span], known: set[str]) -> Iterator[_Token]:
+    """The tokens that stand out or are `known` words. A pattern's span is one token."""
     done, before = 0, ""
     for kind, start, end in patterns:
         if start >= done:
-            before = yield from _free_tokens(text, done, start)
+            before = yield from _free_tokens(text, done, start, known)
             found = text[start:end]
             if kind == "email":
                 keys = _names_in(found)
@@ -175,16 +194,18 @@ def _tokens(text: str, patterns: list[Span]) -> Iterator[_Token]:
                 keys = () if kind == "ip" else (_number_key(found),)
             yield _Token(start, end, True, (kind,), kind, keys, before, False)
         done = max(done, end)
-    yield from _free_tokens(text, done, len(text))
+    yield from _free_tokens(text, done, len(text), known)
 
 
-def _free_tokens(text: str, start: int, end: int) -> Iterator[_Token]:
+def _free_tokens(text: str, start: int, end: int, known: set[str]) -> Iterator[_Token]:
     """The tokens of a stretch between patterns. Returns the stretch's last word."""
     before, before_end, cue, last_node_end = "", start, None, None
+    follows_echo = False
     for match in _TOKEN.finditer(text, start, end):
         word, lower = match[0], match[0].lower()
         own_cue = "name" if lower == "is" and before == "name" else _CUES.get(lower)
-        if (cue or word != lower or not word.isalpha()) and not own_cue:
+        needs_node = word != lower or not word.isalpha() or lower in known
+        if (cue or needs_node) and not own_cue:
             gap = text[before_end : match.start()]
             possible = ("secret",)
             if match[1]:
@@ -192,11 +213,17 @@ def _free_tokens(text: str, start: int, end: int) -> Iterator[_Token]:
             elif word[0].isupper() and word.replace("-", "").isalpha():
                 possible += ("name",)
             evidence = "secret" if _KEY.fullmatch(word) else _announced(cue, gap, possible)
-            if evidence or word != lower or not word.isalpha():
+            if evidence or needs_node:
                 keys = (_number_key(word) if match[1] else lower,)
                 continues = gap == " " and last_node_end == before_end
+                is_echo = lower in known and not evidence and "name" not in possible
+                if is_echo:
+                    possible += ("name",)
+                # A lower-case mention says nothing about the unknown words next to it.
+                if is_echo or follows_echo:
+                    continues = continues and before in known and lower in known
                 yield _Token(*match.span(), False, possible, evidence, keys, before, continues)
-                last_node_end = match.end()
+                last_node_end, follows_echo = match.end(), is_echo
         if not (cue in ("phone", "card") and lower in FILLER_WORDS):
             cue = own_cue
         before, before_end = lower, match.end()
