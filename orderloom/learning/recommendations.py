@@ -5,16 +5,18 @@ more of its buyers have bought as well, in any of their orders. One more list ra
 sellers. A product's score for a buyer is the highest that any of their lists gives it.
 
 No buyer is scored against the whole catalogue. Someone who owns k products finds their best ten
-within the first 10 + k entries of each list, so reading that far gives the exact result.
+within the first 10 + k entries of each list, so reading that far gives the exact result. For
+the many who own few products, these entries are merged in one row per buyer. For the others they
+are spread over tasks. Buyers and products are counted and paired by short keys, not by their ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.baskets import memberships, repeated_pairs
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, short_key
 from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
@@ -24,7 +26,10 @@ from orderloom.session import shuffle_partitions
 PRIOR_SALES = 20
 # Lists are read in pages of this many entries, so that one long reading is spread over tasks.
 PAGE = 16
+# A buyer with up to this many products has the entries of all their lists merged in one row.
+FEW_PRODUCTS = 64
 
+_BUYER = "customer_unique_id"
 _LIST = ["reason", "subject"]
 
 
@@ -35,7 +40,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     'bought_together' with something that they own, or a 'best_seller'.
     """
     staging = Staging(spark, folder)
-    buyers = staging.customers("customer_unique_id").dropna().distinct()
+    buyers = staging.customers("customer_unique_id").dropna()
     return recommend(buyers, materialize(buyer_purchases(staging)), staging.products("product_id"))
 
 
@@ -54,27 +59,30 @@ def recommend(
 
     Only products of the `catalogue` that someone has bought are offered.
     """
-    members = materialize(memberships(lines, "customer_unique_id", "product_id"))
-    owned = members.selectExpr("basket AS customer_unique_id", "item AS product_id", "size")
-    sales = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    scores = _companions(members).unionByName(_best_sellers(owned, sales))
-    scores = lookup(scores, catalogue.select("product_id"), "product_id", "semi")
-    by_score = [F.desc("score"), F.asc("product_id")]
-    entries = materialize(ranked(scores, _LIST, by_score))
-    best_first = Window.partitionBy("customer_unique_id").orderBy(*by_score)
-    return (
-        _read_lists(buyers, owned, entries, top)
-        .groupBy("customer_unique_id", "product_id")
-        .agg(
-            F.max("score").alias("score"),
-            F.expr("max(score) FILTER (WHERE reason = 'bought_together') AS together"),
-        )
-        .join(owned, ["customer_unique_id", "product_id"], "anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= top)
-        .withColumn("reason", F.expr("if(together = score, 'bought_together', 'best_seller')"))
-        .select("customer_unique_id", "position", "product_id", "score", "reason")
-    )
+    lines = lines.select(_BUYER, "product_id").dropna()
+    people = buyers.select(_BUYER, F.lit(True).alias("listed"))
+    people = people.union(lines.select(_BUYER, F.lit(False)))
+    people = materialize(people.groupBy(_BUYER).agg(F.max("listed").alias("listed")))
+    products = materialize(lines.select("product_id").distinct())
+    basket, item = short_key(people, _BUYER), short_key(products, "product_id")
+    people, products = people.withColumn("basket", basket), products.withColumn("item", item)
+    lines = lines.withColumns({"basket": basket, "item": item})
+    members = materialize(memberships(lines, "basket", "item"))
+
+    on_offer = lookup(products, catalogue.select("product_id"), "product_id", "semi")
+    scores = lookup(_companions(members).unionByName(_best_sellers(members)), on_offer, "item")
+    entries = materialize(ranked(scores.drop("item"), _LIST, _by_score()))
+
+    owns_many = F.col("size") > FEW_PRODUCTS
+    large = materialize(members.where(owns_many).select("basket", "size").distinct())
+    few, many = people.join(large, "basket", "anti"), materialize(people.join(large, "basket"))
+    offers = _offers_by_heads(few, members.where(~owns_many), products, entries, top)
+    owned = materialize(lookup(members.where(owns_many), products, "item"))
+    return offers.union(_offers_by_pages(many, owned, entries, top))
+
+
+def _by_score() -> list[Column]:
+    return [F.desc("score"), F.asc("product_id")]
 
 
 def _companions(members: DataFrame) -> DataFrame:
@@ -85,42 +93,114 @@ def _companions(members: DataFrame) -> DataFrame:
     return together.selectExpr(
         "'bought_together' AS reason",
         "subject",
-        "other AS product_id",
+        "other AS item",
         f"shared / (buyers + {PRIOR_SALES}) AS score",
     )
 
 
-def _best_sellers(owned: DataFrame, sales: DataFrame) -> DataFrame:
+def _best_sellers(members: DataFrame) -> DataFrame:
     """The share of all buyers who own each product."""
-    everyone = owned.agg(F.expr("round(sum(1 / size))")).first()[0] or 1
-    return sales.select(
-        F.lit("best_seller").alias("reason"),
-        F.lit("").alias("subject"),
-        "product_id",
-        (F.col("buyers") / everyone).alias("score"),
+    everyone = members.agg(F.expr("round(sum(1 / size))")).first()[0] or 1
+    sales = members.groupBy("item").agg((F.count("*") / everyone).alias("score"))
+    return sales.selectExpr("'best_seller' AS reason", "0L AS subject", "item", "score")
+
+
+def _offers_by_heads(
+    people: DataFrame, members: DataFrame, products: DataFrame, entries: DataFrame, top: int
+) -> DataFrame:
+    """The offers for `people` with few products, whose lists' first entries fit into one row."""
+    entries = entries.where(F.col("position") <= FEW_PRODUCTS + top)
+    entry = F.expr("struct(-score AS rank, product_id, reason = 'best_seller' AS best_seller)")
+    head = F.sort_array(F.collect_list(entry)).alias("head")
+    best_sellers = entries.where("reason = 'best_seller'").agg(head)
+    heads = entries.where("reason = 'bought_together'").groupBy(F.col("subject").alias("item"))
+    heads = products.join(heads.agg(head), "item", "left")
+    popular = f"slice(head, 1, if(listed, size(owned) + {top}, 0))"
+    # A product's first entry is its best, and `array_except` keeps first occurrences in order.
+    chosen = f"slice(array_except(candidates, owned), 1, {top})"
+    return (
+        _gather_heads(people, members, heads, top)
+        .crossJoin(best_sellers)
+        .selectExpr(_BUYER, "owned", f"sort_array(concat(companions, {popular})) AS merged")
+        .withColumn("candidates", F.col("merged.product_id"))
+        .selectExpr("*", f"posexplode({chosen}) AS (place, product_id)")
+        .withColumn("entry", F.expr("merged[int(array_position(candidates, product_id)) - 1]"))
+        .selectExpr(
+            _BUYER,
+            "place + 1 AS position",
+            "product_id",
+            "-entry.rank AS score",
+            "if(entry.best_seller, 'best_seller', 'bought_together') AS reason",
+        )
+    )
+
+
+def _gather_heads(people: DataFrame, members: DataFrame, heads: DataFrame, top: int) -> DataFrame:
+    """Each buyer with the products `owned`, and the `companions` that could be among their `top`.
+
+    Someone with a single product goes to its list. Only the others have their lists sent to them.
+    """
+    head = f"slice(head, 1, int(size) + {top}) AS companions"
+    single = members.where("size = 1")
+    alone = lookup(people.join(single, "basket"), heads, "item").selectExpr(
+        _BUYER, "listed", "array(product_id) AS owned", head
+    )
+    gathered = (
+        lookup(members.where("size > 1"), heads, "item")
+        .selectExpr("basket", "product_id", head)
+        # These groups are small, so collecting before the shuffle too would only add a sort.
+        .repartition(shuffle_partitions(people.sparkSession), "basket")
+        .groupBy("basket")
+        .agg(
+            F.collect_list("product_id").alias("owned"),
+            F.flatten(F.collect_list("companions")).alias("companions"),
+        )
+    )
+    others = people.join(single, "basket", "anti").join(gathered, "basket", "left")
+    filled = {name: F.coalesce(name, F.array()) for name in ("owned", "companions")}
+    return alone.unionByName(others.drop("basket")).withColumns(filled)
+
+
+def _offers_by_pages(
+    people: DataFrame, owned: DataFrame, entries: DataFrame, top: int
+) -> DataFrame:
+    """The offers for `people` with any number of products, from one row per entry that is read."""
+    best_first = Window.partitionBy("basket").orderBy(*_by_score())
+    return (
+        _read_lists(people.where("listed"), owned, entries, top)
+        .groupBy("basket", "product_id")
+        .agg(
+            F.max("score").alias("score"),
+            F.expr("max(score) FILTER (WHERE reason = 'bought_together') AS together"),
+        )
+        .join(owned, ["basket", "product_id"], "anti")
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= top)
+        .withColumn("reason", F.expr("if(together = score, 'bought_together', 'best_seller')"))
+        .join(people, "basket")
+        .select(_BUYER, "position", "product_id", "score", "reason")
     )
 
 
-def _read_lists(buyers: DataFrame, owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
+def _read_lists(people: DataFrame, owned: DataFrame, entries: DataFrame, top: int) -> DataFrame:
     """Each buyer with the entries of their lists that could be among their `top`.
 
     Everybody reads the best sellers, so readers are salted, and a page is copied for each salt.
     """
-    buyer, depth = "customer_unique_id", F.col("size") + top
     lengths = entries.where("position = 1 AND reason = 'bought_together'")
     of_products = lookup(
-        owned.withColumnRenamed("product_id", "subject"),
+        owned.withColumnRenamed("item", "subject"),
         lengths.select(*_LIST, "group_size"),
         "subject",
-    ).select(buyer, *_LIST, F.least("group_size", depth).alias("depth"))
-    of_all = buyers.join(owned.groupBy(buyer).count(), buyer, "left").selectExpr(
-        buyer, "'best_seller' AS reason", "'' AS subject", f"coalesce(count, 0) + {top} AS depth"
+    ).selectExpr("basket", *_LIST, f"least(group_size, size + {top}) AS depth")
+    of_all = people.selectExpr(
+        "basket", "'best_seller' AS reason", "0L AS subject", f"size + {top} AS depth"
     )
-    salts = 4 * shuffle_partitions(buyers.sparkSession)
+    salts = 4 * shuffle_partitions(people.sparkSession)
     readings = materialize(
         of_products.union(of_all)
         .withColumn("page", F.explode(F.expr(f"sequence(0, (depth - 1) DIV {PAGE})")))
-        .withColumn("salt", F.pmod(F.xxhash64(buyer), F.lit(salts)))
+        .withColumn("salt", F.pmod("basket", F.lit(salts)))
     )
     copy = [*_LIST, "page", "salt"]
     pages = entries.withColumn("page", F.expr(f"(position - 1) DIV {PAGE}"))

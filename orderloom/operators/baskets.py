@@ -120,7 +120,8 @@ def _reached_otherwise(members: DataFrame, tile: int) -> DataFrame:
 def _meet(items: DataFrame, partners: DataFrame, tile: int) -> DataFrame:
     """Join two views of the same members by basket. A crowded one is spread over tasks in tiles."""
     crowded = items.groupBy("basket").count().where(F.col("count") > tile)
-    grid = crowded.selectExpr("basket", f"ceil(count / {tile}) AS tiles")
+    # Being stored lets Spark see how few baskets are crowded, and spare both sides a shuffle.
+    grid = materialize(crowded.selectExpr("basket", f"ceil(count / {tile}) AS tiles"))
 
     def place(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
         return lookup(side.drop("size"), grid, "basket", "left").selectExpr(

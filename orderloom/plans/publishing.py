@@ -32,12 +32,13 @@ def publish_catalog_views(
     """Publish the models, and report what another session sees before and after the newest load.
 
     All typed deliveries but the newest are loaded first. One row per model and `moment`, with its
-    rows and null values. Without a `database`, a new one is made up.
+    rows and null values. Without a `database`, a new one is made up. A new warehouse gets buckets,
+    so that neither the later load nor the views shuffle stored rows to match their keys.
     """
     warehouse = Warehouse.at(spark, location)
     database = database or f"orderloom_{uuid.uuid4().hex}"
     if not warehouse.table_names():
-        reset_warehouse(spark, warehouse.location)
+        reset_warehouse(spark, warehouse.location, shuffle_partitions(spark))
     loader = typed_loader(warehouse, folder)
     batches = loader.deliveries.batches(TABLES.values())
     loader.load(batches=batches[:-1])

@@ -11,6 +11,7 @@ from orderloom.operators.dedup import current_rows
 from orderloom.operators.joins import lookup
 from orderloom.plans import build, marts, quality
 from orderloom.plans.ingest import typed_loader
+from orderloom.plans.publishing import publish_catalog_views
 from orderloom.plans.refresh import refresh_seller_mart
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.staging import Staging
@@ -153,6 +154,24 @@ def test_a_bucketed_table_is_not_shuffled_to_look_up_keys(spark, warehouse, deli
         assert dict(found) == {"c0": 1, "c1": 2, "c2": 3, "c3": None}
 
 
+def test_published_views_merge_a_later_load_without_a_shuffle(spark, deliver):
+    lines = [row(order, n, "old") for order in "ab" for n in (1, 2)]
+    lines += [row("a", n, "new", batch_no=2) for n in (2, 3)]
+    folder = deliver(orders=[row("a"), row("b")], order_items=lines)
+    publish_catalog_views(spark, folder, database="unshuffled")
+    reader = spark.newSession()
+    with settings(reader, NO_BROADCAST):
+        seen = reader.table("unshuffled.stg_order_items")
+        assert shuffles(seen) == 0
+        assert sorted(line[:3] for line in seen.collect()) == [
+            ("a", 1, "old"),
+            ("a", 2, "new"),
+            ("a", 3, "new"),
+            ("b", 1, "old"),
+            ("b", 2, "old"),
+        ]
+
+
 def test_csv_without_inner_line_breaks_is_not_shuffled(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('id\n"1"\n2\n')
     assert shuffles(read_csv_files(spark, str(tmp_path))) == 0
