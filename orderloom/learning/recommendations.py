@@ -12,15 +12,19 @@ are spread over tasks. Buyers and products are counted and paired by short keys,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.baskets import memberships, repeated_pairs
-from orderloom.operators.joins import lookup, short_key
+from orderloom.operators.joins import key_function, lookup, short_key
 from orderloom.operators.ranks import ranked
 from orderloom.plans.staging import Staging
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
+from orderloom.tables import ORDER_ITEMS
 
 # A companion's chance is smoothed as if the product had been sold alone this many more times.
 PRIOR_SALES = 20
@@ -33,6 +37,31 @@ _BUYER = "customer_unique_id"
 _LIST = ["reason", "subject"]
 
 
+@dataclass(frozen=True)
+class ShortKeys:
+    """All `people` and `products`, once each, and how their ids become `basket` and `item`."""
+
+    people: DataFrame
+    products: DataFrame
+    basket: Column
+    item_of: Callable[[Column | str], Column]
+
+    @classmethod
+    def of(cls, buyers: DataFrame, lines: DataFrame) -> ShortKeys:
+        """Keys for the `buyers`, who are `listed`, and for whomever and whatever `lines` name."""
+        people = buyers.select(_BUYER, F.lit(True).alias("listed"))
+        if _BUYER in lines.columns:
+            people = people.union(lines.select(_BUYER, F.lit(False)))
+        people = materialize(people.groupBy(_BUYER).agg(F.max("listed").alias("listed")))
+        products = materialize(lines.select("product_id").dropna().distinct())
+        basket = short_key(people, _BUYER).alias("basket")
+        return cls(people, products, basket, key_function(products, "product_id"))
+
+    @property
+    def item(self) -> Column:
+        return self.item_of("product_id").alias("item")
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every buyer, even one without a purchase, ten products that they haven't bought.
 
@@ -41,32 +70,38 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """
     staging = Staging(spark, folder)
     buyers = staging.customers("customer_unique_id").dropna()
-    return recommend(buyers, materialize(buyer_purchases(staging)), staging.products("product_id"))
+    keys = ShortKeys.of(buyers, staging.versions(ORDER_ITEMS))
+    lines = buyer_purchases(staging, keys.basket, keys.item)
+    return recommend(buyers, lines, staging.products("product_id"), keys=keys)
 
 
-def buyer_purchases(staging: Staging) -> DataFrame:
-    """Every line with a product and a known buyer."""
-    customers = staging.customers("customer_id", "customer_unique_id")
+def buyer_purchases(
+    staging: Staging, buyer: Column | str = _BUYER, product: Column | str = "product_id"
+) -> DataFrame:
+    """Every line with a product and a known buyer, by their ids or by columns made from these."""
+    customers = staging.customers("customer_id", _BUYER).dropna().select("customer_id", buyer)
     orders = lookup(staging.orders("order_id", "customer_id"), customers, "customer_id")
-    lines = lookup(staging.lines("order_id", "product_id"), orders, "order_id")
-    return lines.select("customer_unique_id", "product_id").dropna()
+    lines = staging.lines("order_id", "product_id").dropna().select("order_id", product)
+    return lookup(lines, orders, "order_id").select(customers.columns[1], lines.columns[1])
 
 
 def recommend(
-    buyers: DataFrame, lines: DataFrame, catalogue: DataFrame, top: int = 10
+    buyers: DataFrame,
+    lines: DataFrame,
+    catalogue: DataFrame,
+    top: int = 10,
+    keys: ShortKeys | None = None,
 ) -> DataFrame:
     """The `top` products for all `buyers`, from their `lines`, shaped like `buyer_purchases`.
 
-    Only products of the `catalogue` that someone has bought are offered.
+    Only products of the `catalogue` that someone has bought are offered. If `keys` have already
+    been made for these buyers, `lines` hold those in the place of the ids.
     """
-    lines = lines.select(_BUYER, "product_id").dropna()
-    people = buyers.select(_BUYER, F.lit(True).alias("listed"))
-    people = people.union(lines.select(_BUYER, F.lit(False)))
-    people = materialize(people.groupBy(_BUYER).agg(F.max("listed").alias("listed")))
-    products = materialize(lines.select("product_id").distinct())
-    basket, item = short_key(people, _BUYER), short_key(products, "product_id")
-    people, products = people.withColumn("basket", basket), products.withColumn("item", item)
-    lines = lines.withColumns({"basket": basket, "item": item})
+    if keys is None:
+        lines = lines.select(_BUYER, "product_id").dropna()
+        keys = ShortKeys.of(buyers, lines)
+        lines = lines.select(keys.basket, keys.item)
+    people, products = keys.people.select("*", keys.basket), keys.products.select("*", keys.item)
     members = materialize(memberships(lines, "basket", "item"))
 
     on_offer = lookup(products, catalogue.select("product_id"), "product_id", "semi")
@@ -74,11 +109,12 @@ def recommend(
     entries = materialize(ranked(scores.drop("item"), _LIST, _by_score()))
 
     owns_many = F.col("size") > FEW_PRODUCTS
-    large = materialize(members.where(owns_many).select("basket", "size").distinct())
+    owned = materialize(members.where(owns_many))
+    large = materialize(owned.select("basket", "size").distinct())
     few, many = people.join(large, "basket", "anti"), materialize(people.join(large, "basket"))
-    offers = _offers_by_heads(few, members.where(~owns_many), products, entries, top)
-    owned = materialize(lookup(members.where(owns_many), products, "item"))
-    return offers.union(_offers_by_pages(many, owned, entries, top))
+    offers = _offers_by_heads(few, members.where(~owns_many), keys.item_of, entries, top)
+    entries = entries.select("*", keys.item).drop("product_id")
+    return offers.union(_offers_by_pages(many, owned, products, entries, top))
 
 
 def _by_score() -> list[Column]:
@@ -106,7 +142,7 @@ def _best_sellers(members: DataFrame) -> DataFrame:
 
 
 def _offers_by_heads(
-    people: DataFrame, members: DataFrame, products: DataFrame, entries: DataFrame, top: int
+    people: DataFrame, members: DataFrame, item_of: Callable, entries: DataFrame, top: int
 ) -> DataFrame:
     """The offers for `people` with few products, whose lists' first entries fit into one row."""
     entries = entries.where(F.col("position") <= FEW_PRODUCTS + top)
@@ -114,21 +150,20 @@ def _offers_by_heads(
     head = F.sort_array(F.collect_list(entry)).alias("head")
     best_sellers = entries.where("reason = 'best_seller'").agg(head)
     heads = entries.where("reason = 'bought_together'").groupBy(F.col("subject").alias("item"))
-    heads = products.join(heads.agg(head), "item", "left")
     popular = f"slice(head, 1, if(listed, size(owned) + {top}, 0))"
     # A product's first entry is its best, and `array_except` keeps first occurrences in order.
     chosen = f"slice(array_except(candidates, owned), 1, {top})"
     return (
-        _gather_heads(people, members, heads, top)
+        _gather_heads(people, members, heads.agg(head), top)
         .crossJoin(best_sellers)
         .selectExpr(_BUYER, "owned", f"sort_array(concat(companions, {popular})) AS merged")
-        .withColumn("candidates", F.col("merged.product_id"))
-        .selectExpr("*", f"posexplode({chosen}) AS (place, product_id)")
-        .withColumn("entry", F.expr("merged[int(array_position(candidates, product_id)) - 1]"))
+        .withColumn("candidates", F.transform("merged", lambda entry: item_of(entry.product_id)))
+        .selectExpr("*", f"posexplode({chosen}) AS (place, item)")
+        .withColumn("entry", F.expr("merged[int(array_position(candidates, item)) - 1]"))
         .selectExpr(
             _BUYER,
             "place + 1 AS position",
-            "product_id",
+            "entry.product_id",
             "-entry.rank AS score",
             "if(entry.best_seller, 'best_seller', 'bought_together') AS reason",
         )
@@ -140,19 +175,20 @@ def _gather_heads(people: DataFrame, members: DataFrame, heads: DataFrame, top:
 
     Someone with a single product goes to its list. Only the others have their lists sent to them.
     """
-    head = f"slice(head, 1, int(size) + {top}) AS companions"
+    # No product is in its own list, so a buyer owns at most `size` - 1 of its entries.
+    head = f"slice(head, 1, int(size) - 1 + {top}) AS companions"
     single = members.where("size = 1")
-    alone = lookup(people.join(single, "basket"), heads, "item").selectExpr(
-        _BUYER, "listed", "array(product_id) AS owned", head
+    alone = lookup(people.join(single, "basket"), heads, "item", "left").selectExpr(
+        _BUYER, "listed", "array(item) AS owned", head
     )
     gathered = (
-        lookup(members.where("size > 1"), heads, "item")
-        .selectExpr("basket", "product_id", head)
+        lookup(members.where("size > 1"), heads, "item", "left")
+        .selectExpr("basket", "item", head)
         # These groups are small, so collecting before the shuffle too would only add a sort.
         .repartition(shuffle_partitions(people.sparkSession), "basket")
         .groupBy("basket")
         .agg(
-            F.collect_list("product_id").alias("owned"),
+            F.collect_list("item").alias("owned"),
             F.flatten(F.collect_list("companions")).alias("companions"),
         )
     )
@@ -162,18 +198,21 @@ def _gather_heads(people: DataFrame, members: DataFrame, heads: DataFrame, top:
 
 
 def _offers_by_pages(
-    people: DataFrame, owned: DataFrame, entries: DataFrame, top: int
+    people: DataFrame, owned: DataFrame, products: DataFrame, entries: DataFrame, top: int
 ) -> DataFrame:
     """The offers for `people` with any number of products, from one row per entry that is read."""
     best_first = Window.partitionBy("basket").orderBy(*_by_score())
-    return (
+    candidates = (
         _read_lists(people.where("listed"), owned, entries, top)
-        .groupBy("basket", "product_id")
+        .groupBy("basket", "item")
         .agg(
             F.max("score").alias("score"),
             F.expr("max(score) FILTER (WHERE reason = 'bought_together') AS together"),
         )
-        .join(owned, ["basket", "product_id"], "anti")
+        .join(owned, ["basket", "item"], "anti")
+    )
+    return (
+        lookup(candidates, products, "item")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
         .withColumn("reason", F.expr("if(together = score, 'bought_together', 'best_seller')"))

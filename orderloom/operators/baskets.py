@@ -40,6 +40,9 @@ def repeated_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     a pair shares, only the last can be either item's largest, so the pair is still found if every
     item skips its largest basket. One lookup per candidate then adds what was skipped. The largest
     basket of all yields no pairs, and any other only among items that are also in a larger one.
+
+    One shuffle serves both the lookup and the count. Only pairs that could meet more than `tile`
+    times are counted beforehand as well.
     """
     items = members.groupBy("item").agg(
         F.count("*").alias("item_baskets"), F.max(F.struct("size", "basket")).alias("item_last")
@@ -49,19 +52,25 @@ def repeated_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     partners = prefix.toDF(*(column.replace("item", "partner") for column in prefix.columns))
     pair = ["item", "partner", "item_baskets", "partner_baskets"]
     held = members.selectExpr("basket AS skipped", "item AS other", "1 AS also_shared")
+    # Items with the same largest basket are looked up by the rarer one, which is no hot key.
+    ask_partner = "item_last < partner_last"
+    ask_partner += " OR item_last = partner_last AND partner_baskets < item_baskets"
+    met = _meet(prefix, partners, tile).where("item < partner")
+    met = met.selectExpr(
+        *pair,
+        "least(item_last, partner_last).basket AS skipped",
+        f"if({ask_partner}, partner, item) AS other",
+    )
+    frequent = (F.col("item_baskets") > tile) & (F.col("partner_baskets") > tile)
     return (
-        _meet(prefix, partners, tile)
-        .where("item < partner")
-        .groupBy(
-            *pair,
-            F.expr("least(item_last, partner_last).basket AS skipped"),
-            F.expr("item_last < partner_last AS skipped_by_item"),
-        )
-        .count()
-        .withColumn("other", F.expr("if(skipped_by_item, partner, item)"))
+        met.where(~frequent)
+        .withColumn("count", F.lit(1))
+        .union(met.where(frequent).groupBy(*met.columns).count())
         .join(held, ["skipped", "other"], "left")
-        .selectExpr(*pair, "count + coalesce(also_shared, 0) AS shared")
+        .groupBy(*met.columns)
+        .agg(F.expr("sum(count) + coalesce(max(also_shared), 0) AS shared"))
         .where("shared >= 2")
+        .select(*pair, "shared")
     )
 
 

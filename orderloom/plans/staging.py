@@ -173,6 +173,12 @@ class Staging:
             return self._deliveries.current(table, columns)
         return self._warehouse.read(table.name)
 
+    def versions(self, table: Table) -> DataFrame:
+        """A table's rows, maybe along with ones that they replaced. This takes no deduplication."""
+        if self._deliveries:
+            return self._deliveries.rows(table)
+        return self._warehouse.read(table.name)
+
     def model(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         model = STAGING_MODELS[name]
         return model.apply(self.table(model.table, model.source_columns(columns)), columns)

@@ -7,9 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.learning import recommendations
 from orderloom.learning.recommendations import FEW_PRODUCTS, PRIOR_SALES, recommend
+from orderloom.operators.baskets import memberships, repeated_pairs
 from orderloom.operators.joins import short_key
+from orderloom.scratch import materialize
 from orderloom.session import small_frame
+from tests.support import row, settings
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +57,13 @@ def shuffled_rows(node) -> list[int]:
     return below
 
 
+def joined_columns(node) -> set[str]:
+    """The names of the columns that leave any join of a logical plan."""
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    own = node.schema().fieldNames() if node.nodeName() == "Join" else []
+    return set(own).union(*map(joined_columns, children))
+
+
 def test_offers_equal_those_from_scoring_every_product(offers, owned, catalogue):
     sales = Counter(product for products in owned.values() for product in products)
     shared = Counter(pair for own in owned.values() for pair in itertools.permutations(own, 2))
@@ -73,6 +86,38 @@ def test_no_shuffle_carries_a_row_per_offer(offers):
     assert max(shuffled_rows(offers._jdf.queryExecution().executedPlan())) < count / 2
 
 
+def test_lines_find_their_buyers_without_carrying_long_ids(spark, deliver, monkeypatch):
+    folder = deliver(
+        customers=[row("c", "buyer"), row("d", "idle"), row("unnamed")],
+        orders=[row("o", "c"), row("n", "unnamed")],
+        order_items=[row("o", 1, "p"), row("o", 1, "q", batch_no=2), row("o", 2), row("n", 1, "p")],
+        products=[row("p"), row("q")],
+    )
+    joined = set()
+
+    def watch(lines, *columns):
+        joined.update(joined_columns(lines._jdf.queryExecution().optimizedPlan()))
+        return memberships(lines, *columns)
+
+    monkeypatch.setattr(recommendations, "memberships", watch)
+    found = recommendations.product_recommendations(spark, folder).collect()
+    assert found == [("idle", 1, "q", 1.0, "best_seller")]
+    assert {"basket", "item"} <= joined and not joined & {"customer_unique_id", "product_id"}
+
+
+def test_pairs_of_rare_products_are_shuffled_once(spark):
+    # Each item lies in one row and one column of a grid, so no two share a second basket.
+    side = 60
+    baskets = f"explode(array(id DIV {side}, {side} + id % {side})) AS basket"
+    rows = spark.range(side * side).selectExpr("id", baskets)
+    members = materialize(memberships(rows, "basket", "id"))
+    with settings(spark, NO_BROADCAST):
+        pairs = repeated_pairs(members)
+        assert pairs.collect() == []
+    met = side * side * (side - 1) // 2
+    assert met <= sum(shuffled_rows(pairs._jdf.queryExecution().executedPlan())) < 1.5 * met
+
+
 def test_short_keys_are_salted_until_none_collide(spark, monkeypatch):
     full_hash = F.xxhash64
     # A made-up hash, under which all ids collide for the first two salts.
