@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.build import MODELS
+from orderloom.plans.build import MODELS, model_views
 from orderloom.plans.ingest import typed_loader
 from orderloom.plans.setup import reset_warehouse
 from orderloom.session import shuffle_partitions, small_frame
@@ -22,8 +21,7 @@ def publish_models(spark: SparkSession, location: str, database: str) -> None:
 
     They last as long as the catalog does, and show every later load that uses the same catalog.
     """
-    views = {name: model.sql() for name, model in MODELS.items()}
-    Warehouse(spark, location).publish(database, list(TABLES), views)
+    Warehouse(spark, location).publish(database, list(TABLES), model_views())
 
 
 def publish_catalog_views(
@@ -57,4 +55,4 @@ def _sightings(reader: SparkSession, database: str, moment: str) -> list:
         nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
         return rows.selectExpr(f"'{model}'", f"'{moment}'", "count(*)", nulls)
 
-    return functools.reduce(DataFrame.union, map(count, MODELS)).collect()
+    return [sighting for model in MODELS for sighting in count(model).collect()]

@@ -1,6 +1,7 @@
 """The properties of query plans that decide whether a job survives large and skewed input."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,15 +12,17 @@ from orderloom.operators.dedup import current_rows
 from orderloom.operators.joins import lookup
 from orderloom.plans import build, marts, quality
 from orderloom.plans.ingest import typed_loader
-from orderloom.plans.publishing import publish_catalog_views
+from orderloom.plans.publishing import publish_catalog_views, publish_models
 from orderloom.plans.refresh import refresh_seller_mart
+from orderloom.plans.screening import reject_batches
 from orderloom.plans.setup import reset_warehouse
 from orderloom.plans.staging import Staging
 from orderloom.sources.csv_files import read_csv_files
 from orderloom.sources.deliveries import TypedDeliveries
 from orderloom.streaming.marts import stream_delivery_performance, with_places
-from orderloom.tables import CUSTOMERS, TABLES
+from orderloom.tables import CUSTOMERS, ORDERS, TABLES
 from tests.support import row, settings
+from tests.test_recommendations import shuffled_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -172,6 +175,48 @@ def test_published_views_merge_a_later_load_without_a_shuffle(spark, deliver):
         ]
 
 
+@pytest.mark.parametrize(("batches", "wanted_shuffles"), [(3, 1), (40, 2)])
+def test_foreign_keys_of_few_batches_are_shuffled_once(
+    spark, warehouse, deliver, batches, wanted_shuffles
+):
+    reset_warehouse(spark, warehouse.location, buckets=8)
+    orders = [row(order, "c", batch_no=n + 1) for order in "ab" for n in range(batches)]
+    orders += [row(None, "c"), row("no customer")]
+    folder, seen = deliver(customers=[row("c", batch_no=2)], orders=orders), {}
+
+    def watch(staged, writer):
+        screening = reject_batches(staged, writer)
+        seen[staged.table] = plan_of(staged.fault_groups()), screening.counts
+        return screening
+
+    with settings(spark, NO_BROADCAST):
+        typed_loader(warehouse, folder, watch).load([ORDERS])
+    plan, counts = seen[ORDERS]
+    assert counts.pop(1) == {"orphan": 2, "null_key": 1, None: 1}
+    assert counts == {n: {None: 2} for n in range(2, batches + 1)}
+    assert plan.partition("LeftOuter")[2].count("Exchange") == wanted_shuffles
+
+
+def test_the_published_seller_mart_shuffles_ordinary_lines_once(spark, warehouse, deliver):
+    numbers = {f"o{n}": [1] for n in range(500)} | {"long": [-1, 0, 1, 256, 257, 258, 9999]}
+    lines = [
+        row(order, n, "p", "st"[n % 2], None, Decimal(n) if n % 3 else None, Decimal("0.25"))
+        for order in numbers
+        for n in numbers[order]
+    ]
+    orders = [row(order, None, "delivered") for order in numbers]
+    folder = deliver(orders=orders, order_items=lines, sellers=[row("s"), row("t")])
+    reset_warehouse(spark, warehouse.location, buckets=8)
+    typed_loader(warehouse, folder).load()
+    publish_models(spark, warehouse.location, "shuffled_once")
+    with settings(spark, NO_BROADCAST):
+        seen = spark.table("shuffled_once.revenue_per_seller")
+        found = sorted(seen.collect())
+    wanted = marts.revenue_per_seller(spark, folder)
+    assert len(found) == 2 and found == sorted(wanted.collect()) and seen.dtypes == wanted.dtypes
+    assert sum(shuffled_rows(seen._jdf.queryExecution().executedPlan())) < 1.5 * len(lines)
+
+
 def test_csv_without_inner_line_breaks_is_not_shuffled(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('id\n"1"\n2\n')
     assert shuffles(read_csv_files(spark, str(tmp_path))) == 0
